@@ -1,0 +1,53 @@
+"""Moving old events out of the store and into a dated archive."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluiceway.functions import times
+from sluiceway.operators.reuse import evaluate_once
+from sluiceway.schemas import EVENT_KEY, EVENTS
+from sluiceway.sources.event_store import EventStore
+from sluiceway.sources.versioned import VersionedTable
+
+TIME_TO_LIVE = timedelta(days=60)
+
+
+def open_archive(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, f"{EVENTS}, created_day date", ["created_day"])
+
+
+def with_creation(events: DataFrame) -> DataFrame:
+    """Add ``created`` and ``created_day``; null where ``created_at`` cannot be read."""
+    timed = evaluate_once(events, created=times.parse_date_time("created_at"))
+    return timed.withColumn("created_day", F.to_date("created"))
+
+
+def archive_expired(
+    store: EventStore, archive: VersionedTable, now: datetime, time_to_live: timedelta = TIME_TO_LIVE
+) -> None:
+    """Move the events created more than ``time_to_live`` ago; those of unknown age stay.
+
+    The archive is committed first and takes no event twice, so a run that stops between the two
+    steps is completed by the next. Only the store's folders with expired events are rewritten.
+    """
+    is_expired = F.coalesce(F.col("created") < F.lit(now - time_to_live), F.lit(False))
+    writes, days = (
+        with_creation(store.read_with_writes())
+        .where(is_expired)
+        .agg(F.collect_set("write"), F.collect_set(archive.partition_name()))
+        .first()
+    )
+    if not writes:
+        return
+
+    folders = [f"write={write}" for write in writes]
+    events = with_creation(store.read(folders))
+    # A key can be stored anew after it has been archived, so the time is part of the match.
+    identity = [*EVENT_KEY, "created_at"]
+    archived = archive.read(archive.folders_of(set(days))).select(*identity)
+    archive.append(events.where(is_expired).join(archived, identity, "left_anti"))
+    store.replace_folders(events.where(~is_expired), folders)

@@ -1,0 +1,22 @@
+"""Independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_ACTIONS = 8
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions at the same time and return their results; a failure is raised.
+
+    Small outputs then fill the cores that a large one leaves idle in its last tasks.
+    """
+    with ThreadPoolExecutor(MAX_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

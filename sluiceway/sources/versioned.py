@@ -1,0 +1,119 @@
+"""Parquet tables whose partitions are replaced by pointing at new folders.
+
+Overwriting partitions in place deletes the old files before the new ones are there: a job that
+stops in between has lost rows, and a partition that became empty is not touched at all. Here
+each write goes to a fresh folder, and one small file then lists the folders that count::
+
+    table/write=w3f9c.../year=2025/month=1/day=7/part-...parquet
+    table/_versions/00000002.json
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluiceway.session import configure
+from sluiceway.sources.batches import clustered
+from sluiceway.sources.storage import Storage
+from sluiceway.sources.tables import no_rows
+
+
+def partition_of(folder: str) -> str:
+    """The partition that a folder holds, such as ``year=2025/month=1/day=7``."""
+    return folder.partition("/")[2]
+
+
+class VersionedTable:
+    """A table as of the version that was current when it was opened.
+
+    There is one writer at a time: a change fails if the table has moved on since it was opened.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
+        self.spark = configure(spark)
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self._storage = Storage(spark, path)
+        self.path = self._storage.qualified(path)
+        self.version = self._storage.count_entries(f"{self.path}/_versions")
+        self.folders = self.folders_at(self.version)
+
+    def folders_at(self, version: int) -> list[str]:
+        """The folders that made up the table at ``version``; 0 is the empty table."""
+        return json.loads(self._storage.read_text(self._version_file(version))) if version else []
+
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if partition_of(folder) in partitions]
+
+    def unused_folders(self) -> list[str]:
+        """Folders that only older versions or failed writes know, for the owner to clean up."""
+        written = self._storage.find(self.path, "/".join(["write=*", *self._levels()]))
+        return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self.folders))]
+
+    def partition_name(self) -> Column:
+        """A row's partition, spelled as ``partition_of`` spells it."""
+        steps = (f"concat('{name}=', {name})" for name in self.partition_by)
+        return F.expr(f"concat_ws('/', {', '.join(steps)})")
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The whole table, or some of its folders."""
+        return self.read_with_writes(folders).drop("write")
+
+    def read_with_writes(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, with a column ``write`` that names the write a row came from."""
+        paths = [f"{self.path}/{name}" for name in (self.folders if folders is None else folders)]
+        schema = f"{self.schema}, write string"
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add rows. Like all changes, it returns the folders that it wrote."""
+        return self.replace_folders(rows, [])
+
+    def replace_all(self, rows: DataFrame) -> list[str]:
+        return self.replace_folders(rows, self.folders)
+
+    def replace_folders(self, rows: DataFrame, folders: Collection[str]) -> list[str]:
+        """Let ``rows`` take the place of ``folders``; a partition left without rows is dropped."""
+        written = self._write(rows)
+        self._commit(written, folders)
+        return written
+
+    def replace_partitions(self, rows: DataFrame) -> list[str]:
+        """Replace the partitions that ``rows`` has rows for and keep all others."""
+        written = self._write(rows)
+        self._commit(written, self.folders_of({partition_of(folder) for folder in written}))
+        return written
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = f"write=w{uuid.uuid4().hex}"
+        target = f"{self.path}/{folder}"
+        shaped = rows.select(no_rows(self.spark, self.schema).columns)
+        clustered(shaped, self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+        if not self.partition_by:
+            return [] if self.read([folder]).isEmpty() else [folder]
+        return [f"{folder}/{name}" for name in self._storage.find(target, "/".join(self._levels()))]
+
+    def _commit(self, added: Collection[str], replaced: Collection[str]) -> None:
+        folders = sorted(set(self.folders).difference(replaced).union(added))
+        if folders == self.folders:
+            return
+        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+        self._storage.write_text(pending, json.dumps(folders, indent=0))
+        self._storage.make_folder(f"{self.path}/_versions")
+        self._storage.rename(pending, self._version_file(self.version + 1))
+        self.version, self.folders = self.version + 1, folders
+
+    def _levels(self) -> list[str]:
+        return [f"{name}=*" for name in self.partition_by]
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:08d}.json"
