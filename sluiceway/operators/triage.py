@@ -120,7 +120,7 @@ def with_stored_flag(messages: DataFrame, claims: DataFrame) -> DataFrame:
 def outcome_counts() -> list[Column]:
     """Aggregates over receives. The last four add up to the first."""
     return [
-        F.expr("count(*) AS received"),
+        F.expr("count(decision) AS received"),
         F.expr("count_if(reason = 'malformed') AS unmarshal_errors"),
         F.expr("count_if(decision = 'ACK') AS processed"),
         F.expr("count_if(reason = 'store_retryable') AS retried"),

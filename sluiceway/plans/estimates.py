@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.sql import is_in
 from sluiceway.operators.bloom import FILTER_SCHEMA, build_filter, probe_filter
+from sluiceway.operators.totals import with_grand_total
 from sluiceway.operators.validation import with_envelope
 from sluiceway.plans.inputs import log_records
 from sluiceway.schemas import EVENT_KEY
@@ -55,19 +56,15 @@ def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail of handling time per client and, with a null client, for the service."""
-    return (
-        log_records(spark, data_dir)
-        .where("duration_ms IS NOT NULL")
-        .rollup("client_id")
-        .agg(
-            F.count("*").alias("timed"),
-            F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], RANK_ACCURACY).alias("found"),
-        )
-        .selectExpr(
-            "client_id",
-            "timed",
-            *(f"double(found[{no}]) AS p{share}_ms" for no, share in enumerate((50, 95, 99))),
-        )
+    return with_grand_total(
+        log_records(spark, data_dir).where("duration_ms IS NOT NULL"),
+        [["client_id"]],
+        F.count("duration_ms").alias("timed"),
+        F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], RANK_ACCURACY).alias("found"),
+    ).selectExpr(
+        "client_id",
+        "timed",
+        *(f"double(found[{no}]) AS p{share}_ms" for no, share in enumerate((50, 95, 99))),
     )
 
 

@@ -12,6 +12,7 @@ from sluiceway.operators.keyed import first_per_key, lookup
 from sluiceway.operators.ordered import running_sum, scan_in_order
 from sluiceway.operators.reuse import materialize
 from sluiceway.operators.temporal import as_of
+from sluiceway.operators.totals import with_grand_total
 from sluiceway.sources.tables import read_table
 from sluiceway.sources.workspace import Workspace
 
@@ -25,18 +26,14 @@ def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money moved per day and method, with a subtotal per day and a grand total."""
-    return (
-        _transactions(spark, data_dir)
-        .withColumn("transaction_day", F.to_date("occurred_at"))
-        .rollup("transaction_day", "method")
-        .agg(
-            F.expr("count(*) AS transaction_count"),
-            F.expr("count(DISTINCT account_id) AS accounts"),
-            F.expr("sum(if(transaction_type = 'CREDIT', amount_cents, 0)) AS credit_cents"),
-            F.expr("sum(if(transaction_type = 'DEBIT', amount_cents, 0)) AS debit_cents"),
-        )
-        .withColumn("net_cents", F.expr("credit_cents - debit_cents"))
-    )
+    return with_grand_total(
+        _transactions(spark, data_dir).withColumn("transaction_day", F.to_date("occurred_at")),
+        [["transaction_day", "method"], ["transaction_day"]],
+        F.expr("count(account_id) AS transaction_count"),
+        F.expr("count(DISTINCT account_id) AS accounts"),
+        F.expr("sum(if(transaction_type = 'CREDIT', amount_cents, 0)) AS credit_cents"),
+        F.expr("sum(if(transaction_type = 'DEBIT', amount_cents, 0)) AS debit_cents"),
+    ).withColumn("net_cents", F.expr("credit_cents - debit_cents"))
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:

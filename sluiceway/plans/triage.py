@@ -11,6 +11,7 @@ from sluiceway.jobs.flow import run_flow
 from sluiceway.operators import triage
 from sluiceway.operators.audit import settlements
 from sluiceway.operators.ordered import running_sum, scan_in_order
+from sluiceway.operators.totals import with_grand_total
 from sluiceway.operators.validation import distinct_messages, with_envelope, with_verdict
 from sluiceway.plans.inputs import (
     WHOLE_TABLE,
@@ -85,9 +86,8 @@ def retry_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """First receives by outcome, per client and event type and in one row for the whole service."""
-    keys = ["client_id", "event_type"]
     handled = _first_receives(spark, data_dir)
-    return handled.groupingSets([keys, []], *keys).agg(*triage.outcome_counts())
+    return with_grand_total(handled, [["client_id", "event_type"]], *triage.outcome_counts())
 
 
 def store_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
