@@ -141,20 +141,32 @@ class _Walk:
     def check(self, schema: Schema, place: _Place) -> str:
         if isinstance(schema, bool):
             return self.report.passed if schema else self.report.rule("false", place, "false")
-        value = place.value
+        value, declared, passed = place.value, schema.get("type"), self.report.passed
+
+        def otherwise(kind: str) -> str:
+            """What a value gives that is not of ``kind``, so that its type is tested only once."""
+            return self.report.rule("type", place, "false") if declared == kind else passed
+
+        def inside(container: str, rules: Callable, kind: str) -> str:
+            """Apply ``rules`` to the elements or members of the value, unpacked only once."""
+            name = variable()
+            inner = self._when(f"{name} IS NOT NULL", rules(schema, place, name), otherwise(kind))
+            return self._each(f"array({container})", name, variable(), inner)
+
+        strings, numbers = self._string_rules(schema, place), self._number_rules(schema, place)
         return self._all(
             [
+                self._when(jsons.is_string(value), strings, otherwise("string")),
+                self._when(jsons.is_number(value), numbers, otherwise("number")),
+                inside(jsons.elements(value), self._array_rules, "array"),
+                inside(jsons.members(value), self._object_rules, "object"),
                 *self._value_rules(schema, place),
-                self._when(jsons.is_string(value), self._string_rules(schema, place)),
-                self._when(jsons.is_number(value), self._number_rules(schema, place)),
-                self._inside(jsons.elements(value), self._array_rules, schema, place),
-                self._inside(jsons.members(value), self._object_rules, schema, place),
                 *self._combined_rules(schema, place),
             ]
         )
 
     def _value_rules(self, schema: dict, place: _Place) -> Iterator[str]:
-        if "type" in schema:
+        if schema.get("type") not in (None, "string", "number", "array", "object"):
             names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
             tests = (_TYPE_TESTS[name](place.value) for name in names)
             yield self.report.rule("type", place, _any(tests))
@@ -288,21 +300,19 @@ class _Walk:
             return self.report.together(needed)
         return needed[0] if needed else self.report.passed
 
-    def _when(self, condition: str, parts: Iterable[str]) -> str:
-        inner, passed = self._all(parts), self.report.passed
-        return passed if inner == passed else f"if({condition}, {inner}, {passed})"
+    def _when(self, condition: str, parts: Iterable[str], otherwise: str | None = None) -> str:
+        then, otherwise = self._all(parts), otherwise or self.report.passed
+        if then == otherwise:
+            return then
+        if (then, otherwise) == ("true", "false"):
+            return condition
+        return f"if({condition}, {then}, {otherwise})"
 
     def _each(self, array: str, element: str, index: str, part: str) -> str:
         if part == self.report.passed:
             return part
         return self.report.for_each(array, element, index, part)
 
-    def _inside(self, container: str, rules: Callable, schema: dict, place: _Place) -> str:
-        """Apply ``rules`` to the elements or members of a value, unpacked only once."""
-        name = variable()
-        inner = self._when(f"{name} IS NOT NULL", rules(schema, place, name))
-        return self._each(f"array({container})", name, variable(), inner)
-
 
 def _any(tests: Iterable[str]) -> str:
     return " OR ".join(f"({test})" for test in tests) or "false"
@@ -336,7 +346,8 @@ def _is_multiple(number: str, step: float) -> str:
     exact_step = Decimal(repr(step))
     if step >= 1e20 or exact_step.as_tuple().exponent < -18:
         return in_binary
-    return let(
-        f"try_cast({number} AS decimal(38, 18))",
-        lambda exact: f"if(double({exact}) = {number}, {exact} % {exact_step:f}BD = 0, {in_binary})",
-    )
+
+    def in_decimal(exact: str) -> str:
+        return f"if(double({exact}) = {number}, {exact} % {exact_step:f}BD = 0, {in_binary})"
+
+    return let(f"try_cast({number} AS decimal(38, 18))", in_decimal)

@@ -21,7 +21,7 @@ def _with_entries(files: DataFrame) -> DataFrame:
     """Add each file's ``entries`` and how many of them come before the first broken one."""
     usable = f"coalesce({jsons.string('entry.event_type')}, '') != '' AND entry.schema IS NOT NULL"
     first_broken = f"array_position(concat(transform(entries, entry -> {usable}), array(false)), false)"
-    parsed = evaluate_once(files, entries=jsons.cast(jsons.parse("file_text"), _ENTRIES))
+    parsed = evaluate_once(files, entries=jsons.parse("file_text", _ENTRIES))
     return parsed.withColumn("entries_loaded", F.expr(f"coalesce(int({first_broken}) - 1, 0)"))
 
 

@@ -18,7 +18,7 @@ def composite_id(client_id: str = "client_id", event_id: str = "event_id") -> st
 
 def payload(body: str = "body") -> str:
     """What is stored of a body: everything but the JSON white space around it."""
-    return f"btrim({body}, {literal(jsons.WHITE_SPACE)})"
+    return jsons.trimmed(body)
 
 
 def attribute_text(attributes: str = "attributes") -> str:

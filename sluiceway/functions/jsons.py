@@ -14,6 +14,7 @@ WHITE_SPACE = " \t\r\n"
 MAX_DEPTH = 1000
 
 NODE_TYPE = "struct<path: string, value: variant>"
+_MEMBERS_TYPE = "map<string, variant>"
 
 # JSON types by the first letters of the type name that Spark reports for a variant.
 _KINDS = (
@@ -27,25 +28,33 @@ _MANY_DIGITS = r"[0-9]{200}"
 _STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|([0-9][0-9.eE+-]*+)'
 
 
-def parse(text: str) -> str:
-    """The value of ``text`` if it is exactly one JSON value, else NULL.
+def parse(text: str, sql_type: str = "variant") -> str:
+    """The value of ``text`` as ``sql_type`` if it is exactly one JSON value, else NULL.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as
     the first of two array elements; the second, its own hash, shows that the parser got past
     all of it.
     """
     seal = f"xxhash64({text})"
-    sealed = elements(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))")
-    return let(
-        sealed,
-        lambda pair: f"if(size({pair}) = 2 AND {cast(f'get({pair}, 1)', 'bigint')} = {seal}, "
-        f"get({pair}, 0), NULL)",
-    )
+
+    def first_if_sealed(pair: str) -> str:
+        return f"if({cast(pair, 'bigint', '$[1]')} = {seal}, {cast(pair, sql_type, '$[0]')}, NULL)"
+
+    return let(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))", first_if_sealed)
 
 
 def parse_object(text: str) -> str:
     """The members of ``text`` as a map, or NULL unless it is exactly one JSON object."""
-    return members(parse(text))
+    return parse(text, _MEMBERS_TYPE)
+
+
+def trimmed(text: str, blanks: str = WHITE_SPACE) -> str:
+    """``text`` without the ``blanks`` around it.
+
+    Spark's trim decodes the whole text, so the usual case of a bare object goes around it.
+    """
+    is_bare = f"startswith({text}, '{{') AND endswith({text}, '}}')"
+    return f"if({is_bare}, {text}, btrim({text}, {literal(blanks)}))"
 
 
 def has_overflow(text: str) -> str:
@@ -60,9 +69,9 @@ def has_overflow(text: str) -> str:
     )
 
 
-def cast(value: str, sql_type: str) -> str:
-    """``value`` as ``sql_type``; the parts that do not fit become NULL."""
-    return f"try_variant_get({value}, '$', '{sql_type}')"
+def cast(value: str, sql_type: str, path: str = "$") -> str:
+    """``value``, or its part at ``path``, as ``sql_type``; what does not fit becomes NULL."""
+    return f"try_variant_get({value}, '{path}', '{sql_type}')"
 
 
 def kind(value: str) -> str:
@@ -122,7 +131,7 @@ def boolean(value: str) -> str:
 
 def members(value: str) -> str:
     """The members of a JSON object as a map ordered by name, else NULL."""
-    return cast(value, "map<string, variant>")
+    return cast(value, _MEMBERS_TYPE)
 
 
 def elements(value: str) -> str:
@@ -184,4 +193,5 @@ def canonical(value: str) -> str:
     # Adding zero turns -0.0 into 0.0.
     scalar = f"coalesce({string(inner)}, string({number(inner)} + 0D), string({boolean(inner)}))"
     every_node = nodes(value, f"to_json({value})")
-    return f"to_json(transform({every_node}, {node} -> array({node}.path, {kind(inner)}, {scalar})))"
+    described = f"array({node}.path, {kind(inner)}, {scalar})"
+    return f"to_json(transform({every_node}, {node} -> {described}))"

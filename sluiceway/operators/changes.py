@@ -35,13 +35,22 @@ IS_REMOVAL = "coalesce(event_name = 'REMOVE', true)"
 _STRING = r'"(?:[^"\\\r\n]++|\\[^\r\n]?)*+"?'
 _PIECE = rf'(?:[^"}}\r\n]++|{_STRING}|\}}(?![ \t]*+\{{))*+\}}?'
 _POSSIBLE_CUTS = ("}{", "} ", "}\t", "\n", "\r")
-
-_IMAGE = f"struct<{', '.join(f'{name}: struct<S: variant>' for name in ('id', *IMAGE_COLUMNS))}>"
-RECORD_SCHEMA = (
-    "struct<eventID: variant, eventName: variant, dynamodb: struct<"
-    "ApproximateCreationDateTime: variant, Keys: struct<id: struct<S: variant>>, "
-    f"NewImage: {_IMAGE}, OldImage: {_IMAGE}>>"
-)
+_BLANKS = " \t"
+
+# The members that the jobs use. Leaves stay variants, so that their JSON type can be checked.
+RECORD_SCHEMA = """struct<
+    eventID: variant,
+    eventName: variant,
+    dynamodb: struct<
+        ApproximateCreationDateTime: variant,
+        Keys: struct<id: struct<S: variant>>,
+        NewImage: struct<
+            id: struct<S: variant>,
+            client_id: struct<S: variant>,
+            event_id: struct<S: variant>,
+            payload: struct<S: variant>,
+            event_type: struct<S: variant>>,
+        OldImage: struct<client_id: struct<S: variant>, payload: struct<S: variant>>>>"""
 
 
 def change_order() -> list[Column]:
@@ -81,9 +90,9 @@ def split_lines(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
     ``keep_blank_lines``, a line without pieces gives one row of nulls.
     """
     may_split = " OR ".join(f"contains(line_text, {literal(cut)})" for cut in _POSSIBLE_CUTS)
-    parts = f"if({may_split}, regexp_extract_all(line_text, {literal(_PIECE)}, 0), array(line_text))"
-    blanks = literal(" \t")
-    pieces = f"array_remove(transform({parts}, part -> btrim(part, {blanks})), '')"
+    cut_apart = f"regexp_extract_all(line_text, {literal(_PIECE)}, 0)"
+    parts = f"if({may_split}, {cut_apart}, array(line_text))"
+    pieces = f"array_remove(transform({parts}, part -> {jsons.trimmed('part', _BLANKS)}), '')"
     explode = "posexplode_outer" if keep_blank_lines else "posexplode"
     return (
         lines.selectExpr("*", f"{explode}({pieces}) AS (piece_no, piece)")
@@ -100,7 +109,7 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
 
     time = jsons.integer_literal("record.dynamodb.ApproximateCreationDateTime")
     identified = evaluate_once(
-        evaluate_once(pieces, record=jsons.cast(jsons.parse("piece"), RECORD_SCHEMA)),
+        evaluate_once(pieces, record=jsons.parse("piece", RECORD_SCHEMA)),
         image_id=attribute("NewImage", "id"),
         key_id=attribute("Keys", "id"),
         event_timestamp=time,

@@ -28,9 +28,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` while several outputs are written; lost blocks are recomputed."""
-    rows.persist()
+    from sluiceway.sources.workspace import Workspace
+    workspace = Workspace(rows.sparkSession, "staged")
+    path = workspace.path("rows")
+    rows.write.parquet(path)
     try:
-        yield rows
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
     finally:
-        rows.unpersist()
+        workspace.remove("rows")
