@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from itertools import chain
 from typing import Any
 
 from sluiceway.contracts import keywords, patterns
@@ -38,7 +39,7 @@ _TYPE_TESTS: dict[str, Callable[[str], str]] = {
     "integer": jsons.is_whole,
     "null": lambda value: f"is_variant_null({value})",
     "number": jsons.is_number,
-    "object": lambda value: f"{jsons.members(value)} IS NOT NULL",
+    "object": jsons.is_object,
     "string": jsons.is_string,
 }
 _FORMAT_TESTS = {"date": times.is_date, "date-time": times.is_date_time}
@@ -154,12 +155,14 @@ class _Walk:
             return self._each(f"array({container})", name, variable(), inner)
 
         strings, numbers = self._string_rules(schema, place), self._number_rules(schema, place)
+        named = _named_members(schema)
+        fields = jsons.fields(value, list(named), list(named.values()))
         return self._all(
             [
                 self._when(jsons.is_string(value), strings, otherwise("string")),
                 self._when(jsons.is_number(value), numbers, otherwise("number")),
                 inside(jsons.elements(value), self._array_rules, "array"),
-                inside(jsons.members(value), self._object_rules, "object"),
+                inside(fields, self._object_rules, "object"),
                 *self._value_rules(schema, place),
                 *self._combined_rules(schema, place),
             ]
@@ -216,18 +219,21 @@ class _Walk:
             if "minContains" not in schema:
                 yield self.report.rule("contains", place, f"{count} > 0")
 
-    def _object_rules(self, schema: dict, place: _Place, members: str) -> Iterator[str]:
+    def _object_rules(self, schema: dict, place: _Place, fields: str) -> Iterator[str]:
+        named, members = _named_members(schema), jsons.members(place.value)
+
         def at(name: str) -> _Place:
-            return place.member(literal(name), f"{members}[{literal(name)}]")
+            return place.member(literal(name), f"{fields}.{named[name]}")
 
         def has(name: str) -> str:
             return f"{at(name).value} IS NOT NULL"
 
         yield from self._size_rules(schema, place, "Properties", f"size({members})")
-        for name in schema.get("required", []):
-            yield self.report.rule("required", at(name), has(name))
-        for name, part in schema.get("properties", {}).items():
-            yield self._when(has(name), [self.check(part, at(name))])
+        for name in named:
+            present = self.check(schema.get("properties", {}).get(name, True), at(name))
+            is_required = name in schema.get("required", [])
+            absent = self.report.rule("required", at(name), "false") if is_required else None
+            yield self._when(has(name), [present], absent)
         for name, others in schema.get("dependentRequired", {}).items():
             rules = (self.report.rule("dependentRequired", at(one), has(one)) for one in others)
             yield self._when(has(name), rules)
@@ -314,6 +320,19 @@ class _Walk:
         return self.report.for_each(array, element, index, part)
 
 
+def _named_members(schema: dict) -> dict[str, str]:
+    """The members that a schema speaks of by name, each with the field it is unpacked into."""
+    dependent = schema.get("dependentRequired", {})
+    names = chain(
+        schema.get("required", []),
+        schema.get("properties", {}),
+        schema.get("dependentSchemas", {}),
+        dependent,
+        *dependent.values(),
+    )
+    return {name: f"m{no}" for no, name in enumerate(dict.fromkeys(names))}
+
+
 def _any(tests: Iterable[str]) -> str:
     return " OR ".join(f"({test})" for test in tests) or "false"
 

@@ -20,8 +20,9 @@ _ENTRIES = "array<struct<event_type: variant, schema: variant>>"
 def _with_entries(files: DataFrame) -> DataFrame:
     """Add each file's ``entries`` and how many of them come before the first broken one."""
     usable = f"coalesce({jsons.string('entry.event_type')}, '') != '' AND entry.schema IS NOT NULL"
-    first_broken = f"array_position(concat(transform(entries, entry -> {usable}), array(false)), false)"
-    parsed = evaluate_once(files, entries=jsons.parse("file_text", _ENTRIES))
+    verdicts = f"array_append(transform(entries, entry -> {usable}), false)"
+    first_broken = f"array_position({verdicts}, false)"
+    parsed = evaluate_once(files, entries=jsons.cast(jsons.parse("file_text"), _ENTRIES))
     return parsed.withColumn("entries_loaded", F.expr(f"coalesce(int({first_broken}) - 1, 0)"))
 
 
@@ -48,7 +49,8 @@ def unfinished_files(files: DataFrame) -> DataFrame:
         .selectExpr(
             "file_name",
             "entries_loaded",
-            "if(entries IS NULL, 'not a JSON array', 'entry without event_type or schema') AS problem",
+            """if(entries IS NULL, 'not a JSON array', 'entry without event_type or schema')
+               AS problem""",
         )
     )
 
@@ -64,7 +66,7 @@ def upsert_contracts(contracts: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def with_effect(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Add what loading did to each contract: ``untouched``, ``added``, ``same`` or ``replaced``."""
+    """Add the ``effect`` of loading: ``untouched``, ``added``, ``same`` or ``replaced``."""
     earlier = before.selectExpr("event_type", "schema_json AS earlier_json")
     both = evaluate_once(
         after.join(earlier, "event_type", "left"),
@@ -84,8 +86,15 @@ def is_valid(schema_json: str) -> bool:
     return keywords.review(schema_json)[0]
 
 
-def with_review(contracts: DataFrame) -> DataFrame:
-    """Replace ``schema_json`` by ``is_valid`` and the ``extra_keywords`` beyond the core ones."""
-    review = F.udf(keywords.review, "struct<is_valid: boolean, extra_keywords: string>")
-    kept = [name for name in contracts.columns if name != "schema_json"]
-    return contracts.withColumn("review", review("schema_json")).select(*kept, "review.*")
+def review_all(contracts: DataFrame, files: DataFrame) -> DataFrame:
+    """For each registered contract and loadable entry: ``is_valid`` and its ``extra_keywords``."""
+    registered = contracts.selectExpr(
+        "'registry' AS origin", "0 AS entry_no", "event_type", "schema_json"
+    )
+    incoming = loadable_entries(files).withColumnRenamed("file_name", "origin")
+    review = F.udf(keywords.review, "is_valid boolean, extra_keywords string", useArrow=False)
+    return (
+        registered.unionByName(incoming.select(registered.columns))
+        .withColumn("review", review("schema_json"))
+        .select("origin", "entry_no", "event_type", "review.*")
+    )

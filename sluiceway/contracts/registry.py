@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +26,7 @@ class Contract:
     """The schema that payloads of one event type must satisfy."""
 
     event_type: str
+    schema_json: str
     schema: Schema
 
     @classmethod
@@ -38,7 +40,7 @@ class Contract:
             compiler.conforms(schema, "document")
         except ContractError as error:
             raise ContractError(f"contract {event_type!r}: {error}") from error
-        return cls(event_type, schema)
+        return cls(event_type, schema_json, schema)
 
     @property
     def properties(self) -> dict[str, Schema]:
@@ -62,9 +64,20 @@ class Registry:
     def load(cls, contracts: DataFrame, assert_formats: bool = False) -> Registry:
         """Read a whole table of ``(event_type, schema_json)``; one bad contract fails the load."""
         rows = collect_contracts(contracts.select("event_type", "schema_json"))
-        parsed = [Contract.parse(contracts.sparkSession, *row) for row in rows]
-        logger.info("loaded %d contracts", len(parsed))
-        return cls(parsed, assert_formats)
+        logger.info("loading %d contracts", len(rows))
+        return cls.parse(contracts.sparkSession, dict(rows), assert_formats)
+
+    @classmethod
+    def parse(
+        cls, spark: SparkSession, schemas: Mapping[str, str], assert_formats: bool = False
+    ) -> Registry:
+        """Check and compile schemas that are given as JSON text by event type."""
+        return cls((Contract.parse(spark, *entry) for entry in schemas.items()), assert_formats)
+
+    def as_dict(self) -> dict[str, Any]:
+        """The arguments with which ``parse`` gives this registry again."""
+        schemas = {contract.event_type: contract.schema_json for contract in self}
+        return {"schemas": schemas, "assert_formats": self.assert_formats}
 
     def __len__(self) -> int:
         return len(self._contracts)

@@ -6,7 +6,9 @@ typed accessors never convert between JSON types: ``"750"`` is no number and ``7
 
 from __future__ import annotations
 
-from sluiceway.functions.sql import descend, let, literal, variable
+from collections.abc import Sequence
+
+from sluiceway.functions.sql import descend, identifier, let, literal, variable
 
 WHITE_SPACE = " \t\r\n"
 
@@ -14,7 +16,9 @@ WHITE_SPACE = " \t\r\n"
 MAX_DEPTH = 1000
 
 NODE_TYPE = "struct<path: string, value: variant>"
-_MEMBERS_TYPE = "map<string, variant>"
+
+# The two departures from RFC 8259 that Spark allows by default.
+_STRICT_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # JSON types by the first letters of the type name that Spark reports for a variant.
 _KINDS = (
@@ -28,24 +32,24 @@ _MANY_DIGITS = r"[0-9]{200}"
 _STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|([0-9][0-9.eE+-]*+)'
 
 
-def parse(text: str, sql_type: str = "variant") -> str:
-    """The value of ``text`` as ``sql_type`` if it is exactly one JSON value, else NULL.
+def parse(text: str) -> str:
+    """The value of ``text`` if it is exactly one JSON value, else NULL.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as
     the first of two array elements; the second, its own hash, shows that the parser got past
     all of it.
     """
     seal = f"xxhash64({text})"
-
-    def first_if_sealed(pair: str) -> str:
-        return f"if({cast(pair, 'bigint', '$[1]')} = {seal}, {cast(pair, sql_type, '$[0]')}, NULL)"
-
-    return let(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))", first_if_sealed)
+    sealed = f"concat('[', {text}, ',', string({seal}), ']')"
+    return let(
+        f"from_json({sealed}, 'array<variant>', {_STRICT_OPTIONS})",
+        lambda pair: f"if({cast(f'get({pair}, 1)', 'bigint')} = {seal}, {pair}[0], NULL)",
+    )
 
 
 def parse_object(text: str) -> str:
     """The members of ``text`` as a map, or NULL unless it is exactly one JSON object."""
-    return parse(text, _MEMBERS_TYPE)
+    return members(parse(text))
 
 
 def trimmed(text: str, blanks: str = WHITE_SPACE) -> str:
@@ -69,9 +73,9 @@ def has_overflow(text: str) -> str:
     )
 
 
-def cast(value: str, sql_type: str, path: str = "$") -> str:
-    """``value``, or its part at ``path``, as ``sql_type``; what does not fit becomes NULL."""
-    return f"try_variant_get({value}, '{path}', '{sql_type}')"
+def cast(value: str, sql_type: str) -> str:
+    """``value`` as ``sql_type``; what does not fit becomes NULL."""
+    return f"try_variant_get({value}, '$', {literal(sql_type)})"
 
 
 def kind(value: str) -> str:
@@ -96,6 +100,10 @@ def is_boolean(value: str) -> str:
     return f"schema_of_variant({value}) = 'BOOLEAN'"
 
 
+def is_object(value: str) -> str:
+    return f"{fields(value, [])} IS NOT NULL"
+
+
 def string(value: str) -> str:
     """The decoded text of a JSON string, else NULL."""
     return f"if({is_string(value)}, {cast(value, 'string')}, NULL)"
@@ -131,7 +139,21 @@ def boolean(value: str) -> str:
 
 def members(value: str) -> str:
     """The members of a JSON object as a map ordered by name, else NULL."""
-    return cast(value, _MEMBERS_TYPE)
+    return cast(value, "map<string, variant>")
+
+
+def fields(value: str, names: Sequence[str], aliases: Sequence[str] | None = None) -> str:
+    """The named members of a JSON object as a struct of variants, else NULL.
+
+    This is cheaper than ``members`` when the names are known. Spark looks fields up without
+    regard to case, so names that come from data should be given ``aliases``.
+    """
+
+    def struct_of(field_names: Sequence[str]) -> str:
+        return f"struct<{', '.join(f'{identifier(name)}: variant' for name in field_names)}>"
+
+    picked = cast(value, struct_of(names))
+    return f"CAST({picked} AS {struct_of(aliases)})" if aliases else picked
 
 
 def elements(value: str) -> str:

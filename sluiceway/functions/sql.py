@@ -17,17 +17,32 @@ def literal(text: str) -> str:
     return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
+def identifier(name: str) -> str:
+    """A quoted column or field name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def double(number: float) -> str:
     """A 64-bit float literal."""
     return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
+def digest(text: str) -> str:
+    """32 bytes that stand in for a text which only has to be compared, not shuffled."""
+    return f"unhex(sha2({text}, 256))"
+
+
 def is_in(value: str, options: Iterable[str]) -> str:
     """Whether ``value`` is one of the given texts; false if there are none."""
     listed = ", ".join(map(literal, options))
     return f"{value} IN ({listed})" if listed else "false"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An array of string literals, which may be empty."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
 def switch(value: str, branches: dict[str, str], otherwise: str) -> str:
     """The branch whose key equals the text ``value``. Only that branch is evaluated."""
     if not branches:

@@ -8,7 +8,6 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _FULL_DATE = rf"\A{_DATE}\z"
 _DATE_TIME = rf"\A{_DATE}T{_CLOCK}:[0-5][0-9](?:\.[0-9]+)?(?:Z|[+-]{_CLOCK})\z"
-_MICROSECONDS = r"\.([0-9]{1,6})"
 _BELOW_MILLISECONDS = r"\.[0-9]{3}0*[1-9]"
 
 
@@ -27,19 +26,21 @@ def parse_date_time(text: str) -> str:
 
     The offset is applied by hand because it may reach 23:59, beyond any zone that Spark knows.
     """
-    wall_clock = f"unix_micros(try_cast(concat(substr({text}, 1, 19), 'Z') AS timestamp))"
-    fraction = f"bigint(rpad(regexp_extract({text}, {literal(_MICROSECONDS)}, 1), 6, '0'))"
-    offset_minutes = (
-        f"if(endswith({text}, 'Z'), 0, if(substr({text}, -6, 1) = '-', -1, 1) * "
-        f"(try_cast(substr({text}, -5, 2) AS int) * 60 + try_cast(substr({text}, -2) AS int)))"
-    )
-    instant = f"timestamp_micros({wall_clock} + {fraction} - {offset_minutes} * 60000000L)"
+    wall_clock = f"try_cast(concat(left({text}, length({text}) - 6), 'Z') AS timestamp)"
+    offset = f"try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
+    instant = f"if(endswith({text}, 'Z'), try_cast({text} AS timestamp), {wall_clock} - {offset})"
     return f"if({text} RLIKE {literal(_DATE_TIME)}, {instant}, NULL)"
 
 
+def millis_rounded_down(text: str) -> str:
+    """The epoch millisecond in which the date-time ``text`` lies; NULL if it is no date-time."""
+    return f"unix_millis({parse_date_time(text)})"
+
+
 def millis_rounded_up(text: str) -> str:
     """The first epoch millisecond at or after the date-time ``text``, heeding all its digits."""
-    return f"unix_millis({parse_date_time(text)}) + int({text} RLIKE {literal(_BELOW_MILLISECONDS)})"
+    has_rest = f"{text} RLIKE {literal(_BELOW_MILLISECONDS)}"
+    return f"{millis_rounded_down(text)} + int({has_rest})"
 
 
 def format_date_time(instant: str) -> str:

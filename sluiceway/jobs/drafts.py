@@ -21,8 +21,8 @@ def profile_members(events: DataFrame) -> DataFrame:
 
     Every type also has one row with a null ``member_name``, which counts all its payloads.
     """
-    payloads = evaluate_once(events, members=jsons.parse_object("payload")).where("members IS NOT NULL")
-    entries = payloads.selectExpr(
+    payloads = evaluate_once(events, members=jsons.parse_object("payload"))
+    entries = payloads.where("members IS NOT NULL").selectExpr(
         "event_type", "inline(concat(map_entries(members), array(NULL))) AS (member_name, value)"
     )
     values = materialize(
@@ -55,12 +55,13 @@ def profile_members(events: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(text)) AS allowed_values"))
     )
     totals = members.where("member_name IS NULL").selectExpr("event_type", "present AS payloads")
+    widest_types = "if(array_contains(types, 'number'), array_remove(types, 'integer'), types)"
     return materialize(
         lookup(lookup(members, allowed, _MEMBER), totals, ["event_type"]).selectExpr(
             *_MEMBER,
             "present",
             "present = payloads AS is_required",
-            "if(array_contains(types, 'number'), array_remove(types, 'integer'), types) AS json_types",
+            f"{widest_types} AS json_types",
             "allowed_values",
             "least_number",
             "greatest_number",
@@ -72,13 +73,12 @@ def write_drafts(profile: DataFrame, path: str) -> None:
     """Write one contract file per event type into the new folder ``path``, ready to be seeded."""
     rules = """named_struct('type', json_types, 'enum', allowed_values,
                             'minimum', least_number, 'maximum', greatest_number)"""
+    declaration = f"if(member_name IS NULL, NULL, struct(member_name, {rules}))"
     by_type = profile.groupBy("event_type").agg(
         F.expr("sort_array(collect_list(if(is_required, member_name, NULL))) AS required"),
-        F.expr(
-            f"sort_array(collect_list(if(member_name IS NULL, NULL, struct(member_name, {rules})))) "
-            "AS properties"
-        ),
+        F.expr(f"sort_array(collect_list({declaration})) AS properties"),
     )
     schema = "struct('object' AS type, required, map_from_entries(properties) AS properties)"
-    file_text = f"to_json(array(struct(event_type, {schema} AS schema)), map('ignoreNullFields', 'true'))"
-    by_type.selectExpr(file_text).write.option("maxRecordsPerFile", 1).text(path)
+    entries = f"array(struct(event_type, {schema} AS schema))"
+    files = by_type.selectExpr(f"to_json({entries}, map('ignoreNullFields', 'true'))")
+    files.write.option("maxRecordsPerFile", 1).text(path)

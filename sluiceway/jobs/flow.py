@@ -3,46 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from sluiceway.jobs.silver import build_silver
-from sluiceway.jobs.triage import TriageInputs, TriageOutputs, read_audit, run_triage
-from sluiceway.operators.changes import insert_record
-from sluiceway.sources import raw_zone
-from sluiceway.sources.catalog import register_silver
-from sluiceway.sources.event_store import EventStore
-from sluiceway.sources.silver_table import SilverTable
+from sluiceway.jobs.triage import Counters, TriageInputs, TriageOutputs, run_triage
+from sluiceway.sources.storage import Storage
+from sluiceway.streaming.lake import take_in_new_files
 
 
 def run_flow(
     spark: SparkSession,
     inputs: TriageInputs,
     outputs: TriageOutputs,
-    lake: str,
     table_name: str,
     batch_id: str,
-) -> None:
-    """Settle a batch of messages, land the events that it stored, and rebuild silver.
+) -> Counters:
+    """Settle a batch of messages, land its new events in ``outputs.lake``, and update silver.
 
     Each stage reads only what the stage before it has written and skips what it has written
     itself, so the same ``batch_id`` can be run again after a stop at any point.
     """
-    run_triage(spark, inputs, outputs, batch_id, until_settled=True)
-    land_new_events(spark, outputs, lake, batch_id)
-    build_silver(spark, f"{lake}/raw", f"{lake}/silver")
-    register_silver(SilverTable(spark, f"{lake}/silver"), table_name)
-
-
-def land_new_events(spark: SparkSession, outputs: TriageOutputs, lake: str, batch_id: str) -> None:
-    """Land one INSERT record per event that a batch stored, timed by its acknowledgement."""
-    acknowledged = (
-        read_audit(spark, outputs.audit)
-        .where((F.col("batch") == batch_id) & (F.col("reason") == "stored"))
-        .select("message_id", "settled_at")
-    )
-    events = EventStore(spark, outputs.store).inserted_by(batch_id).join(acknowledged, "message_id")
-    records = events.select(
-        insert_record("message_id", "unix_millis(settled_at)").alias("piece"),
-        F.col("settled_at").alias("arrived_at"),
-    )
-    raw_zone.land(records, lake, batch_id)
+    if not outputs.lake:
+        raise ValueError("the flow needs outputs that name a lake")
+    counters = run_triage(spark, inputs, outputs, batch_id, until_settled=True)
+    raw_path = f"{outputs.lake}/raw"
+    Storage(spark, raw_path).make_folder(raw_path)
+    take_in_new_files(spark, raw_path, f"{outputs.lake}/silver", table_name)
+    return counters

@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions import times
 from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import changes
-from sluiceway.operators.keyed import first_per_key
+from sluiceway.operators.keyed import first_per_key, lookup
 from sluiceway.operators.ordered import following, row_number, scan_in_order
-from sluiceway.operators.reuse import cached, materialize
+from sluiceway.operators.reuse import evaluate_once, materialize
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.sources import raw_zone
+from sluiceway.sources.batches import run_id
 from sluiceway.sources.versioned import VersionedTable
+from sluiceway.sources.workspace import Workspace, staged
 
 COMPACTED_FILE_BYTES = 256 * 1024 * 1024
 
+# A record that has not arrived this long after its change is taken for lost.
+LONGEST_DELIVERY = timedelta(days=3)
+
 HISTORY = (
     "id string, version_no bigint, event_name string, payload string, valid_from bigint, "
     "valid_to bigint, is_deleted boolean, is_current boolean, change_id string"
 )
 
 
+def expire_days(
+    workspace: Workspace, zone: str, today: date, retention_days: int = raw_zone.RETENTION_DAYS
+) -> list[date]:
+    """Remove the expired day folders of a zone in ``workspace``; returns their dates.
+
+    For a zone anywhere else, ``raw_zone.expired_folders`` tells its owner what can go.
+    """
+    days = raw_zone.day_folders(workspace.spark, workspace.path(zone))
+    expired = raw_zone.expired_folders(days, today, retention_days)
+    for folder in expired:
+        workspace.remove(f"{zone}/{folder}")
+    return [days[folder] for folder in expired]
+
+
 def compact(
     lines: DataFrame, path: str, quarantine_path: str, file_bytes: int = COMPACTED_FILE_BYTES
 ) -> DataFrame:
@@ -32,44 +52,79 @@ def compact(
     Unusable pieces go to the quarantine. Returns the days of the input with their
     ``files_before``, ``records`` (repeats included) and ``bad_pieces``.
     """
-    dated = lines.withColumn("arrival_date", F.to_date("arrived_at"))
-    pieces = changes.parse_pieces(changes.split_lines(dated, keep_blank_lines=True)).select(
-        *changes.IDENTITY, *changes.ARRIVAL_ORDER, "arrival_date", "file_name", "piece", "error_type"
+    parsed = changes.parse_pieces(changes.split_lines(lines, keep_blank_lines=True)).selectExpr(
+        *changes.IDENTITY,
+        *changes.ARRIVAL_ORDER,
+        "to_date(arrived_at) AS arrival_date",
+        "file_name",
+        "piece",
+        "error_type",
     )
-    with cached(pieces):
-        days = materialize(
-            pieces.groupBy("arrival_date").agg(
-                F.expr("count(DISTINCT file_name) AS files_before"),
-                F.expr("count_if(error_type IS NULL) AS records"),
-                F.expr("count_if(error_type IS NOT NULL AND piece IS NOT NULL) AS bad_pieces"),
-                F.expr("sum(octet_length(piece)) AS bytes"),
+    with staged(parsed) as pieces:
+
+        def write_records() -> DataFrame:
+            days = materialize(
+                pieces.groupBy("arrival_date").agg(
+                    F.expr("count(DISTINCT file_name) AS files_before"),
+                    F.expr("count_if(error_type IS NULL) AS records"),
+                    F.expr("count(error_type, piece_no) AS bad_pieces"),
+                    F.expr("sum(octet_length(piece)) AS bytes"),
+                )
             )
-        )
-        # Each (day, slot) goes to one task, so a day gets as many files as its size calls for
-        # and never more than it had.
-        slots = days.selectExpr(
-            "arrival_date", f"least(files_before, ceil(bytes / {file_bytes})) AS slots"
-        )
-        kept = (
-            changes.first_deliveries(changes.usable(pieces), "arrival_date", "piece")
-            .join(slots, "arrival_date")
-            .repartition("arrival_date", F.expr("pmod(xxhash64(line_id, piece_no), slots)"))
-        )
-        writer = raw_zone.with_day_folders(kept).select("piece", *DAY_COLUMNS).write
-        side_by_side(
+            # Each (day, slot) goes to one task, so a day gets as many files as its size calls
+            # for and never more than it had. The broadcast has one row per calendar day.
+            slots = days.selectExpr(
+                "arrival_date", f"least(files_before, ceil(bytes / {file_bytes})) AS slots"
+            )
+            kept = (
+                changes.first_deliveries(changes.usable(pieces), "arrival_date", "piece")
+                .join(F.broadcast(slots), "arrival_date")
+                .repartition("arrival_date", F.expr("pmod(xxhash64(line_id, piece_no), slots)"))
+            )
+            by_day = raw_zone.with_day_folders(kept).select("piece", *DAY_COLUMNS)
+            by_day.write.partitionBy(*DAY_COLUMNS).text(path)
+            return days.drop("bytes")
+
+        summary, _ = side_by_side(
             lines.sparkSession,
-            lambda: writer.partitionBy(*DAY_COLUMNS).text(path),
-            lambda: raw_zone.quarantine(pieces.dropna(subset="piece"), quarantine_path, "compaction"),
+            write_records,
+            lambda: raw_zone.quarantine(pieces, quarantine_path, run_id("compaction")),
         )
-    return days.drop("bytes")
+    return summary
+
+
+def backfill_lost_inserts(
+    events: DataFrame,
+    lines: DataFrame,
+    lake: str,
+    batch_id: str,
+    longest_delivery: timedelta = LONGEST_DELIVERY,
+) -> None:
+    """Land a new INSERT record for each stored event of which ``lines`` should know but do not.
+
+    Those are the events created from the first line's arrival until ``longest_delivery`` before
+    the last. The records are timed by ``created_at`` and land on the last line's day.
+    """
+    span = lines.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))").first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    expected = evaluate_once(events, created=times.parse_date_time("created_at")).where(
+        F.col("created").between(first, last - F.lit(longest_delivery))
+    )
+    known = changes.records_of(lines).select("id").distinct()
+    records = changes.export_as_feed(lookup(expected, known, ["id"], "left_anti")).select(
+        F.col("line_text").alias("piece"), last.alias("arrived_at"), F.lit(True).alias("is_object")
+    )
+    raw_zone.land(records, lake, batch_id)
 
 
 def net_changes(spark: SparkSession, raw_path: str, first: date, last: date) -> DataFrame:
     """One upsert or delete per id for the records that arrived from ``first`` to ``last``."""
-    records = changes.usable(changes.parse_lines(raw_zone.read_days(spark, raw_path, first, last)))
-    change = F.expr(f"struct({changes.IS_REMOVAL} AS removes, event_timestamp, event_type, payload)")
+    change = F.struct(
+        F.expr(changes.IS_REMOVAL).alias("removes"), "event_timestamp", "event_type", "payload"
+    )
     return (
-        records.groupBy("id")
+        changes.records_of(raw_zone.read_days(spark, raw_path, first, last))
+        .groupBy("id")
         .agg(
             F.max_by(change, F.struct(*changes.change_order())).alias("last"),
             F.count("*").alias("records"),
@@ -93,8 +148,8 @@ def update_history(lines: DataFrame, history_path: str) -> DataFrame:
     """
     table = VersionedTable(lines.sparkSession, history_path, HISTORY)
     known = table.read().withColumnRenamed("valid_from", "event_timestamp")
-    records = changes.usable(changes.parse_lines(lines))
-    deliveries = records.select(*changes.IDENTITY, "payload", *changes.ARRIVAL_ORDER).unionByName(
+    arrived = changes.records_of(lines).select(*changes.IDENTITY, "payload", *changes.ARRIVAL_ORDER)
+    deliveries = arrived.unionByName(
         known.select(*changes.IDENTITY, "payload"), allowMissingColumns=True
     )
     versions = first_per_key(deliveries, changes.IDENTITY, changes.ARRIVAL_ORDER).select(

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,91 +15,50 @@ from sluiceway.functions import times
 from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import changes, silver
 from sluiceway.operators.keyed import last_per_key, lookup
-from sluiceway.operators.reuse import cached
-from sluiceway.schemas import EVENT_COLUMNS
+from sluiceway.operators.reuse import evaluate_once
+from sluiceway.schemas import EVENT_COLUMNS, EVENTS
 from sluiceway.sources import raw_zone
-from sluiceway.sources.batches import write_batch
+from sluiceway.sources.batches import read_batches, run_id, write_batch
 from sluiceway.sources.silver_table import SilverTable
+from sluiceway.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class BuildCounts:
+class FoldCounts:
+    """What a run read, and how many ids its records leave alive."""
+
     raw_records: int
     bad_pieces: int
     silver_rows: int
 
 
-def quarantine_path(table: SilverTable) -> str:
-    """Where the pieces that could not be folded into ``table`` are kept."""
-    return f"{table.path}/_quarantine"
-
-
-def build_silver(spark: SparkSession, raw_path: str, silver_path: str) -> BuildCounts:
+def build_silver(spark: SparkSession, raw_path: str, silver_path: str) -> FoldCounts:
     """Fold all raw files into the latest image per id and replace the days that this produces.
 
     Only records with a new image count, so a REMOVE that names just its key deletes nothing.
     ``rebuild_silver`` honours deletes.
     """
     table = SilverTable(spark, silver_path)
-    with _parsed(raw_zone.read_lines(spark, raw_path)) as pieces:
-        total, bad = pieces.agg(F.count("*"), F.count("error_type")).first()
-        rows = _latest_rows(changes.usable(pieces).where("has_image"))
-        written = _beside_quarantine(table, pieces, lambda: table.replace_partitions(rows))
-    counts = BuildCounts(total - bad, bad, table.rows(written).count())
-    logger.info("built %s: %s", silver_path, counts)
-    return counts
+    lines = raw_zone.read_lines(spark, raw_path)
+    return _fold_into(table, lines, table.replace_partitions, honour_deletes=False)
 
 
-def rebuild_silver(table: SilverTable, lines: DataFrame) -> None:
+def rebuild_silver(table: SilverTable, lines: DataFrame) -> FoldCounts:
     """Replace the whole table by the state that ``lines`` lead to, deletes included."""
-    with _parsed(lines) as pieces:
-        rows = _latest_rows(changes.usable(pieces))
-        _beside_quarantine(table, pieces, lambda: table.replace_all(rows))
+    return _fold_into(table, lines, table.replace_all, honour_deletes=True)
 
 
 def merge_lines(
     table: SilverTable, lines: DataFrame, batch_id: str, honour_deletes: bool = True
-) -> None:
-    """Merge a batch of raw lines into the table and set its unusable pieces aside."""
-    with _parsed(lines) as pieces:
-        records = changes.usable(pieces)
-        wanted = records if honour_deletes else records.where("has_image")
-        _beside_quarantine(table, pieces, lambda: merge_records(table, wanted), batch_id)
-
-
-def merge_records(table: SilverTable, records: DataFrame) -> None:
-    """Apply the changes that are newer than what the table holds for their ids.
+) -> FoldCounts:
+    """Apply the changes in ``lines`` that are newer than what the table holds for their ids.
 
     Only days that gain, lose or change a row are rewritten, all in one new version. Records may
     come in any order and any number of times.
     """
-    incoming = _latest_rows(records)
-    if not table.folders:
-        table.append(incoming)
-        return
-
-    with cached(incoming):
-        # Once Spark has measured a batch as small it broadcasts its ids, and the table is
-        # scanned for them without being shuffled.
-        if not incoming.count():
-            return
-        held = (
-            table.read()
-            .join(incoming.select("id"), "id", "left_semi")
-            .groupBy("id")
-            .agg(
-                F.max(silver.precedence()).alias("held"),
-                F.collect_set(table.partition_name()).alias("held_in"),
-            )
-        )
-        is_newer = F.col("held").isNull() | (silver.precedence() > F.col("held"))
-        with cached(incoming.join(held, "id", "left").where(is_newer)) as applied:
-            old_and_new = F.array_append(F.coalesce("held_in", F.array()), table.partition_name())
-            touched = table.folders_of(_distinct_values(applied.select(F.explode(old_and_new))))
-            kept = table.read(touched).join(applied.select("id"), "id", "left_anti")
-            table.replace_folders(kept.unionByName(applied.select(kept.columns)), touched)
+    return _fold_into(table, lines, partial(_merge_rows, table), honour_deletes, batch_id)
 
 
 def import_snapshot(table: SilverTable, snapshot: DataFrame) -> None:
@@ -110,20 +69,18 @@ def import_snapshot(table: SilverTable, snapshot: DataFrame) -> None:
 def repair_stale_copies(table: SilverTable) -> None:
     """Remove rows whose id has a later row, rewriting only the days that hold such rows."""
     copies = table.read().select("id", "event_timestamp", table.partition_name().alias("partition"))
-    moved = (
+    latest_of_moved = (
         copies.groupBy("id")
         .agg(F.min("event_timestamp").alias("earliest"), F.max("event_timestamp").alias("latest"))
         .where("earliest < latest")
         .drop("earliest")
     )
     is_stale = "coalesce(event_timestamp < latest, false)"
-    with cached(moved):
-        if not moved.count():
-            return
+    with staged(latest_of_moved) as moved:
         stale = lookup(copies, moved, ["id"], "inner").where(is_stale)
-        touched = table.folders_of(_distinct_values(stale.select("partition")))
-        kept = lookup(table.read(touched), moved, ["id"]).where(f"NOT {is_stale}")
-        table.replace_folders(kept, touched)
+        if touched := table.folders_of(_distinct_values(stale.select("partition"))):
+            kept = lookup(table.read(touched), moved, ["id"]).where(f"NOT {is_stale}")
+            table.replace_folders(kept, touched)
 
 
 def rebuild_from_export(
@@ -131,57 +88,91 @@ def rebuild_from_export(
 ) -> None:
     """Replace the table by an export of the store plus the changes made since it was taken.
 
-    Exported events whose ``created_at`` cannot be read have no day; they are set aside in the
-    table's ``_undated`` folder.
+    Exported events whose ``created_at`` cannot be read have no day; see ``read_undated``.
     """
-    dated = export.withColumn(
-        "event_timestamp", F.expr(f"unix_millis({times.parse_date_time('created_at')})")
-    )
+    dated = evaluate_once(export, event_timestamp=times.millis_rounded_down("created_at"))
     base = dated.where("event_timestamp IS NOT NULL").selectExpr(
-        "id", *changes.IMAGE_COLUMNS, "event_timestamp", "'INSERT' AS event_name", "'export' AS origin"
+        "id",
+        *changes.IMAGE_COLUMNS,
+        "event_timestamp",
+        "'INSERT' AS event_name",
+        "'export' AS origin",
     )
     since = (
-        changes.usable(changes.parse_lines(lines))
+        changes.records_of(lines)
         .where(F.col("event_timestamp") >= F.unix_millis(F.lit(exported_at)))
         .selectExpr(*changes.IDENTITY, *changes.IMAGE_COLUMNS, "'change' AS origin")
     )
     order = [F.expr("origin = 'change'"), *changes.change_order(), "event_id", "client_id"]
     latest = last_per_key(since.unionByName(base, allowMissingColumns=True), ["id"], order)
     undated = dated.where("event_timestamp IS NULL").select(*EVENT_COLUMNS)
-    write_batch(undated, f"{table.path}/_undated", _next_build(table))
+    write_batch(undated, f"{table.path}/_undated", run_id("rebuild"))
     table.replace_all(silver.from_changes(latest, datetime.now(UTC)))
 
 
-@contextmanager
-def _parsed(lines: DataFrame) -> Iterator[DataFrame]:
-    """The pieces of ``lines``, parsed once for both the table and the quarantine."""
-    pieces = changes.parse_lines(lines.select("line_text")).selectExpr(
-        *changes.IDENTITY,
-        *changes.IMAGE_COLUMNS,
-        "has_image",
-        "error_type",
-        "if(error_type IS NULL, NULL, piece) AS piece",
-    )
-    with cached(pieces):
-        yield pieces
-
-
-def _beside_quarantine(table: SilverTable, pieces: DataFrame, write, batch_id: str | None = None):
-    """Run ``write`` while the unusable pieces go to the table's quarantine, dated today."""
-    batch_id = batch_id or _next_build(table)
-    dated = pieces.withColumn("arrival_date", F.current_date())
-    written, _ = side_by_side(
-        table.spark, write, lambda: raw_zone.quarantine(dated, quarantine_path(table), batch_id)
-    )
-    return written
-
+def read_unusable(table: SilverTable) -> DataFrame:
+    """The raw pieces that could not be folded into ``table``, and how often each came."""
+    schema = "piece string, error_type string, pieces bigint"
+    return read_batches(table.spark, f"{table.path}/_unusable", schema)
+
+
+def read_undated(table: SilverTable) -> DataFrame:
+    """The exported events that a rebuild of ``table`` had to leave out."""
+    return read_batches(table.spark, f"{table.path}/_undated", EVENTS)
+
+
+def _fold_into(
+    table: SilverTable,
+    lines: DataFrame,
+    write: Callable[[DataFrame], object],
+    honour_deletes: bool,
+    batch_id: str | None = None,
+) -> FoldCounts:
+    """Parse ``lines`` once, ``write`` each id's last change, and set unusable pieces aside."""
+    batch_id = batch_id or run_id("build")
+    pieces = changes.parse_lines(lines.select("line_text"))
+    with staged(changes.fold(pieces, honour_deletes)) as folded:
+        latest = silver.from_changes(folded.where("id IS NOT NULL"), datetime.now(UTC))
+        unusable = folded.where("error_type IS NOT NULL").select("piece", "error_type", "pieces")
+        totals = folded.selectExpr(
+            "coalesce(sum(if(error_type IS NULL, pieces, 0)), 0)",
+            "coalesce(sum(if(error_type IS NULL, 0, pieces)), 0)",
+            f"count_if(id IS NOT NULL AND NOT {changes.IS_REMOVAL})",
+        )
+        counts, *_ = side_by_side(
+            table.spark,
+            lambda: FoldCounts(*totals.first()),
+            lambda: write(latest),
+            lambda: write_batch(unusable.hint("rebalance"), f"{table.path}/_unusable", batch_id),
+        )
+    logger.info("folded %s into %s: %s", batch_id, table.path, counts)
+    return counts
 
-def _latest_rows(records: DataFrame) -> DataFrame:
-    return silver.from_changes(changes.latest_changes(records), datetime.now(UTC))
 
+def _merge_rows(table: SilverTable, incoming: DataFrame) -> None:
+    """Let staged rows, one per id, replace the rows of the table that they are newer than."""
+    if not table.folders:
+        table.append(incoming)
+        return
 
-def _next_build(table: SilverTable) -> str:
-    return f"build-{table.version + 1}"
+    # Spark broadcasts the ids of a batch whose files are small; the table is then scanned for
+    # them, without its payloads, and not shuffled.
+    held = (
+        table.read()
+        .join(incoming.select("id"), "id", "left_semi")
+        .groupBy("id")
+        .agg(
+            F.max(silver.precedence()).alias("held"),
+            F.collect_set(table.partition_name()).alias("held_in"),
+        )
+    )
+    is_newer = F.col("held").isNull() | (silver.precedence() > F.col("held"))
+    with staged(incoming.join(held, "id", "left").where(is_newer).drop("held")) as applied:
+        old_and_new = F.array_append(F.coalesce("held_in", F.array()), table.partition_name())
+        if partitions := _distinct_values(applied.select(F.explode(old_and_new))):
+            touched = table.folders_of(partitions)
+            kept = table.read(touched).join(applied.select("id"), "id", "left_anti")
+            table.replace_folders(kept.unionByName(applied.select(kept.columns)), touched)
 
 
 def _distinct_values(partitions: DataFrame) -> set[str]:

@@ -1,4 +1,4 @@
-"""Moving old events out of the store and into a dated archive."""
+"""Upkeep of the event store: archiving old events and merging small writes."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from sluiceway.sources.versioned import VersionedTable
 
 TIME_TO_LIVE = timedelta(days=60)
 
+SMALL_WRITE_BYTES = 128 * 1024 * 1024
+
 
 def open_archive(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{EVENTS}, created_day date", ["created_day"])
@@ -27,7 +29,10 @@ def with_creation(events: DataFrame) -> DataFrame:
 
 
 def archive_expired(
-    store: EventStore, archive: VersionedTable, now: datetime, time_to_live: timedelta = TIME_TO_LIVE
+    store: EventStore,
+    archive: VersionedTable,
+    now: datetime,
+    time_to_live: timedelta = TIME_TO_LIVE,
 ) -> None:
     """Move the events created more than ``time_to_live`` ago; those of unknown age stay.
 
@@ -51,3 +56,12 @@ def archive_expired(
     archived = archive.read(archive.folders_of(set(days))).select(*identity)
     archive.append(events.where(is_expired).join(archived, identity, "left_anti"))
     store.replace_folders(events.where(~is_expired), folders)
+
+
+def compact_store(store: EventStore, small_bytes: int = SMALL_WRITE_BYTES) -> int:
+    """Merge the small folders that a stream leaves, one per batch; returns how many there were."""
+    small = [folder for folder in store.folders if store.folder_bytes(folder) < small_bytes]
+    if len(small) < 2:
+        return 0
+    store.replace_folders(store.read(small).hint("rebalance"), small)
+    return len(small)

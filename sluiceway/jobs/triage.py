@@ -2,45 +2,50 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import time
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway import schemas
 from sluiceway.contracts import Registry
-from sluiceway.functions.sql import literal
 from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import triage
 from sluiceway.operators.audit import AUDIT_RECORDS, audit_records
-from sluiceway.operators.reuse import cached
+from sluiceway.operators.changes import insert_record
 from sluiceway.operators.triage import Redelivery
 from sluiceway.operators.validation import judge
-from sluiceway.sources.batches import read_batches, write_batch
+from sluiceway.sources import raw_zone
+from sluiceway.sources.batches import read_batches, read_record, write_batch, write_record
 from sluiceway.sources.event_store import EventStore
+from sluiceway.sources.messages import read_messages
 from sluiceway.sources.registry_table import load_registry
-from sluiceway.sources.tables import no_rows, read_files, spread
+from sluiceway.sources.tables import no_rows, read_files
+from sluiceway.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
 
 RETRIES = f"{schemas.REOFFERED_MESSAGES}, cause string, visible_at timestamp"
 
-REDRIVE_REPORT = (
-    "message_id string, client_id string, event_id string, event_type string, outcome string, "
-    "stays_dead boolean"
-)
-
 
 @dataclass(frozen=True)
 class TriageInputs:
-    """Where the messages and contracts are. ``faults`` lists the calls that fail, if any do."""
+    """Where the messages and contracts are, and how to read them.
+
+    ``faults`` lists the calls that fail, if any do. With ``assert_formats``, a bad date or
+    date-time breaks a contract.
+    """
 
     messages: str
     contracts: str
     faults: str | None = None
-    message_format: str = "parquet"
+    layout: str = "parquet"
+    assert_formats: bool = False
+
+    def load_contracts(self, spark: SparkSession) -> Registry:
+        return load_registry(spark, self.contracts, self.assert_formats)
 
     def read_faults(self, spark: SparkSession) -> DataFrame:
         if self.faults is None:
@@ -50,17 +55,25 @@ class TriageInputs:
 
 @dataclass(frozen=True)
 class TriageOutputs:
-    """Where triage writes. A batch of ``retries`` can be the messages of a later run."""
+    """Where triage writes.
+
+    A batch of ``retries`` can be the messages of a later run. ``contracts_used`` keeps the
+    contracts by which each batch was judged. With a ``lake``, every new event is also announced
+    by an INSERT record in its raw zone.
+    """
 
     store: str
     dead_letters: str
     retries: str
     audit: str
     counters: str
+    contracts_used: str
+    lake: str | None = None
 
     @classmethod
-    def under(cls, folder: str) -> TriageOutputs:
-        return cls(*(f"{folder}/{field.name}" for field in fields(cls)))
+    def under(cls, folder: str, lake: str | None = None) -> TriageOutputs:
+        names = ("store", "dead_letters", "retries", "audit", "counters", "contracts_used")
+        return cls(**{name: f"{folder}/{name}" for name in names}, lake=lake)
 
 
 @dataclass(frozen=True)
@@ -88,42 +101,73 @@ def run_triage(
     A bad contract stops the job before anything is written. Running a ``batch_id`` again
     completes what an earlier attempt left undone and changes nothing else.
     """
-    registry = load_registry(spark, inputs.contracts)
-    messages = read_files(spark, inputs.messages, schemas.REOFFERED_MESSAGES, inputs.message_format)
-    judged = judge(spread(messages, inputs.messages), registry)
+    if finished := read_record(spark, outputs.counters, batch_id):
+        logger.warning("batch %s has been finished before; nothing is read", batch_id)
+        return Counters(**finished)
+    registry = pin_contracts(spark, inputs.load_contracts(spark), outputs, batch_id)
+    judged = judge(read_messages(spark, inputs.messages, inputs.layout), registry)
     follow = triage.settle if until_settled else triage.receive_once
-    return write_outcomes(follow(judged, inputs.read_faults(spark), queue), outputs, batch_id, queue)
+    handled = follow(judged, inputs.read_faults(spark), queue)
+    return write_outcomes(handled, outputs, batch_id, queue)
 
 
-def write_outcomes(
-    handled: DataFrame, outputs: TriageOutputs, batch_id: str, queue: Redelivery = Redelivery()
-) -> Counters:
-    """Carry out the decisions of a batch: store, dead letters, retries, audit and counters."""
-    spark, started = handled.sparkSession, time.monotonic()
-    store = EventStore(spark, outputs.store)
+def pin_contracts(
+    spark: SparkSession, current: Registry, outputs: TriageOutputs, batch_id: str
+) -> Registry:
+    """The contracts for a batch: the current ones, unless an earlier attempt began with others.
 
-    with cached(handled):
-        counts = triage.every_receive(handled).agg(*triage.outcome_counts()).first()
+    A message that two attempts judged differently could end up in neither's outputs.
+    """
+    if write_record(spark, current.as_dict(), outputs.contracts_used, batch_id):
+        return current
+    return Registry.parse(spark, **read_record(spark, outputs.contracts_used, batch_id))
 
-        def store_and_audit() -> None:
-            store.put(handled.where("outcome = 'ACK'"), batch_id, "settled_at", counts.processed)
-            flagged = triage.with_stored_flag(handled, store.inserted_by(batch_id))
-            write_audit(flagged, outputs.audit, batch_id, millis_since(started), queue)
 
-        side_by_side(
+def write_outcomes(
+    decided: DataFrame, outputs: TriageOutputs, batch_id: str, queue: Redelivery = Redelivery()
+) -> Counters:
+    """Carry out the decisions of a batch. The counters come last and mark it as finished."""
+    spark, started = decided.sparkSession, time.monotonic()
+    store = EventStore(spark, outputs.store)
+    # Only messages that are passed on need their attributes from here on.
+    slim = decided.withColumn("attributes", F.expr("if(outcome = 'ACK', NULL, attributes)"))
+
+    with staged(slim) as handled:
+
+        def store_and_report() -> dict[str, int]:
+            counts = triage.every_receive(handled).agg(*triage.outcome_counts()).first()
+            accepted = handled.where("outcome = 'ACK'")
+            inserted = store.put(accepted, batch_id, "settled_at", counts.processed)
+            flagged = triage.with_stored_flag(handled, inserted)
+            steps = [lambda: _write_audit(flagged, outputs.audit, batch_id, started, queue)]
+            if outputs.lake:
+                steps.append(lambda: _announce(inserted, outputs.lake, batch_id))
+            side_by_side(spark, *steps)
+            return counts.asDict()
+
+        counts, *_ = side_by_side(
             spark,
-            store_and_audit,
+            store_and_report,
             lambda: write_dead_letters(handled, outputs.dead_letters, batch_id),
             lambda: write_retries(handled, outputs.retries, batch_id, queue),
         )
 
-    counters = Counters(**counts.asDict(), duration_ms=millis_since(started))
-    line = spark.sql(f"SELECT {literal(json.dumps(asdict(counters)))}")
-    write_batch(line, outputs.counters, batch_id, "text")
+    counters = Counters(**counts, duration_ms=_millis_since(started))
+    write_record(spark, asdict(counters), outputs.counters, batch_id)
     logger.info("batch %s: %s", batch_id, counters)
     return counters
 
 
+def dry_run(decided: DataFrame, stored: DataFrame, audit_path: str, batch_id: str) -> None:
+    """Write only the audit records that a batch would give against the ``stored`` events."""
+    started = time.monotonic()
+    with staged(decided.drop("body", "attributes")) as handled:
+        accepted = handled.where("outcome = 'ACK'")
+        offers = accepted.select(*schemas.EVENT_KEY, "settled_at", "message_id")
+        claims = triage.first_claims(offers, stored, "settled_at")
+        _write_audit(triage.with_stored_flag(handled, claims), audit_path, batch_id, started)
+
+
 def write_dead_letters(handled: DataFrame, path: str, batch_id: str) -> None:
     """Dead letters stay exactly as they were sent; the reason is in the audit record."""
     write_batch(triage.dead_letters(handled).select(*schemas.MESSAGE_COLUMNS), path, batch_id)
@@ -132,16 +176,9 @@ def write_dead_letters(handled: DataFrame, path: str, batch_id: str) -> None:
 def write_retries(
     handled: DataFrame, path: str, batch_id: str, queue: Redelivery = Redelivery()
 ) -> None:
-    again = triage.to_redeliver(handled, queue)
+    """Messages to offer again stay as they were sent, beside their count of receives."""
     columns = [*schemas.MESSAGE_COLUMNS, "receive_count", "cause", "visible_at"]
-    write_batch(again.select(columns), path, batch_id)
-
-
-def write_audit(
-    handled: DataFrame, path: str, batch_id: str, duration_ms: int, queue: Redelivery = Redelivery()
-) -> None:
-    records = audit_records(triage.every_receive(handled), duration_ms, queue)
-    write_batch(records, path, batch_id, "json")
+    write_batch(triage.to_redeliver(handled, queue).select(columns), path, batch_id)
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
@@ -153,40 +190,22 @@ def read_counters(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, schema, "json")
 
 
-def redrive(
-    dead_letters: DataFrame, registry: Registry, store: EventStore, folder: str, batch_id: str
-) -> DataFrame:
-    """Judge dead letters again and store those that now pass; returns what became of each.
+def _write_audit(
+    handled: DataFrame, path: str, batch_id: str, started: float, queue: Redelivery = Redelivery()
+) -> None:
+    records = audit_records(triage.every_receive(handled), _millis_since(started), queue)
+    write_batch(records, path, batch_id, "json")
 
-    The letters that are still refused are written, unchanged, to ``folder/dead_letters``.
-    """
-    spark = dead_letters.sparkSession
-    judged = judge(dead_letters, registry).selectExpr(
-        "*", "verdict != 'valid' OR event_id = '' AS stays_dead"
+
+def _announce(inserted: DataFrame, lake: str, batch_id: str) -> None:
+    """Land one INSERT record per new event, named after its message and timed by its acceptance."""
+    records = inserted.select(
+        insert_record("message_id", "unix_millis(accepted_at)").alias("piece"),
+        F.col("accepted_at").alias("arrived_at"),
+        F.lit(True).alias("is_object"),
     )
-    with cached(judged):
-        store.put(judged.where("NOT stays_dead"), batch_id, batch_rows=judged.count())
-        remaining = judged.where("stays_dead").select(*schemas.MESSAGE_COLUMNS)
-        report = triage.with_stored_flag(judged, store.inserted_by(batch_id)).selectExpr(
-            "message_id",
-            "client_id",
-            "event_id",
-            "event_type",
-            """CASE WHEN verdict != 'valid' THEN verdict
-                    WHEN event_id = '' THEN 'empty_key'
-                    WHEN stored THEN 'stored'
-                    ELSE 'duplicate' END AS outcome""",
-            "stays_dead",
-        )
-        side_by_side(
-            spark,
-            lambda: write_batch(remaining, f"{folder}/dead_letters", batch_id),
-            lambda: write_batch(report, f"{folder}/report", batch_id),
-        )
-    reports = read_batches(spark, f"{folder}/report", REDRIVE_REPORT)
-    return reports.where(reports.batch == batch_id).drop("batch")
+    raw_zone.land(records, lake, batch_id)
 
 
-def millis_since(started: float) -> int:
-    """Milliseconds since a reading of ``time.monotonic``."""
+def _millis_since(started: float) -> int:
     return int((time.monotonic() - started) * 1000)

@@ -8,15 +8,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.contracts import Contract, Registry
 from sluiceway.functions import jsons
-from sluiceway.functions.sql import literal
+from sluiceway.functions.sql import literal, switch
 from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import banking
 from sluiceway.operators.keyed import flag_first
-from sluiceway.operators.reuse import cached
+from sluiceway.operators.reuse import evaluate_once
+from sluiceway.operators.silver import current_payloads
 from sluiceway.sources.versioned import VersionedTable
+from sluiceway.sources.workspace import staged
 
 # For each JSON type that becomes a column: its SQL type, and how a member is read as that type.
 CELL_TYPES = {
@@ -26,6 +29,10 @@ CELL_TYPES = {
     "boolean": ("boolean", jsons.boolean),
 }
 
+CELLS = "id string, field_name string, event_type string, " + ", ".join(
+    f"{json_type}_value {sql_type}" for json_type, (sql_type, _) in CELL_TYPES.items()
+)
+
 TRANSACTIONS = (
     "id string, client_id string, transaction_id string, account_id string, "
     "transaction_type string, method string, amount_cents bigint, occurred_at timestamp, "
@@ -73,13 +80,32 @@ class EventTable:
         path = f"{folder}/type-{_plain(self.event_type)[:100]}-{digest}"
         return VersionedTable(spark, path, ", ".join(["id string", *columns]))
 
-    def cells(self) -> str:
-        """SQL for a struct of the typed cells, read from a row's payload ``members``."""
+    def typed(self, payloads: DataFrame) -> DataFrame:
+        """The rows of the table for those of ``payloads`` that are objects."""
+        names, columns = zip(*((field.name, field.column) for field in self.fields))
         cells = (
-            f"'{field.column}', {CELL_TYPES[field.json_type][1](f'members[{literal(field.name)}]')}"
+            f"{CELL_TYPES[field.json_type][1](f'members.`{field.column}`')} AS `{field.column}`"
             for field in self.fields
         )
-        return f"named_struct({', '.join(cells)})"
+        members = jsons.fields(jsons.parse("payload"), names, columns)
+        objects = evaluate_once(payloads, members=members).where("members IS NOT NULL")
+        return objects.selectExpr("id", *cells)
+
+    def cells(self, rows: DataFrame) -> DataFrame:
+        """The non-null cells of the table's ``rows``, one per row, in the shape of ``CELLS``."""
+
+        def cell(field: Field) -> str:
+            values = {json_type: f"{sql}(NULL)" for json_type, (sql, _) in CELL_TYPES.items()}
+            values[field.json_type] = f"`{field.column}`"
+            named = ", ".join(f"{value} AS {kind}_value" for kind, value in values.items())
+            row = f"struct({literal(field.name)} AS field_name, {named})"
+            return f"if(`{field.column}` IS NULL, NULL, {row})"
+
+        return rows.selectExpr(
+            "id",
+            f"{literal(self.event_type)} AS event_type",
+            f"inline(array({', '.join(map(cell, self.fields))}))",
+        ).where("field_name IS NOT NULL")
 
 
 def build_event_tables(
@@ -87,24 +113,22 @@ def build_event_tables(
 ) -> dict[EventTable, VersionedTable]:
     """Write one typed table per event type below ``folder``, with columns from its contract.
 
-    A cell is null where the member is absent or of another JSON type. Every payload is parsed
-    once, into one struct per type, and each table is written from its own struct.
+    A cell is null where the member is absent or of another JSON type. Silver is read once and
+    staged by type, so each table parses only its own payloads.
     """
     spark = silver.sparkSession
     layouts = [layout for layout in map(EventTable.of, registry) if layout.fields]
     tables = {layout: layout.open(spark, folder) for layout in layouts}
-    structs = (
-        f"if(event_type = {literal(layout.event_type)}, {layout.cells()}, NULL) AS cells{no}"
-        for no, layout in enumerate(layouts)
+    numbers = {layout.event_type: str(no) for no, layout in enumerate(layouts)}
+    numbered = current_payloads(silver, list(numbers)).selectExpr(
+        "id", "payload", f"{switch('event_type', numbers, '-1')} AS table_no"
     )
-    payloads = banking.current_payloads(silver, [layout.event_type for layout in layouts])
-    with cached(payloads.where("members IS NOT NULL").selectExpr("id", *structs)) as typed:
-        typed.count()
+    with staged(numbered, ["table_no"]) as payloads:
 
-        def write(no: int, table: VersionedTable) -> None:
-            table.replace_all(typed.where(f"cells{no} IS NOT NULL").select("id", f"cells{no}.*"))
+        def write(no: int, layout: EventTable) -> None:
+            tables[layout].replace_all(layout.typed(payloads.where(f"table_no = {no}")))
 
-        side_by_side(spark, *(partial(write, *numbered) for numbered in enumerate(tables.values())))
+        side_by_side(spark, *(partial(write, no, layout) for no, layout in enumerate(layouts)))
     return tables
 
 
@@ -113,13 +137,17 @@ def build_transactions(silver: DataFrame, path: str, quarantine_path: str) -> Da
     spark = silver.sparkSession
     table = VersionedTable(spark, path, TRANSACTIONS)
     quarantine = VersionedTable(spark, quarantine_path, UNUSABLE_TRANSACTIONS)
-    payloads = banking.current_payloads(silver, [banking.TRANSACTION_AUTHORIZED])
-    typed = banking.with_fields(payloads, banking.TRANSACTION_FIELDS).selectExpr(
-        "* EXCEPT (members, payload)", f"if({banking.IS_USABLE_TRANSACTION}, NULL, payload) AS payload"
+    payloads = current_payloads(silver, [banking.TRANSACTION_AUTHORIZED])
+    parsed = banking.with_fields(payloads, banking.TRANSACTION_FIELDS).withColumn(
+        "payload", F.expr(f"if({banking.IS_USABLE_TRANSACTION}, NULL, payload)")
     )
-    with cached(typed):
-        usable = banking.usable_transactions(typed)
-        flagged = flag_first(usable, banking.TRANSACTION_KEY, banking.ANNOUNCEMENT_ORDER, "is_first")
+    with staged(parsed) as typed:
+        flagged = flag_first(
+            banking.usable_transactions(typed),
+            banking.TRANSACTION_KEY,
+            banking.ANNOUNCEMENT_ORDER,
+            "is_first",
+        )
         side_by_side(
             spark,
             lambda: table.replace_all(flagged),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import jsons
@@ -26,6 +28,7 @@ _ERROR = """CASE reason
     WHEN 'store_fatal' THEN concat('the store refused the write (', store_error, ')')
     WHEN 'empty_key' THEN 'the event id is empty'
 END"""
+_SEND_ERROR = "if(decision = 'TO_DLQ', concat('send failed (', dlq_error, ')'), NULL)"
 
 
 def audit_records(
@@ -47,7 +50,7 @@ def audit_records(
         "decision = 'ACK' AND NOT stored AS is_idempotency_error",
         "reason = 'store_retryable' AS is_retryable",
         "decision = 'TO_DLQ' AS sent_to_dlq",
-        "if(decision = 'TO_DLQ', concat('send failed (', dlq_error, ')'), NULL) AS error_sending_to_dlq",
+        f"{_SEND_ERROR} AS error_sending_to_dlq",
         "receive_no",
         "if(decision = 'ACK', if(stored, 'stored', 'duplicate'), reason) AS reason",
         "redeliver",
@@ -70,31 +73,22 @@ def settlements(records: DataFrame) -> DataFrame:
     )
 
 
-def with_log_members(log_lines: DataFrame) -> DataFrame:
-    """The log lines that are audit records, with their JSON ``members``. Repeats stay."""
-    parsed = evaluate_once(log_lines, members=jsons.parse_object("line_text"))
-    return parsed.where(f"{_text('msg')} = '{AUDIT_MESSAGE}'")
+def with_log_members(log_lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The log lines that are audit records, with the named JSON ``members``. Repeats stay."""
+    members = jsons.fields(jsons.parse("line_text"), ["msg", *names])
+    return evaluate_once(log_lines, members=members).where(
+        f"{jsons.string('members.msg')} = '{AUDIT_MESSAGE}'"
+    )
 
 
 def typed_log_lines(log_lines: DataFrame) -> DataFrame:
     """The audit records among log lines as typed columns. Repeats stay."""
-    duration = jsons.integer_literal("members['duration_ms']")
-    return with_log_members(log_lines).selectExpr(
-        "entry_id",
-        "logged_at",
-        f"{_text('message_id')} AS message_id",
-        *(
-            f"coalesce({_text(name)}, '') AS {name}"
-            for name in ("client_id", "event_id", "event_type", "status")
-        ),
-        f"{_text('processing_decision')} AS decision",
-        f"{_text('error')} AS error",
-        f"if({duration} >= 0, {duration}, NULL) AS duration_ms",
-        f"{_flag('is_idempotency_error')} AS is_duplicate",
-        f"{_flag('is_retryable')} AS is_retryable",
-        f"{_flag('sent_to_dlq')} AS sent_to_dlq",
-        f"{_text('error_sending_to_dlq')} IS NOT NULL AS dlq_send_failed",
+    records = with_log_members(log_lines, [member for member, _ in _LOG_COLUMNS.values()])
+    typed = (
+        f"{read(f'members.{member}')} AS {column}"
+        for column, (member, read) in _LOG_COLUMNS.items()
     )
+    return records.selectExpr("entry_id", "logged_at", *typed)
 
 
 def parse_log(log_lines: DataFrame) -> DataFrame:
@@ -102,10 +96,34 @@ def parse_log(log_lines: DataFrame) -> DataFrame:
     return typed_log_lines(log_lines).dropDuplicates(["entry_id"])
 
 
-def _text(member: str) -> str:
-    return jsons.string(f"members['{member}']")
+def _text_or_empty(value: str) -> str:
+    return f"coalesce({jsons.string(value)}, '')"
+
+
+def _duration(value: str) -> str:
+    return f"nullif(greatest({jsons.integer_literal(value)}, -1), -1)"
+
+
+def _is_true(value: str) -> str:
+    return f"coalesce({jsons.boolean(value)}, false)"
+
+
+def _is_text(value: str) -> str:
+    return f"coalesce({jsons.is_string(value)}, false)"
 
 
-def _flag(member: str) -> str:
-    value = jsons.boolean(f"members['{member}']")
-    return f"coalesce({value}, false)"
+# Each typed column of the log: the member that it comes from, and how that is read.
+_LOG_COLUMNS = {
+    "message_id": ("message_id", jsons.string),
+    "client_id": ("client_id", _text_or_empty),
+    "event_id": ("event_id", _text_or_empty),
+    "event_type": ("event_type", _text_or_empty),
+    "status": ("status", _text_or_empty),
+    "decision": ("processing_decision", jsons.string),
+    "error": ("error", jsons.string),
+    "duration_ms": ("duration_ms", _duration),
+    "is_duplicate": ("is_idempotency_error", _is_true),
+    "is_retryable": ("is_retryable", _is_true),
+    "sent_to_dlq": ("sent_to_dlq", _is_true),
+    "dlq_send_failed": ("error_sending_to_dlq", _is_text),
+}

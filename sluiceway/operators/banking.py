@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import jsons, money, times
-from sluiceway.functions.sql import is_in, let
+from sluiceway.functions.sql import let
 from sluiceway.operators.keyed import first_per_key
 from sluiceway.operators.reuse import evaluate_once
-from sluiceway.operators.silver import current_rows
+from sluiceway.operators.silver import current_payloads
 
 ACCOUNT_CREATED = "ACCOUNT_CREATED"
 TRANSACTION_AUTHORIZED = "TRANSACTION_AUTHORIZED"
@@ -29,47 +29,47 @@ TRANSACTION_FIELDS = (
     "occurred_at",
 )
 
-IS_USABLE_TRANSACTION = " AND ".join(
-    [*(f"{name} IS NOT NULL" for name in TRANSACTION_FIELDS), "transaction_type IN ('CREDIT', 'DEBIT')"]
+IS_USABLE_TRANSACTION = (
+    " AND ".join(f"{name} IS NOT NULL" for name in TRANSACTION_FIELDS)
+    + " AND transaction_type IN ('CREDIT', 'DEBIT')"
 )
 SIGNED_CENTS = "if(transaction_type = 'CREDIT', amount_cents, -amount_cents)"
 
-# Payload fields that are not plain strings. A field is null where its member does not qualify.
-_TYPED_FIELDS = {
-    "amount_cents": money.cents("members['amount']"),
-    "occurred_at": let(jsons.string("members['timestamp']"), times.parse_date_time),
-    "approved_limit": money.amount("members['approved_limit']"),
-    "limit_cents": money.cents("members['approved_limit']"),
-    "risk_score": let(
-        jsons.whole_number("members['risk_score']"),
-        lambda score: f"if({score} >= 0 AND {score} <= 1000, int({score}), NULL)",
-    ),
-}
 
+def _instant(value: str) -> str:
+    return let(jsons.string(value), times.parse_date_time)
 
-def current_payloads(silver: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """The current silver rows of the given types, with their payload's ``members`` or null.
 
-    An id's type can change, so types are filtered only after its current row is known; but the
-    payloads of other types are left out of that shuffle.
-    """
-    wanted = is_in("event_type", event_types)
-    current = current_rows(
-        silver, "client_id", "event_type", "event_date", f"if({wanted}, payload, NULL) AS payload"
+def _risk_score(value: str) -> str:
+    return let(
+        jsons.whole_number(value),
+        lambda score: f"if({score} >= 0 AND {score} <= 1000, int({score}), NULL)",
     )
-    return evaluate_once(current.where(wanted), members=jsons.parse_object("payload"))
+
+
+# The fields that are not the string member of the same name: their member, and how it is read.
+_TYPED_FIELDS = {
+    "amount_cents": ("amount", money.cents),
+    "occurred_at": ("timestamp", _instant),
+    "approved_limit": ("approved_limit", money.amount),
+    "limit_cents": ("approved_limit", money.cents),
+    "risk_score": ("risk_score", _risk_score),
+}
 
 
 def with_fields(payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add payload fields as typed columns."""
-    typed = {name: _TYPED_FIELDS.get(name) or jsons.string(f"members['{name}']") for name in fields}
-    return evaluate_once(payloads, **typed)
+    """Add ``is_object`` and typed ``fields``, each null where its member does not qualify."""
+    sources = {name: _TYPED_FIELDS.get(name, (name, jsons.string)) for name in fields}
+    names = sorted({member for member, _ in sources.values()})
+    parsed = evaluate_once(payloads, members=jsons.fields(jsons.parse("payload"), names))
+    typed = {name: read(f"members.{member}") for name, (member, read) in sources.items()}
+    return evaluate_once(parsed, is_object="members IS NOT NULL", **typed).drop("members")
 
 
 def events(silver: DataFrame, event_types: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The current events of the given types whose payload is an object, with typed ``fields``."""
-    readable = current_payloads(silver, event_types).where("members IS NOT NULL")
-    return with_fields(readable, fields).drop("payload", "members")
+    typed = with_fields(current_payloads(silver, event_types), fields)
+    return typed.where("is_object").drop("payload", "is_object")
 
 
 def usable_transactions(typed_events: DataFrame) -> DataFrame:
@@ -84,9 +84,14 @@ def announced_transactions(silver: DataFrame) -> DataFrame:
     return usable_transactions(events(silver, [TRANSACTION_AUTHORIZED], TRANSACTION_FIELDS))
 
 
-def first_announcements(transactions: DataFrame) -> DataFrame:
-    """Each transaction once."""
-    return first_per_key(transactions, TRANSACTION_KEY, ANNOUNCEMENT_ORDER)
+def first_announcements(announced: DataFrame) -> DataFrame:
+    """The first announcement of each transaction."""
+    return first_per_key(announced, TRANSACTION_KEY, ANNOUNCEMENT_ORDER)
+
+
+def transactions(silver: DataFrame) -> DataFrame:
+    """Each complete transaction in silver, once."""
+    return first_announcements(announced_transactions(silver))
 
 
 def holdings(typed_events: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ KEYS_PER_BLOCK = 32
 
 _WORDS = range(8)
 
-FILTER_SCHEMA = "block bigint, block_count bigint, " + ", ".join(f"word{no} bigint" for no in _WORDS)
+FILTER_SCHEMA = ", ".join(
+    f"{name} bigint" for name in ("block", "block_count", *(f"word{no}" for no in _WORDS))
+)
 
 
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions import jsons, times
-from sluiceway.functions.sql import descend, let, literal, variable
-from sluiceway.operators.keyed import first_per_key, flag_first, last_per_key
+from sluiceway.functions.sql import literal
+from sluiceway.operators.keyed import first_per_key, flag_first
 from sluiceway.operators.reuse import evaluate_once
-from sluiceway.schemas import EVENT_COLUMNS
+from sluiceway.schemas import EVENT_COLUMNS, EVENT_KEY
 
 # 9999-12-31T23:59:59.999Z
 MAX_EPOCH_MILLIS = 253_402_300_799_999
@@ -25,7 +25,10 @@ ARRIVAL_ORDER = ["arrived_at", "line_id", "piece_no"]
 IMAGE_COLUMNS = ("client_id", "event_id", "payload", "event_type")
 
 # Within one millisecond, an item is inserted before it is modified and modified before it goes.
-NAME_RANK = "CASE event_name WHEN 'INSERT' THEN 1 WHEN 'MODIFY' THEN 2 WHEN 'REMOVE' THEN 3 ELSE 0 END"
+NAME_RANK = """CASE event_name WHEN 'INSERT' THEN 1
+                               WHEN 'MODIFY' THEN 2
+                               WHEN 'REMOVE' THEN 3
+                               ELSE 0 END"""
 
 # A record without a name is not trusted to describe a live item.
 IS_REMOVAL = "coalesce(event_name = 'REMOVE', true)"
@@ -79,10 +82,24 @@ def insert_record(change_id: str, event_timestamp: str) -> Column:
 def export_as_feed(events: DataFrame) -> DataFrame:
     """One ``line_text`` per stored event: its INSERT record, timed by ``created_at``."""
     change_id = "sha2(to_json(array(client_id, event_id)), 256)"
-    created = f"unix_millis({times.parse_date_time('created_at')})"
+    created = times.millis_rounded_down("created_at")
     return events.select(insert_record(change_id, created).alias("line_text"))
 
 
+def decode_export(lines: DataFrame) -> DataFrame:
+    """The inverse of ``export_as_feed``: each line's event, with its record's name and time."""
+    image = ", ".join(f"{name}: struct<S: string>" for name in EVENT_COLUMNS)
+    body = f"struct<ApproximateCreationDateTime: bigint, NewImage: struct<{image}>>"
+    record = F.from_json("line_text", f"eventName string, dynamodb {body}")
+    columns = dict.fromkeys([*EVENT_KEY, *EVENT_COLUMNS])
+    return lines.withColumn("record", record).selectExpr(
+        *(f"record.dynamodb.NewImage.{name}.S AS {name}" for name in columns),
+        "record.eventName AS event_name",
+        "record.dynamodb.ApproximateCreationDateTime AS event_timestamp",
+        "line_text AS record_text",
+    )
+
+
 def split_lines(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
     """Replace ``line_text`` by its pieces: ``piece_no``, from 1, and ``piece``.
 
@@ -109,7 +126,7 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
 
     time = jsons.integer_literal("record.dynamodb.ApproximateCreationDateTime")
     identified = evaluate_once(
-        evaluate_once(pieces, record=jsons.parse("piece", RECORD_SCHEMA)),
+        evaluate_once(pieces, record=jsons.cast(jsons.parse("piece"), RECORD_SCHEMA)),
         image_id=attribute("NewImage", "id"),
         key_id=attribute("Keys", "id"),
         event_timestamp=time,
@@ -141,6 +158,11 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where("error_type IS NULL").drop("error_type")
 
 
+def records_of(lines: DataFrame) -> DataFrame:
+    """The usable records in ``line_text``, repeats included."""
+    return usable(parse_lines(lines))
+
+
 def with_repeat_flag(records: DataFrame) -> DataFrame:
     """Add ``is_repeat``: the same change has been delivered before."""
     flagged = flag_first(records, IDENTITY, ARRIVAL_ORDER, "is_first")
@@ -153,54 +175,24 @@ def first_deliveries(records: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(needed, IDENTITY, ARRIVAL_ORDER)
 
 
-def latest_changes(records: DataFrame) -> DataFrame:
-    """The last change of each id, removals included."""
-    return last_per_key(records.select(*IDENTITY, *IMAGE_COLUMNS), ["id"], change_order())
-
+def fold(parsed: DataFrame, honour_deletes: bool = True) -> DataFrame:
+    """Condense parsed pieces in one shuffle; ``pieces`` says how many each row stands for.
 
-def image_leaves(piece: str = "piece") -> str:
-    """SQL for the scalars of a record's new image as ``(path, type_tag, text_value)``.
-
-    Maps, lists and sets are opened to any depth. Values of any other shape are passed over.
+    There is a row per ``id`` with its last change, and a row per distinct unusable ``piece`` with
+    its ``error_type``. Unless deletes are honoured, the records without a new image count for no
+    id; they share one row that has neither.
     """
-
-    def tagged(node: str, body) -> str:
-        """``body(tag, content)`` for a node that is an object of exactly one member."""
-        entries = f"map_entries({jsons.members(f'{node}.value')})"
-        return let(
-            entries,
-            lambda found: f"if(size({found}) = 1, "
-            f"{body(f'get({found}, 0).key', f'get({found}, 0).value')}, NULL)",
+    counts = "error_type IS NULL" if honour_deletes else "error_type IS NULL AND has_image"
+    change = F.struct(*IMAGE_COLUMNS, "event_name", "event_timestamp", "change_id")
+    return (
+        parsed.groupBy(
+            F.expr(f"if({counts}, id, NULL) AS id"),
+            F.expr("if(error_type IS NULL, NULL, piece) AS piece"),
+            "error_type",
         )
-
-    def children(node: str) -> str:
-        def opened(tag: str, content: str) -> str:
-            items = jsons.element_nodes(content, f"{node}.path")
-            item = variable()
-            # The bare strings of a set get the tag of its kind: S for SS, N for NS, B for BS.
-            retagged = f"to_variant_object(map(substr({tag}, 1, 1), {item}.value))"
-            return f"""CASE WHEN {tag} = 'M' THEN {jsons.member_nodes(content, f"{node}.path")}
-                WHEN {tag} = 'L' THEN {items}
-                WHEN {tag} IN ('SS', 'NS', 'BS')
-                     AND forall({items}, {item} -> {jsons.is_string(f"{item}.value")})
-                THEN transform({items}, {item} -> named_struct('path', {item}.path, 'value', {retagged}))
-                END"""
-
-        return f"coalesce({tagged(node, opened)}, CAST(array() AS array<{jsons.NODE_TYPE}>))"
-
-    node = variable()
-
-    def leaf(tag: str, content: str) -> str:
-        is_scalar = (
-            f"{tag} IN ('S', 'N', 'B') AND {jsons.is_string(content)} "
-            f"OR {tag} = 'BOOL' AND {jsons.is_boolean(content)} OR {tag} = 'NULL'"
+        .agg(
+            F.count("*").alias("pieces"),
+            F.max_by(change, F.struct(*change_order())).alias("last"),
         )
-        text = f"if({tag} = 'NULL', NULL, {jsons.cast(content, 'string')})"
-        row = f"named_struct('path', {node}.path, 'type_tag', {tag}, 'text_value', {text})"
-        return f"if({is_scalar}, {row}, NULL)"
-
-    image = f"variant_get(try_parse_json({piece}), '$.dynamodb.NewImage')"
-    every_node = descend(
-        jsons.member_nodes(image, "''"), children, jsons.NODE_TYPE, jsons.depth_bound(piece)
+        .select("id", "last.*", "piece", "error_type", "pieces")
     )
-    return f"array_compact(transform({every_node}, {node} -> {tagged(node, leaf)}))"

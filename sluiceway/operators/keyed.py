@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,23 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Order, flag: str) ->
     )
 
 
+def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep only the first row of each key within every Arrow batch, without a shuffle.
+
+    On a table, Spark's ``dropDuplicates`` does this by itself. On a stream it does not, and all
+    copies of a row would go to the one task that holds their key's state.
+    """
+    keys = list(keys)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_no", [np.arange(len(batch))])
+            kept = numbered.group_by(keys, use_threads=False).aggregate([("_no", "min")])
+            yield batch if len(kept) == len(batch) else batch.take(kept["_no_min"].to_numpy())
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to ``table``. Null keys match each other.
 

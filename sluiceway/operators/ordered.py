@@ -89,10 +89,14 @@ def following(value: str) -> Scan:
 
 def key_total(value: str | Column) -> Scan:
     """The sum over all rows of the key."""
+
+    def total(of: str | Column, window: WindowSpec) -> Column:
+        return F.sum(of).over(window.rowsBetween(*_EVERYTHING))
+
     return Scan(
         lambda position: F.sum(value),
-        lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_EVERYTHING)),
-        lambda rows, carried: F.coalesce(carried, F.sum(value).over(rows.rowsBetween(*_EVERYTHING))),
+        total,
+        lambda rows, carried: F.coalesce(carried, total(value, rows)),
     )
 
 

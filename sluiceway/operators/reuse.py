@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from sluiceway.session import shared_folder
@@ -24,15 +21,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    from sluiceway.sources.workspace import Workspace
-    workspace = Workspace(rows.sparkSession, "staged")
-    path = workspace.path("rows")
-    rows.write.parquet(path)
-    try:
-        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
-    finally:
-        workspace.remove("rows")

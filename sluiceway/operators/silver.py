@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.sql import is_in
 from sluiceway.operators.changes import IS_REMOVAL, NAME_RANK
 from sluiceway.operators.keyed import last_per_key
 
@@ -58,3 +60,14 @@ def current_rows(silver: DataFrame, *columns: str) -> DataFrame:
     """
     needed = silver.selectExpr("id", "event_timestamp", *columns)
     return last_per_key(needed, ["id"], ["event_timestamp"])
+
+
+def current_payloads(silver: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """The current rows of the given types, with client, date and payload.
+
+    An id's type can change, so types are filtered only after its current row is known; but the
+    payloads of other types are left out of that shuffle.
+    """
+    wanted = is_in("event_type", event_types)
+    payload = f"if({wanted}, payload, NULL) AS payload"
+    return current_rows(silver, "client_id", "event_type", "event_date", payload).where(wanted)

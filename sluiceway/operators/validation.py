@@ -10,6 +10,9 @@ from sluiceway.operators.reuse import evaluate_once
 
 ROUTING_FIELDS = ("client_id", "event_id", "event_type")
 
+# Whether a judged message may be offered to the store, which takes no event without an id.
+IS_STORABLE = "verdict = 'valid' AND event_id != ''"
+
 
 def with_envelope(messages: DataFrame) -> DataFrame:
     """Add the routing fields that the sender put into the message's attributes."""
@@ -32,10 +35,15 @@ def with_verdict(rows: DataFrame, registry: Registry, text: str = "body") -> Dat
     return evaluate_once(with_document(rows, text), verdict=registry.verdict("document", text))
 
 
+def judge_each(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Add the routing fields and the ``verdict`` to every row, without a shuffle."""
+    return with_verdict(with_envelope(messages), registry).drop("document")
+
+
 def judge(deliveries: DataFrame, registry: Registry) -> DataFrame:
     """Distinct messages with their routing fields and verdict.
 
     Validation comes before the removal of repeats, so a report that does not need the bodies
     never shuffles them.
     """
-    return distinct_messages(with_verdict(with_envelope(deliveries), registry).drop("document"))
+    return distinct_messages(judge_each(deliveries, registry))

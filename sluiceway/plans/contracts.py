@@ -1,211 +1,80 @@
-"""Queries about contracts: loading and checking them, and how traffic fares under them."""
+"""Contracts: loading and checking them, and how traffic fares under them."""
 
 from __future__ import annotations
 
-import string
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluiceway.contracts import Contract, compiler, files
-from sluiceway.contracts.registry import collect_contracts
-from sluiceway.functions import jsons
-from sluiceway.functions.sql import is_in, literal, switch
+from sluiceway.contracts import files
 from sluiceway.jobs.registry import seed_registry
-from sluiceway.operators.reuse import evaluate_once
-from sluiceway.operators.validation import (
-    distinct_messages,
-    judge,
-    with_document,
-    with_envelope,
-    with_verdict,
-)
-from sluiceway.plans.inputs import judged_messages, live_registry, revised_registry
+from sluiceway.plans.inputs import DataFolder
+from sluiceway.reports import conformance
 from sluiceway.sources.registry_table import RegistryTable
-from sluiceway.sources.tables import read_for_parsing, read_table
 from sluiceway.sources.workspace import Workspace
 
-# A name further than this from every registered type is taken for a new type, not a typo.
-MAX_TYPO_DISTANCE = 3
-
 
 def seed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the contract files into a copy of the registry and say what changed for each type."""
-    before = read_table(spark, data_dir, "event_contracts")
+    data = DataFolder(spark, data_dir)
+    before = data.table("event_contracts")
     table = RegistryTable.from_export(before, Workspace(spark, "seed").path("registry"))
-    seed_registry(table, read_table(spark, data_dir, "contract_files"))
+    seed_registry(table, data.table("contract_files"))
     return files.with_effect(table.read(), before)
 
 
 def contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review every registered and incoming schema, since a bad one keeps triage from starting."""
-    registered = read_table(spark, data_dir, "event_contracts").selectExpr(
-        "'registry' AS origin", "0 AS entry_no", "event_type", "schema_json"
-    )
-    incoming = files.loadable_entries(read_table(spark, data_dir, "contract_files")).selectExpr(
-        "file_name AS origin", "entry_no", "event_type", "schema_json"
-    )
-    return files.with_review(registered.unionByName(incoming))
+    data = DataFolder(spark, data_dir)
+    return files.review_all(data.table("event_contracts"), data.table("contract_files"))
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's verdict: ``malformed``, ``unknown_type``, ``invalid`` or ``valid``."""
-    return judged_messages(spark, data_dir).select("message_id", "event_type", "verdict")
+    """Each message's verdict: malformed, unknown_type, invalid or valid."""
+    return DataFolder(spark, data_dir).judged().select("message_id", "event_type", "verdict")
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that an invalid message breaks and where, for its sender to fix."""
-    registry = live_registry(spark, data_dir)
-    return (
-        with_document(_deliveries(spark, data_dir))
-        .where(f"document IS NOT NULL AND {is_in('event_type', registry.event_types)}")
-        .selectExpr("message_id", "event_type", f"inline({registry.violations('document', 'body')})")
-        .select("message_id", "path", "keyword", "event_type")
-        .distinct()
-    )
+    data = DataFolder(spark, data_dir)
+    return conformance.violations(data.deliveries(), data.registry())
+
+
+def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's list of broken rules, with counts and a message to look at."""
+    data = DataFolder(spark, data_dir)
+    return conformance.violation_summary(data.deliveries(), data.registry())
 
 
 def format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad dates and times in valid messages: what enforcing ``format`` would start to refuse."""
-    registry = live_registry(spark, data_dir)
-    return (
-        with_verdict(_deliveries(spark, data_dir), registry)
-        .where("verdict = 'valid'")
-        .selectExpr("message_id", "event_type", f"inline({registry.bad_formats('document')})")
-        .selectExpr("message_id", "path", "event_type", "keyword AS format_name", "found")
-        .groupBy("message_id", "path", "event_type", "found")
-        .agg(F.min("format_name").alias("format_name"))
-        .select("message_id", "path", "event_type", "format_name", "found")
-    )
+    """Bad dates and times in valid messages: what enforcing formats would start to refuse."""
+    data = DataFolder(spark, data_dir)
+    return conformance.format_violations(data.deliveries(), data.registry())
 
 
 def contract_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, refusals and stored events per contract, including contracts that nobody uses."""
-    registry = live_registry(spark, data_dir)
-    traffic = (
-        judge(read_for_parsing(spark, data_dir, "queue_messages"), registry)
-        .groupBy("event_type")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(verdict = 'valid') AS valid_count"),
-            F.expr("count_if(verdict = 'invalid') AS invalid_count"),
-            F.expr("count_if(verdict = 'malformed') AS malformed_count"),
-            F.expr("count(DISTINCT nullif(client_id, '')) AS client_count"),
-            F.expr("max(sent_at) AS last_sent_at"),
-        )
-    )
-    stored = (
-        read_table(spark, data_dir, "stored_events")
-        .groupBy("event_type")
-        .agg(F.count("*").alias("stored_count"))
-    )
-    return (
-        read_table(spark, data_dir, "event_contracts")
-        .select("event_type")
-        .join(traffic, "event_type", "left")
-        .join(stored, "event_type", "left")
-        .fillna(0)
-        .withColumn("registry_size", F.lit(len(registry)).cast("bigint"))
-    )
+    data = DataFolder(spark, data_dir)
+    return conformance.usage(data.deliveries(), data.table("stored_events"), data.registry())
 
 
 def unknown_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event types that arrive without a contract, each with the registered type nearest to it."""
-
-    def folded(name: str) -> str:
-        return f"translate(trim({name}), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
-
-    known = live_registry(spark, data_dir).event_types
-    candidates = f"CAST(array({', '.join(map(literal, known))}) AS array<string>)"
-    distance = f"levenshtein({folded('event_type')}, {folded('name')})"
-    nearest = f"array_min(transform({candidates}, name -> struct({distance} AS distance, name)))"
-    unknown = with_document(_deliveries(spark, data_dir).where(f"NOT {is_in('event_type', known)}"))
-    by_type = (
-        distinct_messages(unknown.where("document IS NOT NULL").drop("document"))
-        .groupBy("event_type")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count(DISTINCT sender_id) AS senders"),
-            F.expr("min(sent_at) AS first_sent_at"),
-            F.expr("max(sent_at) AS last_sent_at"),
-        )
-    )
-    return evaluate_once(by_type, nearest=nearest).selectExpr(
-        *by_type.columns,
-        f"if(nearest.distance <= {MAX_TYPO_DISTANCE}, nearest.name, NULL) AS suggestion",
-    )
+    data = DataFolder(spark, data_dir)
+    return conformance.unknown_types(data.table("queue_messages"), data.registry())
 
 
 def contract_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages and clients would get another verdict once the contract files are loaded."""
-    judged_twice = evaluate_once(
-        with_document(_deliveries(spark, data_dir)),
-        old_verdict=live_registry(spark, data_dir).verdict("document", "body"),
-        new_verdict=revised_registry(spark, data_dir).verdict("document", "body"),
-    )
-    return (
-        distinct_messages(judged_twice.drop("document"))
-        .groupBy("event_type", "old_verdict", "new_verdict")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count(DISTINCT nullif(client_id, '')) AS client_count"),
-            F.expr("min(message_id) AS example_message_id"),
-        )
-    )
+    """How many messages and clients would get another verdict under the waiting contract files."""
+    data = DataFolder(spark, data_dir)
+    return conformance.change_impact(data.deliveries(), data.registry(), data.revised_registry())
 
 
 def trial_contract_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every valid draft in the contract files on the well-formed messages of its type."""
-    entries = files.loadable_entries(read_table(spark, data_dir, "contract_files"))
-    drafts = [entry for entry in collect_contracts(entries) if files.is_valid(entry.schema_json)]
-    trials = defaultdict(list)
-    for no, draft in enumerate(drafts):
-        schema = Contract.parse(spark, draft.event_type, draft.schema_json).schema
-        trials[draft.event_type].append(f"{no}, {compiler.conforms(schema, 'document')}")
-    by_type = {event_type: f"map({', '.join(tests)})" for event_type, tests in trials.items()}
-
-    wanted = _deliveries(spark, data_dir).where(is_in("event_type", by_type))
-    tried = evaluate_once(
-        with_document(wanted).where("document IS NOT NULL"),
-        overflows=jsons.has_overflow("body"),
-        results=switch("event_type", by_type, "CAST(NULL AS map<int, boolean>)"),
-    )
-    scores = (
-        distinct_messages(tried.select("message_id", "overflows", "results"))
-        .selectExpr("message_id", "overflows", "explode(results) AS (draft_no, conforms)")
-        .groupBy("draft_no")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(conforms AND NOT overflows) AS passed"),
-            F.expr("min(if(conforms AND NOT overflows, NULL, message_id)) AS first_failed_message_id"),
-        )
-    )
-    numbered = spark.createDataFrame(
-        [(no, draft.file_name, draft.entry_no, draft.event_type) for no, draft in enumerate(drafts)],
-        "draft_no int, file_name string, entry_no int, event_type string",
-    )
-    return numbered.join(scores, "draft_no", "left").drop("draft_no").fillna(0)
+    data = DataFolder(spark, data_dir)
+    return conformance.trials(data.deliveries(), data.table("contract_files"))
 
 
 def revalidate_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events that the revised contracts would refuse, with the first rule they break."""
-    registry = revised_registry(spark, data_dir)
-    events = read_for_parsing(spark, data_dir, "stored_events")
-    refused = with_verdict(events, registry, "payload").where("verdict != 'valid'")
-    findings = registry.violations("document", "payload")
-    return evaluate_once(
-        refused, broken=f"if(verdict = 'invalid', sort_array({findings}), {compiler.NO_FINDINGS})"
-    ).selectExpr(
-        "client_id",
-        "event_id",
-        "event_type",
-        "verdict",
-        "bigint(size(broken)) AS violations",
-        "get(broken, 0).path AS first_path",
-        "get(broken, 0).keyword AS first_keyword",
-    )
-
-
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_envelope(read_for_parsing(spark, data_dir, "queue_messages"))
+    data = DataFolder(spark, data_dir)
+    return conformance.refused_events(data.for_parsing("stored_events"), data.revised_registry())

@@ -1,185 +1,33 @@
-"""Reports on the accounts, customers and credit decisions in silver."""
+"""The accounts, customers and credit decisions in silver."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from sluiceway.operators import banking
-from sluiceway.operators.banking import (
-    ACCOUNT_CREATED,
-    CARD_ISSUED,
-    CREDIT_ANALYSIS_APPROVED,
-    TRANSACTION_AUTHORIZED,
-)
-from sluiceway.operators.components import connected_components
-from sluiceway.operators.keyed import lookup
-from sluiceway.operators.reuse import materialize
-from sluiceway.sources.tables import read_table
 
-ACTIVATION_WINDOW = "INTERVAL 720 HOURS"
+from sluiceway.plans.inputs import DataFolder
+from sluiceway.reports import customers as reports
 
 
 def orphan_account_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that have transactions or cards although no event ever created them."""
-    return (
-        _account_activity(spark, data_dir)
-        .groupBy("account_id")
-        .agg(
-            F.expr(f"count_if(event_type = '{TRANSACTION_AUTHORIZED}') AS transaction_events"),
-            F.expr(f"count_if(event_type = '{CARD_ISSUED}') AS card_events"),
-            F.expr("count(DISTINCT client_id) AS client_count"),
-            F.expr("min(event_date) AS first_seen"),
-            F.expr("max(event_date) AS last_seen"),
-            F.expr(f"bool_or(event_type = '{ACCOUNT_CREATED}') AS was_created"),
-        )
-        .where("NOT was_created")
-        .drop("was_created")
-    )
+    return reports.orphan_accounts(DataFolder(spark, data_dir).silver())
 
 
 def account_activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week of opening: how many accounts got a card and a transaction within 30 days."""
-
-    def time_of(event_type: str) -> str:
-        return f"if(event_type = '{event_type}', event_date, NULL)"
-
-    activity = materialize(
-        _account_activity(spark, data_dir).select("account_id", "event_type", "event_date")
-    )
-    openings = (
-        activity.where(F.col("event_type") == ACCOUNT_CREATED)
-        .groupBy("account_id")
-        .agg(F.min("event_date").alias("opened_at"))
-    )
-    accounts = (
-        lookup(activity, openings, ["account_id"], "inner")
-        .where(f"event_date >= opened_at AND event_date < opened_at + {ACTIVATION_WINDOW}")
-        .groupBy("account_id", "opened_at")
-        .agg(
-            F.expr(f"min({time_of(CARD_ISSUED)}) AS first_card"),
-            F.expr(f"max({time_of(TRANSACTION_AUTHORIZED)}) AS last_transaction"),
-        )
-    )
-    return accounts.groupBy(F.trunc("opened_at", "week").alias("cohort_week")).agg(
-        F.expr("count(*) AS accounts"),
-        F.expr("count(first_card) AS with_card"),
-        F.expr("count(last_transaction) AS with_transaction"),
-        F.expr("count_if(last_transaction >= first_card) AS card_then_transaction"),
-    )
+    return reports.activation_funnel(DataFolder(spark, data_dir).silver())
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer: accounts, cards, money moved, and the latest risk score."""
-    events = materialize(
-        _events(
-            spark,
-            data_dir,
-            [ACCOUNT_CREATED, TRANSACTION_AUTHORIZED, CARD_ISSUED, CREDIT_ANALYSIS_APPROVED],
-            [*banking.TRANSACTION_FIELDS, "customer_id", "card_id", "risk_score"],
-        )
-    )
-    # A customer counts even if the event that names them lacks the account.
-    holders = (
-        events.where(f"event_type = '{ACCOUNT_CREATED}' AND customer_id IS NOT NULL")
-        .select("customer_id", "account_id")
-        .distinct()
-    )
-    cards = (
-        events.where(F.col("event_type") == CARD_ISSUED)
-        .select("account_id", "card_id")
-        .dropna()
-        .distinct()
-    )
-    # A card on one account can be counted per account. Only the rare card that was issued on
-    # several is followed to their holders, so that none of them counts it twice.
-    roaming = cards.groupBy("card_id").count().where("count > 1")
-    card_items = lookup(cards, roaming, ["card_id"]).selectExpr(
-        "account_id", "if(count > 1, card_id, NULL) AS roaming_card", "int(count IS NULL) AS cards"
-    )
-    payments = banking.first_announcements(banking.usable_transactions(events)).selectExpr(
-        "account_id", "1 AS transactions", f"{banking.SIGNED_CENTS} AS cents"
-    )
-    per_account = (
-        card_items.unionByName(payments, allowMissingColumns=True)
-        .groupBy("account_id", "roaming_card")
-        .agg(*(F.sum(name).alias(name) for name in ("cards", "transactions", "cents")))
-    )
-    held = (
-        lookup(holders, per_account, ["account_id"])
-        .groupBy("customer_id")
-        .agg(
-            F.expr("count(DISTINCT account_id) AS accounts"),
-            F.expr("coalesce(sum(cards), 0) + count(DISTINCT roaming_card) AS cards"),
-            F.expr("sum(transactions) AS transaction_count"),
-            F.expr("sum(cents) AS net_cents"),
-        )
-    )
-    rated = (
-        events.where(f"event_type = '{CREDIT_ANALYSIS_APPROVED}' AND customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("count(*) AS analyses"),
-            F.expr("max_by(risk_score, struct(event_timestamp, id)) AS risk_score"),
-        )
-    )
-    counts = ["accounts", "cards", "transaction_count", "net_cents", "analyses"]
-    return held.join(rated, "customer_id", "full").fillna(0, counts)
+    return reports.overview(DataFolder(spark, data_dir).silver())
 
 
 def credit_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approved credit per product and band of 100 risk points; the top band includes 1000."""
-    fields = ["product_type", "customer_id", "approved_limit", "risk_score"]
-    return (
-        _events(spark, data_dir, [CREDIT_ANALYSIS_APPROVED], fields)
-        .dropna(subset=fields)
-        .groupBy("product_type", F.expr("least(risk_score - risk_score % 100, 900) AS band_start"))
-        .agg(
-            F.expr("count(*) AS analyses"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("sum(approved_limit) AS total_limit"),
-            F.expr("avg(approved_limit) AS mean_limit"),
-            F.expr("max(approved_limit) AS max_limit"),
-        )
-    )
+    """Approved credit per product and band of 100 risk points."""
+    return reports.risk_bands(DataFolder(spark, data_dir).silver())
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's group: everyone they are linked to by a chain of joint accounts."""
-    created = _events(spark, data_dir, [ACCOUNT_CREATED], ["account_id", "customer_id"])
-    links = materialize(banking.holdings(created).select("account_id", "customer_id").distinct())
-    # Linking every holder to the account's first one connects them all with one edge each.
-    firsts = links.groupBy("account_id").agg(F.min("customer_id").alias("first_holder"))
-    edges = materialize(
-        lookup(links, firsts, ["account_id"])
-        .groupBy(F.col("customer_id").alias("source"), F.col("first_holder").alias("target"))
-        .agg(F.expr("count_if(customer_id = first_holder) AS accounts_led"))
-    )
-    labels = connected_components(edges).withColumnRenamed("node", "customer_id")
-    customers = materialize(
-        edges.groupBy(F.col("source").alias("customer_id"))
-        .agg(F.sum("accounts_led").alias("accounts_led"))
-        .join(labels, "customer_id", "left")
-        .withColumn("component", F.coalesce("component", "customer_id"))
-    )
-    groups = customers.groupBy("component").agg(
-        F.expr("min(customer_id) AS group_id"),
-        F.expr("count(*) AS group_customers"),
-        F.expr("sum(accounts_led) AS group_accounts"),
-    )
-    return lookup(customers, groups, ["component"]).select(
-        "customer_id", "group_id", "group_customers", "group_accounts"
-    )
-
-
-def _events(
-    spark: SparkSession, data_dir: str, event_types: Sequence[str], fields: Sequence[str]
-) -> DataFrame:
-    return banking.events(read_table(spark, data_dir, "silver_snapshot"), event_types, fields)
-
-
-def _account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    event_types = [ACCOUNT_CREATED, TRANSACTION_AUTHORIZED, CARD_ISSUED]
-    return _events(spark, data_dir, event_types, ["account_id"]).where("account_id IS NOT NULL")
+    return reports.linked_groups(DataFolder(spark, data_dir).silver())

@@ -1,84 +1,47 @@
-"""Queries about the dead-letter queue: filling, inspecting and emptying it."""
+"""The dead-letter queue: filling, inspecting and emptying it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluiceway.functions import envelope
-from sluiceway.jobs.triage import redrive, write_dead_letters
-from sluiceway.operators.audit import typed_log_lines
-from sluiceway.operators.keyed import lookup
-from sluiceway.operators.temporal import as_of
-from sluiceway.operators.triage import settle
-from sluiceway.operators.validation import distinct_messages, judge
-from sluiceway.plans.inputs import (
-    WHOLE_TABLE,
-    judged_messages,
-    live_registry,
-    restored_store,
-    revised_registry,
-)
-from sluiceway.schemas import EVENT_KEY, MESSAGES
-from sluiceway.sources.batches import read_batches
-from sluiceway.sources.tables import read_for_parsing, read_table
+from sluiceway.jobs.redrive import redrive
+from sluiceway.jobs.triage import write_dead_letters
+from sluiceway.plans.inputs import WHOLE_TABLE, DataFolder
+from sluiceway.reports import dead_letters as reports
+from sluiceway.schemas import MESSAGES
+from sluiceway.sources.batches import read_batch
 from sluiceway.sources.workspace import Workspace
 
-# A logged error explains a dead letter if it is this close to the letter's time of sending.
-ERROR_REACH = "INTERVAL 5 MINUTES"
-
 
 def dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write refused and exhausted messages to a dead-letter output; returns what it holds."""
     path = Workspace(spark, "routing").path("dead_letters")
-    settled = settle(judged_messages(spark, data_dir), read_table(spark, data_dir, "call_faults"))
-    write_dead_letters(settled, path, WHOLE_TABLE)
-    return read_batches(spark, path, MESSAGES).selectExpr(
+    write_dead_letters(DataFolder(spark, data_dir).settled(), path, WHOLE_TABLE)
+    return read_batch(spark, path, WHOLE_TABLE, MESSAGES).selectExpr(
         "message_id", "body", f"{envelope.attribute_text()} AS attribute_text"
     )
 
 
-def dead_letter_peek(spark: SparkSession, data_dir: str, shown: int = 5) -> DataFrame:
-    """The oldest dead letters with all their attributes, and how many are waiting in all."""
-    letters = distinct_messages(read_table(spark, data_dir, "dead_letter_messages"))
-    entry = f"struct(sent_at, message_id, body, {envelope.attribute_text()} AS attribute_text)"
-    return (
-        letters.orderBy("sent_at", "message_id")
-        .limit(shown)
-        .selectExpr(f"posexplode(sort_array(collect_list({entry})))")
-        .selectExpr("pos + 1 AS place", "col.message_id", "col.sent_at", "col.body", "col.attribute_text")
-        .withColumn("depth", letters.agg(F.count("*")).scalar())
-    )
+def dead_letter_peek(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five oldest dead letters with all their attributes, and how many are waiting in all."""
+    return reports.peek(DataFolder(spark, data_dir).table("dead_letter_messages"))
 
 
 def dead_letter_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each dead letter by its verdict, its last logged error, and whether its key is stored."""
-    letters = judge(
-        read_for_parsing(spark, data_dir, "dead_letter_messages"), live_registry(spark, data_dir)
-    ).select("message_id", *EVENT_KEY, "event_type", "verdict", "sent_at")
-    errors = (
-        typed_log_lines(read_for_parsing(spark, data_dir, "handler_logs"))
-        .where("error IS NOT NULL AND event_id != ''")
-        .selectExpr(*EVENT_KEY, "struct(logged_at, entry_id, error) AS logged")
-        .distinct()
-    )
-    until = F.expr(f"sent_at + {ERROR_REACH}")
-    explained = as_of(letters, errors, EVENT_KEY, until, F.col("logged.logged_at"), "logged")
-    stored = read_table(spark, data_dir, "stored_events").selectExpr(*EVENT_KEY, "true AS is_stored")
-    return lookup(explained, stored, EVENT_KEY).selectExpr(
-        "message_id",
-        *EVENT_KEY,
-        "event_type",
-        "verdict",
-        f"if(logged.logged_at >= sent_at - {ERROR_REACH}, logged.error, NULL) AS last_error",
-        "is_stored IS NOT NULL AS in_store",
+    """Explain each dead letter by its verdict and its last logged error."""
+    data = DataFolder(spark, data_dir)
+    return reports.diagnosis(
+        data.for_parsing("dead_letter_messages"),
+        data.registry(),
+        data.for_parsing("handler_logs"),
+        data.table("stored_events"),
     )
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dead letters another chance under the revised contracts."""
-    registry = revised_registry(spark, data_dir)
-    workspace = Workspace(spark, "redrive")
-    letters = read_for_parsing(spark, data_dir, "dead_letter_messages")
-    store = restored_store(spark, data_dir, workspace)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "redrive")
+    letters, registry = data.for_parsing("dead_letter_messages"), data.revised_registry()
+    store = data.restore_store(workspace)
     return redrive(letters, registry, store, workspace.path("redrive"), WHOLE_TABLE)

@@ -1,105 +1,37 @@
-"""Queries that answer from small summaries, within a stated error."""
+"""Answers from small summaries, within a stated error."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluiceway.functions.sql import is_in
-from sluiceway.operators.bloom import FILTER_SCHEMA, build_filter, probe_filter
-from sluiceway.operators.totals import with_grand_total
+from sluiceway.jobs import summaries
 from sluiceway.operators.validation import with_envelope
-from sluiceway.plans.inputs import log_records
+from sluiceway.plans.inputs import DataFolder
+from sluiceway.reports import logs, traffic
 from sluiceway.schemas import EVENT_KEY
-from sluiceway.sources.tables import read_files, read_table
 from sluiceway.sources.workspace import Workspace
 
-# 2^14 HyperLogLog buckets: about 8 KB per sketch and a standard error of 0.8%.
-SKETCH_LOG_BUCKETS = 14
-
-# Percentile estimates are off by at most one part in this many of the rank.
-RANK_ACCURACY = 2_000
-
-HEAVY_SHARE = 0.005
-
-_DAILY_SKETCHES = "log_day date, records bigint, events binary, clients binary"
-
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events and clients per day and per trailing week, from one written sketch a day."""
     path = Workspace(spark, "sketches").path("daily")
-    (
-        log_records(spark, data_dir)
-        .where("client_id != '' AND event_id != ''")
-        .groupBy(F.to_date("logged_at").alias("log_day"))
-        .agg(
-            F.count("*").alias("records"),
-            F.hll_sketch_agg(F.xxhash64(*EVENT_KEY), SKETCH_LOG_BUCKETS).alias("events"),
-            F.hll_sketch_agg("client_id", SKETCH_LOG_BUCKETS).alias("clients"),
-        )
-        .write.parquet(path)
-    )
-    return (
-        read_files(spark, path, _DAILY_SKETCHES)
-        .withColumn("age", F.expr("explode(sequence(0, 6))"))
-        .groupBy(F.expr("date_add(log_day, age) AS log_day"))
-        .agg(
-            F.expr("max(if(age = 0, records, NULL)) AS records"),
-            F.expr("max(if(age = 0, hll_sketch_estimate(events), NULL)) AS day_events"),
-            F.expr("max(if(age = 0, hll_sketch_estimate(clients), NULL)) AS day_clients"),
-            F.expr("hll_sketch_estimate(hll_union_agg(events)) AS week_events"),
-            F.expr("hll_sketch_estimate(hll_union_agg(clients)) AS week_clients"),
-        )
-        .where("records IS NOT NULL")
-    )
+    summaries.update_daily_sketches(DataFolder(spark, data_dir).log(), path)
+    return summaries.distinct_counts(spark, path)
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail of handling time per client and, with a null client, for the service."""
-    return with_grand_total(
-        log_records(spark, data_dir).where("duration_ms IS NOT NULL"),
-        [["client_id"]],
-        F.count("duration_ms").alias("timed"),
-        F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], RANK_ACCURACY).alias("found"),
-    ).selectExpr(
-        "client_id",
-        "timed",
-        *(f"double(found[{no}]) AS p{share}_ms" for no, share in enumerate((50, 95, 99))),
-    )
-
+    """Estimated median and tail of handling time, per client and for the whole service."""
+    return logs.estimated_times_by_client(DataFolder(spark, data_dir).log())
 
-def approx_heavy_clients(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """The clients that account for at least ``share`` of all deliveries.
 
-    A first pass keeps a few hundred counters and cannot miss such a client. A second counts only
-    those candidates, so the state never depends on how many clients there are.
-    """
-    clients = with_envelope(read_table(spark, data_dir, "queue_messages")).select("client_id")
-    candidates = clients.freqItems(["client_id"], share / 2).first()[0]
-    counts = clients.groupBy(F.expr(f"if({is_in('client_id', candidates)}, client_id, NULL) AS client_id")).agg(
-        F.count("*").alias("deliveries")
-    )
-    return (
-        counts.agg(
-            F.expr("collect_list(struct(client_id, deliveries)) AS counted"),
-            F.expr("sum(deliveries) AS total_deliveries"),
-        )
-        .selectExpr("inline(counted)", "total_deliveries")
-        .where(f"client_id IS NOT NULL AND deliveries >= {share} * total_deliveries")
-    )
+def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients with at least 0.5% of all deliveries, found without a counter per client."""
+    return traffic.heavy_clients(DataFolder(spark, data_dir).table("queue_messages"))
 
 
 def approx_stored_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the queue's keys against a written Bloom filter of the store's keys.
-
-    A key with ``maybe_stored`` false is certainly new and needs no exact lookup.
-    """
-    path = Workspace(spark, "key_filter").path("filter")
-    build_filter(read_table(spark, data_dir, "stored_events"), EVENT_KEY).write.parquet(path)
-    incoming = (
-        with_envelope(read_table(spark, data_dir, "queue_messages"))
-        .where("event_id != ''")
-        .select(*EVENT_KEY)
-        .distinct()
-    )
-    return probe_filter(incoming, EVENT_KEY, read_files(spark, path, FILTER_SCHEMA), "maybe_stored")
+    """Screen the queue's keys against a written Bloom filter of the store's keys."""
+    data, path = DataFolder(spark, data_dir), Workspace(spark, "key_filter").path("filter")
+    summaries.write_key_filter(data.table("stored_events"), path)
+    keyed = with_envelope(data.table("queue_messages")).where("event_id != ''")
+    return summaries.screen_keys(keyed.select(*EVENT_KEY).distinct(), path)

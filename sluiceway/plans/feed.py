@@ -1,22 +1,16 @@
-"""Queries about the change feed: its records, their contents, and their health."""
+"""The change feed: its records, their contents, and their health."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluiceway.functions import jsons, times
-from sluiceway.jobs.raw import update_history
+from sluiceway.jobs.raw import backfill_lost_inserts, update_history
 from sluiceway.operators import changes
-from sluiceway.operators.ordered import previous, row_number, scan_in_order
-from sluiceway.operators.percentiles import percentile, ranked_histogram
-from sluiceway.operators.reuse import evaluate_once
-from sluiceway.plans.inputs import WHOLE_TABLE, feed_records
-from sluiceway.schemas import EVENT_COLUMNS
+from sluiceway.plans.inputs import WHOLE_TABLE, DataFolder
+from sluiceway.reports import feed as reports
 from sluiceway.sources import raw_zone
-from sluiceway.sources.tables import read_for_parsing
 from sluiceway.sources.workspace import Workspace
 
 AS_OF = datetime(2025, 2, 1, tzinfo=UTC)
@@ -24,53 +18,35 @@ AS_OF = datetime(2025, 2, 1, tzinfo=UTC)
 
 def emit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an INSERT record per stored event as JSON lines; returns the lines, decoded again."""
+    events = DataFolder(spark, data_dir).for_parsing("stored_events")
     path = Workspace(spark, "feed").path("feed")
-    changes.export_as_feed(read_for_parsing(spark, data_dir, "stored_events")).write.text(path)
-    image = ", ".join(f"{name}: struct<S: string>" for name in EVENT_COLUMNS)
-    record = (
-        "eventName string, "
-        f"dynamodb struct<ApproximateCreationDateTime: bigint, NewImage: struct<{image}>>"
-    )
-    decoded = ("client_id", "event_id", "id", "event_type", "payload", "created_at")
-    return (
-        raw_zone.read_lines(spark, path)
-        .withColumn("record", F.from_json("line_text", record))
-        .selectExpr(
-            *(f"record.dynamodb.NewImage.{name}.S AS {name}" for name in decoded),
-            "record.eventName AS event_name",
-            "record.dynamodb.ApproximateCreationDateTime AS event_timestamp",
-            "line_text AS record_text",
-        )
-    )
+    changes.export_as_feed(events).write.text(path)
+    return changes.decode_export(raw_zone.read_lines(spark, path))
+
+
+def backfill_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land new INSERT records for the stored events that the feed lost; returns those records."""
+    data, lake = DataFolder(spark, data_dir), Workspace(spark, "backfill").path("lake")
+    backfill_lost_inserts(data.table("stored_events"), data.change_lines(), lake, WHOLE_TABLE)
+    return changes.decode_export(raw_zone.read_lines(spark, f"{lake}/raw")).drop("record_text")
 
 
 def split_change_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of each raw line, numbered from the left, whether or not they are records."""
-    pieces = changes.split_lines(read_for_parsing(spark, data_dir, "change_lines"))
+    pieces = changes.split_lines(DataFolder(spark, data_dir).change_lines())
     return pieces.select("line_id", "piece_no", "piece")
 
 
 def change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable record with its new image as flat columns; repeated deliveries are marked."""
-    columns = [
-        "line_id",
-        "piece_no",
-        "change_id",
-        "id",
-        *changes.IMAGE_COLUMNS,
-        "event_name",
-        "event_timestamp",
-        "has_image",
-    ]
-    records = feed_records(spark, data_dir).select(*columns, "arrived_at")
-    return changes.with_repeat_flag(records).drop("arrived_at")
+    return reports.flat_records(DataFolder(spark, data_dir).change_lines())
 
 
 def bad_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the pieces that are no usable records; returns the quarantine."""
+    pieces = changes.parse_lines(DataFolder(spark, data_dir).change_lines())
     path = Workspace(spark, "quarantine").path("quarantine")
-    pieces = changes.parse_lines(read_for_parsing(spark, data_dir, "change_lines"))
-    raw_zone.quarantine(pieces.withColumn("arrival_date", F.to_date("arrived_at")), path, WHOLE_TABLE)
+    raw_zone.quarantine(pieces, path, WHOLE_TABLE)
     return raw_zone.read_quarantine(spark, path).select(
         "line_id", "piece_no", "error_type", "arrival_date", "piece"
     )
@@ -78,132 +54,35 @@ def bad_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_image_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scalar in the new images, including those of attributes that silver leaves out."""
-    records = changes.first_deliveries(feed_records(spark, data_dir), "has_image", "piece")
-    return records.where("has_image").selectExpr(
-        "line_id", "piece_no", f"inline({changes.image_leaves()})"
-    )
+    return reports.image_attributes(DataFolder(spark, data_dir).change_lines())
 
 
 def lake_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every piece of a silver build, from lines read to rows written."""
-    lines = read_for_parsing(spark, data_dir, "change_lines")
-    pieces = changes.parse_pieces(changes.split_lines(lines, keep_blank_lines=True))
-    counts = {
-        "line_count": "coalesce(piece_no, 1) = 1",
-        "pieces": "piece_no IS NOT NULL",
-        "bad_pieces": "piece_no IS NOT NULL AND error_type IS NOT NULL",
-        "records": "error_type IS NULL",
-        "without_image": "error_type IS NULL AND NOT has_image",
-    }
-    silver_day = F.expr(f"if({changes.IS_REMOVAL}, NULL, event_timestamp DIV 86400000)")
-    # One pass: everything that does not reach silver falls into the group of the null id.
-    by_id = pieces.groupBy(F.expr("if(error_type IS NULL AND has_image, id, NULL) AS imaged_id")).agg(
-        *(F.count_if(F.expr(test)).alias(name) for name, test in counts.items()),
-        F.max_by(silver_day, F.struct(*changes.change_order())).alias("last_day"),
-    )
-    return by_id.agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
-        F.expr("coalesce(sum(if(imaged_id IS NULL, 0, records - 1)), 0) AS superseded"),
-        F.expr("count_if(imaged_id IS NOT NULL AND last_day IS NULL) AS dropped"),
-        F.expr("count(imaged_id, last_day) AS silver_rows"),
-        F.expr("count(DISTINCT if(imaged_id IS NULL, NULL, last_day)) AS silver_days"),
-    )
+    return reports.run_counts(DataFolder(spark, data_dir).change_lines())
 
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every id with the period in which it held; returns that table."""
-    lines = read_for_parsing(spark, data_dir, "change_lines")
+    lines = DataFolder(spark, data_dir).change_lines()
     return update_history(lines, Workspace(spark, "history").path("history")).drop("change_id")
 
 
 def payload_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level payload members that each correction added, removed or changed."""
-    records = feed_records(spark, data_dir).where("event_name = 'MODIFY'")
-    corrections = evaluate_once(
-        changes.first_deliveries(records, "old_payload", "payload"),
-        before=jsons.parse_object("old_payload"),
-        after=jsons.parse_object("payload"),
-    )
-    old, new = "before[member_name]", "after[member_name]"
-    # Most members are untouched, and equal text spares them the full comparison.
-    same_text = f"to_json({old}) = to_json({new}) AND NOT contains(to_json({old}), 'Infinity')"
-    difference = f"""CASE WHEN {old} IS NULL THEN 'added'
-                          WHEN {new} IS NULL THEN 'removed'
-                          WHEN {same_text} THEN NULL
-                          WHEN {jsons.canonical(old)} != {jsons.canonical(new)} THEN 'changed' END"""
-    compared = (
-        "transform(array_union(map_keys(before), map_keys(after)), "
-        f"member_name -> struct(member_name, {difference} AS difference))"
-    )
-    return (
-        corrections.selectExpr("*", f"inline({compared})")
-        .where("difference IS NOT NULL")
-        .select("line_id", "piece_no", "member_name", "id", "event_timestamp", "difference")
-    )
+    return reports.field_changes(DataFolder(spark, data_dir).change_lines())
 
 
 def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that cannot follow the one before them, which shows that a record went missing."""
-    records = changes.first_deliveries(feed_records(spark, data_dir), "payload", "old_payload")
-    chained = scan_in_order(
-        records.select("id", "event_name", "payload", "old_payload", *changes.change_order()),
-        ["id"],
-        ["event_timestamp", "name_rank", "change_id"],
-        version_no=row_number(),
-        previous_event_name=previous("event_name"),
-        previous_payload=previous("payload"),
-    )
-    issue = """CASE
-        WHEN event_name = 'INSERT' AND previous_event_name IN ('INSERT', 'MODIFY')
-            THEN 'insert_over_live'
-        WHEN event_name IN ('MODIFY', 'REMOVE') AND previous_event_name = 'REMOVE'
-            THEN 'change_after_remove'
-        WHEN old_payload != previous_payload
-            THEN 'old_image_mismatch'
-    END"""
-    return chained.selectExpr(
-        "id", "version_no", f"{issue} AS issue", "event_name", "previous_event_name", "event_timestamp"
-    ).where("issue IS NOT NULL")
+    return reports.gaps(DataFolder(spark, data_dir).change_lines())
 
 
 def change_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day: how late records came, and how many earlier days they belong to."""
-    own_day = times.day_of_millis("event_timestamp")
-    lags = (
-        feed_records(spark, data_dir)
-        .groupBy(*changes.IDENTITY)
-        .agg(F.min("arrived_at").alias("arrived_at"))
-        .selectExpr(
-            "to_date(arrived_at) AS arrival_date",
-            "unix_millis(arrived_at) - event_timestamp AS lag_ms",
-            f"if({own_day} < to_date(arrived_at), {own_day}, NULL) AS older_day",
-        )
-    )
-    return (
-        ranked_histogram(lags, ["arrival_date"], "lag_ms", keep=["older_day"])
-        .groupBy("arrival_date")
-        .agg(
-            F.expr("sum(weight) AS records"),
-            F.expr("sum(if(older_day IS NULL, 0, weight)) AS late_records"),
-            F.expr("count(DISTINCT older_day) AS older_days"),
-            percentile("lag_ms", 50).alias("p50_lag_ms"),
-            percentile("lag_ms", 99).alias("p99_lag_ms"),
-            F.max("lag_ms").alias("max_lag_ms"),
-        )
-    )
+    return reports.arrival_lag(DataFolder(spark, data_dir).change_lines())
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF) -> DataFrame:
-    """What the store held at ``instant``, and when each of those rows next changed."""
-    has_happened = F.col("event_timestamp") <= F.unix_millis(F.lit(instant))
-    state = F.struct(*changes.IMAGE_COLUMNS, "event_name", "event_timestamp")
-    return (
-        feed_records(spark, data_dir)
-        .groupBy("id")
-        .agg(
-            F.max_by(state, F.when(has_happened, F.struct(*changes.change_order()))).alias("state"),
-            F.min(F.when(~has_happened, F.col("event_timestamp"))).alias("next_change_timestamp"),
-        )
-        .select("id", "state.*", "next_change_timestamp")
-        .where(f"NOT {changes.IS_REMOVAL}")
-    )
+    """What the store held at a past instant, and when each of those rows next changed."""
+    return reports.state_as_of(DataFolder(spark, data_dir).change_lines(), instant)

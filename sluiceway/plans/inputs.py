@@ -1,56 +1,97 @@
-"""The starting points that several queries share."""
+"""A folder of input tables, and the starting points that several queries make of it."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway import schemas
 from sluiceway.contracts import Registry
 from sluiceway.contracts.files import upsert_contracts
 from sluiceway.jobs.triage import TriageInputs, TriageOutputs
-from sluiceway.operators import changes
 from sluiceway.operators.audit import parse_log
+from sluiceway.operators.triage import receive_once, settle
 from sluiceway.operators.validation import judge
 from sluiceway.sources.event_store import EventStore
-from sluiceway.sources.tables import read_for_parsing, read_table, table_path
+from sluiceway.sources.tables import read_files, read_spread
 from sluiceway.sources.workspace import Workspace
+from sluiceway.streaming.replay import Replay, even_cuts
 
 # The id under which a whole table is handled as one batch.
 WHOLE_TABLE = "all"
 
+# When the store was exported to ``stored_events``.
+EXPORTED_AT = datetime(2025, 1, 7, tzinfo=UTC)
+
+_TIME_COLUMNS = {
+    "queue_messages": "sent_at",
+    "change_lines": "arrived_at",
+    "handler_logs": "logged_at",
+}
+
+
+@dataclass(frozen=True)
+class DataFolder:
+    """A folder that holds each table of ``schemas.TABLES`` as ``<name>.parquet``."""
+
+    spark: SparkSession
+    path: str
+
+    def location(self, name: str) -> str:
+        return f"{self.path.rstrip('/')}/{name}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        return read_files(self.spark, self.location(name), schemas.TABLES[name])
 
-def live_registry(spark: SparkSession, data_dir: str) -> Registry:
-    return Registry.load(read_table(spark, data_dir, "event_contracts"))
+    def for_parsing(self, name: str) -> DataFrame:
+        """Like ``table``, but spread over all cores even if it is small."""
+        return read_spread(self.spark, self.location(name), schemas.TABLES[name])
 
+    def deliveries(self) -> DataFrame:
+        return self.for_parsing("queue_messages")
 
-def revised_registry(spark: SparkSession, data_dir: str) -> Registry:
-    """The registry as it will be once the waiting contract files are loaded."""
-    contracts = read_table(spark, data_dir, "event_contracts")
-    return Registry.load(upsert_contracts(contracts, read_table(spark, data_dir, "contract_files")))
+    def change_lines(self) -> DataFrame:
+        return self.for_parsing("change_lines")
 
+    def silver(self) -> DataFrame:
+        return self.table("silver_snapshot")
 
-def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = read_for_parsing(spark, data_dir, "queue_messages")
-    return judge(deliveries, live_registry(spark, data_dir))
+    def log(self) -> DataFrame:
+        return parse_log(self.for_parsing("handler_logs"))
 
+    def registry(self) -> Registry:
+        return Registry.load(self.table("event_contracts"))
 
-def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable records of the change feed, repeats included."""
-    return changes.usable(changes.parse_lines(read_for_parsing(spark, data_dir, "change_lines")))
+    def revised_registry(self) -> Registry:
+        """The registry as it will be once the waiting contract files are loaded."""
+        revised = upsert_contracts(self.table("event_contracts"), self.table("contract_files"))
+        return Registry.load(revised)
 
+    def judged(self) -> DataFrame:
+        return judge(self.deliveries(), self.registry())
 
-def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_log(read_for_parsing(spark, data_dir, "handler_logs"))
+    def first_receives(self) -> DataFrame:
+        return receive_once(self.judged(), self.table("call_faults"))
 
+    def settled(self) -> DataFrame:
+        return settle(self.judged(), self.table("call_faults"))
 
-def triage_inputs(data_dir: str, messages: str | None = None) -> TriageInputs:
-    return TriageInputs(
-        messages=messages or table_path(data_dir, "queue_messages"),
-        contracts=table_path(data_dir, "event_contracts"),
-        faults=table_path(data_dir, "call_faults"),
-    )
+    def triage_inputs(self, messages: str | None = None) -> TriageInputs:
+        return TriageInputs(
+            messages=messages or self.location("queue_messages"),
+            contracts=self.location("event_contracts"),
+            faults=self.location("call_faults"),
+        )
 
+    def restore_store(self, workspace: Workspace) -> EventStore:
+        """An event store that starts with the export, where triage in ``workspace`` expects it."""
+        path = TriageOutputs.under(workspace.root).store
+        return EventStore.from_export(self.table("stored_events"), path)
 
-def restored_store(spark: SparkSession, data_dir: str, workspace: Workspace) -> EventStore:
-    """An event store in the workspace that starts with the exported events."""
-    path = TriageOutputs.under(workspace.root).store
-    return EventStore.from_export(read_table(spark, data_dir, "stored_events"), path)
+    def replay(self, name: str, workspace: Workspace, as_text: str | None = None) -> Replay:
+        """Stage a whole table as loads of like size, in the order of its time column."""
+        time = _TIME_COLUMNS[name]
+        cuts = even_cuts(self.table(name), time)
+        return Replay(self.for_parsing(name), time, cuts, workspace.path(name), as_text)

@@ -1,147 +1,34 @@
-"""Queries that learn from the data: event types, hourly load, and kinds of client."""
+"""Learning from the data: event types, hourly load, kinds of client, and unusual payments."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from sluiceway.functions import jsons
+from sluiceway.learning import anomalies, event_types, load_forecast, segments
 from sluiceway.operators import banking
-from sluiceway.operators.reuse import evaluate_once, materialize
-from sluiceway.operators.validation import distinct_messages, with_envelope
-from sluiceway.plans.inputs import log_records
-from sluiceway.sources.tables import no_rows, read_for_parsing, read_table
-
-SHAPE_FEATURES = 4096
-
-FORECAST_DAYS = 7
-
-# The smooth weekly profile weighs as much as this many records of a weekday's hour itself.
-PROFILE_WEIGHT = 25
-
-SEGMENTS = 4
-SEGMENT_SEEDS = (1, 2, 3, 4, 5)
-
-_SHARES = {
-    "account_share": banking.ACCOUNT_CREATED,
-    "transaction_share": banking.TRANSACTION_AUTHORIZED,
-    "card_share": banking.CARD_ISSUED,
-    "credit_share": banking.CREDIT_ANALYSIS_APPROVED,
-}
+from sluiceway.plans.inputs import DataFolder
+from sluiceway.sources.tables import no_rows
 
 
 def infer_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose an event type for each object message, from the names and JSON types of its members.
-
-    The model is naive Bayes, trained on the distinct shapes of stored payloads by their counts.
-    """
-    stored = _with_shape(read_for_parsing(spark, data_dir, "stored_events"), "payload")
-    shapes = materialize(stored.groupBy("event_type", "shape").count())
-    if shapes.isEmpty():
-        return no_rows(
-            spark, "message_id string, declared_type string, predicted_type string, confidence double"
-        )
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="event_type", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="shape", outputCol="features", numFeatures=SHAPE_FEATURES, binary=True),
-            NaiveBayes(weightCol="count", smoothing=0.001),
-        ]
-    ).fit(shapes)
-    indexer, hasher, classifier = model.stages
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
-
-    messages = _with_shape(with_envelope(read_for_parsing(spark, data_dir, "queue_messages")), "body")
-    described = messages.selectExpr("message_id", "event_type AS declared_type", "shape")
-    predicted = namer.transform(classifier.transform(hasher.transform(described))).select(
-        "message_id",
-        "declared_type",
-        "predicted_type",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
-    return distinct_messages(predicted)
+    """Learn event types from stored payloads and propose one for each message from its body."""
+    data = DataFolder(spark, data_dir)
+    model = event_types.train(data.for_parsing("stored_events"))
+    if model is None:
+        return no_rows(spark, event_types.PROPOSALS)
+    return event_types.propose(model, data.deliveries())
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the log's last week hour by hour from the time before it, beside the real counts.
-
-    A weekday factor times an hour-of-day profile gives a smooth expectation. Each hour of the
-    week departs from it as far as its own records justify. A log of under two weeks gives no rows.
-    """
-    hourly = materialize(
-        log_records(spark, data_dir)
-        .groupBy(F.date_trunc("hour", "logged_at").alias("hour_start"))
-        .agg(F.count("*").alias("actual"))
-    )
-    first, last = hourly.selectExpr("to_date(min(hour_start))", "to_date(max(hour_start))").first()
-    if first is None or (last - first).days + 1 < 2 * FORECAST_DAYS:
-        return no_rows(spark, "hour_start timestamp, actual bigint, forecast double")
-
-    hours = (
-        spark.range(((last - first).days + 1) * 24)
-        .selectExpr(f"TIMESTAMP '{first}' + id * INTERVAL 1 HOUR AS hour_start")
-        .join(hourly, "hour_start", "left")
-        .fillna(0)
-        .selectExpr("*", "weekday(hour_start) AS weekday", "hour(hour_start) AS hour")
-    )
-    is_held_out = F.to_date("hour_start") > last - timedelta(days=FORECAST_DAYS)
-    same_weekday, same_hour = Window.partitionBy("weekday"), Window.partitionBy("hour")
-    week = (
-        hours.where(~is_held_out)
-        .groupBy("weekday", "hour")
-        .agg(F.expr("avg(actual) AS mean"), F.expr("count(*) AS weeks"))
-        .withColumn("weekday_mean", F.avg("mean").over(same_weekday))
-        .withColumn("hour_mean", F.avg("mean").over(same_hour))
-        .withColumn("overall_mean", F.avg("weekday_mean").over(same_hour))
-        .selectExpr("*", "coalesce(try_divide(weekday_mean * hour_mean, overall_mean), 0) AS smooth")
-        .selectExpr(
-            "weekday",
-            "hour",
-            f"smooth * (weeks * mean + {PROFILE_WEIGHT}) / (weeks * smooth + {PROFILE_WEIGHT}) AS forecast",
-        )
-    )
-    return hours.where(is_held_out).join(week, ["weekday", "hour"]).select("hour_start", "actual", "forecast")
+    """Forecast the log's last week hour by hour from the time before it, beside the real counts."""
+    return load_forecast.backtest(DataFolder(spark, data_dir).log())
 
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the clients into four segments by the mix of event types that they store."""
-    clients = materialize(
-        read_table(spark, data_dir, "stored_events")
-        .groupBy("client_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            *(
-                F.expr(f"count_if(event_type = '{event_type}') / count(*) AS {share}")
-                for share, event_type in _SHARES.items()
-            ),
-        )
-    )
-    point = F.array(*_SHARES)
-    few = clients.select(point).distinct().limit(SEGMENTS + 1).collect()
-    if len(few) <= SEGMENTS:
-        known = F.lit(sorted(row[0] for row in few)).cast("array<array<double>>")
-        return clients.withColumn("segment", (F.array_position(known, point) - 1).cast("int"))
-
-    points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(clients)
-    # An unlucky start can leave a segment empty; another seed is tried then.
-    for seed in SEGMENT_SEEDS:
-        model = KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == SEGMENTS:
-            break
-    return model.transform(points).drop("features")
+    return segments.segment_clients(DataFolder(spark, data_dir).table("stored_events"))
 
 
-def _with_shape(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose ``text`` is an object, with its member names, bare and with their JSON types."""
-    typed = f"transform(map_entries(members), one -> concat({jsons.kind('one.value')}, ' ', one.key))"
-    objects = evaluate_once(rows, members=jsons.parse_object(text)).where("members IS NOT NULL")
-    return objects.withColumn(
-        "shape", F.expr(f"if(size(members) = 0, array('{{}}'), concat(map_keys(members), {typed}))")
-    )
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each transaction's amount, method and hour are for its account."""
+    return anomalies.score_transactions(banking.transactions(DataFolder(spark, data_dir).silver()))

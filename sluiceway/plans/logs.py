@@ -1,210 +1,40 @@
-"""Reports on the handler's audit log."""
+"""The handler's audit log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.functions import jsons
-from sluiceway.functions.sql import literal
-from sluiceway.operators.audit import with_log_members
-from sluiceway.operators.keyed import lookup
-from sluiceway.operators.percentiles import percentile, ranked_histogram
-from sluiceway.operators.reuse import materialize
-from sluiceway.operators.validation import with_envelope
-from sluiceway.plans.inputs import log_records
-from sluiceway.schemas import EVENT_KEY
-from sluiceway.sources.tables import read_for_parsing, read_table
-
-BURST_GAP_MICROS = 5 * 60 * 1_000_000
-BURST_MIN_RETRIES = 3
-
-# An error template is new if it first appeared within this time before the latest error.
-NEW_TEMPLATE_WITHIN = "INTERVAL 7 DAYS"
-
-# The audit record's members that hold free text about a failure.
-_ERROR_MEMBERS = ("error", "dynamodb_error", "error_sending_to_dlq")
-
-# What varies between occurrences of one error, in the order in which it is masked.
-_ERROR_MASKS = (
-    (r"""(?<!\w)(?:'[^']*+'|"[^"]*+")""", "<text>"),
-    (r"(?<!\S)/\S*+", "<path>"),
-    (r"(?<![\w.-])-?[0-9]++(?:\.[0-9]++)?(?![\w-])", "<number>"),
-    (r"(?<![\w-])(?=[\w-]*[0-9])[\w-]{6,}+", "<id>"),
-    (r"\b[A-Z]++(?:_[A-Z0-9]++)++\b|(?<=by contract )\S++", "<name>"),
-    (r"\s++", " "),
-)
+from sluiceway.plans.inputs import DataFolder
+from sluiceway.reports import logs as reports
 
 
 def parse_audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's audit records as a typed table; other lines and repeats are left out."""
-    return log_records(spark, data_dir)
+    return DataFolder(spark, data_dir).log()
 
 
 def processing_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handling time per day, event type and status, with exact percentiles."""
-    keys = ["log_day", "event_type", "status"]
-    records = log_records(spark, data_dir).withColumn("log_day", F.to_date("logged_at"))
-    return (
-        ranked_histogram(records, keys, "duration_ms")
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(weight) AS records"),
-            F.expr("max(total) AS timed"),
-            F.expr("try_divide(sum(double(duration_ms) * weight), max(total)) AS mean_ms"),
-            *(percentile("duration_ms", share).alias(f"p{share}_ms") for share in (50, 95, 99)),
-            F.max("duration_ms").alias("max_ms"),
-        )
-    )
+    return reports.processing_times(DataFolder(spark, data_dir).log())
 
 
 def message_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged message's receives in order: their decisions, their cost, and how they ended."""
-    order = ["logged_at", "entry_id"]
-    attempts = (
-        log_records(spark, data_dir)
-        .where("message_id IS NOT NULL")
-        .selectExpr(
-            "message_id",
-            *order,
-            "1L AS attempts",
-            "logged_at AS first_at",
-            "coalesce(decision, 'NONE') AS decisions",
-            "status",
-            "status = 'FAILED' AS has_failed",
-            "coalesce(duration_ms, 0) AS total_ms",
-        )
-    )
-
-    def joined(stretches: DataFrame, *keys: str) -> DataFrame:
-        in_order = f"sort_array(collect_list(struct({', '.join(order)}, decisions)))"
-        return (
-            stretches.groupBy(*keys)
-            .agg(
-                F.expr("sum(attempts) AS attempts"),
-                F.expr("min(first_at) AS first_at"),
-                F.expr(f"array_join({in_order}.decisions, '>') AS decisions"),
-                F.max(F.struct(*order, "status")).alias("last"),
-                F.expr("bool_or(has_failed) AS has_failed"),
-                F.expr("try_sum(total_ms) AS total_ms"),
-            )
-            .select("*", "last.*")
-        )
-
-    # A message that was received very often is condensed in consecutive stretches first, so
-    # that only its finished text, not its records, has to meet in one task.
-    stretches = attempts.repartitionByRange("message_id", *order).withColumn(
-        "stretch", F.spark_partition_id()
-    )
-    return joined(joined(stretches, "message_id", "stretch"), "message_id").selectExpr(
-        "message_id",
-        "attempts",
-        "first_at",
-        "logged_at AS last_at",
-        "decisions",
-        "status AS last_status",
-        "status = 'SUCCESS' AND has_failed AS recovered",
-        "total_ms",
-    )
+    return reports.attempt_history(DataFolder(spark, data_dir).log())
 
 
 def zero_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged events that should be in the store or among the dead letters but are not."""
-    logged = (
-        log_records(spark, data_dir)
-        .where("client_id != '' AND event_id != ''")
-        .groupBy(*EVENT_KEY)
-        .agg(
-            F.expr("bool_or(decision <=> 'ACK') AS was_acked"),
-            F.expr("count(*) AS records"),
-            F.expr("max(struct(logged_at, entry_id, decision)) AS last"),
-        )
-    )
-    dead = (
-        with_envelope(read_table(spark, data_dir, "dead_letter_messages"))
-        .selectExpr(*EVENT_KEY, "true AS is_dead")
-        .distinct()
-    )
-    return (
-        logged.join(read_table(spark, data_dir, "stored_events"), EVENT_KEY, "left_anti")
-        .join(dead, EVENT_KEY, "left")
-        .where("was_acked OR is_dead IS NULL")
-        .selectExpr(
-            *EVENT_KEY,
-            "if(was_acked, 'acked_not_stored', 'unaccounted') AS finding",
-            "records",
-            "last.logged_at AS last_logged_at",
-            "last.decision AS last_decision",
-        )
-    )
+    data = DataFolder(spark, data_dir)
+    stored, dead_letters = data.table("stored_events"), data.table("dead_letter_messages")
+    return reports.lost_events(data.log(), stored, dead_letters)
 
 
 def retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods in which a client's retries followed each other within five minutes.
-
-    All retries in one five-minute slot belong to the same burst, so bursts are found among a
-    client's slots. Their number depends on the calendar, not on how busy the client is.
-    """
-    slot = ["client_id", "slot"]
-    retries = materialize(
-        log_records(spark, data_dir)
-        .where("decision = 'RETRY'")
-        .selectExpr("client_id", "message_id", "duration_ms", "unix_micros(logged_at) AS micros")
-        .withColumn("slot", F.expr(f"micros - pmod(micros, {BURST_GAP_MICROS})"))
-    )
-    in_order = Window.partitionBy("client_id").orderBy("slot")
-    goes_on = F.col("first") - F.lag("last").over(in_order) <= BURST_GAP_MICROS
-    bursts = (
-        retries.groupBy(*slot)
-        .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-        .withColumn("opening", F.when(goes_on, None).otherwise(F.col("first")))
-        .select(*slot, F.timestamp_micros(F.max("opening").over(in_order)).alias("started_at"))
-    )
-    return (
-        lookup(retries, bursts, slot)
-        .groupBy("client_id", "started_at")
-        .agg(
-            F.expr("timestamp_micros(max(micros)) AS ended_at"),
-            F.expr("count(*) AS retries"),
-            F.expr("count(DISTINCT message_id) AS messages"),
-            F.expr("max(duration_ms) AS max_duration_ms"),
-        )
-        .where(F.col("retries") >= BURST_MIN_RETRIES)
-    )
+    """Periods in which a client's retries followed each other within five minutes."""
+    return reports.retry_bursts(DataFolder(spark, data_dir).log())
 
 
 def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's error texts grouped by what is left when values are masked.
-
-    Each template has its count and share, whom it hit, when it was seen, its most recent text as
-    an example, and ``is_new`` if it only appeared in the last week of the log.
-    """
-    texts = ", ".join(f"'{name}', {jsons.string(f'members[{literal(name)}]')}" for name in _ERROR_MEMBERS)
-    template = F.col("text")
-    for pattern, mask in _ERROR_MASKS:
-        template = F.regexp_replace(template, pattern, mask)
-    templates = materialize(
-        with_log_members(read_for_parsing(spark, data_dir, "handler_logs"))
-        .selectExpr(
-            "entry_id",
-            "logged_at",
-            f"{jsons.string('members[' + literal('client_id') + ']')} AS client_id",
-            f"explode(map({texts})) AS (source, text)",
-        )
-        .where("text IS NOT NULL")
-        .distinct()
-        .groupBy("source", F.trim(template).alias("template"))
-        .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("count(DISTINCT nullif(client_id, '')) AS client_count"),
-            F.expr("min(logged_at) AS first_seen"),
-            F.expr("max(logged_at) AS last_seen"),
-            F.expr("max_by(text, struct(logged_at, entry_id)) AS example"),
-        )
-    )
-    overall = templates.agg(F.expr("struct(sum(occurrences) AS total, max(last_seen) AS latest)"))
-    return templates.withColumn("overall", overall.scalar()).selectExpr(
-        *templates.columns,
-        "occurrences / overall.total AS share",
-        f"first_seen > overall.latest - {NEW_TEMPLATE_WITHIN} AS is_new",
-    )
+    """The log's error texts as recurring templates, with counts and examples; new ones flagged."""
+    return reports.error_templates(DataFolder(spark, data_dir).for_parsing("handler_logs"))

@@ -1,96 +1,41 @@
-"""Queries that discover and unpack the structure of stored payloads."""
+"""Discovering and unpacking the structure of stored payloads."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluiceway.functions import jsons
-from sluiceway.functions.sql import is_in, literal, switch
 from sluiceway.jobs.drafts import profile_members, write_drafts
-from sluiceway.jobs.typed_tables import CELL_TYPES, EventTable, build_event_tables
-from sluiceway.operators.banking import current_payloads
-from sluiceway.operators.keyed import lookup
-from sluiceway.operators.reuse import evaluate_once, materialize
-from sluiceway.operators.validation import with_document
-from sluiceway.plans.inputs import live_registry
-from sluiceway.sources.tables import no_rows, read_for_parsing, read_table
+from sluiceway.jobs.typed_tables import CELLS, build_event_tables
+from sluiceway.plans.inputs import DataFolder
+from sluiceway.reports import payloads as reports
+from sluiceway.sources.tables import no_rows
 from sluiceway.sources.workspace import Workspace
 
-_CELLS = "id string, field_name string, event_type string, " + ", ".join(
-    f"{json_type}_value {sql_type}" for json_type, (sql_type, _) in CELL_TYPES.items()
-)
-
 
 def typed_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a typed table per event type; returns their non-null cells, one per row."""
-    tables = build_event_tables(
-        read_table(spark, data_dir, "silver_snapshot"),
-        live_registry(spark, data_dir),
-        Workspace(spark, "typed").path("tables"),
-    )
-    cells = (_cells(layout, table.read()) for layout, table in tables.items() if table.folders)
-    return reduce(DataFrame.unionByName, cells, no_rows(spark, _CELLS))
+    data, folder = DataFolder(spark, data_dir), Workspace(spark, "typed").path("tables")
+    tables = build_event_tables(data.silver(), data.registry(), folder)
+    cells = (layout.cells(table.read()) for layout, table in tables.items() if table.folders)
+    return reduce(DataFrame.unionByName, cells, no_rows(spark, CELLS))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload members that senders use although the contract does not declare them."""
-    registry = live_registry(spark, data_dir)
-    snapshot = read_table(spark, data_dir, "silver_snapshot")
-    declared = {contract.event_type: is_in("name", contract.properties) for contract in registry}
-    undeclared = f"filter(map_keys(members), name -> NOT {switch('event_type', declared, 'false')})"
-    # Each event also counts once under a null name, which gives its type's total.
-    counts = materialize(
-        current_payloads(snapshot, registry.event_types)
-        .where("members IS NOT NULL")
-        .withColumn("member_name", F.expr(f"explode(array_append({undeclared}, string(NULL)))"))
-        .groupBy("event_type", "member_name")
-        .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr("count(DISTINCT client_id) AS client_count"),
-            F.expr("min(event_date) AS first_seen"),
-            F.expr("max(event_date) AS last_seen"),
-        )
-    )
-    totals = counts.where("member_name IS NULL").selectExpr("event_type", "event_count AS total")
-    return lookup(counts.where("member_name IS NOT NULL"), totals, ["event_type"]).selectExpr(
-        "event_type",
-        "member_name",
-        "event_count",
-        "event_count / total AS event_share",
-        "client_count",
-        "first_seen",
-        "last_seen",
-    )
+    data = DataFolder(spark, data_dir)
+    return reports.schema_drift(data.silver(), data.registry())
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and JSON type that occurs in stored payloads, at any depth, with counts."""
-    events = with_document(read_for_parsing(spark, data_dir, "stored_events"), "payload")
-    values = jsons.nodes("document", "payload", positions=False)
-    shape = f"struct(node.path AS path, {jsons.kind('node.value')} AS json_type)"
-    # In a payload's sorted list, the first of equal shapes stands for the event.
-    marked = "struct(one.path, one.json_type, NOT one <=> get(shapes, no - 1) AS is_first)"
-    return (
-        evaluate_once(
-            events.where("document IS NOT NULL"),
-            shapes=f"sort_array(transform({values}, node -> {shape}))",
-        )
-        .selectExpr("event_type", "client_id", f"inline(transform(shapes, (one, no) -> {marked}))")
-        .groupBy("event_type", "path", "json_type")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("count_if(is_first) AS event_count"),
-            F.expr("count(DISTINCT client_id) AS client_count"),
-        )
-    )
+    return reports.field_profile(DataFolder(spark, data_dir).for_parsing("stored_events"))
 
 
 def draft_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a draft contract per event type from stored payloads; returns the evidence per member."""
-    profile = profile_members(read_for_parsing(spark, data_dir, "stored_events"))
+    """Write a draft contract per event type from stored payloads; returns the evidence."""
+    profile = profile_members(DataFolder(spark, data_dir).for_parsing("stored_events"))
     write_drafts(profile, Workspace(spark, "drafts").path("contracts"))
     return profile.where("member_name IS NOT NULL").selectExpr(
         "event_type",
@@ -102,20 +47,3 @@ def draft_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
         "least_number",
         "greatest_number",
     )
-
-
-def _cells(layout: EventTable, table: DataFrame) -> DataFrame:
-    def cell(field) -> str:
-        values = (
-            f"{f'`{field.column}`' if json_type == field.json_type else f'{sql_type}(NULL)'} "
-            f"AS {json_type}_value"
-            for json_type, (sql_type, _) in CELL_TYPES.items()
-        )
-        row = f"struct({literal(field.name)} AS field_name, {', '.join(values)})"
-        return f"if(`{field.column}` IS NULL, NULL, {row})"
-
-    return table.selectExpr(
-        "id",
-        f"{literal(layout.event_type)} AS event_type",
-        f"inline(array({', '.join(map(cell, layout.fields))}))",
-    ).where("field_name IS NOT NULL")

@@ -1,20 +1,22 @@
-"""Queries that fill, tidy and replay a raw zone."""
+"""Filling, tidying and replaying a raw zone."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.jobs.raw import compact, net_changes
+from sluiceway.jobs.raw import compact, expire_days, net_changes
+from sluiceway.plans.inputs import DataFolder
 from sluiceway.schemas import CHANGE_LINES, DAY_COLUMNS, DAY_PARTS
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import clustered
-from sluiceway.sources.tables import read_files, read_for_parsing, read_table
+from sluiceway.sources.tables import read_files
 from sluiceway.sources.workspace import Workspace
 from sluiceway.streaming.lake import start_landing
-from sluiceway.streaming.replay import replay_table, run_per_load
+from sluiceway.streaming.replay import run_per_load
 
 BACKFILL_FIRST = date(2025, 1, 1)
 BACKFILL_LAST = date(2025, 1, 31)
@@ -23,9 +25,9 @@ BACKFILL_LAST = date(2025, 1, 31)
 def land_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a raw and an error zone; returns what each day's folder holds."""
     workspace = Workspace(spark, "landing")
-    feed = replay_table(spark, data_dir, "change_lines", workspace)
+    feed = DataFolder(spark, data_dir).replay("change_lines", workspace)
     lake = workspace.path("lake")
-    run_per_load(lambda: start_landing(spark, feed.inbox, lake, workspace.path("checkpoint")), feed)
+    run_per_load(partial(start_landing, spark, feed.inbox, lake), feed)
 
     def lines(zone: str) -> DataFrame:
         return raw_zone.read_lines(spark, f"{lake}/{zone}").withColumn("zone", F.lit(zone))
@@ -51,13 +53,12 @@ def expire_raw_changes(
     """
     workspace = Workspace(spark, "expiry")
     zone = workspace.path("raw")
-    lines = read_table(spark, data_dir, "change_lines")
+    lines = DataFolder(spark, data_dir).table("change_lines")
     by_day = clustered(raw_zone.with_day_folders(lines), DAY_COLUMNS)
     by_day.write.partitionBy(*DAY_COLUMNS).parquet(zone)
 
-    if days := raw_zone.day_folders(spark, zone):
-        for folder in raw_zone.expired_folders(days, max(days.values()), retention_days):
-            workspace.remove(f"raw/{folder}")
+    today = max(raw_zone.day_folders(spark, zone).values(), default=date.min)
+    expired = expire_days(workspace, "raw", today, retention_days)
 
     before = lines.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
         F.expr("count(*) AS line_count"), F.expr("count(DISTINCT file_name) AS file_count")
@@ -67,8 +68,10 @@ def expire_raw_changes(
         .groupBy(F.make_date(*DAY_COLUMNS).alias("arrival_date"))
         .agg(F.count("*").alias("found"))
     )
-    return before.join(after, "arrival_date", "left").selectExpr(
-        *before.columns, "found IS NULL AS expired", "coalesce(found, 0) AS lines_left"
+    return before.join(after, "arrival_date", "left").select(
+        *before.columns,
+        F.col("arrival_date").isin(expired).alias("expired"),
+        F.expr("coalesce(found, 0) AS lines_left"),
     )
 
 
@@ -76,7 +79,7 @@ def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the feed's many small files; returns per day what was kept and what was dropped."""
     workspace = Workspace(spark, "compaction")
     zone = workspace.path("raw")
-    lines = read_for_parsing(spark, data_dir, "change_lines")
+    lines = DataFolder(spark, data_dir).change_lines()
     before = compact(lines, zone, workspace.path("quarantine"))
     after = (
         raw_zone.read_lines(spark, zone)
@@ -104,5 +107,5 @@ def net_changes_in_range(
 ) -> DataFrame:
     """The net effect per id of the raw days from ``first`` to ``last``, for a backfill."""
     zone = Workspace(spark, "backfill").path("raw")
-    raw_zone.write_lines(read_table(spark, data_dir, "change_lines"), zone)
+    raw_zone.write_lines(DataFolder(spark, data_dir).table("change_lines"), zone)
     return net_changes(spark, zone, first, last)

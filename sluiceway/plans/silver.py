@@ -1,8 +1,9 @@
-"""Queries that build, maintain and serve the silver table."""
+"""Building, maintaining and serving the silver table."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +11,23 @@ from pyspark.sql import functions as F
 from sluiceway.jobs import silver as job
 from sluiceway.operators import silver
 from sluiceway.operators.changes import IMAGE_COLUMNS
-from sluiceway.plans.store import EXPORTED_AT
+from sluiceway.plans.inputs import EXPORTED_AT, WHOLE_TABLE, DataFolder
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.sources import catalog, raw_zone
 from sluiceway.sources.batches import clustered
 from sluiceway.sources.silver_table import SilverTable
-from sluiceway.sources.tables import read_for_parsing, read_table
 from sluiceway.sources.workspace import Workspace
 from sluiceway.streaming.lake import refresh_silver, start_latest_state
-from sluiceway.streaming.replay import replay_table, run_per_load
+from sluiceway.streaming.replay import run_per_load
 
 _STATE = ("id", *IMAGE_COLUMNS, "event_name", "event_timestamp")
 _FULL_ROW = (*_STATE, "event_date", *DAY_COLUMNS, "processed_at")
 
 DAILY_VOLUME_DASHBOARD = """
 WITH latest AS (
-    SELECT max_by(
-               struct(event_date, event_type, client_id, event_name, octet_length(payload) AS bytes),
-               event_timestamp) AS event
-    FROM {silver}
+    SELECT max_by(struct(event_date, event_type, client_id, event_name, bytes), event_timestamp)
+           AS event
+    FROM (SELECT *, octet_length(payload) AS bytes FROM {silver})
     GROUP BY id
 )
 SELECT to_date(event.event_date) AS event_day,
@@ -45,7 +44,7 @@ GROUP BY ALL
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the feed out as raw files and build silver from their images; deletes are not applied."""
     workspace = Workspace(spark, "silver")
-    raw_zone.write_lines(read_table(spark, data_dir, "change_lines"), workspace.path("raw"))
+    raw_zone.write_lines(DataFolder(spark, data_dir).table("change_lines"), workspace.path("raw"))
     job.build_silver(spark, workspace.path("raw"), workspace.path("silver"))
     return SilverTable(spark, workspace.path("silver")).rows().select(*_FULL_ROW)
 
@@ -53,48 +52,48 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_build_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver so that an event deleted from the store is gone from it too."""
     table = _new_table(spark)
-    job.rebuild_silver(table, read_for_parsing(spark, data_dir, "change_lines"))
+    job.rebuild_silver(table, DataFolder(spark, data_dir).change_lines())
     return table.rows().select(*_FULL_ROW)
 
 
 def silver_scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let raw files arrive in loads, with a scheduled run after each; returns the catalog table."""
-    workspace = Workspace(spark, "refresh")
-    raw = replay_table(spark, data_dir, "change_lines", workspace, as_text="line_text")
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "refresh")
+    raw, path = data.replay("change_lines", workspace, "line_text"), workspace.path("silver")
     for load in raw.loads:
         raw.deliver(load)
-        refresh_silver(spark, raw.inbox, workspace.path("silver"), workspace.name, retry_delay_seconds=0)
+        refresh_silver(spark, raw.inbox, path, workspace.name, retry_delay_seconds=0)
     return spark.table(workspace.name).select(*_FULL_ROW)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current from the feed as a stream, with deletes; returns the final table."""
-    workspace = Workspace(spark, "latest_state")
-    feed = replay_table(spark, data_dir, "change_lines", workspace)
-    path = workspace.path("silver")
-    run_per_load(lambda: start_latest_state(spark, feed.inbox, path, workspace.path("checkpoint")), feed)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "latest_state")
+    feed, path = data.replay("change_lines", workspace), workspace.path("silver")
+    run_per_load(partial(start_latest_state, spark, feed.inbox, path), feed)
     return SilverTable(spark, path).rows().select(*_STATE, *DAY_COLUMNS)
 
 
 def silver_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the current rows of the snapshot; ``origin`` says which side won."""
-    snapshot = read_table(spark, data_dir, "silver_snapshot")
+    snapshot = DataFolder(spark, data_dir).silver()
     current = silver.current_rows(snapshot, *IMAGE_COLUMNS, "event_name", "processed_at")
     table = _new_table(spark)
     job.import_snapshot(table, current.withColumn("event_date", silver.event_date()))
-    job.merge_lines(table, read_for_parsing(spark, data_dir, "change_lines"), "merge")
+    job.merge_lines(table, DataFolder(spark, data_dir).change_lines(), WHOLE_TABLE)
     return table.rows().select(*_STATE, "origin", *DAY_COLUMNS)
 
 
 def silver_stale_copy_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the snapshot's stale copies; returns per day what the repair did."""
-    snapshot = read_table(spark, data_dir, "silver_snapshot")
+    snapshot = DataFolder(spark, data_dir).silver()
     table = _new_table(spark)
     job.import_snapshot(table, snapshot)
     job.repair_stale_copies(table)
 
     def per_day(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(F.to_date("event_date").alias("event_day")).agg(F.count("*").alias(name))
+        day = F.to_date("event_date").alias("event_day")
+        return rows.groupBy(day).agg(F.count("*").alias(name))
 
     return (
         per_day(snapshot, "rows_before")
@@ -116,16 +115,15 @@ def silver_rebuild_from_export(
     spark: SparkSession, data_dir: str, exported_at: datetime = EXPORTED_AT
 ) -> DataFrame:
     """Rebuild silver without old raw data: from the store's export and the changes since."""
-    table = _new_table(spark)
-    export = read_table(spark, data_dir, "stored_events")
-    job.rebuild_from_export(table, export, exported_at, read_for_parsing(spark, data_dir, "change_lines"))
+    data, table = DataFolder(spark, data_dir), _new_table(spark)
+    job.rebuild_from_export(table, data.table("stored_events"), exported_at, data.change_lines())
     return table.rows().select(*_STATE, "origin", *DAY_COLUMNS)
 
 
 def register_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog the snapshot's day folders, the latest arriving afterwards; returns each partition."""
+    """Catalog the snapshot's day folders, the latest arriving later; returns each partition."""
     workspace = Workspace(spark, "catalog")
-    snapshot = read_table(spark, data_dir, "silver_snapshot")
+    snapshot = DataFolder(spark, data_dir).silver()
     day = F.to_date("event_date")
     is_latest = day == F.lit(snapshot.agg(F.max(day)).first()[0])
     _add_day_folders(snapshot.where(~is_latest), workspace)
@@ -147,7 +145,7 @@ def silver_sql_daily_volume(
 ) -> DataFrame:
     """Catalog the snapshot and answer SQL over it, by default the daily volume per event type."""
     workspace = Workspace(spark, "catalog")
-    _add_day_folders(read_table(spark, data_dir, "silver_snapshot"), workspace)
+    _add_day_folders(DataFolder(spark, data_dir).silver(), workspace)
     return catalog.run_sql(spark, sql_text, silver=workspace.name)
 
 

@@ -1,121 +1,52 @@
-"""Queries about the event store: what gets in, what is a duplicate, and what leaves."""
+"""The event store: what gets in, what is a duplicate, and what leaves."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.functions import envelope, times
-from sluiceway.jobs.archive import archive_expired, open_archive, with_creation
-from sluiceway.operators.keyed import lookup
-from sluiceway.operators.reuse import materialize
-from sluiceway.operators.silver import current_rows
-from sluiceway.operators.validation import with_envelope, with_verdict
-from sluiceway.plans.inputs import WHOLE_TABLE, judged_messages, live_registry, restored_store
+from sluiceway.jobs.store import archive_expired, open_archive, with_creation
+from sluiceway.operators.validation import IS_STORABLE, judge_each
+from sluiceway.plans.inputs import EXPORTED_AT, WHOLE_TABLE, DataFolder
+from sluiceway.reports import store as reports
 from sluiceway.schemas import EVENT_KEY
-from sluiceway.sources.tables import read_for_parsing, read_table
 from sluiceway.sources.workspace import Workspace
 
-# When the store was exported to ``stored_events``.
-EXPORTED_AT = datetime(2025, 1, 7, tzinfo=UTC)
-
-_IS_OFFERED = "verdict = 'valid' AND event_id != ''"
-
 
 def conditional_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the valid messages whose key is absent; returns the store afterwards."""
-    store = restored_store(spark, data_dir, Workspace(spark, "put"))
-    deliveries = with_envelope(read_for_parsing(spark, data_dir, "queue_messages"))
+    data = DataFolder(spark, data_dir)
     # Repeated deliveries share their key, so the put removes them along with the duplicates.
-    store.put(with_verdict(deliveries, live_registry(spark, data_dir)).where(_IS_OFFERED), WHOLE_TABLE)
-    return store.read().select(*EVENT_KEY, "id", "event_type", "payload", "created_at", "message_id")
+    offered = judge_each(data.deliveries(), data.registry()).where(IS_STORABLE)
+    store = data.restore_store(Workspace(spark, "put"))
+    store.put(offered, WHOLE_TABLE)
+    return store.read().select(
+        *EVENT_KEY, "id", "event_type", "payload", "created_at", "message_id"
+    )
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages that lose their key to another, and whether their content was the same."""
-    offered = materialize(
-        judged_messages(spark, data_dir)
-        .where(_IS_OFFERED)
-        .selectExpr("message_id", *EVENT_KEY, "sent_at", "event_type", f"{envelope.payload()} AS payload")
-    )
-    # A stored event has no time of sending, which puts it before every message.
-    stored = read_table(spark, data_dir, "stored_events").select(*EVENT_KEY, "event_type", "payload")
-    contenders = offered.unionByName(stored, allowMissingColumns=True)
-    contested = (
-        contenders.groupBy(*EVENT_KEY)
-        .agg(
-            F.expr("min(struct(sent_at, message_id, event_type, payload)) AS kept"),
-            F.expr("count(*) AS contenders"),
-        )
-        .where("contenders > 1")
-    )
-    return (
-        lookup(offered, contested, EVENT_KEY, "inner")
-        .where("NOT message_id <=> kept.message_id")
-        .selectExpr(
-            "message_id",
-            *EVENT_KEY,
-            "if(kept.message_id IS NULL, 'store', 'batch') AS found_in",
-            "kept.message_id AS winner_message_id",
-            "event_type = kept.event_type AS same_type",
-            "payload = kept.payload AS same_payload",
-        )
-    )
+    data = DataFolder(spark, data_dir)
+    return reports.duplicates(data.deliveries(), data.registry(), data.table("stored_events"))
 
 
 def composite_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different keys with one composite id, such as ``a#b`` + ``c`` and ``a`` + ``b#c``."""
-    stored = read_table(spark, data_dir, "stored_events").selectExpr(*EVENT_KEY, "true AS is_stored")
-    queued = (
-        with_envelope(read_table(spark, data_dir, "queue_messages"))
-        .where("event_id != ''")
-        .selectExpr(*EVENT_KEY, "false AS is_stored")
-    )
-    # An id can be read in one way per "#" that it holds. That rules out most keys before the
-    # shuffle, and it bounds the window.
-    return (
-        stored.unionByName(queued)
-        .where("contains(client_id, '#') OR contains(event_id, '#')")
-        .groupBy(*EVENT_KEY, F.expr(f"{envelope.composite_id()} AS id"))
-        .agg(F.expr("bool_or(is_stored) AS in_store"), F.expr("bool_or(NOT is_stored) AS in_queue"))
-        .withColumn("keys_sharing", F.count("*").over(Window.partitionBy("id")))
-        .where("keys_sharing > 1")
-        .select(*EVENT_KEY, "id", "keys_sharing", "in_store", "in_queue")
-    )
+    """Different keys with one composite id, which the lake would fold into one row."""
+    data = DataFolder(spark, data_dir)
+    return reports.id_collisions(data.table("queue_messages"), data.table("stored_events"))
 
 
 def store_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that are missing from silver, left over in it, or differ between it and the store."""
-    compared = ("client_id", "event_id", "event_type", "payload")
-    stored = read_table(spark, data_dir, "stored_events")
-    snapshot = read_table(spark, data_dir, "silver_snapshot")
-    current = current_rows(snapshot, f"struct({', '.join(compared)}) AS copy")
-
-    unequal = ", ".join(f"if({name} <=> copy.{name}, NULL, '{name}')" for name in compared)
-    newest_millis = snapshot.agg(F.max("event_timestamp")).scalar()
-    created_millis = F.expr(times.millis_rounded_up("created_at"))
-    is_pending = created_millis > F.coalesce(newest_millis, created_millis - 1)
-    from_store = (
-        lookup(stored, current, ["id"])
-        .withColumn("differing", F.expr(f"if(copy IS NULL, NULL, concat_ws(',', {unequal}))"))
-        .where("differing IS DISTINCT FROM ''")
-        .select(
-            "id",
-            *EVENT_KEY,
-            F.when(F.col("copy").isNotNull(), "differs")
-            .when(is_pending, "not_yet_in_silver")
-            .otherwise("missing_in_silver")
-            .alias("finding"),
-            "differing",
-        )
-    )
-    unmatched = lookup(snapshot, stored.select("id").distinct(), ["id"], "left_anti")
-    left_over = current_rows(unmatched, *EVENT_KEY).selectExpr(
-        "id", *EVENT_KEY, "'only_in_silver' AS finding"
-    )
-    return from_store.unionByName(left_over, allowMissingColumns=True)
+    data = DataFolder(spark, data_dir)
+    return reports.differences_to_silver(data.table("stored_events"), data.silver())
+
+
+def client_storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's events and bytes in the store, and its busiest minute of writing."""
+    return reports.usage_by_client(DataFolder(spark, data_dir).table("stored_events"))
 
 
 def archive_expired_events(
@@ -123,7 +54,7 @@ def archive_expired_events(
 ) -> DataFrame:
     """Archive the events past their time to live; returns every event with where it is now."""
     workspace = Workspace(spark, "archive")
-    store = restored_store(spark, data_dir, workspace)
+    store = DataFolder(spark, data_dir).restore_store(workspace)
     archive = open_archive(spark, workspace.path("archive"))
     archive_expired(store, archive, now)
 

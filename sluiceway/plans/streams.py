@@ -1,8 +1,9 @@
-"""Queries that replay a table through a streaming job, stopping and resuming it between loads."""
+"""Tables replayed through the streaming jobs, which stop and resume between loads."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,14 @@ from pyspark.sql import functions as F
 from sluiceway.jobs.registry import seed_registry
 from sluiceway.jobs.triage import TriageInputs, TriageOutputs, read_audit
 from sluiceway.operators.audit import settlements
-from sluiceway.plans.inputs import restored_store, triage_inputs
+from sluiceway.plans.inputs import DataFolder
 from sluiceway.schemas import EVENT_KEY
 from sluiceway.sources.batches import read_batches
 from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.registry_table import RegistryTable
-from sluiceway.sources.tables import read_for_parsing, read_table
 from sluiceway.sources.workspace import Workspace
 from sluiceway.streaming import intake, lake, monitoring
-from sluiceway.streaming.replay import Replay, even_cuts, replay_table, run_per_load
+from sluiceway.streaming.replay import Replay, even_cuts, run_per_load
 from sluiceway.streaming.runtime import Pace
 
 CONTRACT_ROLLOUT_AT = datetime(2025, 1, 10, tzinfo=UTC)
@@ -26,47 +26,38 @@ CONTRACT_ROLLOUT_AT = datetime(2025, 1, 10, tzinfo=UTC)
 
 def triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage the queue as a stream; returns how each message was settled."""
-    workspace = Workspace(spark, "triage_stream")
-    queue = replay_table(spark, data_dir, "queue_messages", workspace)
-    restored_store(spark, data_dir, workspace)
-    inputs, outputs = triage_inputs(data_dir, queue.inbox), TriageOutputs.under(workspace.root)
-    checkpoint = workspace.path("checkpoint")
-    run_per_load(lambda: intake.start_triage(spark, inputs, outputs, checkpoint), queue)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "triage_stream")
+    queue = data.replay("queue_messages", workspace)
+    data.restore_store(workspace)
+    inputs, outputs = data.triage_inputs(queue.inbox), TriageOutputs.under(workspace.root)
+    run_per_load(partial(intake.start_triage, spark, inputs, outputs), queue)
     return settlements(read_audit(spark, outputs.audit)).drop("settled_at")
 
 
 def stream_conditional_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each valid event of the stream exactly once; returns the store afterwards."""
-    workspace = Workspace(spark, "put_stream")
-    queue = replay_table(spark, data_dir, "queue_messages", workspace)
-    path = restored_store(spark, data_dir, workspace).path
-    inputs, checkpoint = triage_inputs(data_dir, queue.inbox), workspace.path("checkpoint")
-    run_per_load(lambda: intake.start_conditional_put(spark, inputs, path, checkpoint), queue)
-    return (
-        EventStore(spark, path)
-        .read()
-        .selectExpr(
-            *EVENT_KEY, "id", "message_id IS NOT NULL AS is_new", "message_id", "event_type", "payload"
-        )
-    )
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "put_stream")
+    queue = data.replay("queue_messages", workspace)
+    inputs, path = data.triage_inputs(queue.inbox), data.restore_store(workspace).path
+    run_per_load(partial(intake.start_conditional_put, spark, inputs, path), queue)
+    events = EventStore(spark, path).read().withColumn("is_new", F.col("message_id").isNotNull())
+    return events.select(*EVENT_KEY, "id", "is_new", "message_id", "event_type", "payload")
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that pass when resends of a key are suppressed for an hour."""
-    workspace = Workspace(spark, "resends")
-    queue = replay_table(spark, data_dir, "queue_messages", workspace)
-    path, checkpoint = workspace.path("passed"), workspace.path("checkpoint")
-    run_per_load(lambda: intake.start_resend_filter(spark, queue.inbox, path, checkpoint), queue)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "resends")
+    queue, path = data.replay("queue_messages", workspace), workspace.path("passed")
+    run_per_load(partial(intake.start_resend_filter, spark, queue.inbox, path), queue)
     return read_batches(spark, path, intake.FIRST_SENDS).drop("batch")
 
 
 def stream_outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """First receives by outcome for each minute of sending, counted live."""
-    workspace = Workspace(spark, "counters")
-    queue = replay_table(spark, data_dir, "queue_messages", workspace)
-    inputs = triage_inputs(data_dir, queue.inbox)
-    path, checkpoint = workspace.path("counters"), workspace.path("checkpoint")
-    run_per_load(lambda: monitoring.start_outcome_counters(spark, inputs, path, checkpoint), queue)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "counters")
+    queue = data.replay("queue_messages", workspace)
+    inputs, path = data.triage_inputs(queue.inbox), workspace.path("counters")
+    run_per_load(partial(monitoring.start_outcome_counters, spark, inputs, path), queue)
     return monitoring.read_outcome_counters(spark, path)
 
 
@@ -78,21 +69,19 @@ def stream_contract_restart(
     The registry is updated while the first run is at work. That run keeps the contracts it
     started with, and the messages sent from ``restart_at`` on meet the new ones.
     """
-    workspace = Workspace(spark, "rollout")
-    early = read_table(spark, data_dir, "queue_messages").where(F.col("sent_at") < restart_at)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "rollout")
+    early = data.table("queue_messages").where(F.col("sent_at") < restart_at)
     cuts = [*even_cuts(early, "sent_at", loads=2), round(restart_at.timestamp() * 1_000_000)]
-    messages = read_for_parsing(spark, data_dir, "queue_messages")
-    queue = Replay(messages, "sent_at", cuts, workspace.path("queue"))
-    contracts = read_table(spark, data_dir, "event_contracts")
-    registry = RegistryTable.from_export(contracts, workspace.path("registry"))
-    inputs = TriageInputs(queue.inbox, registry.path)
-    path, checkpoint = workspace.path("verdicts"), workspace.path("checkpoint")
+    queue = Replay(data.deliveries(), "sent_at", cuts, workspace.path("queue"))
+    registry = RegistryTable.from_export(data.table("event_contracts"), workspace.path("registry"))
+    inputs, path = TriageInputs(queue.inbox, registry.path), workspace.path("verdicts")
+    start = partial(intake.start_validator, spark, inputs, path, queue.checkpoint)
 
     queue.deliver(0)
-    first_run = intake.start_validator(spark, inputs, path, checkpoint, 1, Pace("50 milliseconds"))
+    first_run = start(run_no=1, pace=Pace("50 milliseconds"))
     try:
         first_run.processAllAvailable()
-        seed_registry(registry, read_table(spark, data_dir, "contract_files"))
+        seed_registry(registry, data.table("contract_files"))
         queue.deliver(1)
         # A poll that began before the delivery can end the first wait; the second is certain.
         first_run.processAllAvailable()
@@ -101,45 +90,31 @@ def stream_contract_restart(
         first_run.stop()
 
     queue.deliver(2)
-    intake.start_validator(spark, inputs, path, checkpoint, 2).awaitTermination()
+    start(run_no=2).awaitTermination()
     return read_batches(spark, path, intake.VERDICTS).drop("batch")
 
 
 def stream_client_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the change feed out to the clients; returns what each outbox received."""
-    workspace = Workspace(spark, "fanout")
-    feed = replay_table(spark, data_dir, "change_lines", workspace)
-    path, checkpoint = workspace.path("outboxes"), workspace.path("checkpoint")
-    run_per_load(lambda: lake.start_fanout(spark, feed.inbox, path, checkpoint), feed)
-    return (
-        lake.read_outboxes(spark, path)
-        .groupBy("client_id")
-        .agg(
-            F.expr("count(*) AS delivered"),
-            F.expr("count_if(event_name = 'INSERT') AS inserts"),
-            F.expr("count_if(event_name = 'MODIFY') AS modifies"),
-            F.expr("count_if(event_name = 'REMOVE') AS removes"),
-            F.expr("max(event_timestamp) AS last_event_timestamp"),
-        )
-    )
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "fanout")
+    feed, path = data.replay("change_lines", workspace), workspace.path("outboxes")
+    run_per_load(partial(lake.start_fanout, spark, feed.inbox, path), feed)
+    return lake.outbox_totals(spark, path)
 
 
 def stream_lake_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each acknowledged event took to reach the lake, from the log and the feed."""
-    workspace = Workspace(spark, "latency")
-    log = replay_table(spark, data_dir, "handler_logs", workspace)
-    feed = replay_table(spark, data_dir, "change_lines", workspace)
-    path, checkpoint = workspace.path("latency"), workspace.path("checkpoint")
-    run_per_load(
-        lambda: monitoring.start_lake_latency(spark, log.inbox, feed.inbox, path, checkpoint), log, feed
-    )
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "latency")
+    log, feed = data.replay("handler_logs", workspace), data.replay("change_lines", workspace)
+    path = workspace.path("latency")
+    start = partial(monitoring.start_lake_latency, spark, log.inbox, feed.inbox, path)
+    run_per_load(start, log, feed)
     return monitoring.read_lake_latency(spark, path)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding one-hour windows of the audit log, flagged where most receives failed."""
-    workspace = Workspace(spark, "alerts")
-    log = replay_table(spark, data_dir, "handler_logs", workspace)
-    path, checkpoint = workspace.path("windows"), workspace.path("checkpoint")
-    run_per_load(lambda: monitoring.start_failure_alerts(spark, log.inbox, path, checkpoint), log)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "alerts")
+    log, path = data.replay("handler_logs", workspace), workspace.path("windows")
+    run_per_load(partial(monitoring.start_failure_alerts, spark, log.inbox, path), log)
     return monitoring.read_failure_alerts(spark, path)

@@ -1,151 +1,41 @@
-"""Reports on the transactions in silver. A transaction announced twice counts once."""
+"""The transactions in silver. A transaction that is announced twice counts once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.jobs.typed_tables import build_transactions
-from sluiceway.operators import banking
-from sluiceway.operators.anomalies import score_transactions
-from sluiceway.operators.keyed import first_per_key, lookup
-from sluiceway.operators.ordered import running_sum, scan_in_order
-from sluiceway.operators.reuse import materialize
-from sluiceway.operators.temporal import as_of
-from sluiceway.operators.totals import with_grand_total
-from sluiceway.sources.tables import read_table
+from sluiceway.plans.inputs import DataFolder
+from sluiceway.reports import transactions as reports
 from sluiceway.sources.workspace import Workspace
 
 
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed transaction table, with amounts in cents and repeats marked; returns it."""
-    workspace = Workspace(spark, "transactions")
-    snapshot = read_table(spark, data_dir, "silver_snapshot")
-    return build_transactions(snapshot, workspace.path("typed"), workspace.path("quarantine"))
+    silver, workspace = DataFolder(spark, data_dir).silver(), Workspace(spark, "transactions")
+    return build_transactions(silver, workspace.path("typed"), workspace.path("quarantine"))
 
 
 def daily_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money moved per day and method, with a subtotal per day and a grand total."""
-    return with_grand_total(
-        _transactions(spark, data_dir).withColumn("transaction_day", F.to_date("occurred_at")),
-        [["transaction_day", "method"], ["transaction_day"]],
-        F.expr("count(account_id) AS transaction_count"),
-        F.expr("count(DISTINCT account_id) AS accounts"),
-        F.expr("sum(if(transaction_type = 'CREDIT', amount_cents, 0)) AS credit_cents"),
-        F.expr("sum(if(transaction_type = 'DEBIT', amount_cents, 0)) AS debit_cents"),
-    ).withColumn("net_cents", F.expr("credit_cents - debit_cents"))
+    return reports.daily_totals(DataFolder(spark, data_dir).silver())
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its account's balance and the debits of the 24 hours up to it.
-
-    The moving sum is a running sum too: a debit enters at its time and leaves a day later. Both
-    take effect before the transactions of that instant are read off.
-    """
-    is_debit = "transaction_type = 'DEBIT'"
-    steps = (
-        _transactions(spark, data_dir)
-        .withColumn("debit_sign", F.expr(f"explode(if({is_debit}, array(1, 0, -1), array(0)))"))
-        .selectExpr(
-            "account_id",
-            "if(debit_sign < 0, occurred_at + INTERVAL 24 HOURS, occurred_at) AS occurred_at",
-            "debit_sign = 0 AS is_transaction",
-            "id",
-            f"if(debit_sign = 0, {banking.SIGNED_CENTS}, 0) AS signed_cents",
-            "debit_sign * amount_cents AS debit_change",
-        )
-    )
-    running = scan_in_order(
-        steps,
-        ["account_id"],
-        ["occurred_at", "is_transaction", "id"],
-        balance_cents=running_sum("signed_cents"),
-        debit_cents_24h=running_sum("debit_change"),
-    )
-    return running.where("is_transaction").select(
-        "id", "account_id", "occurred_at", "signed_cents", "balance_cents", "debit_cents_24h"
-    )
+    """Each transaction with its account's balance and the debits of the 24 hours up to it."""
+    return reports.running_balances(DataFolder(spark, data_dir).silver())
 
 
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions announced under several event ids, and the money that they would count twice."""
-    content = "struct(account_id, transaction_type, method, amount_cents, occurred_at)"
-    return (
-        banking.announced_transactions(read_table(spark, data_dir, "silver_snapshot"))
-        .groupBy(*banking.TRANSACTION_KEY)
-        .agg(
-            F.expr("count(*) AS event_count"),
-            F.min(F.struct(*banking.ANNOUNCEMENT_ORDER, "amount_cents")).alias("first"),
-            F.expr("sum(amount_cents) AS announced_cents"),
-            F.expr(f"min({content}) != max({content}) AS conflicting"),
-        )
-        .where("event_count > 1")
-        .selectExpr(
-            *banking.TRANSACTION_KEY,
-            "event_count",
-            "first.id AS first_id",
-            "announced_cents - first.amount_cents AS surplus_cents",
-            "conflicting",
-        )
-    )
+    return reports.repeated(DataFolder(spark, data_dir).silver())
 
 
-def top_accounts_per_client(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Each client's accounts with the highest debits in every month, beside the client's total."""
-    month = ["client_id", "month_start"]
-    accounts = materialize(
-        _transactions(spark, data_dir)
-        .where("transaction_type = 'DEBIT'")
-        .groupBy("client_id", F.trunc("occurred_at", "month").alias("month_start"), "account_id")
-        .agg(F.expr("sum(amount_cents) AS debit_cents"), F.expr("count(*) AS debits"))
-    )
-    # Spark applies a limit on a rank within each task too, so a large client's accounts never meet.
-    ranking = Window.partitionBy(*month).orderBy(F.desc("debit_cents"), "account_id")
-    top = accounts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    totals = accounts.groupBy(*month).agg(F.sum("debit_cents").alias("client_debit_cents"))
-    return top.join(totals, month).select(
-        *month, "place", "account_id", "debit_cents", "debits", "client_debit_cents"
-    )
+def top_accounts_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's three accounts with the highest debits in every month."""
+    return reports.top_accounts(DataFolder(spark, data_dir).silver())
 
 
 def card_spend_against_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credit card purchase beside the card limit that its customer had at that moment."""
-    events = materialize(
-        banking.events(
-            read_table(spark, data_dir, "silver_snapshot"),
-            [banking.TRANSACTION_AUTHORIZED, banking.ACCOUNT_CREATED, banking.CREDIT_ANALYSIS_APPROVED],
-            [*banking.TRANSACTION_FIELDS, "customer_id", "product_type", "limit_cents"],
-        )
-    )
-    purchases = banking.first_announcements(banking.usable_transactions(events)).where(
-        "transaction_type = 'DEBIT' AND method = 'CREDIT_CARD'"
-    )
-    holders = banking.holdings(events).select("account_id", "customer_id", "event_timestamp", "id")
-    owners = first_per_key(holders, ["account_id"], ["event_timestamp", "id"])
-    approvals = events.where(
-        f"event_type = '{banking.CREDIT_ANALYSIS_APPROVED}' "
-        "AND product_type = 'CREDIT_CARD' AND limit_cents IS NOT NULL"
-    ).withColumn("approval", F.struct("event_timestamp", "id", "event_date", "limit_cents"))
-
-    owned = lookup(purchases, owners.select("account_id", "customer_id"), ["account_id"]).select(
-        "id", "customer_id", "amount_cents", "occurred_at"
-    )
-    matched = as_of(owned, approvals, ["customer_id"], F.col("occurred_at"), F.col("event_date"), "approval")
-    return matched.selectExpr(
-        "id",
-        "customer_id",
-        "amount_cents",
-        "approval.event_date AS approved_at",
-        "approval.limit_cents",
-        "amount_cents > approval.limit_cents AS over_limit",
-    )
-
-
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction's amount, method and hour are for its account."""
-    return score_transactions(_transactions(spark, data_dir))
-
-
-def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = read_table(spark, data_dir, "silver_snapshot")
-    return banking.first_announcements(banking.announced_transactions(snapshot))
+    return reports.card_spend_against_limit(DataFolder(spark, data_dir).silver())

@@ -1,51 +1,30 @@
-"""Queries that triage the queue, and reports on how that went."""
+"""Triage of the queue, and reports on how it goes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluiceway.functions import envelope
 from sluiceway.jobs import triage as job
 from sluiceway.jobs.flow import run_flow
-from sluiceway.operators import triage
 from sluiceway.operators.audit import settlements
-from sluiceway.operators.ordered import running_sum, scan_in_order
-from sluiceway.operators.totals import with_grand_total
-from sluiceway.operators.validation import distinct_messages, with_envelope, with_verdict
-from sluiceway.plans.inputs import (
-    WHOLE_TABLE,
-    judged_messages,
-    live_registry,
-    restored_store,
-    triage_inputs,
-)
-from sluiceway.sources.batches import read_batches
-from sluiceway.sources.tables import read_for_parsing, read_table
+from sluiceway.operators.validation import ROUTING_FIELDS, with_envelope
+from sluiceway.plans.inputs import WHOLE_TABLE, DataFolder
+from sluiceway.reports import traffic
+from sluiceway.schemas import DAY_COLUMNS
+from sluiceway.sources.batches import read_batch
 from sluiceway.sources.workspace import Workspace
 
 
 def envelope_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as a flat command: routing fields, composite id and payload."""
-    commands = with_envelope(read_table(spark, data_dir, "queue_messages")).selectExpr(
-        "message_id",
-        "client_id",
-        "event_id",
-        "event_type",
-        f"{envelope.composite_id()} AS id",
-        f"{envelope.payload()} AS payload",
-        "sent_at",
-    )
-    return distinct_messages(commands)
+    return traffic.commands(DataFolder(spark, data_dir).table("queue_messages"))
 
 
 def triage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run triage on every message's first receive; returns each decision and its reason."""
     return _audit_of_triage(spark, data_dir, until_settled=False).selectExpr(
         "message_id",
-        "client_id",
-        "event_id",
-        "event_type",
+        *ROUTING_FIELDS,
         "coalesce(processing_decision, 'RETRY') AS decision",
         "reason",
         "redeliver",
@@ -58,12 +37,12 @@ def redeliver_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit record that triage writes for each message's first receive."""
-    return _audit_of_triage(spark, data_dir, until_settled=False).selectExpr(
+    """Write the audit record of each message's first receive as JSON lines; returns them."""
+    data, path = DataFolder(spark, data_dir), Workspace(spark, "audit").path("audit")
+    job.dry_run(data.first_receives(), data.table("stored_events"), path, WHOLE_TABLE)
+    return job.read_audit(spark, path).selectExpr(
         "message_id",
-        "client_id",
-        "event_id",
-        "event_type",
+        *ROUTING_FIELDS,
         "processing_decision",
         "status",
         "error",
@@ -78,122 +57,54 @@ def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the queue has to deliver again after their first receive, and why."""
     path = Workspace(spark, "retries").path("retries")
-    job.write_retries(_first_receives(spark, data_dir), path, WHOLE_TABLE)
-    return with_envelope(read_batches(spark, path, job.RETRIES)).select(
+    job.write_retries(DataFolder(spark, data_dir).first_receives(), path, WHOLE_TABLE)
+    return with_envelope(read_batch(spark, path, WHOLE_TABLE, job.RETRIES)).select(
         "message_id", "cause", "client_id", "event_id", "body", "visible_at"
     )
 
 
 def outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First receives by outcome, per client and event type and in one row for the whole service."""
-    handled = _first_receives(spark, data_dir)
-    return with_grand_total(handled, [["client_id", "event_type"]], *triage.outcome_counts())
+    """First receives by outcome, per client and event type and for the whole service."""
+    return traffic.outcome_counters(DataFolder(spark, data_dir).first_receives())
 
 
 def store_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store error code: whether it is retried, and how many messages and clients it hits."""
-    faults = (
-        read_table(spark, data_dir, "call_faults")
-        .where("callee = 'STORE'")
-        .selectExpr("message_id", "receive_no", "coalesce(error_code, '') AS error_code")
-        .distinct()
-    )
-    messages = with_envelope(read_table(spark, data_dir, "queue_messages"))
-    retryable = triage.is_retryable("error_code")
-    return (
-        faults.join(messages.select("message_id", "client_id").distinct(), "message_id")
-        .groupBy(
-            "error_code",
-            F.expr(f"{retryable} AS retryable"),
-            F.expr(f"if({retryable}, 'RETRY', 'TO_DLQ') AS decision"),
-        )
-        .agg(
-            F.expr("count(*) AS faults"),
-            F.expr("count(DISTINCT message_id) AS messages"),
-            F.expr("count(DISTINCT nullif(client_id, '')) AS client_count"),
-        )
-    )
+    data = DataFolder(spark, data_dir)
+    return traffic.store_error_classes(data.table("call_faults"), data.table("queue_messages"))
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute: messages sent and settled, those in flight, and the dead-letter depth."""
-    settled = triage.settle(
-        judged_messages(spark, data_dir), read_table(spark, data_dir, "call_faults")
-    )
-    minutes = (
-        settled.selectExpr("stack(2, sent_at, 'SENT', settled_at, outcome) AS (time, step)")
-        .groupBy(F.date_trunc("minute", "time").alias("minute_start"))
-        .agg(
-            F.expr("count_if(step = 'SENT') AS sent"),
-            F.expr("count_if(step = 'ACK') AS acked"),
-            F.expr("count_if(step NOT IN ('SENT', 'ACK')) AS dead_lettered"),
-        )
-    )
-    running = scan_in_order(
-        minutes,
-        [],
-        ["minute_start"],
-        in_flight=running_sum(F.expr("sent - acked - dead_lettered")),
-        dlq_depth=running_sum("dead_lettered"),
-    )
-    earlier = read_table(spark, data_dir, "dead_letter_messages").agg(F.count_distinct("message_id"))
-    return running.withColumn("dlq_depth", F.col("dlq_depth") + earlier.scalar())
+    data = DataFolder(spark, data_dir)
+    return traffic.backlog(data.settled(), data.table("dead_letter_messages"))
 
 
 def sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per publishing service and day: how much of its traffic is refused, why, and of which type."""
-    deliveries = with_envelope(read_for_parsing(spark, data_dir, "queue_messages"))
-    messages = (
-        with_verdict(deliveries, live_registry(spark, data_dir))
-        .groupBy(
-            "message_id",
-            "sender_id",
-            F.to_date("sent_at").alias("sent_day"),
-            "event_type",
-            "verdict",
-            F.expr("client_id = '' OR event_id = '' AS is_keyless"),
-        )
-        .agg(F.count("*").alias("deliveries"))
-    )
-    counts = {
-        "messages": "count(*)",
-        "extra_deliveries": "sum(deliveries - 1)",
-        "malformed_count": "count_if(verdict = 'malformed')",
-        "unknown_type_count": "count_if(verdict = 'unknown_type')",
-        "invalid_count": "count_if(verdict = 'invalid')",
-        "keyless_count": "count_if(is_keyless)",
-    }
-    by_type = messages.groupBy("sender_id", "sent_day", "event_type").agg(
-        *(F.expr(count).alias(name) for name, count in counts.items()),
-        F.expr("count_if(verdict != 'valid') AS refused"),
-    )
-    return by_type.groupBy("sender_id", "sent_day").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.expr("sum(refused) / sum(messages) AS refused_share"),
-        F.expr("min_by(event_type, if(refused > 0, struct(-refused, event_type), NULL)) AS worst_type"),
-    )
+    """Per publishing service and day: how much of its traffic is refused, and why."""
+    data = DataFolder(spark, data_dir)
+    return traffic.sender_quality(data.deliveries(), data.registry())
+
+
+def resend_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each sender repeats an event, and how often with another payload."""
+    return traffic.resend_delays(DataFolder(spark, data_dir).table("queue_messages"))
 
 
 def queue_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow into an empty lake; returns silver as the catalog shows it."""
-    workspace = Workspace(spark, "flow")
-    restored_store(spark, data_dir, workspace)
-    outputs = job.TriageOutputs.under(workspace.root)
-    lake = workspace.path("lake")
-    run_flow(spark, triage_inputs(data_dir), outputs, lake, workspace.name, WHOLE_TABLE)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "flow")
+    data.restore_store(workspace)
+    outputs = job.TriageOutputs.under(workspace.root, lake=workspace.path("lake"))
+    run_flow(spark, data.triage_inputs(), outputs, workspace.name, WHOLE_TABLE)
     return spark.table(workspace.name).select(
-        "id", "client_id", "event_id", "event_type", "payload", "event_timestamp", "year", "month", "day"
+        "id", *ROUTING_FIELDS, "payload", "event_timestamp", *DAY_COLUMNS
     )
 
 
-def _first_receives(spark: SparkSession, data_dir: str) -> DataFrame:
-    faults = read_table(spark, data_dir, "call_faults")
-    return triage.receive_once(judged_messages(spark, data_dir), faults)
-
-
 def _audit_of_triage(spark: SparkSession, data_dir: str, until_settled: bool) -> DataFrame:
-    workspace = Workspace(spark, "triage")
-    restored_store(spark, data_dir, workspace)
+    data, workspace = DataFolder(spark, data_dir), Workspace(spark, "triage")
+    data.restore_store(workspace)
     outputs = job.TriageOutputs.under(workspace.root)
-    job.run_triage(spark, triage_inputs(data_dir), outputs, WHOLE_TABLE, until_settled)
+    job.run_triage(spark, data.triage_inputs(), outputs, WHOLE_TABLE, until_settled)
     return job.read_audit(spark, outputs.audit)

@@ -6,9 +6,12 @@ see all of it or nothing, and a rerun or a replayed micro-batch finds it there a
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,13 @@ from sluiceway.sources.tables import no_rows, read_files
 # Spark's JSON writer would cut timestamps to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_RECORD_FILE = "record.json"
+
+
+def run_id(job: str) -> str:
+    """A batch id for a run that nobody needs to repeat under the same name."""
+    return f"{job}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
 
 def batch_folder(path: str, batch_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
@@ -38,15 +48,30 @@ def write_batch(
     partition_by: Sequence[str] = (),
 ) -> bool:
     """Add ``rows`` as one batch. Returns False, and writes nothing, if it is already there."""
-    storage = Storage(rows.sparkSession, path)
-    folder = batch_folder(path, batch_id)
-    if storage.exists(folder):
-        return False
-    pending = f"{path}/_pending-{uuid.uuid4().hex}"
     writer = rows.write.format(fmt).option("timestampFormat", _TIMESTAMP_FORMAT)
-    writer.partitionBy(list(partition_by)).save(pending)
-    storage.rename(pending, folder)
-    return True
+    return _add_once(rows.sparkSession, path, batch_id, writer.partitionBy(list(partition_by)).save)
+
+
+def write_record(spark: SparkSession, record: dict[str, Any], path: str, batch_id: str) -> bool:
+    """Add a batch that is a single JSON line, such as a run's summary."""
+
+    def write(folder: str) -> None:
+        Storage(spark, path).write_text(f"{folder}/{_RECORD_FILE}", json.dumps(record) + "\n")
+
+    return _add_once(spark, path, batch_id, write)
+
+
+def read_record(spark: SparkSession, path: str, batch_id: str) -> dict[str, Any] | None:
+    """What ``write_record`` wrote for a batch, if it has."""
+    storage, file = Storage(spark, path), f"{batch_folder(path, batch_id)}/{_RECORD_FILE}"
+    return json.loads(storage.read_text(file)) if storage.exists(file) else None
+
+
+def read_batch(
+    spark: SparkSession, path: str, batch_id: str, schema: str, fmt: str = "parquet"
+) -> DataFrame:
+    """One batch. The others are not even listed."""
+    return read_files(spark, batch_folder(path, batch_id), schema, fmt)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -55,3 +80,14 @@ def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parque
     if not Storage(spark, path).exists(path):
         return no_rows(spark, with_batch)
     return read_files(spark, path, with_batch, fmt)
+
+
+def _add_once(spark: SparkSession, path: str, batch_id: str, write: Callable[[str], None]) -> bool:
+    storage = Storage(spark, path)
+    folder = batch_folder(path, batch_id)
+    if storage.exists(folder):
+        return False
+    pending = f"{path}/_pending-{uuid.uuid4().hex}"
+    write(pending)
+    storage.rename(pending, folder)
+    return True

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from sluiceway.functions import envelope, times
 from sluiceway.operators.triage import first_claims
 from sluiceway.schemas import EVENT_KEY, EVENTS
+from sluiceway.sources.tables import no_rows
 from sluiceway.sources.versioned import VersionedTable
 
-# The keys of a batch up to this size are broadcast, so that the store's keys are not shuffled.
-BROADCAST_BATCH_ROWS = 250_000
+# The keys of a batch up to this size are broadcast, as 8-byte hashes. The store's keys are then
+# only scanned, not shuffled.
+BROADCAST_BATCH_ROWS = 1_000_000
 
 
 class EventStore(VersionedTable):
-    """Stored events, each with the message and the batch that inserted it."""
+    """Stored events, each with the message that brought it, its time of acceptance and batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{EVENTS}, message_id string, batch_id string")
+        lineage = "message_id string, accepted_at timestamp, batch_id string"
+        super().__init__(spark, path, f"{EVENTS}, {lineage}")
 
     @classmethod
     def from_export(cls, export: DataFrame, path: str) -> EventStore:
         """Open the store at ``path``; if there is none yet, it starts with the exported events."""
         store = cls(export.sparkSession, path)
         if not store.version:
-            store.append(
-                export.selectExpr("*", "string(NULL) AS message_id", "string(NULL) AS batch_id")
-            )
+            shape = no_rows(store.spark, store.schema)
+            store.append(shape.unionByName(export, allowMissingColumns=True))
         return store
 
     def put(
@@ -36,24 +38,27 @@ class EventStore(VersionedTable):
         batch_id: str,
         offered_at: str = "sent_at",
         batch_rows: int | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Insert, for each key that is absent, the offered message that came first.
 
-        Putting the same messages again inserts nothing. ``batch_rows`` is a counted upper bound
-        on the rows of ``offered``, for callers that have cached them.
+        Returns the events that the batch has inserted. Putting it again inserts nothing and
+        returns the same events. ``batch_rows`` is the counted size of ``offered``, from callers
+        that have staged it.
         """
         taken = self.read().select(*EVENT_KEY)
         if batch_rows is not None and batch_rows <= BROADCAST_BATCH_ROWS:
-            taken = taken.join(F.broadcast(offered.select(*EVENT_KEY)), EVENT_KEY, "left_semi")
-        candidates = offered.select(*EVENT_KEY, offered_at, "message_id", "event_type", "body")
-        events = first_claims(candidates, taken, offered_at).selectExpr(
+            key_hash = F.xxhash64(*EVENT_KEY)
+            wanted = F.broadcast(offered.select(key_hash.alias("wanted")))
+            taken = taken.join(wanted, key_hash == F.col("wanted"), "left_semi")
+        candidates = offered.selectExpr(
+            *EVENT_KEY, f"{offered_at} AS accepted_at", "message_id", "event_type", "body"
+        )
+        events = first_claims(candidates, taken, "accepted_at").selectExpr(
             "*",
             f"{envelope.composite_id()} AS id",
             f"{envelope.payload()} AS payload",
             f"{times.format_date_time('current_timestamp()')} AS created_at",
         )
-        self.append(events.withColumn("batch_id", F.lit(batch_id)))
-
-    def inserted_by(self, batch_id: str) -> DataFrame:
-        """The events that a batch inserted, in this attempt or in an earlier one."""
+        if written := self.append(events.withColumn("batch_id", F.lit(batch_id))):
+            return self.read(written)
         return self.read().where(F.col("batch_id") == batch_id)

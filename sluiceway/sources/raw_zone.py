@@ -8,7 +8,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions import jsons
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.session import configure
 from sluiceway.sources.batches import batch_folder, clustered, read_batches, write_batch
@@ -35,14 +34,15 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def land(pieces: DataFrame, lake: str, batch_id: str) -> None:
-    """Append a batch of pieces, once, to ``lake/raw``; those that are no object to ``lake/errors``.
+    """Append a batch of pieces, once, to ``lake/raw`` if ``is_object``, else to ``lake/errors``.
 
     The batch is first written aside in full and its files are then moved into the day folders.
     A repeated call finds the batch, writes nothing, and moves whatever is still waiting.
     """
-    zone = F.expr(f"if({jsons.parse_object('piece')} IS NULL, 'errors', 'raw')")
     levels = ["zone", *DAY_COLUMNS]
-    routed = with_day_folders(pieces).withColumn("zone", zone).select("piece", *levels)
+    routed = with_day_folders(pieces).selectExpr(
+        "piece", "if(is_object, 'raw', 'errors') AS zone", *DAY_COLUMNS
+    )
     write_batch(clustered(routed, levels), f"{lake}/_landing", batch_id, "text", levels)
 
     storage = Storage(pieces.sparkSession, lake)
@@ -62,8 +62,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
     """The lines that arrived from ``first`` to ``last``. No other day's files are even listed."""
-    days = day_folders(spark, path)
-    return _read_text(spark, [f"{path}/{name}" for name, day in days.items() if first <= day <= last])
+    wanted = (name for name, day in day_folders(spark, path).items() if first <= day <= last)
+    return _read_text(spark, [f"{path}/{name}" for name in wanted])
+
+
+def as_change_lines(lines: DataFrame) -> DataFrame:
+    """Lines read from a zone's day folders in the shape of ``schemas.CHANGE_LINES``.
+
+    Text files know no more than the day of arrival, and a line is identified by its content.
+    """
+    return lines.selectExpr(
+        "xxhash64(file_path, line_text) AS line_id",
+        "file_path AS file_name",
+        f"timestamp({folder_date()}) AS arrived_at",
+        "line_text",
+    )
 
 
 def folder_date(file_path: str = "file_path") -> str:
@@ -88,11 +101,11 @@ def expired_folders(
 
 def quarantine(parsed: DataFrame, path: str, batch_id: str) -> None:
     """Set the unusable pieces of a parsed feed aside, by arrival date and kind of fault."""
-    bad = no_rows(parsed.sparkSession, QUARANTINE)
-    columns = bad.columns
-    bad = bad.unionByName(parsed.where("error_type IS NOT NULL"), allowMissingColumns=True)
+    bad = parsed.where("piece IS NOT NULL AND error_type IS NOT NULL").selectExpr(
+        "line_id", "piece_no", "piece", "to_date(arrived_at) AS arrival_date", "error_type"
+    )
     levels = ["arrival_date", "error_type"]
-    write_batch(clustered(bad.select(columns), levels), path, batch_id, partition_by=levels)
+    write_batch(clustered(bad, levels), path, batch_id, partition_by=levels)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -24,14 +24,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self.file_system.exists(self.hadoop_path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self.file_system.getContentSummary(self.hadoop_path(path)).getLength()
-
-    def count_entries(self, folder: str) -> int:
-        if not self.exists(folder):
-            return 0
-        return len(self.file_system.listStatus(self.hadoop_path(folder)))
+    def usage(self, path: str) -> tuple[int, int]:
+        """How many files there are at or below ``path``, and how many bytes they hold."""
+        summary = self.file_system.getContentSummary(self.hadoop_path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob pattern, relative to ``folder``."""

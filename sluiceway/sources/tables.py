@@ -5,52 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway import schemas
 from sluiceway.session import configure
 from sluiceway.sources.storage import Storage
 
 # Less input than this is parsed faster than another task starts.
-MIN_BYTES_PER_TASK = 256 * 1024
+MIN_BYTES_PER_TASK = 128 * 1024
 
 # The usual size of a Parquet row group, the smallest unit that a scan can give to a task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def read_files(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     return configure(spark).read.schema(schema).format(fmt).load(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder."""
-    return read_files(spark, table_path(data_dir, name), schemas.TABLES[name])
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for a table whose text is about to be parsed."""
-    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out an input that is too small to split into a task per core.
+def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet, and deal it out evenly if it has too few row groups for a task per core.
 
     Parsing JSON costs far more than reading it, so such a scan would leave most cores idle.
-    Large inputs are returned as they are. Rows are dealt by their first column, their id, which
-    lets a later step that groups by it do without a shuffle.
+    Large inputs are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows._jdf.inputFiles()) >= cores:
-        return rows
-    size = Storage(rows.sparkSession, path).size(path)
+    rows = read_files(spark, path, schema)
+    cores = spark.sparkContext.defaultParallelism
+    files, size = Storage(spark, path).usage(path)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+    if tasks <= max(files, size // ROW_GROUP_BYTES):
         return rows
-    return rows.repartition(tasks, rows.columns[0])
+    return rows.repartition(tasks, F.col("_metadata.row_index")).select(rows.columns)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) blank) LIMIT 0")

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluiceway.session import configure
 from sluiceway.sources.batches import clustered
@@ -42,7 +44,7 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
-        self.version = self._storage.count_entries(f"{self.path}/_versions")
+        self.version = self._latest_version()
         self.folders = self.folders_at(self.version)
 
     def folders_at(self, version: int) -> list[str]:
@@ -57,6 +59,9 @@ class VersionedTable:
         written = self._storage.find(self.path, "/".join(["write=*", *self._levels()]))
         return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self.folders))]
 
+    def folder_bytes(self, folder: str) -> int:
+        return self._storage.usage(f"{self.path}/{folder}")[1]
+
     def partition_name(self) -> Column:
         """A row's partition, spelled as ``partition_of`` spells it."""
         steps = (f"concat('{name}=', {name})" for name in self.partition_by)
@@ -96,7 +101,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        shaped = rows.select(no_rows(self.spark, self.schema).columns)
+        shaped = rows.select(StructType.fromDDL(self.schema).names)
         clustered(shaped, self.partition_by).write.partitionBy(self.partition_by).parquet(target)
         if not self.partition_by:
             return [] if self.read([folder]).isEmpty() else [folder]
@@ -112,6 +117,17 @@ class VersionedTable:
         self._storage.rename(pending, self._version_file(self.version + 1))
         self.version, self.folders = self.version + 1, folders
 
+    def _latest_version(self) -> int:
+        """Found by bisection, since a stream leaves more versions than are worth listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._storage.exists(self._version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _levels(self) -> list[str]:
         return [f"{name}=*" for name in self.partition_by]
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.session import shared_folder
 from sluiceway.sources.storage import Storage
@@ -15,6 +17,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         parent = shared_folder(spark)
+        self.spark = spark
         self._storage = Storage(spark, parent)
         self.name = f"{label}_{uuid.uuid4().hex}"
         self.root = self._storage.qualified(f"{parent}/{self.name}")
@@ -30,3 +33,24 @@ class Workspace:
         if not target.startswith(self.root + "/"):
             raise ValueError(f"{name} lies outside the workspace")
         self._storage.file_system.delete(self._storage.hadoop_path(target), True)
+
+    def discard(self) -> None:
+        """Remove the workspace now."""
+        root = self._storage.hadoop_path(self.root)
+        self._storage.file_system.delete(root, True)
+        self._storage.file_system.cancelDeleteOnExit(root)
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, into a scratch table that lasts as long as the ``with`` block.
+
+    Unlike a cache, the table outlives lost executors, so all outputs of a job are made from the
+    very same rows. Each output reads only its own columns, and Spark knows their size.
+    """
+    workspace = Workspace(rows.sparkSession, "staged")
+    try:
+        rows.write.partitionBy(list(partition_by)).parquet(workspace.path("rows"))
+        yield rows.sparkSession.read.schema(rows.schema).parquet(workspace.path("rows"))
+    finally:
+        workspace.discard()

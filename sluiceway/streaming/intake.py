@@ -1,33 +1,42 @@
-"""Streams over the message queue."""
+"""Streams over the message queue. Each loads the contracts once, when it starts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway import schemas
-from sluiceway.jobs.triage import TriageInputs, TriageOutputs, write_outcomes
-from sluiceway.operators.reuse import cached
+from sluiceway.jobs.triage import TriageInputs, TriageOutputs, pin_contracts, write_outcomes
+from sluiceway.operators.keyed import thin_out
 from sluiceway.operators.triage import Redelivery, settle
-from sluiceway.operators.validation import judge, with_envelope, with_verdict
+from sluiceway.operators.validation import IS_STORABLE, judge_each, with_envelope
+from sluiceway.schemas import EVENT_KEY
 from sluiceway.sources.event_store import EventStore
-from sluiceway.sources.registry_table import load_registry
-from sluiceway.streaming.runtime import Pace, read_stream, start_batches, start_publishing
+from sluiceway.sources.messages import LAYOUTS, as_messages
+from sluiceway.sources.workspace import staged
+from sluiceway.streaming.runtime import (
+    Pace,
+    first_sightings,
+    read_stream,
+    start_batches,
+    start_publishing,
+)
 
 VERDICTS = "message_id string, event_type string, run_no int, verdict string"
 FIRST_SENDS = "message_id string, client_id string, event_id string, sent_at timestamp"
 
 
-def message_stream(spark: SparkSession, inputs: TriageInputs, pace: Pace) -> DataFrame:
-    return read_stream(spark, inputs.messages, schemas.MESSAGES, pace, inputs.message_format)
+def delivery_stream(spark: SparkSession, path: str, layout: str, pace: Pace) -> DataFrame:
+    return as_messages(read_stream(spark, path, pace, **LAYOUTS[layout]), layout)
 
 
-def judged_stream(spark: SparkSession, inputs: TriageInputs, pace: Pace) -> DataFrame:
-    """Each message once, with its verdict under the contracts as they are now.
-
-    No delivery is too late to be recognised, so the state keeps the id of every message.
-    """
-    return judge(message_stream(spark, inputs, pace), load_registry(spark, inputs.contracts))
+def judged_stream(
+    spark: SparkSession, inputs: TriageInputs, pace: Pace, *columns: str
+) -> DataFrame:
+    """Each message once, with its verdict under the contracts as they are now and ``columns``."""
+    deliveries = delivery_stream(spark, inputs.messages, inputs.layout, pace)
+    judged = judge_each(deliveries, inputs.load_contracts(spark))
+    return first_sightings(judged.select("message_id", "verdict", *columns), ["message_id"])
 
 
 def start_triage(
@@ -39,31 +48,34 @@ def start_triage(
     queue: Redelivery = Redelivery(),
 ) -> StreamingQuery:
     """Triage messages as they arrive, receiving each until it is settled."""
+    registry = inputs.load_contracts(spark)
 
-    def handle(judged: DataFrame, batch_id: str) -> None:
-        handled = settle(judged, inputs.read_faults(judged.sparkSession), queue)
-        write_outcomes(handled, outputs, batch_id, queue)
+    def handle(messages: DataFrame, batch_id: str) -> None:
+        session = messages.sparkSession
+        judged = judge_each(messages, pin_contracts(session, registry, outputs, batch_id))
+        write_outcomes(settle(judged, inputs.read_faults(session), queue), outputs, batch_id, queue)
 
-    return start_batches(judged_stream(spark, inputs, pace), handle, checkpoint, pace)
+    deliveries = delivery_stream(spark, inputs.messages, inputs.layout, pace)
+    return start_batches(first_sightings(deliveries, ["message_id"]), handle, checkpoint, pace)
 
 
 def start_conditional_put(
     spark: SparkSession, inputs: TriageInputs, store_path: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Store each valid event once. The store itself is the memory, so the stream has no state."""
-    registry = load_registry(spark, inputs.contracts)
-    offered = (
-        with_verdict(with_envelope(message_stream(spark, inputs, pace)), registry)
-        .where("verdict = 'valid' AND event_id != ''")
-        .select("message_id", "sent_at", "client_id", "event_id", "event_type", "body")
+    deliveries = delivery_stream(spark, inputs.messages, inputs.layout, pace)
+    storable = (
+        judge_each(deliveries, inputs.load_contracts(spark))
+        .where(IS_STORABLE)
+        .select("message_id", "sent_at", *EVENT_KEY, "event_type", "body")
     )
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        with cached(batch):
+        with staged(batch) as offered:
             store = EventStore(batch.sparkSession, store_path)
-            store.put(batch, batch_id, batch_rows=batch.count())
+            store.put(offered, batch_id, batch_rows=offered.count())
 
-    return start_batches(offered, handle, checkpoint, pace)
+    return start_batches(storable, handle, checkpoint, pace)
 
 
 def start_validator(
@@ -75,9 +87,7 @@ def start_validator(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Publish each message's verdict. Changed contracts take effect at the next start."""
-    verdicts = judged_stream(spark, inputs, pace).selectExpr(
-        "message_id", "event_type", f"{run_no:d} AS run_no", "verdict"
-    )
+    verdicts = judged_stream(spark, inputs, pace, "event_type").withColumn("run_no", F.lit(run_no))
     return start_publishing(verdicts, path, checkpoint, pace)
 
 
@@ -88,17 +98,21 @@ def start_resend_filter(
     checkpoint: str,
     pace: Pace = Pace(),
     memory: str = "1 hour",
+    layout: str = "parquet",
 ) -> StreamingQuery:
     """Pass the first message of each event key and suppress its resends for ``memory``.
 
     Old keys are forgotten, so the state stays small. This suits feeds that come in order of
     sending: a message that is more than ``memory`` late is suppressed as well.
     """
-    first_sends = (
-        with_envelope(read_stream(spark, messages_path, schemas.MESSAGES, pace))
+    keyed = (
+        with_envelope(delivery_stream(spark, messages_path, layout, pace))
         .where("event_id != ''")
-        .select("message_id", *schemas.EVENT_KEY, "sent_at")
+        .select("message_id", *EVENT_KEY, "sent_at")
+    )
+    first_sends = (
+        thin_out(keyed, EVENT_KEY)
         .withWatermark("sent_at", memory)
-        .dropDuplicatesWithinWatermark(schemas.EVENT_KEY)
+        .dropDuplicatesWithinWatermark(EVENT_KEY)
     )
     return start_publishing(first_sends, path, checkpoint, pace)

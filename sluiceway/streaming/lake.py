@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluiceway.functions import jsons
 from sluiceway.jobs.silver import merge_lines
 from sluiceway.operators import changes
 from sluiceway.schemas import CHANGE_LINES
@@ -18,7 +20,7 @@ from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import clustered, read_batches
 from sluiceway.sources.catalog import register_silver
 from sluiceway.sources.silver_table import SilverTable
-from sluiceway.streaming.runtime import Pace, publish, read_stream, start_batches
+from sluiceway.streaming.runtime import Pace, first_sightings, publish, read_stream, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -34,9 +36,10 @@ def start_landing(
     spark: SparkSession, feed_path: str, lake: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append the feed's pieces to the lake's raw zone, or its error zone, by arrival day."""
-    pieces = changes.split_lines(read_stream(spark, feed_path, CHANGE_LINES, pace))
+    pieces = changes.split_lines(read_stream(spark, feed_path, pace, CHANGE_LINES))
+    is_object = jsons.is_object(jsons.parse("piece"))
     return start_batches(
-        pieces.select("arrived_at", "piece"),
+        pieces.selectExpr("arrived_at", "piece", f"{is_object} AS is_object"),
         lambda batch, batch_id: raw_zone.land(batch, lake, batch_id),
         checkpoint,
         pace,
@@ -47,30 +50,37 @@ def start_latest_state(
     spark: SparkSession, feed_path: str, silver_path: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep silver current from the feed, honouring deletes, whatever order records come in."""
-    lines = read_stream(spark, feed_path, CHANGE_LINES, pace)
+    lines = read_stream(spark, feed_path, pace, CHANGE_LINES)
     return _start_merging(lines, silver_path, checkpoint, pace, honour_deletes=True)
 
 
-def refresh_silver(
+def take_in_new_files(
     spark: SparkSession,
     raw_path: str,
     silver_path: str,
     table_name: str,
     honour_deletes: bool = False,
-    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> None:
-    """The scheduled run: merge the raw files that no earlier run finished, then update the catalog.
+    """Merge the raw files that no earlier call finished into silver, then update the catalog.
 
-    A run that fails is tried once more. The list of finished files is a streaming checkpoint
-    that lives with the table.
+    The list of finished files is a streaming checkpoint that lives with the table.
     """
+    files = read_stream(spark, raw_path, Pace(), "line_text string", format="text")
+    bookmark = f"{silver_path}/_bookmark"
+    _start_merging(files, silver_path, bookmark, Pace(), honour_deletes).awaitTermination()
+    register_silver(SilverTable(spark, silver_path), table_name)
 
-    def attempt() -> None:
-        files = read_stream(spark, raw_path, "line_text string", Pace(), "text")
-        bookmark = f"{silver_path}/_bookmark"
-        _start_merging(files, silver_path, bookmark, Pace(), honour_deletes).awaitTermination()
-        register_silver(SilverTable(spark, silver_path), table_name)
 
+def refresh_silver(
+    spark: SparkSession,
+    raw_path: str,
+    silver_path: str,
+    table_name: str,
+    honour_deletes: bool = False,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+) -> None:
+    """The scheduled run: ``take_in_new_files``, tried once more if it fails."""
+    attempt = partial(take_in_new_files, spark, raw_path, silver_path, table_name, honour_deletes)
     try:
         attempt()
     except (PySparkException, Py4JJavaError, OSError):
@@ -83,10 +93,11 @@ def start_fanout(
     spark: SparkSession, feed_path: str, outbox_path: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Deliver each change once to the outbox of its client; without a client, to the outbox ''."""
+    routed = changes.records_of(read_stream(spark, feed_path, pace, CHANGE_LINES)).selectExpr(
+        *changes.IDENTITY, "coalesce(client_id, old_client_id, '') AS client_id", "piece"
+    )
     deliveries = (
-        changes.usable(changes.parse_lines(read_stream(spark, feed_path, CHANGE_LINES, pace)))
-        .selectExpr(*changes.IDENTITY, "coalesce(client_id, old_client_id, '') AS client_id", "piece")
-        .dropDuplicates(changes.IDENTITY)
+        first_sightings(routed, changes.IDENTITY)
         .drop("id", "change_id")
         .withColumn("shelf", _shelf(F.col("client_id")))
     )
@@ -102,6 +113,21 @@ def read_outboxes(spark: SparkSession, outbox_path: str) -> DataFrame:
     return read_batches(spark, outbox_path, OUTBOX)
 
 
+def outbox_totals(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """Per client: the changes delivered so far by kind, and the time of the latest."""
+    return (
+        read_outboxes(spark, outbox_path)
+        .groupBy("client_id")
+        .agg(
+            F.expr("count(*) AS delivered"),
+            F.expr("count_if(event_name = 'INSERT') AS inserts"),
+            F.expr("count_if(event_name = 'MODIFY') AS modifies"),
+            F.expr("count_if(event_name = 'REMOVE') AS removes"),
+            F.expr("max(event_timestamp) AS last_event_timestamp"),
+        )
+    )
+
+
 def read_outbox(spark: SparkSession, outbox_path: str, client_id: str) -> DataFrame:
     """One client's changes. Only its shelf is opened, and of that only its own row groups."""
     client = F.lit(client_id)

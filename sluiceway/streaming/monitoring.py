@@ -8,14 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.jobs.triage import TriageInputs
 from sluiceway.operators import changes
-from sluiceway.operators.audit import parse_log, typed_log_lines
+from sluiceway.operators.audit import typed_log_lines
 from sluiceway.operators.keyed import last_per_key, lookup
+from sluiceway.operators.reuse import materialize
 from sluiceway.operators.temporal import least_nearby
 from sluiceway.operators.triage import outcome_counts, receive_once
 from sluiceway.schemas import CHANGE_LINES, EVENT_KEY, LOG_LINES
-from sluiceway.sources.batches import read_batches, write_batch
+from sluiceway.sources.batches import read_batch, read_batches, write_batch
 from sluiceway.streaming.intake import judged_stream
-from sluiceway.streaming.runtime import Pace, publish, read_stream, start_batches, start_publishing
+from sluiceway.streaming.runtime import (
+    Pace,
+    first_sightings,
+    publish,
+    read_stream,
+    start_batches,
+    start_publishing,
+)
 
 # Fewer receives than this in an hour say too little to raise an alert.
 ALERT_MIN_RECORDS = 5
@@ -28,7 +36,9 @@ _FAILURE_WINDOWS = (
     "window_start timestamp, records bigint, failed bigint, retries bigint, "
     "max_duration_ms bigint, alert boolean"
 )
-_SIGHTINGS = "client_id string, event_id string, micros bigint, entry_id bigint, landed_at timestamp"
+_MATCHES = "client_id string, event_id string, micros bigint, entry_id bigint, landed_at timestamp"
+_SIGHTINGS = f"{_MATCHES}, day_no bigint"
+_DAY_MICROS = 86_400_000_000
 
 
 def start_outcome_counters(
@@ -41,7 +51,7 @@ def start_outcome_counters(
         minute = F.date_trunc("minute", "sent_at").alias("minute_start")
         publish(handled.groupBy(minute).agg(*outcome_counts()), path, batch_id)
 
-    judged = judged_stream(spark, inputs, pace).select("message_id", "sent_at", "event_id", "verdict")
+    judged = judged_stream(spark, inputs, pace, "sent_at", "event_id")
     return start_batches(judged, handle, checkpoint, pace)
 
 
@@ -56,8 +66,11 @@ def start_failure_alerts(
     spark: SparkSession, log_path: str, path: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Watch one-hour windows, sliding by quarter hours, for a majority of failed receives."""
+    records = typed_log_lines(read_stream(spark, log_path, pace, LOG_LINES)).select(
+        "entry_id", "logged_at", "status", "decision", "duration_ms"
+    )
     windows = (
-        parse_log(read_stream(spark, log_path, LOG_LINES, pace))
+        first_sightings(records, ["entry_id"])
         .groupBy(F.window("logged_at", "1 hour", "15 minutes"))
         .agg(
             F.expr("count(*) AS records"),
@@ -81,7 +94,12 @@ def read_failure_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_lake_latency(
-    spark: SparkSession, log_path: str, feed_path: str, path: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    log_path: str,
+    feed_path: str,
+    path: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Match acknowledgements in the log with INSERT records in the feed, whichever comes first.
 
@@ -90,20 +108,21 @@ def start_lake_latency(
     the sightings that are close to one of its own.
     """
     acknowledged = (
-        typed_log_lines(read_stream(spark, log_path, LOG_LINES, pace))
+        typed_log_lines(read_stream(spark, log_path, pace, LOG_LINES))
         .where("decision = 'ACK' AND NOT is_duplicate")
         .selectExpr(*EVENT_KEY, "unix_micros(logged_at) AS micros", "entry_id")
     )
     landed = (
-        changes.usable(changes.parse_lines(read_stream(spark, feed_path, CHANGE_LINES, pace)))
+        changes.records_of(read_stream(spark, feed_path, pace, CHANGE_LINES))
         .where("event_name = 'INSERT'")
         .selectExpr(*EVENT_KEY, "event_timestamp * 1000 AS micros", "arrived_at AS landed_at")
     )
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        write_batch(batch.distinct(), f"{path}/sightings", batch_id)
-        sightings = read_batches(batch.sparkSession, f"{path}/sightings", _SIGHTINGS)
-        write_batch(_matches_around(sightings, batch_id), f"{path}/matches", batch_id)
+        dated = batch.distinct().withColumn("day_no", F.expr(f"micros DIV {_DAY_MICROS}"))
+        write_batch(dated.sortWithinPartitions("day_no"), f"{path}/sightings", batch_id)
+        near = _sightings_around(batch.sparkSession, f"{path}/sightings", batch_id)
+        write_batch(_earliest_landings(near), f"{path}/matches", batch_id)
 
     both = acknowledged.unionByName(landed, allowMissingColumns=True)
     return start_batches(both, handle, checkpoint, pace)
@@ -112,22 +131,29 @@ def start_lake_latency(
 def read_lake_latency(spark: SparkSession, path: str) -> DataFrame:
     """Per acknowledgement, when its event first reached the lake; null if it has not yet."""
     return (
-        read_batches(spark, f"{path}/matches", _SIGHTINGS)
+        read_batches(spark, f"{path}/matches", _MATCHES)
         .groupBy("entry_id", *EVENT_KEY, F.timestamp_micros("micros").alias("logged_at"))
         .agg(F.min("landed_at").alias("landed_at"))
         .selectExpr("*", "unix_millis(landed_at) - unix_millis(logged_at) AS latency_ms")
     )
 
 
-def _matches_around(sightings: DataFrame, batch_id: str) -> DataFrame:
-    """The earliest landing for every acknowledgement that a batch may have affected."""
-    slotted = sightings.withColumn("slot", F.expr(f"micros DIV {MATCH_MICROS}"))
-    affected = (
-        slotted.where(F.col("batch") == batch_id)
-        .selectExpr(*EVENT_KEY, "explode(sequence(slot - 1, slot + 1)) AS slot")
-        .distinct()
+def _sightings_around(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
+    """The sightings that may match one of the batch's own. Files of other days are skipped."""
+    own = read_batch(spark, path, batch_id, _SIGHTINGS)
+    days = own.selectExpr("explode(sequence(day_no - 1, day_no + 1))").distinct().collect()
+    slot = f"micros DIV {MATCH_MICROS}"
+    slots = own.selectExpr(*EVENT_KEY, f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
+    candidates = (
+        read_batches(spark, path, _SIGHTINGS)
+        .where(F.col("day_no").isin([day for (day,) in days]))
+        .withColumn("slot", F.expr(slot))
     )
-    near = lookup(slotted, affected, [*EVENT_KEY, "slot"], "left_semi")
+    near = lookup(candidates, slots.distinct(), [*EVENT_KEY, "slot"], "left_semi")
+    return materialize(near.drop("batch", "day_no", "slot"))
+
+
+def _earliest_landings(near: DataFrame) -> DataFrame:
     return least_nearby(
         near.where("entry_id IS NOT NULL").select(*EVENT_KEY, "micros", "entry_id"),
         near.where("entry_id IS NULL"),

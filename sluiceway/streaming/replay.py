@@ -4,22 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.sources.storage import Storage
-from sluiceway.sources.tables import read_for_parsing, read_table
-from sluiceway.sources.workspace import Workspace
 
 LOADS = 3
 
-_TIME_COLUMNS = {
-    "queue_messages": "sent_at",
-    "change_lines": "arrived_at",
-    "handler_logs": "logged_at",
-}
-
 
 def even_cuts(rows: DataFrame, time: str, loads: int = LOADS) -> list[int]:
     """Epoch microseconds that cut ``rows`` into ``loads`` spans of ``time`` of like size."""
@@ -43,6 +35,7 @@ class Replay:
         as_text: str | None = None,
     ):
         self.inbox = f"{folder}/inbox"
+        self.checkpoint = f"{folder}/checkpoint"
         self.loads = range(len(cuts) + 1)
         self._staged = f"{folder}/staged"
         self._storage = Storage(rows.sparkSession, folder)
@@ -58,18 +51,9 @@ class Replay:
             self._storage.rename(staged, f"{self.inbox}/load-{load}")
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, workspace: Workspace, as_text: str | None = None
-) -> Replay:
-    """Stage a whole input table as loads of like size, in the order of its time column."""
-    time = _TIME_COLUMNS[name]
-    cuts = even_cuts(read_table(spark, data_dir, name), time)
-    return Replay(read_for_parsing(spark, data_dir, name), time, cuts, workspace.path(name), as_text)
-
-
-def run_per_load(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """After each delivery, start the stream from its checkpoint and let it run dry and stop."""
+def run_per_load(start: Callable[[str], StreamingQuery], *replays: Replay) -> None:
+    """After each delivery, ``start(checkpoint)`` the stream and let it run dry and stop."""
     for load in replays[0].loads:
         for replay in replays:
             replay.deliver(load)
-        start().awaitTermination()
+        start(replays[0].checkpoint).awaitTermination()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.session import configure
+from sluiceway.operators.keyed import thin_out
+from sluiceway.session import configure, set_defaults
 from sluiceway.sources.batches import write_batch
 
 # Keyed state lives on disk, not on the heap. A session's own choices take precedence.
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -40,13 +42,18 @@ class Pace:
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, pace: Pace, fmt: str = "parquet"
+    spark: SparkSession, path: str, pace: Pace, schema: str, **options: str
 ) -> DataFrame:
-    """The files that appear below ``path``, at any depth, as a stream with a declared schema."""
-    reader = configure(spark).readStream.schema(schema).format(fmt)
+    """The files that appear below ``path``, at any depth; Parquet unless ``format`` is given."""
+    reader = configure(spark).readStream.schema(schema).format("parquet")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    return reader.load(path, recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.load(path, recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, **options)
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row once. No copy is too late to be recognised, so the state keeps every key."""
+    return thin_out(stream, keys).dropDuplicates(list(keys))
 
 
 def start_batches(
@@ -61,10 +68,7 @@ def start_batches(
     The id includes the checkpoint's identity, so a stream that starts over with a new
     checkpoint is not mistaken for a replay of the old one.
     """
-    spark = stream.sparkSession
-    for name, value in _STATE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    set_defaults(stream.sparkSession, _STATE_SETTINGS)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # A stream's session has adaptive execution switched off; the batch jobs need it.
@@ -76,7 +80,7 @@ def start_batches(
     return writer.trigger(**pace.trigger()).start(checkpointLocation=checkpoint)
 
 
-def publish(rows: DataFrame, path: str, batch_id: str, partition_by: tuple[str, ...] = ()) -> None:
+def publish(rows: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> None:
     """Write a micro-batch once. A replay is still computed, since that restores its state."""
     if not write_batch(rows, path, batch_id, partition_by=partition_by):
         rows.write.format("noop").mode("append").save()
