@@ -99,7 +99,7 @@ class _Verdict:
         return self.rule("format", place, holds) if self.assert_formats else self.passed
 
     def together(self, parts: list[str]) -> str:
-        return " AND ".join(f"({part})" for part in parts)
+        return " AND ".join(parts)
 
     def for_each(self, array: str, element: str, index: str, part: str) -> str:
         return f"forall({array}, {element} -> {part})"
@@ -273,7 +273,8 @@ class _Walk:
             count = " + ".join(f"int({self._holds(part, value)})" for part in schema["oneOf"])
             yield self.report.rule("oneOf", place, f"{count} = 1")
         if "not" in schema:
-            yield self.report.rule("not", place, f"NOT ({self._holds(schema['not'], value)})")
+            forbidden = _any([self._holds(schema["not"], value)])
+            yield self.report.rule("not", place, f"NOT {forbidden}")
         if "if" in schema:
             then = self.check(schema.get("then", True), place)
             otherwise = self.check(schema.get("else", True), place)
@@ -334,7 +335,8 @@ def _named_members(schema: dict) -> dict[str, str]:
 
 
 def _any(tests: Iterable[str]) -> str:
-    return " OR ".join(f"({test})" for test in tests) or "false"
+    """Grouped by ``if``: Spark's parser takes seconds over long expressions in bare brackets."""
+    return f"if({' OR '.join(tests) or 'false'}, true, false)"
 
 
 def _matches(text: str, pattern: str) -> str:

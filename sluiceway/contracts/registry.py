@@ -95,13 +95,10 @@ class Registry:
             contract.event_type: compiler.conforms(contract.schema, document, self.assert_formats)
             for contract in self
         }
-        return (
-            f"CASE WHEN {document} IS NULL THEN 'malformed' "
-            f"WHEN NOT coalesce({is_in('event_type', by_type)}, false) THEN 'unknown_type' "
-            f"WHEN {jsons.has_overflow(text)} THEN 'invalid' "
-            f"WHEN {switch('event_type', by_type, 'false')} THEN 'valid' "
-            "ELSE 'invalid' END"
-        )
+        passes = f"NOT {jsons.has_overflow(text)} AND {switch('event_type', by_type, 'false')}"
+        judged = f"if({passes}, 'valid', 'invalid')"
+        is_known = is_in("event_type", by_type)
+        return f"if({document} IS NULL, 'malformed', if({is_known}, {judged}, 'unknown_type'))"
 
     def violations(self, document: str, text: str) -> str:
         """The distinct rules that a well-formed document breaks.

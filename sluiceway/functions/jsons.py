@@ -17,8 +17,10 @@ MAX_DEPTH = 1000
 
 NODE_TYPE = "struct<path: string, value: variant>"
 
-# The two departures from RFC 8259 that Spark allows by default.
-_STRICT_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# By default Spark takes single quotes and NaN for JSON, but no number of over 1,000 digits.
+_STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxNumLen', '1000000')"
+)
 
 # JSON types by the first letters of the type name that Spark reports for a variant.
 _KINDS = (

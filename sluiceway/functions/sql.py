@@ -47,8 +47,8 @@ def switch(value: str, branches: dict[str, str], otherwise: str) -> str:
     """The branch whose key equals the text ``value``. Only that branch is evaluated."""
     if not branches:
         return otherwise
-    cases = " ".join(f"WHEN {literal(key)} THEN {result}" for key, result in branches.items())
-    return f"CASE {value} {cases} ELSE {otherwise} END"
+    cases = (f"WHEN {value} = {literal(key)} THEN {result}" for key, result in branches.items())
+    return f"CASE {' '.join(cases)} ELSE {otherwise} END"
 
 
 def variable() -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from sluiceway.jobs.triage import Counters, TriageInputs, TriageOutputs, run_triage
-from sluiceway.sources.storage import Storage
+from sluiceway.operators.triage import Redelivery
 from sluiceway.streaming.lake import take_in_new_files
 
 
@@ -15,6 +15,7 @@ def run_flow(
     outputs: TriageOutputs,
     table_name: str,
     batch_id: str,
+    queue: Redelivery = Redelivery(),
 ) -> Counters:
     """Settle a batch of messages, land its new events in ``outputs.lake``, and update silver.
 
@@ -23,8 +24,6 @@ def run_flow(
     """
     if not outputs.lake:
         raise ValueError("the flow needs outputs that name a lake")
-    counters = run_triage(spark, inputs, outputs, batch_id, until_settled=True)
-    raw_path = f"{outputs.lake}/raw"
-    Storage(spark, raw_path).make_folder(raw_path)
-    take_in_new_files(spark, raw_path, f"{outputs.lake}/silver", table_name)
+    counters = run_triage(spark, inputs, outputs, batch_id, until_settled=True, queue=queue)
+    take_in_new_files(spark, f"{outputs.lake}/raw", f"{outputs.lake}/silver", table_name)
     return counters

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions import times
-from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import changes
 from sluiceway.operators.keyed import first_per_key, lookup
 from sluiceway.operators.ordered import following, row_number, scan_in_order
 from sluiceway.operators.reuse import evaluate_once, materialize
+from sluiceway.parallel import side_by_side
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import run_id

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sluiceway.contracts import Registry
-from sluiceway.jobs.parallel import side_by_side
+from sluiceway.jobs.triage import announce
 from sluiceway.operators.triage import with_stored_flag
 from sluiceway.operators.validation import IS_STORABLE, judge
+from sluiceway.parallel import side_by_side
 from sluiceway.schemas import MESSAGE_COLUMNS
 from sluiceway.sources.batches import read_batch, write_batch
 from sluiceway.sources.event_store import EventStore
@@ -25,19 +26,28 @@ _OUTCOME = """CASE WHEN verdict != 'valid' THEN verdict
 
 
 def redrive(
-    dead_letters: DataFrame, registry: Registry, store: EventStore, folder: str, batch_id: str
+    dead_letters: DataFrame,
+    registry: Registry,
+    store: EventStore,
+    folder: str,
+    batch_id: str,
+    lake: str | None = None,
 ) -> DataFrame:
     """Judge dead letters again and store those that now pass; returns what became of each.
 
     That report is kept in ``folder/report``. The letters that are still refused are written,
-    unchanged, to ``folder/dead_letters``.
+    unchanged, to ``folder/dead_letters``. A ``lake`` is told of the recovered events.
     """
     spark = dead_letters.sparkSession
     verdicts = judge(dead_letters, registry).selectExpr("*", f"NOT ({IS_STORABLE}) AS stays_dead")
     with staged(verdicts) as judged:
 
         def store_and_report() -> None:
-            inserted = store.put(judged.where(IS_STORABLE), batch_id, batch_rows=judged.count())
+            # The store and the lake are shared with triage, whose batch ids must not be met.
+            own_id = f"redrive-{batch_id}"
+            inserted = store.put(judged.where(IS_STORABLE), own_id, batch_rows=judged.count())
+            if lake:
+                announce(inserted, lake, own_id)
             report = with_stored_flag(judged, inserted).selectExpr(
                 "message_id",
                 "client_id",

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions import times
-from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import changes, silver
 from sluiceway.operators.keyed import last_per_key, lookup
 from sluiceway.operators.reuse import evaluate_once
+from sluiceway.parallel import side_by_side
 from sluiceway.schemas import EVENT_COLUMNS, EVENTS
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import read_batches, run_id, write_batch

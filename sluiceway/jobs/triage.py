@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from sluiceway import schemas
 from sluiceway.contracts import Registry
-from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import triage
 from sluiceway.operators.audit import AUDIT_RECORDS, audit_records
 from sluiceway.operators.changes import insert_record
 from sluiceway.operators.triage import Redelivery
 from sluiceway.operators.validation import judge
+from sluiceway.parallel import side_by_side
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import read_batches, read_record, write_batch, write_record
 from sluiceway.sources.event_store import EventStore
@@ -141,7 +141,7 @@ def write_outcomes(
             flagged = triage.with_stored_flag(handled, inserted)
             steps = [lambda: _write_audit(flagged, outputs.audit, batch_id, started, queue)]
             if outputs.lake:
-                steps.append(lambda: _announce(inserted, outputs.lake, batch_id))
+                steps.append(lambda: announce(inserted, outputs.lake, batch_id))
             side_by_side(spark, *steps)
             return counts.asDict()
 
@@ -168,6 +168,16 @@ def dry_run(decided: DataFrame, stored: DataFrame, audit_path: str, batch_id: st
         _write_audit(triage.with_stored_flag(handled, claims), audit_path, batch_id, started)
 
 
+def announce(inserted: DataFrame, lake: str, batch_id: str) -> None:
+    """Land one INSERT record per new event, named after its message and timed by its acceptance."""
+    records = inserted.select(
+        insert_record("message_id", "unix_millis(accepted_at)").alias("piece"),
+        F.col("accepted_at").alias("arrived_at"),
+        F.lit(True).alias("is_object"),
+    )
+    raw_zone.land(records, lake, batch_id)
+
+
 def write_dead_letters(handled: DataFrame, path: str, batch_id: str) -> None:
     """Dead letters stay exactly as they were sent; the reason is in the audit record."""
     write_batch(triage.dead_letters(handled).select(*schemas.MESSAGE_COLUMNS), path, batch_id)
@@ -197,15 +207,5 @@ def _write_audit(
     write_batch(records, path, batch_id, "json")
 
 
-def _announce(inserted: DataFrame, lake: str, batch_id: str) -> None:
-    """Land one INSERT record per new event, named after its message and timed by its acceptance."""
-    records = inserted.select(
-        insert_record("message_id", "unix_millis(accepted_at)").alias("piece"),
-        F.col("accepted_at").alias("arrived_at"),
-        F.lit(True).alias("is_object"),
-    )
-    raw_zone.land(records, lake, batch_id)
-
-
 def _millis_since(started: float) -> int:
     return int((time.monotonic() - started) * 1000)

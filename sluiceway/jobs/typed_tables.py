@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from sluiceway.contracts import Contract, Registry
 from sluiceway.functions import jsons
 from sluiceway.functions.sql import literal, switch
-from sluiceway.jobs.parallel import side_by_side
 from sluiceway.operators import banking
 from sluiceway.operators.keyed import flag_first
 from sluiceway.operators.reuse import evaluate_once
 from sluiceway.operators.silver import current_payloads
+from sluiceway.parallel import side_by_side
 from sluiceway.sources.versioned import VersionedTable
 from sluiceway.sources.workspace import staged
 

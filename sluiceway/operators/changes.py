@@ -37,7 +37,6 @@ IS_REMOVAL = "coalesce(event_name = 'REMOVE', true)"
 # All repetitions are possessive, so matching is linear and needs no stack on long lines.
 _STRING = r'"(?:[^"\\\r\n]++|\\[^\r\n]?)*+"?'
 _PIECE = rf'(?:[^"}}\r\n]++|{_STRING}|\}}(?![ \t]*+\{{))*+\}}?'
-_POSSIBLE_CUTS = ("}{", "} ", "}\t", "\n", "\r")
 _BLANKS = " \t"
 
 # The members that the jobs use. Leaves stay variants, so that their JSON type can be checked.
@@ -106,9 +105,8 @@ def split_lines(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
     Records that were delivered back to back are cut apart, but never inside a JSON string. With
     ``keep_blank_lines``, a line without pieces gives one row of nulls.
     """
-    may_split = " OR ".join(f"contains(line_text, {literal(cut)})" for cut in _POSSIBLE_CUTS)
     cut_apart = f"regexp_extract_all(line_text, {literal(_PIECE)}, 0)"
-    parts = f"if({may_split}, {cut_apart}, array(line_text))"
+    parts = f"if({_may_need_cutting()}, {cut_apart}, array(line_text))"
     pieces = f"array_remove(transform({parts}, part -> {jsons.trimmed('part', _BLANKS)}), '')"
     explode = "posexplode_outer" if keep_blank_lines else "posexplode"
     return (
@@ -118,6 +116,17 @@ def split_lines(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
     )
 
 
+def _may_need_cutting() -> str:
+    """A quick test that spares most lines the regular expression."""
+
+    def holds(character: str) -> str:
+        # Splitting at one character finds it several times faster than ``contains`` does.
+        return f"size(split(line_text, {literal(character)}, 2)) > 1"
+
+    glued = f"contains(line_text, '}}{{') OR {holds(' ')} AND contains(line_text, '}} ')"
+    return " OR ".join([glued, *map(holds, "\t\r\n")])
+
+
 def parse_pieces(pieces: DataFrame) -> DataFrame:
     """Add the flat fields of each piece's record, and an ``error_type`` if it is unusable."""
 

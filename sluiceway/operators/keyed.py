@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 Order = Sequence[str | Column]
 
-# A key is split into this many groups, and at most this many of its rows ever meet again.
-SALTS = 16_384
+# A key is split into this many groups per shuffle partition, which spreads it evenly.
+SALTS_PER_PARTITION = 32
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -37,11 +37,12 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Order, flag: str) ->
     ``order`` must tell the rows of a key apart. They first compete in salted heats; then the
     winners of the heats meet, while all other rows stay spread by their salt.
     """
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     heat = Window.partitionBy(*keys, "_heat").orderBy(*order)
     leads = F.row_number().over(heat) == 1
     final = F.lit(-1)
     return (
-        rows.withColumn("_heat", F.pmod(F.xxhash64(*order), F.lit(SALTS)))
+        rows.withColumn("_heat", F.pmod(F.xxhash64(*order), F.lit(salts)))
         .withColumn("_heat", F.when(leads, final).otherwise(F.col("_heat")))
         .withColumn(flag, leads & (F.col("_heat") == final))
         .drop("_heat")

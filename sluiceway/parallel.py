@@ -15,7 +15,8 @@ MAX_ACTIONS = 8
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time and return their results; a failure is raised.
 
-    Small outputs then fill the cores that a large one leaves idle in its last tasks.
+    Small outputs then fill the cores that a large one leaves idle, and calls to a file system
+    or catalog do not wait for each other.
     """
     with ThreadPoolExecutor(MAX_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.sql import literal
+from sluiceway.parallel import side_by_side
 from sluiceway.schemas import DAY_COLUMNS, DAY_PARTS, SILVER
 from sluiceway.session import configure
 from sluiceway.sources.silver_table import SilverTable, live_days
 
+_FOLDER_PROPERTY = "sluiceway.folder"
 _VERSION_PROPERTY = "sluiceway.version"
 
 
@@ -27,10 +31,7 @@ def register_silver(table: SilverTable, name: str) -> None:
     changed since are touched, and a registration that stopped halfway is completed by the next.
     """
     spark = table.spark
-    _create(spark, name, table.path)
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if _VERSION_PROPERTY not in properties:
-        raise ValueError(f"the catalog already has a table {name} that is not a silver table")
+    properties = _create(spark, name, table.path)
     shown = live_days(table.folders_at(int(properties[_VERSION_PROPERTY])))
     current = live_days(table.folders)
     listed = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
@@ -43,9 +44,12 @@ def register_silver(table: SilverTable, name: str) -> None:
 
     if added := [f"{partition(day)} {location(day)}" for day in current.keys() - listed]:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    for day in listed & current.keys():
-        if shown.get(day) != current[day]:
-            spark.sql(f"ALTER TABLE {name} {partition(day)} SET {location(day)}")
+    moves = (
+        partial(spark.sql, f"ALTER TABLE {name} {partition(day)} SET {location(day)}")
+        for day in listed & current.keys()
+        if shown.get(day) != current[day]
+    )
+    side_by_side(spark, *moves)
     if emptied := listed - current.keys():
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, emptied))}")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{table.version}')")
@@ -58,11 +62,18 @@ def run_sql(spark: SparkSession, sql_text: str, **tables: str) -> DataFrame:
     return configure(spark).sql(sql_text, **frames)
 
 
-def _create(spark: SparkSession, name: str, path: str) -> None:
+def _create(spark: SparkSession, name: str, path: str) -> dict[str, str]:
+    """Make sure that ``name`` is the silver table over ``path``; returns its properties."""
     if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
         raise ValueError(f"not a table name: {name!r}")
+    # A digest, since Spark hides properties that hold words such as "token" or "secret".
+    folder = hashlib.sha256(path.encode()).hexdigest()
     configure(spark).sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({SILVER}, {DAY_PARTS}) USING parquet "
         f"PARTITIONED BY ({', '.join(DAY_COLUMNS)}) LOCATION {literal(path)} "
-        f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '0')"
+        f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{folder}', '{_VERSION_PROPERTY}' = '0')"
     )
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if properties.get(_FOLDER_PROPERTY) != folder:
+        raise ValueError(f"the catalog already has another table called {name}")
+    return properties

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import posixpath
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.parallel import side_by_side
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.session import configure
 from sluiceway.sources.batches import batch_folder, clustered, read_batches, write_batch
@@ -33,6 +35,12 @@ def write_lines(lines: DataFrame, path: str) -> None:
     clustered(by_day, DAY_COLUMNS).write.partitionBy(*DAY_COLUMNS).text(path)
 
 
+def create_zones(spark: SparkSession, lake: str) -> None:
+    """Make the lake's zones, so that they can be read before anything has landed."""
+    for zone in ("raw", "errors"):
+        Storage(spark, lake).make_folder(f"{lake}/{zone}")
+
+
 def land(pieces: DataFrame, lake: str, batch_id: str) -> None:
     """Append a batch of pieces, once, to ``lake/raw`` if ``is_object``, else to ``lake/errors``.
 
@@ -45,19 +53,24 @@ def land(pieces: DataFrame, lake: str, batch_id: str) -> None:
     )
     write_batch(clustered(routed, levels), f"{lake}/_landing", batch_id, "text", levels)
 
+    create_zones(pieces.sparkSession, lake)
     storage = Storage(pieces.sparkSession, lake)
     waiting = batch_folder(f"{lake}/_landing", batch_id)
-    for file in storage.find(waiting, f"zone=*/{_DAY_FOLDERS}/part-*"):
+
+    def move(file: str) -> None:
         folder, name = posixpath.split(file.removeprefix("zone="))
         if folder.startswith("errors/"):
             folder += "/not_object"
         storage.make_folder(f"{lake}/{folder}")
         storage.rename(f"{waiting}/{file}", f"{lake}/{folder}/{name}")
 
+    files = storage.find(waiting, f"zone=*/{_DAY_FOLDERS}/part-*")
+    side_by_side(pieces.sparkSession, *(partial(move, file) for file in files))
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file below ``path``, at any depth, with the path of its file."""
-    return _read_text(spark, [path] if Storage(spark, path).exists(path) else [])
+    return _read_text(spark, [path])
 
 
 def read_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:

@@ -23,12 +23,11 @@ def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet, and deal it out evenly if it has too few row groups for a task per core.
 
     Parsing JSON costs far more than reading it, so such a scan would leave most cores idle.
-    Large inputs are returned as they are.
+    Large inputs, and those named by a glob pattern, are returned as they are.
     """
-    rows = read_files(spark, path, schema)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = Storage(spark, path).usage(path)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    rows, storage = read_files(spark, path, schema), Storage(spark, path)
+    files, size = storage.usage(path) if storage.exists(path) else (0, 0)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
     if tasks <= max(files, size // ROW_GROUP_BYTES):
         return rows
     return rows.repartition(tasks, F.col("_metadata.row_index")).select(rows.columns)

@@ -36,6 +36,7 @@ def start_landing(
     spark: SparkSession, feed_path: str, lake: str, checkpoint: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Append the feed's pieces to the lake's raw zone, or its error zone, by arrival day."""
+    raw_zone.create_zones(spark, lake)
     pieces = changes.split_lines(read_stream(spark, feed_path, pace, CHANGE_LINES))
     is_object = jsons.is_object(jsons.parse("piece"))
     return start_batches(

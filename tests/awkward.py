@@ -12,11 +12,13 @@ from datetime import timedelta
 from tests.models.values import millis
 from tests.support import START, write_tables
 
-CLIENTS = ["a", "a#b", "A", " a", "é", "é", "", "x/y=z", "😀", "￿"]
+CLIENTS = ["a", "a#b", "A", " a", "é", "e\u0301", "", "x/y=z", "😀", "\uffff"]
 EVENT_IDS = ["b#c", "c", "c", "c", "", *(f"e{no}" for no in range(40))]
 ACCOUNTS = [f'"k{no}"' for no in range(30)] + ["7", "null", '""']
 CUSTOMERS = [f'"k{no}"' for no in range(25, 70)] + ["7", '""']
-AMOUNTS = "10 1.005 -2.675 0 -0.0 1e2 1.5E-2 0.004 250.5 999999999999.994 1e12 1e400 \"5\" null".split()
+AMOUNTS = (
+    '10 1.005 -2.675 0 -0.0 1e2 1.5E-2 0.004 250.5 999999999999.994 1e12 1e400 "5" null'
+).split()
 SCORES = '750 750.0 7.5e2 0 1000 1001 -1 99.5 "750" true 12345678901234567890'.split()
 TIMES = [
     "2024-12-10T00:00:00Z",
@@ -100,7 +102,9 @@ SCHEMAS = {
     "ACCOUNT_CREATED": {"anyOf": [{"required": ["account_id"]}, {"type": "array"}]},
     "CARD_ISSUED": {"properties": {"digits": {"type": ["string", "null"], "pattern": r"^\d{4}$"}}},
     "CREDIT_ANALYSIS_APPROVED": {
-        "properties": {"risk_score": {"type": "integer", "allOf": [{"minimum": 0}, {"maximum": 1000}]}}
+        "properties": {
+            "risk_score": {"type": "integer", "allOf": [{"minimum": 0}, {"maximum": 1000}]}
+        }
     },
     "it's ${odd}": {
         "additionalProperties": False,
@@ -122,7 +126,7 @@ DAMAGE = [
     lambda text: text + " ok",
     lambda text: f"{text},{text}",
     lambda text: f"{text}] [",
-    lambda text: " " + text,
+    lambda text: "\u00a0" + text,
     lambda text: text.replace('"', "'"),
     lambda text: text[:-1] + ',"n":NaN}',
     lambda text: text[:-1] + ',"n":01}',
@@ -151,7 +155,11 @@ class _Maker:
 
     def json_object(self, members, missing=0.03):
         """An object from names and JSON texts; members may be missing or repeated."""
-        pairs = [f"{json.dumps(name)}:{text}" for name, text in members.items() if not self.chance(missing)]
+        pairs = [
+            f"{json.dumps(name)}:{text}"
+            for name, text in members.items()
+            if not self.chance(missing)
+        ]
         self.random.shuffle(pairs)
         if members and self.chance(0.1):
             pairs.insert(0, f"{json.dumps(self.random.choice(list(members)))} : false")
@@ -183,19 +191,22 @@ class _Maker:
             event_type = self.one_of(UNKNOWN_TYPES if self.chance(0.1) else FIELDS)
             attributes = {
                 name: {"data_type": "String", "string_value": value}
-                for name, value in zip(("client_id", "event_id", "event_type"), (*self.key(event_ids), event_type))
+                for name, value in zip(
+                    ("client_id", "event_id", "event_type"), (*self.key(event_ids), event_type)
+                )
             }
             if self.chance(0.15):
-                name = self.random.choice([*attributes, "CLIENT_ID", "😀", "￿"])
+                name = self.random.choice([*attributes, "CLIENT_ID", "😀", "\uffff"])
                 attributes[name] = self.random.choice([None, {}, {"binary_value": b"\x00\xab"}])
-            body = self.one_of(["{}", "{}", " \t{}\r\n", "{}", "{}", "﻿{}"]).format(self.payload(event_type))
+            padding = self.one_of(["{}", "{}", " \t{}\r\n", "{}", "{}", "\ufeff{}"])
+            body, entries = padding.format(self.payload(event_type)), list(attributes.items())
             rows.append(
                 {
                     "message_id": f"m{no}",
                     "sender_id": self.one_of(["s0", "s1", ""]),
                     "sent_at": self.near(days),
                     "body": body,
-                    "attributes": self.random.choice([None, []]) if self.chance(0.03) else list(attributes.items()),
+                    "attributes": self.random.choice([None, []]) if self.chance(0.03) else entries,
                 }
             )
         return self.with_copies(rows)
@@ -203,7 +214,12 @@ class _Maker:
     def faults(self, messages):
         return self.with_copies(
             [
-                {"message_id": f"m{no}", "receive_no": receive, "callee": callee, "error_code": self.one_of(ERROR_CODES)}
+                {
+                    "message_id": f"m{no}",
+                    "receive_no": receive,
+                    "callee": callee,
+                    "error_code": self.one_of(ERROR_CODES),
+                }
                 for no in range(0, messages + 10, 2)
                 for receive in (1, 2, 3, 4)
                 for callee in ("STORE", "DLQ", "store")
@@ -233,7 +249,10 @@ class _Maker:
         for event in [*stored[::2], *stored[::6], *others]:
             event_date = START - timedelta(days=self.one_of([28, 18, 27, 57, 58, 59]))
             row = {
-                **{name: None if name != "id" and self.chance(0.04) else text for name, text in event.items()},
+                **{
+                    name: None if name != "id" and self.chance(0.04) else text
+                    for name, text in event.items()
+                },
                 "event_name": self.one_of(["INSERT", "MODIFY", "modify"]),
                 "event_timestamp": millis(event_date) + self.one_of([0, 999]),
                 "event_date": event_date,
@@ -241,7 +260,10 @@ class _Maker:
             }
             rows[row["id"], row["event_timestamp"]] = row
         only_stale_day = START - timedelta(days=90)
-        return [*rows.values(), {**row, "event_timestamp": millis(only_stale_day), "event_date": only_stale_day}]
+        return [
+            *rows.values(),
+            {**row, "event_timestamp": millis(only_stale_day), "event_date": only_stale_day},
+        ]
 
     def image(self, event):
         extras = [
@@ -255,9 +277,12 @@ class _Maker:
             '{"L":[]}',
             '"bare"',
         ]
-        attributes = {name: json.dumps({"S": text}, ensure_ascii=False) for name, text in event.items()}
+        attributes = {
+            name: json.dumps({"S": text}, ensure_ascii=False) for name, text in event.items()
+        }
         if self.chance(0.4):
-            attributes[self.one_of(["fix", "fix", "~", "id", "client_id"])] = self.random.choice(extras)
+            extra = self.random.choice(extras)
+            attributes[self.one_of(["fix", "fix", "~", "id", "client_id"])] = extra
         return self.json_object(attributes)
 
     def change(self, no):
@@ -266,7 +291,9 @@ class _Maker:
         time = str(millis(self.near([-1, -18, -28, 0, 25], self.one_of([30, 0]))))
         body = {
             "ApproximateCreationDateTime": (
-                self.random.choice(["-1", f"{time}.0", f'"{time}"', "253402300800000", "253402300799999", "0"])
+                self.random.choice(
+                    ["-1", f"{time}.0", f'"{time}"', "253402300800000", "253402300799999", "0"]
+                )
                 if self.chance(0.05)
                 else time
             ),
@@ -308,9 +335,15 @@ class _Maker:
                 "event_id": json.dumps(event_id),
                 "event_type": self.one_of([*_texts("beat", "Beat"), "null"]),
                 "status": self.one_of(_texts("FAILED", "SUCCESS")),
-                "processing_decision": self.one_of([*_texts("RETRY", "ACK", "ACK", "TO_DLQ", ""), "1"]),
-                "duration_ms": self.one_of([*map(str, range(20)), "-1", "5.0", "1e1", '"5"', str(2**63)]),
-                "error": self.one_of(["null", *_texts(f"refused after {no} tries", f"no contract 'x{no}'")]),
+                "processing_decision": self.one_of(
+                    [*_texts("RETRY", "ACK", "ACK", "TO_DLQ", ""), "1"]
+                ),
+                "duration_ms": self.one_of(
+                    [*map(str, range(20)), "-1", "5.0", "1e1", '"5"', str(2**63)]
+                ),
+                "error": self.one_of(
+                    ["null", *_texts(f"refused after {no} tries", f"no contract 'x{no}'")]
+                ),
                 "is_idempotency_error": self.one_of(["false", "true", '"true"', "1"]),
                 "is_retryable": self.one_of(["true", "null"]),
                 "sent_to_dlq": self.one_of(["true", "false"]),
@@ -332,16 +365,29 @@ def _contract_files():
 
     reordered = dict(reversed(SCHEMAS["TRANSACTION_AUTHORIZED"].items()))
     files = {
-        "b": [entry("CARD_ISSUED", {"type": "money"}), entry("CARD_ISSUED", {"required": ["digits"]})],
-        "a": [entry("CARD_ISSUED", {"maxProperties": 3}), entry("TRANSACTION_AUTHORIZED", reordered)],
-        "c": [entry("fresh", None), entry("fresh", {"type": "object"}), entry("", {}), entry("beat", False)],
+        "b": [
+            entry("CARD_ISSUED", {"type": "money"}),
+            entry("CARD_ISSUED", {"required": ["digits"]}),
+        ],
+        "a": [
+            entry("CARD_ISSUED", {"maxProperties": 3}),
+            entry("TRANSACTION_AUTHORIZED", reordered),
+        ],
+        "c": [
+            entry("fresh", None),
+            entry("fresh", {"type": "object"}),
+            entry("", {}),
+            entry("beat", False),
+        ],
         "d": entry("beat", False),
         "e": [],
         "f": [[entry("beat", False)], entry("beat", False)],
     }
     texts = {name: json.dumps(content, indent=2) for name, content in files.items()}
     texts["g"] = json.dumps([entry("beat", False)]) + "]"
-    return [{"file_name": name, "loaded_at": START, "file_text": text} for name, text in texts.items()]
+    return [
+        {"file_name": name, "loaded_at": START, "file_text": text} for name, text in texts.items()
+    ]
 
 
 def write_awkward_tables(folder, seed=1):
@@ -353,7 +399,8 @@ def write_awkward_tables(folder, seed=1):
         dead_letter_messages=make.messages(150, [-1, -2], EVENT_IDS[:12]),
         call_faults=make.faults(700),
         event_contracts=[
-            {"event_type": name, "schema_json": json.dumps(schema)} for name, schema in SCHEMAS.items()
+            {"event_type": name, "schema_json": json.dumps(schema)}
+            for name, schema in SCHEMAS.items()
         ],
         contract_files=_contract_files(),
         stored_events=stored,

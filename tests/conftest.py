@@ -13,7 +13,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="a data set to run the queries on: awkward[-SEED], empty, or a folder of TEST_DATA_DIR",
+        help="the data for the queries: awkward[-SEED], empty, or a folder in TEST_DATA_DIR",
     )
 
 

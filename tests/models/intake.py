@@ -1,5 +1,6 @@
 """Contracts, triage, the event store and dead letters, one message at a time."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -30,7 +31,12 @@ def opened(message):
         name: values.text_at(attributes, name, "string_value") or ""
         for name in ("client_id", "event_id", "event_type")
     }
-    return {**message, **fields, "id": "#".join(key(fields)), "payload": message["body"].strip(" \t\r\n")}
+    return {
+        **message,
+        **fields,
+        "id": "#".join(key(fields)),
+        "payload": message["body"].strip(" \t\r\n"),
+    }
 
 
 def attribute_text(message):
@@ -45,11 +51,16 @@ def attribute_text(message):
 
 
 def live_registry(tables):
-    return {row["event_type"]: values.decode_floats(row["schema_json"]) for row in tables.event_contracts}
+    return {
+        row["event_type"]: values.decode_floats(row["schema_json"])
+        for row in tables.event_contracts
+    }
 
 
 def file_entries(tables):
-    for file in sorted(tables.contract_files, key=lambda file: (file["loaded_at"], file["file_name"])):
+    for file in sorted(
+        tables.contract_files, key=lambda file: (file["loaded_at"], file["file_name"])
+    ):
         entries = values.decode_floats(file["file_text"])
         for no, entry in enumerate(entries if isinstance(entries, list) else [], 1):
             if not values.text_at(entry, "event_type") or "schema" not in entry:
@@ -58,11 +69,15 @@ def file_entries(tables):
 
 
 def revised_registry(tables):
-    return live_registry(tables) | {entry["event_type"]: entry["schema"] for entry in file_entries(tables)}
+    return live_registry(tables) | {
+        entry["event_type"]: entry["schema"] for entry in file_entries(tables)
+    }
 
 
 def judge(deliveries, registry):
-    messages = sorted(unique(deliveries, "message_id"), key=lambda row: (row["sent_at"], row["message_id"]))
+    messages = sorted(
+        unique(deliveries, "message_id"), key=lambda row: (row["sent_at"], row["message_id"])
+    )
     return [
         {**row, "verdict": values.verdict(registry, row["event_type"], row["body"])}
         for row in map(opened, messages)
@@ -79,10 +94,15 @@ def receive(message, receive_no, faults):
     if message["verdict"] != "valid":
         reason = message["verdict"]
     elif (*call, "STORE") in faults:
-        reason = "store_retryable" if faults[*call, "STORE"][0]["error_code"] in RETRYABLE else "store_fatal"
+        code = faults[*call, "STORE"][0]["error_code"]
+        reason = "store_retryable" if code in RETRYABLE else "store_fatal"
     else:
         reason = "accepted" if message["event_id"] else "empty_key"
-    decision = {"accepted": "ACK", "malformed": "RETRY", "store_retryable": "RETRY"}.get(reason, "TO_DLQ")
+    decision = {
+        "accepted": "ACK",
+        "malformed": "RETRY",
+        "store_retryable": "RETRY",
+    }.get(reason, "TO_DLQ")
     redeliver = decision == "RETRY" or decision == "TO_DLQ" and (*call, "DLQ") in faults
     return {**message, "reason": reason, "decision": decision, "redeliver": redeliver}
 
@@ -101,7 +121,10 @@ def first_receives(tables):
     faults = grouped(tables.call_faults, "message_id receive_no callee")
     received = [receive(message, 1, faults) for message in judged(tables)]
     return [
-        {**row, "reason": "stored" if row["stored"] else row["reason"].replace("accepted", "duplicate")}
+        {
+            **row,
+            "reason": "stored" if row["stored"] else row["reason"].replace("accepted", "duplicate"),
+        }
         for row in mark_stored(received, tables, lambda row: row["decision"] == "ACK")
     ]
 
@@ -143,7 +166,10 @@ def minute(moment):
 
 
 def envelope_extract(tables):
-    return [pick(row, "message_id client_id event_id event_type id payload sent_at") for row in judged(tables)]
+    return [
+        pick(row, "message_id client_id event_id event_type id payload sent_at")
+        for row in judged(tables)
+    ]
 
 
 def validate_payloads(tables):
@@ -174,6 +200,57 @@ def contract_violations(tables):
     ]
 
 
+def violation_summary(tables):
+    messages = {row["message_id"]: row for row in judged(tables)}
+    findings = [
+        {**messages[row["message_id"]], **row, "path": re.sub(r"/\d+(?![^/])", "/*", row["path"])}
+        for row in contract_violations(tables)
+    ]
+    rule = "sender_id event_type path keyword"
+    for rows in grouped(findings, rule).values():
+        yield {
+            **pick(rows[0], rule),
+            "messages": distinct(rows, "message_id"),
+            "client_count": distinct(rows, "client_id", without=[""]),
+            "first_sent_at": rows[0]["sent_at"],
+            "last_sent_at": rows[-1]["sent_at"],
+            "example_message_id": rows[-1]["message_id"],
+        }
+
+
+def resend_delay_profile(tables):
+    bands = [(name, timedelta(**{f"{name}s": 1})) for name in ("second", "minute", "hour", "day")]
+    resends = []
+    for first, *others in grouped([row for row in judged(tables) if row["event_id"]], key).values():
+        for row in others:
+            delay = row["sent_at"] - first["sent_at"]
+            within = next((name for name, bound in bands if delay < bound), "longer")
+            changed = row["payload"] != first["payload"]
+            resends.append({**row, "delay": delay, "within": within, "changed": changed})
+    for rows in grouped(resends, "sender_id within").values():
+        yield {
+            **pick(rows[0], "sender_id within"),
+            "resends": len(rows),
+            "changed": count(rows, changed=True),
+            "max_delay_ms": max(row["delay"] for row in rows) // timedelta(milliseconds=1),
+        }
+
+
+def client_storage_usage(tables):
+    for client_id, events in grouped(tables.stored_events, "client_id").items():
+        sizes = [len("".join(event.values()).encode()) for event in events]
+        created = sorted(filter(None, (values.instant(event["created_at"]) for event in events)))
+        peak, writes = next(iter(Counter(map(minute, created)).most_common(1)), (None, 0))
+        yield {
+            "client_id": client_id,
+            "event_count": len(events),
+            "stored_bytes": sum(sizes),
+            "largest_event_bytes": max(sizes),
+            "peak_minute": peak,
+            "peak_events": writes,
+        }
+
+
 def format_violations(tables):
     registry = live_registry(tables)
     return [
@@ -193,7 +270,10 @@ def contract_usage(tables):
         yield {
             "event_type": event_type,
             "messages": len(rows),
-            **{f"{name}_count": count(rows, verdict=name) for name in ("valid", "invalid", "malformed")},
+            **{
+                f"{name}_count": count(rows, verdict=name)
+                for name in ("valid", "invalid", "malformed")
+            },
             "client_count": distinct(rows, "client_id", [""]),
             "last_sent_at": max((row["sent_at"] for row in rows), default=None),
             "stored_count": count(tables.stored_events, event_type=event_type),
@@ -217,7 +297,9 @@ def unknown_event_types(tables):
 
     unknown = [row for row in judged(tables) if row["verdict"] == "unknown_type"]
     for event_type, rows in grouped(unknown, "event_type").items():
-        ranked = [(distance(folded(event_type), folded(name)), name) for name in live_registry(tables)]
+        ranked = [
+            (distance(folded(event_type), folded(name)), name) for name in live_registry(tables)
+        ]
         steps, nearest = min(ranked, default=(4, None))
         yield {
             "event_type": event_type,
@@ -263,7 +345,8 @@ def revalidate_stored_events(tables):
     registry = revised_registry(tables)
     for event in tables.stored_events:
         verdict = values.verdict(registry, event["event_type"], event["payload"])
-        broken = values.findings(registry[event["event_type"]], event["payload"]) if verdict == "invalid" else []
+        schema = registry.get(event["event_type"])
+        broken = values.findings(schema, event["payload"]) if verdict == "invalid" else []
         path, keyword = min(broken, default=(None, None))
         if verdict != "valid":
             yield {
@@ -286,7 +369,10 @@ def redeliver_until_settled(tables):
 
 
 def triage_stream(tables):
-    return [pick(row, "message_id client_id event_id receives outcome reason") for row in settled(tables)]
+    return [
+        pick(row, "message_id client_id event_id receives outcome reason")
+        for row in settled(tables)
+    ]
 
 
 def audit_records(tables):
@@ -330,7 +416,10 @@ def stream_contract_restart(tables):
     later = judge(tables.queue_messages, revised_registry(tables))
     for old, new in zip(judged(tables), later):
         is_early = old["sent_at"] < datetime(2025, 1, 10, tzinfo=UTC)
-        yield {**pick(old if is_early else new, "message_id event_type verdict"), "run_no": 2 - is_early}
+        yield {
+            **pick(old if is_early else new, "message_id event_type verdict"),
+            "run_no": 2 - is_early,
+        }
 
 
 def store_error_classes(tables):
@@ -381,7 +470,10 @@ def sender_quality(tables):
             "sent_day": day,
             "messages": len(rows),
             "extra_deliveries": len(deliveries[sender_id, day]) - len(rows),
-            **{f"{name}_count": count(rows, verdict=name) for name in ("malformed", "unknown_type", "invalid")},
+            **{
+                f"{name}_count": count(rows, verdict=name)
+                for name in ("malformed", "unknown_type", "invalid")
+            },
             "keyless_count": sum("" in key(row) for row in rows),
             "refused_share": refused.total() / len(rows),
             "worst_type": min(refused, key=lambda name: (-refused[name], name), default=None),
@@ -390,7 +482,9 @@ def sender_quality(tables):
 
 def queue_to_silver(tables):
     stored = [
-        {**row, "event_timestamp": values.millis(row["settled_at"])} for row in settled(tables) if row["stored"]
+        {**row, "event_timestamp": values.millis(row["settled_at"])}
+        for row in settled(tables)
+        if row["stored"]
     ]
     for rows in grouped(stored, "id").values():
         row = max(rows, key=lambda row: (row["event_timestamp"], row["message_id"]))
@@ -401,7 +495,9 @@ def queue_to_silver(tables):
 def conditional_put(tables):
     existing = [{**event, "message_id": None} for event in tables.stored_events]
     new = [row for row in offered(tables) if row["stored"]]
-    return [pick(row, "client_id event_id id event_type payload message_id") for row in existing + new]
+    return [
+        pick(row, "client_id event_id id event_type payload message_id") for row in existing + new
+    ]
 
 
 def stream_conditional_put(tables):
@@ -442,7 +538,9 @@ def archive_expired_events(tables):
         created = values.instant(event["created_at"])
         yield {
             **pick(event, "client_id event_id event_type payload"),
-            "kept_in": "archive" if created and created < EXPORT_TIME - timedelta(days=60) else "store",
+            "kept_in": (
+                "archive" if created and created < EXPORT_TIME - timedelta(days=60) else "store"
+            ),
             "created_day": created and created.date(),
         }
 
@@ -459,7 +557,12 @@ def dead_letter_peek(tables):
     letters = judge(tables.dead_letter_messages, {})
     for place, row in enumerate(letters[:5], 1):
         shown = pick(row, "message_id sent_at body")
-        yield {**shown, "place": place, "attribute_text": attribute_text(row), "depth": len(letters)}
+        yield {
+            **shown,
+            "place": place,
+            "attribute_text": attribute_text(row),
+            "depth": len(letters),
+        }
 
 
 def dead_letter_diagnosis(tables):
@@ -469,7 +572,8 @@ def dead_letter_diagnosis(tables):
         errors = [
             record["error"]
             for record in logged[key(row)]
-            if record["error"] is not None and abs(record["logged_at"] - row["sent_at"]) <= timedelta(minutes=5)
+            if record["error"] is not None
+            and abs(record["logged_at"] - row["sent_at"]) <= timedelta(minutes=5)
         ]
         yield {
             **pick(row, "message_id client_id event_id event_type verdict"),
@@ -482,7 +586,9 @@ def dead_letter_redrive(tables):
     def passes(row):
         return row["verdict"] == "valid" and row["event_id"] != ""
 
-    for row in mark_stored(judge(tables.dead_letter_messages, revised_registry(tables)), tables, passes):
+    for row in mark_stored(
+        judge(tables.dead_letter_messages, revised_registry(tables)), tables, passes
+    ):
         if passes(row):
             outcome = "stored" if row["stored"] else "duplicate"
         else:

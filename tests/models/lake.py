@@ -118,12 +118,25 @@ def emit_change_feed(tables):
         yield {**event, "event_name": "INSERT", "event_timestamp": created and millis(created)}
 
 
+def backfill_lost_changes(tables):
+    known = {row["id"] for row in records(tables)}
+    arrivals = sorted(line["arrived_at"] for line in tables.change_lines)
+    for row in emit_change_feed(tables) if arrivals else []:
+        created = values.instant(row["created_at"])
+        is_due = created and arrivals[0] <= created <= arrivals[-1] - timedelta(days=3)
+        if is_due and row["id"] not in known:
+            yield row
+
+
 def split_change_lines(tables):
     return [pick(row, "line_id piece_no piece") for row in pieces(tables)]
 
 
 def change_records(tables):
-    return [pick(row, f"line_id piece_no change_id {STATE} has_image is_repeat") for row in records(tables)]
+    return [
+        pick(row, f"line_id piece_no change_id {STATE} has_image is_repeat")
+        for row in records(tables)
+    ]
 
 
 def bad_change_records(tables):
@@ -148,7 +161,7 @@ def change_image_attributes(tables):
             case "L", list(items):
                 for no, item in enumerate(items):
                     yield from leaves(item, f"{path}/{no}")
-            case ("SS" | "NS" | "BS") as tag, list(items) if {type(item) for item in items} == {str}:
+            case ("SS" | "NS" | "BS") as tag, list(items) if set(map(type, items)) == {str}:
                 yield from ((f"{path}/{no}", tag[0], item) for no, item in enumerate(items))
 
     return [
@@ -190,7 +203,9 @@ def event_version_history(tables):
 
 def payload_field_changes(tables):
     for row in originals(tables):
-        old, new = (values.decode_object(row[name], parse_int=float) for name in ("old_payload", "payload"))
+        old, new = (
+            values.decode_object(row[name], parse_int=float) for name in ("old_payload", "payload")
+        )
         if row["event_name"] != "MODIFY" or old is None or new is None:
             continue
         for name in {*old, *new}:
@@ -251,7 +266,12 @@ def land_raw_changes(tables):
 
     for (zone, day), rows in grouped(pieces(tables), folder).items():
         characters = sum(len(row["piece"]) for row in rows)
-        yield {"zone": zone, **values.day_parts(day), "records": len(rows), "characters": characters}
+        yield {
+            "zone": zone,
+            **values.day_parts(day),
+            "records": len(rows),
+            "characters": characters,
+        }
 
 
 def expire_raw_changes(tables):
@@ -281,7 +301,11 @@ def compact_raw_files(tables):
 
 
 def net_changes_in_range(tables):
-    in_range = [row for row in records(tables) if date(2025, 1, 1) <= row["arrival_date"] <= date(2025, 1, 31)]
+    in_range = [
+        row
+        for row in records(tables)
+        if date(2025, 1, 1) <= row["arrival_date"] <= date(2025, 1, 31)
+    ]
     for changes in by_id(in_range).values():
         row = changes[-1]
         yield {
@@ -353,7 +377,9 @@ def register_silver_table(tables):
 
 
 def silver_sql_daily_volume(tables):
-    groups = grouped(current_rows(tables), lambda row: (row["event_date"].date(), row["event_type"] or ""))
+    groups = grouped(
+        current_rows(tables), lambda row: (row["event_date"].date(), row["event_type"] or "")
+    )
     for (day, event_type), rows in groups.items():
         yield {
             "event_day": day,
@@ -410,7 +436,7 @@ def stream_lake_latency(tables):
         landings = [
             insert["arrived_at"]
             for insert in changes[row["client_id"], row["event_id"], "INSERT"]
-            if abs(from_millis(insert["event_timestamp"]) - row["logged_at"]) <= timedelta(seconds=60)
+            if abs(from_millis(insert["event_timestamp"]) - row["logged_at"]).total_seconds() <= 60
         ]
         landed_at = min(landings, default=None)
         yield {

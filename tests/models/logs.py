@@ -4,7 +4,15 @@ from collections import defaultdict
 from datetime import timedelta
 from functools import cache
 
-from tests.models.values import count, decode_object, distinct, grouped, nearest_rank, text_at, unique
+from tests.models.values import (
+    count,
+    decode_object,
+    distinct,
+    grouped,
+    nearest_rank,
+    text_at,
+    unique,
+)
 
 
 def durations(rows):
@@ -28,7 +36,9 @@ def parse_audit_logs(tables):
                 **{name: text_at(found, name) or "" for name in always_there},
                 "decision": text_at(found, "processing_decision"),
                 "error": text_at(found, "error"),
-                "duration_ms": duration if type(duration) is int and 0 <= duration < 2**63 else None,
+                "duration_ms": (
+                    duration if type(duration) is int and 0 <= duration < 2**63 else None
+                ),
                 "is_duplicate": found.get("is_idempotency_error") is True,
                 "is_retryable": found.get("is_retryable") is True,
                 "sent_to_dlq": found.get("sent_to_dlq") is True,
@@ -65,7 +75,9 @@ def message_attempt_history(tables):
                 "last_at": rows[-1]["logged_at"],
                 "decisions": ">".join(decisions),
                 "last_status": rows[-1]["status"],
-                "recovered": rows[-1]["status"] == "SUCCESS" and count(rows[:-1], status="FAILED") > 0,
+                "recovered": (
+                    rows[-1]["status"] == "SUCCESS" and count(rows[:-1], status="FAILED") > 0
+                ),
                 "total_ms": sum(durations(rows)),
             }
 

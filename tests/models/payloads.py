@@ -62,7 +62,8 @@ def typed_event_tables(tables):
     for row in readable(tables):
         for name, value in row["members"].items():
             declared = values.dig(registry, row["event_type"], "properties", name, "type")
-            match declared[0] if isinstance(declared, list) and len(declared) == 1 else declared, kind(value):
+            is_single = isinstance(declared, list) and len(declared) == 1
+            match declared[0] if is_single else declared, kind(value):
                 case ("string", "string") | ("boolean", "boolean"):
                     cell = {f"{kind(value)}_value": value}
                 case "number", "number" if math.isfinite(Decimal(value)):
@@ -211,10 +212,14 @@ def repeated_transactions(tables):
 
 def top_accounts_per_client(tables):
     debits = transactions(tables, transaction_type="DEBIT")
-    months = grouped(debits, lambda row: (row["client_id"], row["occurred_at"].date().replace(day=1)))
+    months = grouped(
+        debits, lambda row: (row["client_id"], row["occurred_at"].date().replace(day=1))
+    )
     for (client_id, month_start), rows in months.items():
         accounts = grouped(rows, "account_id")
-        ranking = sorted(accounts, key=lambda account: (-total(accounts[account], "DEBIT"), account))
+        ranking = sorted(
+            accounts, key=lambda account: (-total(accounts[account], "DEBIT"), account)
+        )
         for place, account_id in enumerate(ranking[:3], 1):
             yield {
                 "client_id": client_id,
@@ -247,7 +252,9 @@ def card_spend_against_limit(tables):
 
 
 def activity(tables):
-    rows = [row for name in (ACCOUNT, TRANSACTION, CARD) for row in events(tables, name, "account_id")]
+    rows = [
+        row for name in (ACCOUNT, TRANSACTION, CARD) for row in events(tables, name, "account_id")
+    ]
     return grouped(rows, "account_id")
 
 
@@ -265,12 +272,15 @@ def orphan_account_references(tables):
 def account_activation_funnel(tables):
     accounts = []
     for rows in activity(tables).values():
-        opened = min((row["event_date"] for row in rows if row["event_type"] == ACCOUNT), default=None)
+        opened = min(
+            (row["event_date"] for row in rows if row["event_type"] == ACCOUNT), default=None
+        )
         if opened is None:
             continue
         inside = [row for row in rows if opened <= row["event_date"] < opened + timedelta(days=30)]
         cards, payments = (
-            [row["event_date"] for row in inside if row["event_type"] == name] for name in (CARD, TRANSACTION)
+            [row["event_date"] for row in inside if row["event_type"] == name]
+            for name in (CARD, TRANSACTION)
         )
         accounts.append(
             {
@@ -278,7 +288,9 @@ def account_activation_funnel(tables):
                 "accounts": 1,
                 "with_card": bool(cards),
                 "with_transaction": bool(payments),
-                "card_then_transaction": bool(cards) and any(time >= min(cards) for time in payments),
+                "card_then_transaction": bool(cards) and any(
+                    time >= min(cards) for time in payments
+                ),
             }
         )
     steps = ("accounts", "with_card", "with_transaction", "card_then_transaction")
@@ -334,7 +346,9 @@ def linked_customer_groups(tables):
         while frontier:
             group |= frontier
             reached = {row["account_id"] for customer in frontier for row in by_customer[customer]}
-            frontier = {row["customer_id"] for account in reached - accounts for row in by_account[account]}
+            frontier = {
+                row["customer_id"] for account in reached - accounts for row in by_account[account]
+            }
             frontier -= group
             accounts |= reached
         waiting -= group

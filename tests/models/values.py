@@ -214,7 +214,8 @@ def _holds(keyword, rule, schema, value, fits):
         case "multipleOf", "number":
             return Fraction(repr(value)) % Fraction(repr(rule)) == 0
         case "uniqueItems", "array":
-            return not rule or sum(same(one, other) for one in value for other in value) == len(value)
+            equal_pairs = sum(same(one, other) for one in value for other in value)
+            return not rule or equal_pairs == len(value)
         case "contains" | "minContains" | "maxContains", "array" if "contains" in schema:
             matches = sum(fits(schema["contains"], item) for item in value)
             if keyword == "contains":

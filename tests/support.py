@@ -2,18 +2,24 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from sluiceway.sources.storage import Storage
+
 START = datetime(2025, 1, 7, tzinfo=UTC)
 
 _TEXT, _TIME = pa.string(), pa.timestamp("us", "UTC")
 _ATTRIBUTE = pa.struct({"data_type": _TEXT, "string_value": _TEXT, "binary_value": pa.binary()})
 _TYPES = {
-    **dict.fromkeys("sent_at loaded_at arrived_at logged_at event_date processed_at".split(), _TIME),
+    **dict.fromkeys(
+        "sent_at loaded_at arrived_at logged_at event_date processed_at".split(), _TIME
+    ),
     **dict.fromkeys("line_id entry_id event_timestamp".split(), pa.int64()),
     "receive_no": pa.int32(),
     "attributes": pa.map_(_TEXT, _ATTRIBUTE),
@@ -27,7 +33,8 @@ COLUMNS = {
     "stored_events": "id client_id event_id event_type payload created_at",
     "change_lines": "line_id file_name arrived_at line_text",
     "silver_snapshot": (
-        "id client_id event_id payload event_type event_name event_timestamp event_date processed_at"
+        "id client_id event_id payload event_type "
+        "event_name event_timestamp event_date processed_at"
     ),
     "handler_logs": "entry_id logged_at line_text",
 }
@@ -46,10 +53,14 @@ class Tables:
         return getattr(self, name)
 
 
+def _arrow_table(table, rows):
+    schema = pa.schema({name: _TYPES.get(name, _TEXT) for name in COLUMNS[table].split()})
+    return pa.Table.from_pylist(list(rows), schema)
+
+
 def write_file(path, table, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema({name: _TYPES.get(name, _TEXT) for name in COLUMNS[table].split()})
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    pq.write_table(_arrow_table(table, rows), path)
     return str(path)
 
 
@@ -94,7 +105,49 @@ def change(item_id, name, day, payload="{}", client_id="c"):
 
 def line(line_id, text, day=0):
     arrived_at = START + timedelta(days=day)
-    return {"line_id": line_id, "file_name": f"f{line_id}", "arrived_at": arrived_at, "line_text": text}
+    return {
+        "line_id": line_id,
+        "file_name": f"f{line_id}",
+        "arrived_at": arrived_at,
+        "line_text": text,
+    }
+
+
+def stored_event(event_id, payload="{}", client_id="c", created_at="2025-01-01T00:00:00Z"):
+    values = (f"{client_id}#{event_id}", client_id, event_id, "note", payload, created_at)
+    return dict(zip(COLUMNS["stored_events"].split(), values))
+
+
+def frame(spark, table, rows):
+    """Rows of one of the input tables as a DataFrame."""
+    return spark.createDataFrame(_arrow_table(table, rows))
+
+
+def lines_frame(spark, *texts):
+    return frame(spark, "change_lines", (line(no, text) for no, text in enumerate(texts)))
+
+
+def write_text(path, *lines):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in lines))
+
+
+class Outage(OSError):
+    """Stands for whatever stops a job halfway."""
+
+
+@contextmanager
+def outage_at(marker, times=1):
+    """Let the step fail that would publish a file or folder whose path holds ``marker``."""
+    rename, failures = Storage.rename, iter(range(times))
+
+    def unreliable(storage, source, target):
+        if marker in target and next(failures, None) is not None:
+            raise Outage(target)
+        rename(storage, source, target)
+
+    with patch.object(Storage, "rename", unreliable):
+        yield
 
 
 def files_below(folder):
@@ -102,8 +155,14 @@ def files_below(folder):
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def rows_of(frame):
-    return frame.toArrow().to_pylist()
+def rows_of(result):
+    return result.toArrow().to_pylist()
+
+
+def listed(result, *columns):
+    """The sorted values of one column, or the sorted tuples of several."""
+    rows = [tuple(row.values()) for row in rows_of(result.selectExpr(*columns))]
+    return sorted(row[0] if len(columns) == 1 else row for row in rows)
 
 
 def assert_same_rows(actual, expected):

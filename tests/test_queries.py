@@ -33,9 +33,11 @@ QUERIES = [
     triage.store_error_classes,
     triage.queue_backlog,
     triage.sender_quality,
+    triage.resend_delay_profile,
     triage.queue_to_silver,
     contracts.validate_payloads,
     contracts.contract_violations,
+    contracts.violation_summary,
     contracts.format_violations,
     contracts.contract_usage,
     contracts.unknown_event_types,
@@ -44,11 +46,13 @@ QUERIES = [
     store.duplicate_report,
     store.composite_id_collisions,
     store.store_silver_reconcile,
+    store.client_storage_usage,
     store.archive_expired_events,
     dead_letters.dead_letter_routing,
     dead_letters.dead_letter_peek,
     dead_letters.dead_letter_diagnosis,
     dead_letters.dead_letter_redrive,
+    feed.backfill_lost_changes,
     feed.split_change_lines,
     feed.change_records,
     feed.bad_change_records,
