@@ -134,19 +134,18 @@ def write_outcomes(
 
     with staged(slim) as handled:
 
-        def store_and_report() -> dict[str, int]:
-            counts = triage.every_receive(handled).agg(*triage.outcome_counts()).first()
+        def store_and_report() -> None:
             accepted = handled.where("outcome = 'ACK'")
-            inserted = store.put(accepted, batch_id, "settled_at", counts.processed)
+            inserted = store.put(accepted, batch_id, "settled_at", handled.count())
             flagged = triage.with_stored_flag(handled, inserted)
             steps = [lambda: _write_audit(flagged, outputs.audit, batch_id, started, queue)]
             if outputs.lake:
                 steps.append(lambda: announce(inserted, outputs.lake, batch_id))
             side_by_side(spark, *steps)
-            return counts.asDict()
 
         counts, *_ = side_by_side(
             spark,
+            lambda: triage.every_receive(handled).agg(*triage.outcome_counts()).first().asDict(),
             store_and_report,
             lambda: write_dead_letters(handled, outputs.dead_letters, batch_id),
             lambda: write_retries(handled, outputs.retries, batch_id, queue),

@@ -1,14 +1,15 @@
 """Scoring transactions by how much they depart from their account's habits.
 
-An account's habits are a normal distribution of log amounts and the frequencies of its methods
-and times of day. Each is blended with the habits of all accounts, so that a young account is
-judged by what is usual in general. A transaction is left out of the habits it is compared with;
-otherwise one huge payment would make itself look normal.
+An account's habits are a normal distribution of the logarithms of its amounts, and how often it
+uses each method, each time of day, and amounts that are not positive. Each is blended with the
+habits of all accounts, so that a young account is judged by what is usual in general. A
+transaction is left out of its account's habits; otherwise one huge payment would make itself
+look normal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluiceway.functions.sql import double
@@ -18,69 +19,75 @@ from sluiceway.operators.reuse import materialize
 # The habits of all accounts weigh as much as this many of an account's own transactions.
 PRIOR_WEIGHT = 5
 
-HOURS_PER_PERIOD = 3
-
 # Amounts are assumed to vary by about a tenth at least, even on a perfectly regular account.
 MIN_LOG_VARIANCE = 0.01
 
 # Scores are negative log-likelihoods; this one is about as rare as one in twenty thousand.
 UNUSUAL_SCORE = 10.0
 
-_PERIODS = range(24 // HOURS_PER_PERIOD)
+# The aspects with a fixed number of classes: that number, and a transaction's class from 0.
+_CLASSES = {"hour": (8, "int(hour(occurred_at) DIV 3)"), "sign": (2, "int(amount_cents > 0)")}
+
+_SHOWN = ("id", "client_id", "account_id", "method", "amount_cents", "occurred_at")
 
 
 def score_transactions(transactions: DataFrame) -> DataFrame:
     """Give each transaction a score per aspect, their sum, and the aspect that stands out most."""
     rows = materialize(
         transactions.selectExpr(
-            "id",
-            "client_id",
-            "account_id",
-            "method",
-            "amount_cents",
-            "occurred_at",
-            "sign(amount_cents) * log1p(abs(amount_cents)) AS size",
-            f"int(hour(occurred_at) DIV {HOURS_PER_PERIOD}) AS period",
+            *_SHOWN,
+            "if(amount_cents = 0, NULL, ln(abs(amount_cents))) AS size",
+            *(f"{own} AS {aspect}_class" for aspect, (_, own) in _CLASSES.items()),
         )
     )
-    per_period = f"array({', '.join(f'count_if(period = {period})' for period in _PERIODS)})"
-    total, mean, variance, periods = rows.selectExpr(
-        "greatest(count(*), 1)", "coalesce(avg(size), 0)", "coalesce(var_pop(size), 0)", per_period
-    ).first()
-
-    accounts = rows.groupBy("account_id").agg(
-        F.expr("count(*) - 1 AS others"),
-        F.expr("sum(size) AS size_sum"),
-        F.expr("sum(size * size) AS square_sum"),
-        F.expr(f"{per_period} AS period_counts"),
-    )
-    habits = rows.groupBy("account_id", "method").agg(F.expr("count(*) AS method_count"))
-    methods = rows.groupBy("method").agg(F.expr(f"count(*) / {total} AS method_share"))
-    compared = lookup(rows, accounts, ["account_id"])
-    compared = lookup(lookup(compared, habits, ["account_id", "method"]), methods, ["method"])
-
-    def blended(own_sum: str, general: str) -> str:
-        return f"(({own_sum} + {PRIOR_WEIGHT} * {general}) / (others + {PRIOR_WEIGHT}))"
-
-    usual_size = blended("size_sum - size", double(mean))
-    usual_square = blended("square_sum - size * size", double(variance + mean * mean))
-    spread = f"greatest({usual_square} - pow({usual_size}, 2), {double(MIN_LOG_VARIANCE)})"
-    period_share = f"array({', '.join(double(count / total) for count in periods)})[period]"
-    scores = {
-        "amount": f"pow(size - {usual_size}, 2) / (2 * {spread})",
-        "method": f"-ln({blended('method_count - 1', 'method_share')})",
-        "hour": f"-ln({blended('period_counts[period] - 1', period_share)})",
-    }
+    general = rows.agg(*_habits()).first()
+    own_methods = rows.groupBy("account_id", "method").agg(F.count("*").alias("method_count"))
+    all_methods = rows.groupBy("method").agg(F.count("*").alias("general_method_count"))
+    compared = lookup(rows, rows.groupBy("account_id").agg(*_habits()), ["account_id"])
+    compared = lookup(compared, own_methods, ["account_id", "method"])
+    compared = lookup(compared, all_methods, ["method"])
+
+    scores = _scores(general)
     ranked = ", ".join(f"struct({name}_score AS score, '{name}' AS aspect)" for name in scores)
     return (
-        compared.selectExpr(
-            *rows.drop("size", "period").columns,
-            *(f"{score} AS {name}_score" for name, score in scores.items()),
-        )
-        .selectExpr("*", "amount_score + method_score + hour_score AS anomaly_score")
-        .selectExpr(
-            "*",
-            f"greatest({ranked}).aspect AS main_reason",
-            f"anomaly_score >= {double(UNUSUAL_SCORE)} AS is_unusual",
-        )
+        compared.selectExpr(*_SHOWN, *(f"{sql} AS {name}_score" for name, sql in scores.items()))
+        .withColumn("anomaly_score", sum(F.col(f"{name}_score") for name in scores))
+        .withColumn("main_reason", F.expr(f"greatest({ranked}).aspect"))
+        .withColumn("is_unusual", F.col("anomaly_score") >= UNUSUAL_SCORE)
     )
+
+
+def _habits() -> list[Column]:
+    class_counts = (
+        F.array(*(F.count_if(F.col(f"{aspect}_class") == no) for no in range(classes)))
+        .alias(f"{aspect}_counts")
+        for aspect, (classes, _) in _CLASSES.items()
+    )
+    return [
+        F.expr("count(*) AS payments"),
+        F.expr("count(size) AS sizes"),
+        F.expr("coalesce(sum(size), 0) AS size_sum"),
+        F.expr("coalesce(sum(size * size), 0) AS square_sum"),
+        *class_counts,
+    ]
+
+
+def _scores(general: Row) -> dict[str, str]:
+    """SQL for each aspect's score, from a row that carries its account's habits."""
+
+    def mean(others_sum: str, general_sum: str, count: str) -> str:
+        prior = f"{PRIOR_WEIGHT} * {general_sum} / {max(general[count], 1)}"
+        return f"(({others_sum} + {prior}) / ({count} - 1 + {PRIOR_WEIGHT}))"
+
+    usual_size = mean("size_sum - size", double(general.size_sum), "sizes")
+    usual_square = mean("square_sum - size * size", double(general.square_sum), "sizes")
+    variance = f"greatest({usual_square} - pow({usual_size}, 2), {double(MIN_LOG_VARIANCE)})"
+    scores = {
+        "amount": f"coalesce(pow(size - {usual_size}, 2) / (2 * {variance}), 0)",
+        "method": f"-ln({mean('method_count - 1', 'general_method_count', 'payments')})",
+    }
+    for aspect in _CLASSES:
+        counts, at = f"{aspect}_counts", f"[{aspect}_class]"
+        in_general = f"array({', '.join(map(double, general[counts]))}){at}"
+        scores[aspect] = f"-ln({mean(f'{counts}{at} - 1', in_general, 'payments')})"
+    return scores

@@ -1,10 +1,11 @@
-"""Learning from the data: event types, hourly load, kinds of client, and unusual payments."""
+"""Learning from the data: event types, load, kinds of client and of error, unusual payments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.learning import anomalies, event_types, load_forecast, segments
+from sluiceway.learning.error_templates import mine_templates
 from sluiceway.operators import banking
 from sluiceway.plans.inputs import DataFolder
 from sluiceway.sources.tables import no_rows
@@ -29,6 +30,11 @@ def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_clients(DataFolder(spark, data_dir).table("stored_events"))
 
 
+def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's error texts as recurring templates, with counts and examples; new ones flagged."""
+    return mine_templates(DataFolder(spark, data_dir).for_parsing("handler_logs"))
+
+
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction's amount, method and hour are for its account."""
     return anomalies.score_transactions(banking.transactions(DataFolder(spark, data_dir).silver()))

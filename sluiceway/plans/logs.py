@@ -33,8 +33,3 @@ def zero_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a client's retries followed each other within five minutes."""
     return reports.retry_bursts(DataFolder(spark, data_dir).log())
-
-
-def error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log's error texts as recurring templates, with counts and examples; new ones flagged."""
-    return reports.error_templates(DataFolder(spark, data_dir).for_parsing("handler_logs"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions import jsons
-from sluiceway.operators.audit import with_log_members
 from sluiceway.operators.keyed import lookup
 from sluiceway.operators.percentiles import percentile, ranked_histogram
 from sluiceway.operators.reuse import materialize
@@ -22,22 +20,6 @@ RANK_ACCURACY = 2_000
 BURST_GAP_MICROS = 5 * 60 * 1_000_000
 BURST_MIN_RETRIES = 3
 
-# An error template is new if it first appeared within this time before the latest error.
-NEW_TEMPLATE_WITHIN = "INTERVAL 7 DAYS"
-
-# The audit record's members that hold free text about a failure.
-_ERROR_MEMBERS = ("error", "dynamodb_error", "error_sending_to_dlq")
-
-# What varies between occurrences of one error, in the order in which it is masked.
-_ERROR_MASKS = (
-    (r"""(?<!\w)(?:'[^']*+'|"[^"]*+")""", "<text>"),
-    (r"(?<!\S)/\S*+", "<path>"),
-    (r"(?<![\w.-])-?[0-9]++(?:\.[0-9]++)?(?![\w-])", "<number>"),
-    (r"(?<![\w-])(?=[\w-]*[0-9])[\w-]{6,}+", "<id>"),
-    (r"\b[A-Z]++(?:_[A-Z0-9]++)++\b|(?<=by contract )\S++", "<name>"),
-    (r"\s++", " "),
-)
-
 
 def processing_times(log: DataFrame) -> DataFrame:
     """Handling time per day, event type and status, with exact percentiles."""
@@ -174,40 +156,3 @@ def retry_bursts(log: DataFrame) -> DataFrame:
         )
         .where(F.col("retries") >= BURST_MIN_RETRIES)
     )
-
-
-def error_templates(log_lines: DataFrame) -> DataFrame:
-    """The log's error texts grouped by what is left when values are masked.
-
-    Each template has its count and share, whom it hit, when it was seen, its most recent text as
-    an example, and ``is_new`` if it only appeared in the last week of the log.
-    """
-    texts = ", ".join(f"'{name}', {jsons.string(f'members.{name}')}" for name in _ERROR_MEMBERS)
-    template = F.col("text")
-    for pattern, mask in _ERROR_MASKS:
-        template = F.regexp_replace(template, pattern, mask)
-    templates = materialize(
-        with_log_members(log_lines, ["client_id", *_ERROR_MEMBERS])
-        .selectExpr(
-            "entry_id",
-            "logged_at",
-            f"{jsons.string('members.client_id')} AS client_id",
-            f"explode(map({texts})) AS (source, text)",
-        )
-        .where("text IS NOT NULL")
-        .distinct()
-        .groupBy("source", F.trim(template).alias("template"))
-        .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("count(DISTINCT nullif(client_id, '')) AS client_count"),
-            F.expr("min(logged_at) AS first_seen"),
-            F.expr("max(logged_at) AS last_seen"),
-            F.expr("max_by(text, struct(logged_at, entry_id)) AS example"),
-        )
-    )
-    overall = templates.agg(F.expr("struct(sum(occurrences) AS total, max(last_seen) AS latest)"))
-    return templates.withColumn("overall", overall.scalar()).selectExpr(
-        *templates.columns,
-        "occurrences / overall.total AS share",
-        f"first_seen > overall.latest - {NEW_TEMPLATE_WITHIN} AS is_new",
-    )

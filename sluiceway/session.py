@@ -20,14 +20,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These only affect speed, and a session's own choices take precedence.
-TUNING = {
-    # A megabyte of shuffled rows is still a lot of JSON to parse, or of day folders to write.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The JVM never compiles a longer method; Spark then generates several short ones instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Long-running streams checkpoint in every batch; Spark frees those files once unused.
@@ -50,10 +42,14 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Its readers do this themselves."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    # Day folders are listed by one task per core, not one task per folder.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    return set_defaults(spark, TUNING | listing)
+    cores = spark.sparkContext.defaultParallelism
+    tuning = {
+        # A megabyte of shuffled rows is still a lot of JSON to parse, or of day folders to write.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Day folders are listed by one task per core, not one task per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 8)),
+    }
+    return set_defaults(spark, tuning)
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

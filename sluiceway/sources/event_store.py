@@ -42,8 +42,8 @@ class EventStore(VersionedTable):
         """Insert, for each key that is absent, the offered message that came first.
 
         Returns the events that the batch has inserted. Putting it again inserts nothing and
-        returns the same events. ``batch_rows`` is the counted size of ``offered``, from callers
-        that have staged it.
+        returns the same events. ``batch_rows`` is a counted upper bound on the rows of
+        ``offered``, from callers that have staged them.
         """
         taken = self.read().select(*EVENT_KEY)
         if batch_rows is not None and batch_rows <= BROADCAST_BATCH_ROWS:

@@ -12,9 +12,9 @@ from statistics import fmean
 
 from sluiceway.learning import load_forecast
 from sluiceway.learning.anomalies import score_transactions
+from sluiceway.learning.error_templates import mine_templates
 from sluiceway.learning.segments import SHARES, segment_clients
-from sluiceway.plans import learning, logs
-from sluiceway.reports.logs import error_templates
+from sluiceway.plans import learning
 from tests.models import intake, payloads, values
 from tests.models.logs import parse_audit_logs
 from tests.support import START, frame, listed, rows_of, stored_event
@@ -109,12 +109,13 @@ def test_planted_oddities_get_the_highest_scores(spark):
         payment("amount", "small", 900_000, "PIX", 10),
         payment("method", "small", 2_000, "TED", 10),
         payment("hour", "small", 2_000, "PIX", 22),
+        payment("sign", "small", -2_000, "PIX", 10),
     ]
     columns = ["id", "client_id", "account_id", "method", "amount_cents", "occurred_at"]
     scored = score_transactions(spark.createDataFrame(usual + planted, columns))
-    top = listed(scored, "-anomaly_score", "id", "main_reason")[:3]
+    top = listed(scored, "-anomaly_score", "id", "main_reason")[:4]
     assert {(name, reason) for _, name, reason in top} == {(row[0], row[0]) for row in planted}
-    assert listed(scored.where("is_unusual"), "id") == ["amount"]
+    assert listed(scored.where("is_unusual"), "id") == ["amount", "sign"]
 
 
 def test_every_transaction_gets_a_finite_score(spark, tables):
@@ -129,6 +130,7 @@ def test_errors_that_differ_only_in_their_values_share_a_template(spark):
         day: f"request 7f3a{day:04} to '{day}x' failed after {day} tries" for day in range(30)
     }
     errors[30] = "disk is full"
+    errors |= {-no: f"host {'x' * no} is down" for no in range(1, 13)}
     lines = [
         {
             "entry_id": day,
@@ -137,14 +139,15 @@ def test_errors_that_differ_only_in_their_values_share_a_template(spark):
         }
         for day, error in errors.items()
     ]
-    templates = error_templates(frame(spark, "handler_logs", lines + lines))
+    templates = mine_templates(frame(spark, "handler_logs", lines + lines))
     assert listed(templates, "template", "occurrences", "is_new", "example") == [
         ("disk is full", 1, True, errors[30]),
+        ("host <word> is down", 12, False, errors[-1]),
         ("request <id> to <text> failed after <number> tries", 30, False, errors[29]),
     ]
 
 
 def test_every_logged_error_falls_under_one_template(spark, tables):
-    templates = logs.error_templates(spark, tables.folder).where("source = 'error'")
+    templates = learning.error_templates(spark, tables.folder).where("source = 'error'")
     logged = sum(row["error"] is not None for row in parse_audit_logs(tables))
     assert sum(listed(templates, "occurrences")) == logged
