@@ -21,14 +21,15 @@ from sluiceway.jobs.triage import TriageInputs, TriageOutputs, run_triage
 from sluiceway.operators.triage import Redelivery
 from sluiceway.plans import catalogue
 from sluiceway.reports.dead_letters import peek
+from sluiceway.schemas import CHANGE_LINES
 from sluiceway.session import build_session
 from sluiceway.sources import catalog, raw_zone
 from sluiceway.sources.event_store import EventStore
-from sluiceway.sources.messages import LAYOUTS, read_messages
+from sluiceway.sources.messages import LAYOUTS, read_messages, stream_messages
 from sluiceway.sources.registry_table import RegistryTable, load_registry, read_contract_files
 from sluiceway.sources.silver_table import SilverTable
+from sluiceway.sources.tables import stream_files
 from sluiceway.streaming import intake, lake
-from sluiceway.streaming.runtime import Pace
 
 _OPTIONS: dict[str, dict] = {
     "name": {"choices": catalogue.queries(), "metavar": "NAME", "help": "see 'list'"},
@@ -103,8 +104,11 @@ def _triage(spark: SparkSession, args: Namespace) -> None:
 def _triage_stream(spark: SparkSession, args: Namespace) -> None:
     """Triage message files as they arrive."""
     inputs, outputs, queue = _triage_setup(args)
-    pace = Pace(args.interval, args.max_files)
-    intake.start_triage(spark, inputs, outputs, args.checkpoint, pace, queue).awaitTermination()
+    deliveries = stream_messages(spark, args.messages, args.layout, args.max_files)
+    registry, faults = inputs.load_contracts(spark), inputs.read_faults(spark)
+    intake.start_triage(
+        deliveries, registry, faults, outputs, args.checkpoint, args.interval, queue
+    ).awaitTermination()
 
 
 @_command("flow", "--messages --contracts --output --lake --batch-id", f"{_INTAKE} --table")
@@ -145,8 +149,8 @@ def _compact_store(spark: SparkSession, args: Namespace) -> None:
 @_command("land", "--feed --lake --checkpoint", _PACE)
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Append a change feed to the lake's raw zone."""
-    pace = Pace(args.interval, args.max_files)
-    lake.start_landing(spark, args.feed, args.lake, args.checkpoint, pace).awaitTermination()
+    lines = stream_files(spark, args.feed, CHANGE_LINES, args.max_files)
+    lake.start_landing(lines, args.lake, args.checkpoint, args.interval).awaitTermination()
 
 
 @_command("compact-raw", "--raw --output")

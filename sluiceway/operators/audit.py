@@ -15,9 +15,9 @@ AUDIT_MESSAGE = "message processed"
 AUDIT_RECORDS = (
     "time timestamp, level string, msg string, duration_ms bigint, message_id string, "
     "client_id string, event_id string, event_type string, processing_decision string, "
-    "status string, error string, is_idempotency_error boolean, is_retryable boolean, "
-    "sent_to_dlq boolean, error_sending_to_dlq string, receive_no int, reason string, "
-    "redeliver boolean, outcome string, settled_at timestamp"
+    "status string, error string, dynamodb_error string, is_idempotency_error boolean, "
+    "is_retryable boolean, sent_to_dlq boolean, error_sending_to_dlq string, receive_no int, "
+    "reason string, redeliver boolean, outcome string, settled_at timestamp"
 )
 
 _ERROR = """CASE reason
@@ -47,6 +47,7 @@ def audit_records(
         "if(reason = 'malformed', NULL, decision) AS processing_decision",
         "if(decision = 'ACK', 'SUCCESS', 'FAILED') AS status",
         f"{_ERROR} AS error",
+        "if(reason IN ('store_retryable', 'store_fatal'), store_error, NULL) AS dynamodb_error",
         "decision = 'ACK' AND NOT stored AS is_idempotency_error",
         "reason = 'store_retryable' AS is_retryable",
         "decision = 'TO_DLQ' AS sent_to_dlq",

@@ -34,7 +34,9 @@ def from_changes(latest: DataFrame, processed_at: datetime) -> DataFrame:
         "processed_at": F.lit(processed_at),
         "state": F.expr(f"if({IS_REMOVAL}, 'removed', 'live')"),
     }
-    return with_day_parts(latest.withColumns(columns))
+    # Removals are few and small, so those of a month share one folder, as its day 0.
+    dated = with_day_parts(latest.withColumns(columns))
+    return dated.withColumn("day", F.expr("if(state = 'live', day, 0)"))
 
 
 def from_snapshot(snapshot: DataFrame) -> DataFrame:

@@ -78,9 +78,9 @@ class DataFolder:
     def settled(self) -> DataFrame:
         return settle(self.judged(), self.table("call_faults"))
 
-    def triage_inputs(self, messages: str | None = None) -> TriageInputs:
+    def triage_inputs(self) -> TriageInputs:
         return TriageInputs(
-            messages=messages or self.location("queue_messages"),
+            messages=self.location("queue_messages"),
             contracts=self.location("event_contracts"),
             faults=self.location("call_faults"),
         )

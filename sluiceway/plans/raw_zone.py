@@ -27,7 +27,7 @@ def land_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "landing")
     feed = DataFolder(spark, data_dir).replay("change_lines", workspace)
     lake = workspace.path("lake")
-    run_per_load(partial(start_landing, spark, feed.inbox, lake), feed)
+    run_per_load(partial(start_landing, feed.stream(), lake), feed)
 
     def lines(zone: str) -> DataFrame:
         return raw_zone.read_lines(spark, f"{lake}/{zone}").withColumn("zone", F.lit(zone))

@@ -70,7 +70,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current from the feed as a stream, with deletes; returns the final table."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "latest_state")
     feed, path = data.replay("change_lines", workspace), workspace.path("silver")
-    run_per_load(partial(start_latest_state, spark, feed.inbox, path), feed)
+    run_per_load(partial(start_latest_state, feed.stream(), path), feed)
     return SilverTable(spark, path).rows().select(*_STATE, *DAY_COLUMNS)
 
 

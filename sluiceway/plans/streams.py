@@ -7,19 +7,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.jobs.registry import seed_registry
-from sluiceway.jobs.triage import TriageInputs, TriageOutputs, read_audit
+from sluiceway.jobs.triage import TriageOutputs, read_audit
 from sluiceway.operators.audit import settlements
 from sluiceway.plans.inputs import DataFolder
 from sluiceway.schemas import EVENT_KEY
 from sluiceway.sources.batches import read_batches
 from sluiceway.sources.event_store import EventStore
-from sluiceway.sources.registry_table import RegistryTable
+from sluiceway.sources.registry_table import RegistryTable, load_registry
 from sluiceway.sources.workspace import Workspace
 from sluiceway.streaming import intake, lake, monitoring
 from sluiceway.streaming.replay import Replay, even_cuts, run_per_load
-from sluiceway.streaming.runtime import Pace
 
 CONTRACT_ROLLOUT_AT = datetime(2025, 1, 10, tzinfo=UTC)
 
@@ -29,8 +29,9 @@ def triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "triage_stream")
     queue = data.replay("queue_messages", workspace)
     data.restore_store(workspace)
-    inputs, outputs = data.triage_inputs(queue.inbox), TriageOutputs.under(workspace.root)
-    run_per_load(partial(intake.start_triage, spark, inputs, outputs), queue)
+    inputs = (queue.stream(), data.registry(), data.table("call_faults"))
+    outputs = TriageOutputs.under(workspace.root)
+    run_per_load(partial(intake.start_triage, *inputs, outputs), queue)
     return settlements(read_audit(spark, outputs.audit)).drop("settled_at")
 
 
@@ -38,8 +39,8 @@ def stream_conditional_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each valid event of the stream exactly once; returns the store afterwards."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "put_stream")
     queue = data.replay("queue_messages", workspace)
-    inputs, path = data.triage_inputs(queue.inbox), data.restore_store(workspace).path
-    run_per_load(partial(intake.start_conditional_put, spark, inputs, path), queue)
+    inputs, path = (queue.stream(), data.registry()), data.restore_store(workspace).path
+    run_per_load(partial(intake.start_conditional_put, *inputs, path), queue)
     events = EventStore(spark, path).read().withColumn("is_new", F.col("message_id").isNotNull())
     return events.select(*EVENT_KEY, "id", "is_new", "message_id", "event_type", "payload")
 
@@ -48,16 +49,16 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that pass when resends of a key are suppressed for an hour."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "resends")
     queue, path = data.replay("queue_messages", workspace), workspace.path("passed")
-    run_per_load(partial(intake.start_resend_filter, spark, queue.inbox, path), queue)
+    run_per_load(partial(intake.start_resend_filter, queue.stream(), path), queue)
     return read_batches(spark, path, intake.FIRST_SENDS).drop("batch")
 
 
 def stream_outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """First receives by outcome for each minute of sending, counted live."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "counters")
-    queue = data.replay("queue_messages", workspace)
-    inputs, path = data.triage_inputs(queue.inbox), workspace.path("counters")
-    run_per_load(partial(monitoring.start_outcome_counters, spark, inputs, path), queue)
+    queue, path = data.replay("queue_messages", workspace), workspace.path("counters")
+    inputs = (queue.stream(), data.registry(), data.table("call_faults"))
+    run_per_load(partial(monitoring.start_outcome_counters, *inputs, path), queue)
     return monitoring.read_outcome_counters(spark, path)
 
 
@@ -74,11 +75,14 @@ def stream_contract_restart(
     cuts = [*even_cuts(early, "sent_at", loads=2), round(restart_at.timestamp() * 1_000_000)]
     queue = Replay(data.deliveries(), "sent_at", cuts, workspace.path("queue"))
     registry = RegistryTable.from_export(data.table("event_contracts"), workspace.path("registry"))
-    inputs, path = TriageInputs(queue.inbox, registry.path), workspace.path("verdicts")
-    start = partial(intake.start_validator, spark, inputs, path, queue.checkpoint)
+    path = workspace.path("verdicts")
+
+    def start(run_no: int, interval: str | None = None) -> StreamingQuery:
+        inputs = (queue.stream(), load_registry(spark, registry.path))
+        return intake.start_validator(*inputs, run_no, path, queue.checkpoint, interval)
 
     queue.deliver(0)
-    first_run = start(run_no=1, pace=Pace("50 milliseconds"))
+    first_run = start(run_no=1, interval="50 milliseconds")
     try:
         first_run.processAllAvailable()
         seed_registry(registry, data.table("contract_files"))
@@ -98,7 +102,7 @@ def stream_client_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the change feed out to the clients; returns what each outbox received."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "fanout")
     feed, path = data.replay("change_lines", workspace), workspace.path("outboxes")
-    run_per_load(partial(lake.start_fanout, spark, feed.inbox, path), feed)
+    run_per_load(partial(lake.start_fanout, feed.stream(), path), feed)
     return lake.outbox_totals(spark, path)
 
 
@@ -107,7 +111,7 @@ def stream_lake_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "latency")
     log, feed = data.replay("handler_logs", workspace), data.replay("change_lines", workspace)
     path = workspace.path("latency")
-    start = partial(monitoring.start_lake_latency, spark, log.inbox, feed.inbox, path)
+    start = partial(monitoring.start_lake_latency, log.stream(), feed.stream(), path)
     run_per_load(start, log, feed)
     return monitoring.read_lake_latency(spark, path)
 
@@ -116,5 +120,5 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding one-hour windows of the audit log, flagged where most receives failed."""
     data, workspace = DataFolder(spark, data_dir), Workspace(spark, "alerts")
     log, path = data.replay("handler_logs", workspace), workspace.path("windows")
-    run_per_load(partial(monitoring.start_failure_alerts, spark, log.inbox, path), log)
+    run_per_load(partial(monitoring.start_failure_alerts, log.stream(), path), log)
     return monitoring.read_failure_alerts(spark, path)

@@ -146,7 +146,7 @@ def trials(deliveries: DataFrame, contract_files: DataFrame) -> DataFrame:
     entries = files.loadable_entries(contract_files)
     drafts = [entry for entry in collect_contracts(entries) if files.is_valid(entry.schema_json)]
     tests = defaultdict(list)
-    for no, draft in enumerate(drafts):
+    for no, draft in enumerate(drafts, 1):
         schema = Contract.parse(spark, draft.event_type, draft.schema_json).schema
         tests[draft.event_type].append(f"{no}, {compiler.conforms(schema, 'document')}")
     by_type = {event_type: f"map({', '.join(pairs)})" for event_type, pairs in tests.items()}
@@ -167,10 +167,13 @@ def trials(deliveries: DataFrame, contract_files: DataFrame) -> DataFrame:
             F.expr("min(if(passes, NULL, message_id)) AS first_failed_message_id"),
         )
     )
-    numbered = spark.createDataFrame(
-        [(no, one.file_name, one.entry_no, one.event_type) for no, one in enumerate(drafts)],
-        "draft_no int, file_name string, entry_no int, event_type string",
-    )
+    names = text_array(f"{draft.entry_no} {draft.file_name}" for draft in drafts)
+    numbered = entries.selectExpr(
+        "file_name",
+        "entry_no",
+        "event_type",
+        f"array_position({names}, concat_ws(' ', entry_no, file_name)) AS draft_no",
+    ).where("draft_no > 0")
     return numbered.join(scores, "draft_no", "left").drop("draft_no").fillna(0)
 
 

@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Long-running streams checkpoint in every batch; Spark frees those files once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A triage batch runs more generated classes than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.schemas import REOFFERED_MESSAGES
 from sluiceway.session import configure
-from sluiceway.sources.tables import read_spread
+from sluiceway.sources.tables import read_spread, stream_files
 
 _SQS_EVENTS = """Records array<struct<
     messageId: string,
@@ -32,11 +32,17 @@ def read_messages(spark: SparkSession, path: str, layout: str = "parquet") -> Da
     """The messages at ``path``, with the number of earlier receives where that is known."""
     if layout == "parquet":
         return read_spread(spark, path, REOFFERED_MESSAGES)
-    return as_messages(configure(spark).read.load(path, **LAYOUTS[layout]), layout)
+    return _as_messages(configure(spark).read.load(path, **LAYOUTS[layout]), layout)
 
 
-def as_messages(rows: DataFrame, layout: str) -> DataFrame:
-    """Rows that were read in ``layout``, from files or a stream, as messages."""
+def stream_messages(
+    spark: SparkSession, path: str, layout: str = "parquet", max_files: int | None = None
+) -> DataFrame:
+    """The messages in the files that appear below ``path``, as a stream."""
+    return _as_messages(stream_files(spark, path, max_files=max_files, **LAYOUTS[layout]), layout)
+
+
+def _as_messages(rows: DataFrame, layout: str) -> DataFrame:
     if layout != "sqs":
         return rows
     return rows.selectExpr("inline(Records)").selectExpr(

@@ -1,4 +1,4 @@
-"""Input tables, read with their declared schemas."""
+"""Input tables and streams, read with their declared schemas."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ MIN_BYTES_PER_TASK = 128 * 1024
 # The usual size of a Parquet row group, the smallest unit that a scan can give to a task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# By default a stream passes over files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_files(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     return configure(spark).read.schema(schema).format(fmt).load(path)
@@ -33,6 +36,19 @@ def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.repartition(tasks, F.col("_metadata.row_index")).select(rows.columns)
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None, **options: str
+) -> DataFrame:
+    """The files that appear below ``path``, at any depth and at most ``max_files`` per batch.
+
+    They are Parquet unless the reader ``options`` give another ``format``.
+    """
+    reader = configure(spark).readStream.schema(schema).format("parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(path, recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, **options)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) blank) LIMIT 0")

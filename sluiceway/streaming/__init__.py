@@ -1 +1,6 @@
-"""Structured Streaming jobs. They share their logic with the batch jobs and resume after a stop."""
+"""Structured Streaming jobs. They share their logic with the batch jobs and resume after a stop.
+
+Each takes a streaming DataFrame from any source, where to write, and a checkpoint. With an
+``interval`` such as ``"5 seconds"`` it runs until it is stopped. Without one it takes what has
+arrived and ends, which suits a scheduler.
+"""

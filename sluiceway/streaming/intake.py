@@ -1,71 +1,60 @@
-"""Streams over the message queue. Each loads the contracts once, when it starts."""
+"""Streams over queue deliveries. Changed contracts take effect when a stream is started again."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.jobs.triage import TriageInputs, TriageOutputs, pin_contracts, write_outcomes
+from sluiceway.contracts import Registry
+from sluiceway.jobs.triage import TriageOutputs, pin_contracts, write_outcomes
 from sluiceway.operators.keyed import thin_out
 from sluiceway.operators.triage import Redelivery, settle
 from sluiceway.operators.validation import IS_STORABLE, judge_each, with_envelope
 from sluiceway.schemas import EVENT_KEY
 from sluiceway.sources.event_store import EventStore
-from sluiceway.sources.messages import LAYOUTS, as_messages
 from sluiceway.sources.workspace import staged
-from sluiceway.streaming.runtime import (
-    Pace,
-    first_sightings,
-    read_stream,
-    start_batches,
-    start_publishing,
-)
+from sluiceway.streaming.runtime import first_sightings, start_batches, start_publishing
 
 VERDICTS = "message_id string, event_type string, run_no int, verdict string"
 FIRST_SENDS = "message_id string, client_id string, event_id string, sent_at timestamp"
 
 
-def delivery_stream(spark: SparkSession, path: str, layout: str, pace: Pace) -> DataFrame:
-    return as_messages(read_stream(spark, path, pace, **LAYOUTS[layout]), layout)
-
-
-def judged_stream(
-    spark: SparkSession, inputs: TriageInputs, pace: Pace, *columns: str
-) -> DataFrame:
-    """Each message once, with its verdict under the contracts as they are now and ``columns``."""
-    deliveries = delivery_stream(spark, inputs.messages, inputs.layout, pace)
-    judged = judge_each(deliveries, inputs.load_contracts(spark))
-    return first_sightings(judged.select("message_id", "verdict", *columns), ["message_id"])
+def judged_stream(deliveries: DataFrame, registry: Registry, *columns: str) -> DataFrame:
+    """Each message once, with its id, its verdict and ``columns``."""
+    judged = judge_each(deliveries, registry).select("message_id", "verdict", *columns)
+    return first_sightings(judged, ["message_id"])
 
 
 def start_triage(
-    spark: SparkSession,
-    inputs: TriageInputs,
+    deliveries: DataFrame,
+    registry: Registry,
+    faults: DataFrame,
     outputs: TriageOutputs,
     checkpoint: str,
-    pace: Pace = Pace(),
+    interval: str | None = None,
     queue: Redelivery = Redelivery(),
 ) -> StreamingQuery:
     """Triage messages as they arrive, receiving each until it is settled."""
-    registry = inputs.load_contracts(spark)
 
     def handle(messages: DataFrame, batch_id: str) -> None:
-        session = messages.sparkSession
-        judged = judge_each(messages, pin_contracts(session, registry, outputs, batch_id))
-        write_outcomes(settle(judged, inputs.read_faults(session), queue), outputs, batch_id, queue)
+        contracts = pin_contracts(messages.sparkSession, registry, outputs, batch_id)
+        settled = settle(judge_each(messages, contracts), faults, queue)
+        write_outcomes(settled, outputs, batch_id, queue)
 
-    deliveries = delivery_stream(spark, inputs.messages, inputs.layout, pace)
-    return start_batches(first_sightings(deliveries, ["message_id"]), handle, checkpoint, pace)
+    return start_batches(first_sightings(deliveries, ["message_id"]), handle, checkpoint, interval)
 
 
 def start_conditional_put(
-    spark: SparkSession, inputs: TriageInputs, store_path: str, checkpoint: str, pace: Pace = Pace()
+    deliveries: DataFrame,
+    registry: Registry,
+    store_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Store each valid event once. The store itself is the memory, so the stream has no state."""
-    deliveries = delivery_stream(spark, inputs.messages, inputs.layout, pace)
     storable = (
-        judge_each(deliveries, inputs.load_contracts(spark))
+        judge_each(deliveries, registry)
         .where(IS_STORABLE)
         .select("message_id", "sent_at", *EVENT_KEY, "event_type", "body")
     )
@@ -75,44 +64,38 @@ def start_conditional_put(
             store = EventStore(batch.sparkSession, store_path)
             store.put(offered, batch_id, batch_rows=offered.count())
 
-    return start_batches(storable, handle, checkpoint, pace)
+    return start_batches(storable, handle, checkpoint, interval)
 
 
 def start_validator(
-    spark: SparkSession,
-    inputs: TriageInputs,
+    deliveries: DataFrame,
+    registry: Registry,
+    run_no: int,
     path: str,
     checkpoint: str,
-    run_no: int,
-    pace: Pace = Pace(),
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish each message's verdict. Changed contracts take effect at the next start."""
-    verdicts = judged_stream(spark, inputs, pace, "event_type").withColumn("run_no", F.lit(run_no))
-    return start_publishing(verdicts, path, checkpoint, pace)
+    """Publish each message's verdict, once, with the number of the run that gave it."""
+    verdicts = judged_stream(deliveries, registry, "event_type").withColumn("run_no", F.lit(run_no))
+    return start_publishing(verdicts, path, checkpoint, interval)
 
 
 def start_resend_filter(
-    spark: SparkSession,
-    messages_path: str,
+    deliveries: DataFrame,
     path: str,
     checkpoint: str,
-    pace: Pace = Pace(),
+    interval: str | None = None,
     memory: str = "1 hour",
-    layout: str = "parquet",
 ) -> StreamingQuery:
     """Pass the first message of each event key and suppress its resends for ``memory``.
 
     Old keys are forgotten, so the state stays small. This suits feeds that come in order of
     sending: a message that is more than ``memory`` late is suppressed as well.
     """
-    keyed = (
-        with_envelope(delivery_stream(spark, messages_path, layout, pace))
-        .where("event_id != ''")
-        .select("message_id", *EVENT_KEY, "sent_at")
-    )
+    keyed = with_envelope(deliveries).where("event_id != ''")
     first_sends = (
-        thin_out(keyed, EVENT_KEY)
+        thin_out(keyed.select("message_id", *EVENT_KEY, "sent_at"), EVENT_KEY)
         .withWatermark("sent_at", memory)
         .dropDuplicatesWithinWatermark(EVENT_KEY)
     )
-    return start_publishing(first_sends, path, checkpoint, pace)
+    return start_publishing(first_sends, path, checkpoint, interval)

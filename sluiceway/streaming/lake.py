@@ -1,4 +1,4 @@
-"""Streams over the change feed."""
+"""Streams over the lines of the change feed, shaped like ``schemas.CHANGE_LINES``."""
 
 from __future__ import annotations
 
@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sluiceway.functions import jsons
 from sluiceway.jobs.silver import merge_lines
 from sluiceway.operators import changes
-from sluiceway.schemas import CHANGE_LINES
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import clustered, read_batches
 from sluiceway.sources.catalog import register_silver
 from sluiceway.sources.silver_table import SilverTable
-from sluiceway.streaming.runtime import Pace, first_sightings, publish, read_stream, start_batches
+from sluiceway.sources.tables import stream_files
+from sluiceway.streaming.runtime import first_sightings, publish, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -33,26 +33,33 @@ OUTBOX = "client_id string, event_name string, event_timestamp bigint, piece str
 
 
 def start_landing(
-    spark: SparkSession, feed_path: str, lake: str, checkpoint: str, pace: Pace = Pace()
+    lines: DataFrame, lake: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the feed's pieces to the lake's raw zone, or its error zone, by arrival day."""
-    raw_zone.create_zones(spark, lake)
-    pieces = changes.split_lines(read_stream(spark, feed_path, pace, CHANGE_LINES))
+    raw_zone.create_zones(lines.sparkSession, lake)
+    pieces = changes.split_lines(lines)
     is_object = jsons.is_object(jsons.parse("piece"))
     return start_batches(
         pieces.selectExpr("arrived_at", "piece", f"{is_object} AS is_object"),
         lambda batch, batch_id: raw_zone.land(batch, lake, batch_id),
         checkpoint,
-        pace,
+        interval,
     )
 
 
 def start_latest_state(
-    spark: SparkSession, feed_path: str, silver_path: str, checkpoint: str, pace: Pace = Pace()
+    lines: DataFrame,
+    silver_path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    honour_deletes: bool = True,
 ) -> StreamingQuery:
-    """Keep silver current from the feed, honouring deletes, whatever order records come in."""
-    lines = read_stream(spark, feed_path, pace, CHANGE_LINES)
-    return _start_merging(lines, silver_path, checkpoint, pace, honour_deletes=True)
+    """Keep silver current from the feed, whatever order its records come in."""
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        merge_lines(SilverTable(batch.sparkSession, silver_path), batch, batch_id, honour_deletes)
+
+    return start_batches(lines.select("line_text"), handle, checkpoint, interval)
 
 
 def take_in_new_files(
@@ -66,9 +73,10 @@ def take_in_new_files(
 
     The list of finished files is a streaming checkpoint that lives with the table.
     """
-    files = read_stream(spark, raw_path, Pace(), "line_text string", format="text")
+    files = stream_files(spark, raw_path, "line_text string", format="text")
     bookmark = f"{silver_path}/_bookmark"
-    _start_merging(files, silver_path, bookmark, Pace(), honour_deletes).awaitTermination()
+    merging = start_latest_state(files, silver_path, bookmark, honour_deletes=honour_deletes)
+    merging.awaitTermination()
     register_silver(SilverTable(spark, silver_path), table_name)
 
 
@@ -91,10 +99,10 @@ def refresh_silver(
 
 
 def start_fanout(
-    spark: SparkSession, feed_path: str, outbox_path: str, checkpoint: str, pace: Pace = Pace()
+    lines: DataFrame, outbox_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Deliver each change once to the outbox of its client; without a client, to the outbox ''."""
-    routed = changes.records_of(read_stream(spark, feed_path, pace, CHANGE_LINES)).selectExpr(
+    routed = changes.records_of(lines).selectExpr(
         *changes.IDENTITY, "coalesce(client_id, old_client_id, '') AS client_id", "piece"
     )
     deliveries = (
@@ -107,7 +115,7 @@ def start_fanout(
         by_client = clustered(batch, ["shelf"]).sortWithinPartitions("shelf", "client_id")
         publish(by_client, outbox_path, batch_id, ("shelf",))
 
-    return start_batches(deliveries, handle, checkpoint, pace)
+    return start_batches(deliveries, handle, checkpoint, interval)
 
 
 def read_outboxes(spark: SparkSession, outbox_path: str) -> DataFrame:
@@ -138,12 +146,3 @@ def read_outbox(spark: SparkSession, outbox_path: str, client_id: str) -> DataFr
 
 def _shelf(client_id: Column) -> Column:
     return F.pmod(F.hash(client_id), F.lit(OUTBOX_SHELVES))
-
-
-def _start_merging(
-    lines: DataFrame, silver_path: str, checkpoint: str, pace: Pace, honour_deletes: bool
-) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        merge_lines(SilverTable(batch.sparkSession, silver_path), batch, batch_id, honour_deletes)
-
-    return start_batches(lines.select("line_text"), handle, checkpoint, pace)

@@ -6,24 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.jobs.triage import TriageInputs
+from sluiceway.contracts import Registry
 from sluiceway.operators import changes
 from sluiceway.operators.audit import typed_log_lines
 from sluiceway.operators.keyed import last_per_key, lookup
 from sluiceway.operators.reuse import materialize
 from sluiceway.operators.temporal import least_nearby
 from sluiceway.operators.triage import outcome_counts, receive_once
-from sluiceway.schemas import CHANGE_LINES, EVENT_KEY, LOG_LINES
+from sluiceway.schemas import EVENT_KEY
 from sluiceway.sources.batches import read_batch, read_batches, write_batch
 from sluiceway.streaming.intake import judged_stream
-from sluiceway.streaming.runtime import (
-    Pace,
-    first_sightings,
-    publish,
-    read_stream,
-    start_batches,
-    start_publishing,
-)
+from sluiceway.streaming.runtime import first_sightings, publish, start_batches, start_publishing
 
 # Fewer receives than this in an hour say too little to raise an alert.
 ALERT_MIN_RECORDS = 5
@@ -42,17 +35,22 @@ _DAY_MICROS = 86_400_000_000
 
 
 def start_outcome_counters(
-    spark: SparkSession, inputs: TriageInputs, path: str, checkpoint: str, pace: Pace = Pace()
+    deliveries: DataFrame,
+    registry: Registry,
+    faults: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Count first receives by outcome and minute of sending. Each batch adds its increments."""
 
     def handle(judged: DataFrame, batch_id: str) -> None:
-        handled = receive_once(judged, inputs.read_faults(judged.sparkSession))
+        handled = receive_once(judged, faults)
         minute = F.date_trunc("minute", "sent_at").alias("minute_start")
         publish(handled.groupBy(minute).agg(*outcome_counts()), path, batch_id)
 
-    judged = judged_stream(spark, inputs, pace, "sent_at", "event_id")
-    return start_batches(judged, handle, checkpoint, pace)
+    judged = judged_stream(deliveries, registry, "sent_at", "event_id")
+    return start_batches(judged, handle, checkpoint, interval)
 
 
 def read_outcome_counters(spark: SparkSession, path: str) -> DataFrame:
@@ -63,10 +61,10 @@ def read_outcome_counters(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_failure_alerts(
-    spark: SparkSession, log_path: str, path: str, checkpoint: str, pace: Pace = Pace()
+    log_lines: DataFrame, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Watch one-hour windows, sliding by quarter hours, for a majority of failed receives."""
-    records = typed_log_lines(read_stream(spark, log_path, pace, LOG_LINES)).select(
+    records = typed_log_lines(log_lines).select(
         "entry_id", "logged_at", "status", "decision", "duration_ms"
     )
     windows = (
@@ -84,7 +82,7 @@ def start_failure_alerts(
             f"records >= {ALERT_MIN_RECORDS} AND failed * 2 > records AS alert",
         )
     )
-    return start_publishing(windows, path, checkpoint, pace, "update")
+    return start_publishing(windows, path, checkpoint, interval, "update")
 
 
 def read_failure_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -94,12 +92,11 @@ def read_failure_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_lake_latency(
-    spark: SparkSession,
-    log_path: str,
-    feed_path: str,
+    log_lines: DataFrame,
+    change_lines: DataFrame,
     path: str,
     checkpoint: str,
-    pace: Pace = Pace(),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Match acknowledgements in the log with INSERT records in the feed, whichever comes first.
 
@@ -108,12 +105,12 @@ def start_lake_latency(
     the sightings that are close to one of its own.
     """
     acknowledged = (
-        typed_log_lines(read_stream(spark, log_path, pace, LOG_LINES))
+        typed_log_lines(log_lines)
         .where("decision = 'ACK' AND NOT is_duplicate")
         .selectExpr(*EVENT_KEY, "unix_micros(logged_at) AS micros", "entry_id")
     )
     landed = (
-        changes.records_of(read_stream(spark, feed_path, pace, CHANGE_LINES))
+        changes.records_of(change_lines)
         .where("event_name = 'INSERT'")
         .selectExpr(*EVENT_KEY, "event_timestamp * 1000 AS micros", "arrived_at AS landed_at")
     )
@@ -125,7 +122,7 @@ def start_lake_latency(
         write_batch(_earliest_landings(near), f"{path}/matches", batch_id)
 
     both = acknowledged.unionByName(landed, allowMissingColumns=True)
-    return start_batches(both, handle, checkpoint, pace)
+    return start_batches(both, handle, checkpoint, interval)
 
 
 def read_lake_latency(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.sources.storage import Storage
+from sluiceway.sources.tables import stream_files
 
 LOADS = 3
 
@@ -21,9 +22,10 @@ def even_cuts(rows: DataFrame, time: str, loads: int = LOADS) -> list[int]:
 
 
 class Replay:
-    """The rows of a table, staged as loads in a new ``folder``; ``inbox`` is what a stream reads.
+    """The rows of a table, staged as loads in a new ``folder`` until they go to its ``inbox``.
 
-    Load ``n`` holds the rows whose ``time`` is at or after ``n`` of the ``cuts``.
+    Load ``n`` holds the rows whose ``time`` is at or after ``n`` of the ``cuts``. The files are
+    Parquet, or text files of the column ``as_text``.
     """
 
     def __init__(
@@ -37,6 +39,7 @@ class Replay:
         self.inbox = f"{folder}/inbox"
         self.checkpoint = f"{folder}/checkpoint"
         self.loads = range(len(cuts) + 1)
+        self._rows = rows
         self._staged = f"{folder}/staged"
         self._storage = Storage(rows.sparkSession, folder)
         load = " + ".join(["0", *(f"int(unix_micros({time}) >= {cut}L)" for cut in cuts)])
@@ -44,6 +47,10 @@ class Replay:
         writer.format("text" if as_text else "parquet").save(self._staged)
         self._storage.make_folder(self.inbox)
 
+    def stream(self) -> DataFrame:
+        """The rows of the Parquet loads, as they are delivered."""
+        return stream_files(self._rows.sparkSession, self.inbox, self._rows.schema.toDDL())
+
     def deliver(self, load: int) -> None:
         """Let all files of one load appear in the inbox at once."""
         staged = f"{self._staged}/load={load}"

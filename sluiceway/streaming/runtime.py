@@ -1,11 +1,10 @@
-"""How streams are read and run."""
+"""What all streams share: their state, their batch ids, and writing each batch once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.operators.keyed import thin_out
@@ -22,34 +21,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# By default Spark passes over files that are a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
-
-
-@dataclass(frozen=True)
-class Pace:
-    """How large a stream's batches are and how often they start.
-
-    With an ``interval`` such as ``"5 seconds"`` the stream runs until it is stopped. Without
-    one it takes what has arrived and ends, which suits a scheduler.
-    """
-
-    interval: str | None = None
-    max_files: int | None = None
-
-    def trigger(self) -> dict[str, str | bool]:
-        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
-
-
-def read_stream(
-    spark: SparkSession, path: str, pace: Pace, schema: str, **options: str
-) -> DataFrame:
-    """The files that appear below ``path``, at any depth; Parquet unless ``format`` is given."""
-    reader = configure(spark).readStream.schema(schema).format("parquet")
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    return reader.load(path, recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, **options)
-
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row once. No copy is too late to be recognised, so the state keeps every key."""
@@ -60,7 +31,7 @@ def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
     checkpoint: str,
-    pace: Pace,
+    interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that calls ``handle(rows, batch_id)``, possibly twice for one batch.
@@ -77,7 +48,8 @@ def start_batches(
         handle(rows, f"{stream_id}-{number:010d}")
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-    return writer.trigger(**pace.trigger()).start(checkpointLocation=checkpoint)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def publish(rows: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> None:
@@ -87,9 +59,11 @@ def publish(rows: DataFrame, path: str, batch_id: str, partition_by: Sequence[st
 
 
 def start_publishing(
-    stream: DataFrame, path: str, checkpoint: str, pace: Pace, output_mode: str = "append"
+    stream: DataFrame, path: str, checkpoint: str, interval: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a stream that adds each of its batches to ``path`` exactly once."""
-    return start_batches(
-        stream, lambda rows, batch_id: publish(rows, path, batch_id), checkpoint, pace, output_mode
-    )
+
+    def handle(rows: DataFrame, batch_id: str) -> None:
+        publish(rows, path, batch_id)
+
+    return start_batches(stream, handle, checkpoint, interval, output_mode)

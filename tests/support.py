@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -159,6 +160,24 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def run_selected(request, spark, tables):
+    """Run the ``query`` of each selected test of a module; returns their futures by query.
+
+    On small data most of the time goes into planning, so several run at once.
+    """
+    selected = {
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and "query" in item.fixturenames
+    }
+
+    def run(query):
+        return query(spark, tables.folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 def listed(result, *columns):
     """The sorted values of one column, or the sorted tuples of several."""
     rows = [tuple(row.values()) for row in rows_of(result.selectExpr(*columns))]

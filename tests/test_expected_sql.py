@@ -7,7 +7,9 @@ import pytest
 
 from sluiceway.plans import catalogue
 from sluiceway.plans.expected import expected_sql, stated_queries
-from tests.support import COLUMNS, assert_same_rows, rows_of
+from tests.support import COLUMNS, assert_same_rows, run_selected
+
+STATED = [catalogue.queries()[name] for name in stated_queries()]
 
 
 @pytest.fixture(scope="module")
@@ -18,13 +20,18 @@ def database(realistic):
     return connection
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, realistic, database, name):
-    stated = database.sql(expected_sql(name))
+@pytest.fixture(scope="module")
+def results(request, spark, realistic):
+    return run_selected(request, spark, realistic)
+
+
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(results, database, query):
+    stated = database.sql(expected_sql(query.__name__))
     expected = [dict(zip(stated.columns, map(_in_utc, row))) for row in stated.fetchall()]
-    result = catalogue.queries()[name](spark, realistic.folder)
-    assert result.columns == stated.columns
-    assert_same_rows(rows_of(result), expected)
+    result = results[query].result()
+    assert result.column_names == stated.columns
+    assert_same_rows(result.to_pylist(), expected)
 
 
 def _in_utc(value):

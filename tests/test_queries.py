@@ -22,7 +22,7 @@ from sluiceway.plans import (
 from tests.models import intake, lake, values
 from tests.models import logs as log_models
 from tests.models import payloads as payload_models
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_selected
 
 QUERIES = [
     triage.envelope_extract,
@@ -103,18 +103,28 @@ QUERIES = [
 ]
 
 
-def checked_rows(query, spark, tables):
-    """Run a query, compare it with the model of the same name, and return its rows."""
+def expected_rows(query, tables):
+    """The rows that the model with the query's name gives."""
     homes = (intake, lake, log_models, payload_models)
     model = next(getattr(home, query.__name__) for home in homes if hasattr(home, query.__name__))
+    return model(tables)
+
+
+def checked_rows(query, spark, tables):
+    """Run a query, compare the columns that are fixed, and return its rows."""
     rows = rows_of(query(spark, tables.folder))
-    assert_same_rows(rows, model(tables))
+    assert_same_rows(rows, expected_rows(query, tables))
     return rows
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    return run_selected(request, spark, tables)
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_brute_force(spark, tables, query):
-    checked_rows(query, spark, tables)
+def test_query_matches_brute_force(results, tables, query):
+    assert_same_rows(results[query].result().to_pylist(), expected_rows(query, tables))
 
 
 def test_audit_records_describe_every_failure(spark, tables):

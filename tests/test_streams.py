@@ -9,15 +9,17 @@ from functools import partial
 
 import pytest
 
-from sluiceway.jobs.triage import TriageInputs, TriageOutputs, read_audit, read_counters
-from sluiceway.schemas import MESSAGES
+from sluiceway.contracts import Registry
+from sluiceway.jobs.triage import TriageOutputs, read_audit, read_counters
+from sluiceway.schemas import MESSAGES, TABLES
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import read_batches
 from sluiceway.sources.event_store import EventStore
+from sluiceway.sources.messages import stream_messages
 from sluiceway.sources.silver_table import SilverTable
+from sluiceway.sources.tables import stream_files
 from sluiceway.streaming import intake, lake, monitoring
-from sluiceway.streaming.runtime import Pace
-from tests.support import START, change, line, listed, message, write_file
+from tests.support import START, change, frame, line, listed, message, write_file
 
 A_YEAR = 365 * 86_400
 
@@ -28,34 +30,35 @@ LATE = [*EARLY, message("resent", event_id="m1"), message("ancient", seconds=-A_
 class Rehearsal:
     """Delivers files to a stream, and makes it handle the first of them twice."""
 
-    def __init__(self, folder):
-        self.folder = folder
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
         self.inbox, self.output = str(folder / "inbox"), str(folder / "output")
+        self.checkpoint = str(folder / "checkpoint")
 
-    def run(self, start, table, first, *later):
-        self._deliver(start, table, 0, first)
-        # Without its commit, the batch counts as interrupted after all its outputs were written.
-        for file in (self.folder / "checkpoint/commits").iterdir():
-            file.unlink()
-        for no, rows in enumerate(later, 1):
-            self._deliver(start, table, no, rows)
+    def run(self, start, arguments, table, *loads):
+        for no, rows in enumerate(loads):
+            write_file(f"{self.inbox}/{no}.parquet", table, rows)
+            source = stream_files(self.spark, self.inbox, TABLES[table])
+            start(source, *arguments, self.checkpoint).awaitTermination()
+            if no == 0:
+                # Without its commit, the batch counts as stopped after writing all its outputs.
+                for file in (self.folder / "checkpoint/commits").iterdir():
+                    file.unlink()
 
-    def _deliver(self, start, table, no, rows):
-        write_file(f"{self.inbox}/{no}.parquet", table, rows)
-        start(str(self.folder / "checkpoint")).awaitTermination()
+
+@pytest.fixture
+def stream(spark, tmp_path):
+    return Rehearsal(spark, tmp_path)
 
 
 @pytest.fixture
-def stream(tmp_path):
-    return Rehearsal(tmp_path)
+def registry(spark):
+    return Registry.parse(spark, {"note": '{"type": "object"}'})
 
 
 @pytest.fixture
-def inputs(stream, tmp_path):
-    contracts = [{"event_type": "note", "schema_json": '{"type": "object"}'}]
-    return TriageInputs(
-        stream.inbox, write_file(tmp_path / "c.parquet", "event_contracts", contracts)
-    )
+def faults(spark):
+    return frame(spark, "call_faults", [])
 
 
 def log_entry(entry_id, minutes=0, **members):
@@ -66,9 +69,9 @@ def log_entry(entry_id, minutes=0, **members):
     }
 
 
-def test_triage_handles_each_message_once(spark, stream, inputs):
+def test_triage_handles_each_message_once(spark, stream, registry, faults):
     outputs = TriageOutputs.under(stream.output)
-    stream.run(partial(intake.start_triage, spark, inputs, outputs), "queue_messages", EARLY, LATE)
+    stream.run(intake.start_triage, [registry, faults, outputs], "queue_messages", EARLY, LATE)
     assert listed(read_audit(spark, outputs.audit), "message_id", "reason") == [
         ("ancient", "stored"),
         ("bad", "invalid"),
@@ -79,15 +82,15 @@ def test_triage_handles_each_message_once(spark, stream, inputs):
     assert listed(read_counters(spark, outputs.counters), "received") == [2, 2]
 
 
-def test_each_key_is_stored_once(spark, stream, inputs):
-    start = partial(intake.start_conditional_put, spark, inputs, stream.output)
-    stream.run(start, "queue_messages", EARLY, LATE)
+def test_each_key_is_stored_once(spark, stream, registry):
+    arguments = [registry, stream.output]
+    stream.run(intake.start_conditional_put, arguments, "queue_messages", EARLY, LATE)
     assert listed(EventStore(spark, stream.output).read(), "message_id") == ["ancient", "m1"]
 
 
-def test_counters_take_a_late_message_but_no_copy(spark, stream, inputs):
-    start = partial(monitoring.start_outcome_counters, spark, inputs, stream.output)
-    stream.run(start, "queue_messages", EARLY, LATE)
+def test_counters_take_a_late_message_but_no_copy(spark, stream, registry, faults):
+    arguments = [registry, faults, stream.output]
+    stream.run(monitoring.start_outcome_counters, arguments, "queue_messages", EARLY, LATE)
     counters = monitoring.read_outcome_counters(spark, stream.output)
     assert listed(counters, "year(minute_start)", "received", "processed") == [
         (2024, 1, 1),
@@ -95,18 +98,19 @@ def test_counters_take_a_late_message_but_no_copy(spark, stream, inputs):
     ]
 
 
-def test_the_size_of_a_batch_can_be_capped(spark, stream, inputs):
+def test_the_size_of_a_batch_can_be_capped(spark, stream, registry):
     for no in range(3):
         write_file(f"{stream.inbox}/{no}.parquet", "queue_messages", [message(f"m{no}")])
-    checkpoint, pace = str(stream.folder / "checkpoint"), Pace(max_files=2)
-    intake.start_validator(spark, inputs, stream.output, checkpoint, 1, pace).awaitTermination()
+    source = stream_messages(spark, stream.inbox, max_files=2)
+    intake.start_validator(source, registry, 1, stream.output, stream.checkpoint).awaitTermination()
     verdicts = read_batches(spark, stream.output, intake.VERDICTS)
     assert listed(verdicts.groupBy("batch").count(), "count") == [1, 2]
 
 
 def test_the_resend_filter_forgets_old_keys(spark, stream):
     stream.run(
-        partial(intake.start_resend_filter, spark, stream.inbox, stream.output),
+        intake.start_resend_filter,
+        [stream.output],
         "queue_messages",
         [message("first", event_id="e")],
         [message("quick", seconds=3_599, event_id="e"), message("later", seconds=20_000)],
@@ -118,8 +122,8 @@ def test_the_resend_filter_forgets_old_keys(spark, stream):
 
 
 def test_landing_keeps_every_delivery_once(spark, stream):
-    start = partial(lake.start_landing, spark, stream.inbox, stream.output)
-    stream.run(start, "change_lines", [line(1, "{}{}"), line(2, "junk")], [line(3, "{}", day=1)])
+    loads = [line(1, "{}{}"), line(2, "junk")], [line(3, "{}", day=1)]
+    stream.run(lake.start_landing, [stream.output], "change_lines", *loads)
     landed = raw_zone.read_lines(spark, stream.output)
     assert listed(landed, "regexp_extract(file_path, 'output/(.*)/part', 1)", "line_text") == [
         ("errors/year=2025/month=01/day=07/not_object", "junk"),
@@ -132,24 +136,23 @@ def test_landing_keeps_every_delivery_once(spark, stream):
 def test_older_records_that_come_later_change_nothing(spark, stream):
     newer = [line(1, change("a", "REMOVE", 5)), line(2, change("b", "MODIFY", 5))]
     older = [line(no, change(name, "INSERT", 0)) for no, name in enumerate("abc", 3)]
-    start = partial(lake.start_latest_state, spark, stream.inbox, stream.output)
-    stream.run(start, "change_lines", newer, older)
+    stream.run(lake.start_latest_state, [stream.output], "change_lines", newer, older)
     assert listed(SilverTable(spark, stream.output).rows(), "id", "day") == [("b", 12), ("c", 7)]
 
 
 def test_each_client_gets_its_own_changes_once(spark, stream):
     mine, theirs = change("a", "INSERT", 0, client_id="x/y"), change("b", "INSERT", 0)
+    early = [line(1, mine), line(2, theirs)]
     later = [line(3, mine, day=400), line(4, change("a", "REMOVE", 1, client_id="x/y"))]
-    start = partial(lake.start_fanout, spark, stream.inbox, stream.output)
-    stream.run(start, "change_lines", [line(1, mine), line(2, theirs)], later)
+    stream.run(lake.start_fanout, [stream.output], "change_lines", early, later)
     outbox = lake.read_outbox(spark, stream.output, "x/y")
     assert listed(outbox, "event_name") == ["INSERT", "REMOVE"] and mine in listed(outbox, "piece")
 
 
 def test_a_late_failure_raises_the_alert_of_an_old_window(spark, stream):
     failures = [log_entry(no, status="FAILED") for no in range(5)]
-    start = partial(monitoring.start_failure_alerts, spark, stream.inbox, stream.output)
-    stream.run(start, "handler_logs", [*failures[:4], log_entry(9, minutes=100_000)], failures)
+    early = [*failures[:4], log_entry(9, minutes=100_000)]
+    stream.run(monitoring.start_failure_alerts, [stream.output], "handler_logs", early, failures)
     windows = monitoring.read_failure_alerts(spark, stream.output)
     assert listed(windows, "records", "alert") == [(1, False)] * 4 + [(5, True)] * 4
 
@@ -158,7 +161,8 @@ def test_an_acknowledgement_finds_a_record_that_landed_batches_before(spark, str
     feed = stream.folder / "feed"
     write_file(feed / "0.parquet", "change_lines", [line(1, change("e", "INSERT", 0), day=1)])
     ack = partial(log_entry, client_id="c", event_id="e", processing_decision="ACK")
-    start = partial(monitoring.start_lake_latency, spark, stream.inbox, str(feed), stream.output)
-    stream.run(start, "handler_logs", [ack(1, minutes=2)], [ack(2, minutes=-1), ack(1, minutes=2)])
+    arguments = [stream_files(spark, str(feed), TABLES["change_lines"]), stream.output]
+    loads = [ack(1, minutes=2)], [ack(2, minutes=-1), ack(1, minutes=2)]
+    stream.run(monitoring.start_lake_latency, arguments, "handler_logs", *loads)
     latencies = monitoring.read_lake_latency(spark, stream.output)
     assert listed(latencies, "entry_id", "latency_ms") == [(1, None), (2, 86_460_000)]
