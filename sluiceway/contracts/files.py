@@ -68,16 +68,15 @@ def upsert_contracts(contracts: DataFrame, files: DataFrame) -> DataFrame:
 def with_effect(after: DataFrame, before: DataFrame) -> DataFrame:
     """Add the ``effect`` of loading: ``untouched``, ``added``, ``same`` or ``replaced``."""
     earlier = before.selectExpr("event_type", "schema_json AS earlier_json")
-    both = evaluate_once(
-        after.join(earlier, "event_type", "left"),
-        earlier=jsons.parse("earlier_json"),
-        later=jsons.parse("schema_json"),
-    )
-    return both.selectExpr(
+
+    def printed(text: str) -> str:
+        return f"to_json({jsons.parse(jsons.with_uniform_numbers(text))})"
+
+    return after.join(earlier, "event_type", "left").selectExpr(
         *after.columns,
         f"""CASE WHEN source_file IS NULL THEN 'untouched'
                  WHEN earlier_json IS NULL THEN 'added'
-                 WHEN {jsons.canonical("earlier")} = {jsons.canonical("later")} THEN 'same'
+                 WHEN {printed("earlier_json")} = {printed("schema_json")} THEN 'same'
                  ELSE 'replaced' END AS effect""",
     )
 

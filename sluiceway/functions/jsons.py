@@ -31,7 +31,9 @@ _KINDS = (
 # A number beyond 1.8e308 has a three-digit exponent or over 200 digits in a row.
 _LARGE_EXPONENT = r'[eE]\+?[0-9]{3,}+(?![\w"-])'
 _MANY_DIGITS = r"[0-9]{200}"
-_STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|([0-9][0-9.eE+-]*+)'
+
+# A string, a number (as the only group), or a stretch of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|(-?[0-9][0-9.eE+-]*+)|[^"0-9-]++'
 
 
 def parse(text: str) -> str:
@@ -65,13 +67,13 @@ def trimmed(text: str, blanks: str = WHITE_SPACE) -> str:
 
 def has_overflow(text: str) -> str:
     """Whether well-formed JSON text holds a number too large for a 64-bit float."""
-    numbers = f"regexp_extract_all({text}, {literal(_STRING_OR_NUMBER)}, 1)"
+    numbers = f"regexp_extract_all({text}, {literal(_TOKEN)}, 1)"
     token = variable()
     return (
         f"(({text} RLIKE {literal(_LARGE_EXPONENT)} "
         f"OR octet_length({text}) >= 200 AND {text} RLIKE {literal(_MANY_DIGITS)}) "
         f"AND exists({numbers}, {token} -> "
-        f"{token} != '' AND try_cast({token} AS double) <=> double('inf')))"
+        f"{token} != '' AND abs(try_cast({token} AS double)) <=> double('inf')))"
     )
 
 
@@ -193,13 +195,13 @@ def element_nodes(value: str, path: str, positions: bool = True) -> str:
     )
 
 
-def nodes(value: str, text: str, positions: bool = True) -> str:
-    """Every value inside ``value``, itself included, as nodes. ``text`` is its JSON text."""
+def nodes(value: str, text: str) -> str:
+    """Every value in the parsed ``text``, itself included, as nodes with ``*`` for positions."""
 
     def children(node: str) -> str:
         inner, path = f"{node}.value", f"{node}.path"
         return (
-            f"coalesce({member_nodes(inner, path)}, {element_nodes(inner, path, positions)}, "
+            f"coalesce({member_nodes(inner, path)}, {element_nodes(inner, path, False)}, "
             f"CAST(array() AS array<{NODE_TYPE}>))"
         )
 
@@ -207,15 +209,26 @@ def nodes(value: str, text: str, positions: bool = True) -> str:
     return descend(root, children, NODE_TYPE, depth_bound(text))
 
 
-def canonical(value: str) -> str:
-    """Text that is equal for two values exactly if they are the same JSON value.
+def with_uniform_numbers(text: str) -> str:
+    """Well-formed JSON text in which numbers that are equal as doubles are also written alike.
 
-    Layout, escapes and member order make no difference, and numbers compare as doubles.
+    Overflowing numbers, which Spark would print as strings, become the only integers.
     """
-    node = variable()
-    inner = f"{node}.value"
+    token = variable()
     # Adding zero turns -0.0 into 0.0.
-    scalar = f"coalesce({string(inner)}, string({number(inner)} + 0D), string({boolean(inner)}))"
-    every_node = nodes(value, f"to_json({value})")
-    described = f"array({node}.path, {kind(inner)}, {scalar})"
-    return f"to_json(transform({every_node}, {node} -> {described}))"
+    value = f"(try_cast({token} AS double) + 0D)"
+    uniform = (
+        f"if(abs({value}) < double('inf'), format_string('%.16e', {value}), "
+        f"string(int(signum({value}))))"
+    )
+    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
+    rewritten = f"if({token} RLIKE '^-?[0-9]', {uniform}, {token})"
+    return f"array_join(transform({tokens}, {token} -> {rewritten}), '')"
+
+
+def canonical(value: str) -> str:
+    """Text that is equal for the same JSON value, whatever its layout and member order.
+
+    ``value`` must hold no overflowing number, which would pass for the string "Infinity".
+    """
+    return with_uniform_numbers(f"to_json({value})")

@@ -69,20 +69,21 @@ def run_counts(lines: DataFrame) -> DataFrame:
 
 def field_changes(lines: DataFrame) -> DataFrame:
     """The top-level payload members that each correction added, removed or changed."""
+
+    def comparable(text: str) -> str:
+        members = jsons.members(f"parse_json({jsons.with_uniform_numbers(text)})")
+        return f"if({jsons.parse(text)} IS NULL, NULL, {members})"
+
     records = changes.records_of(lines).where("event_name = 'MODIFY'")
     corrections = evaluate_once(
         changes.first_deliveries(records, "old_payload", "payload"),
-        before=jsons.parse_object("old_payload"),
-        after=jsons.parse_object("payload"),
+        before=comparable("old_payload"),
+        after=comparable("payload"),
     )
     old, new = "before[member_name]", "after[member_name]"
-    # Most members are untouched, and equal text spares them the full comparison.
-    same_text = f"to_json({old}) = to_json({new}) AND NOT contains(to_json({old}), 'Infinity')"
     difference = f"""CASE WHEN {old} IS NULL THEN 'added'
                           WHEN {new} IS NULL THEN 'removed'
-                          WHEN {same_text} THEN NULL
-                          WHEN {jsons.canonical(old)} != {jsons.canonical(new)} THEN 'changed'
-                     END"""
+                          WHEN to_json({old}) != to_json({new}) THEN 'changed' END"""
     compared = (
         "transform(array_union(map_keys(before), map_keys(after)), "
         f"member_name -> struct(member_name, {difference} AS difference))"

@@ -45,7 +45,7 @@ def schema_drift(silver: DataFrame, registry: Registry) -> DataFrame:
 
 def field_profile(events: DataFrame) -> DataFrame:
     """Every path and JSON type in the payloads, at any depth; array positions are ``*``."""
-    values = jsons.nodes("document", "payload", positions=False)
+    values = jsons.nodes("document", "payload")
     shape = f"struct(node.path AS path, {jsons.kind('node.value')} AS json_type)"
     # In a payload's sorted list, the first of equal shapes stands for the event.
     marked = "struct(one.path, one.json_type, NOT one <=> get(shapes, no - 1) AS is_first)"

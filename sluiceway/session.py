@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,8 @@ def configure(spark: SparkSession) -> SparkSession:
         # Day folders are listed by one task per core, not one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 8)),
     }
+    if _is_local(spark):
+        tuning["spark.sql.shuffle.partitions"] = str(cores)
     return set_defaults(spark, tuning)
 
 
@@ -71,9 +74,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = "file://" + tempfile.mkdtemp(prefix="sluiceway-")
-    if context.getCheckpointDir() is None:
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

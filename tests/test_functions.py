@@ -55,8 +55,9 @@ def test_overflow_is_seen_only_in_numbers(evaluate):
     assert found == [values.overflows(text) for text in texts]
 
 
-def test_canonical_text_is_equal_exactly_for_equal_values(evaluate):
-    canonical = dict(zip(ANYTHING, evaluate(jsons.canonical("parse_json(line_text)"), ANYTHING)))
+def test_with_uniform_numbers_exactly_the_equal_values_print_alike(evaluate):
+    printed = f"to_json(parse_json({jsons.with_uniform_numbers('line_text')}))"
+    canonical = dict(zip(ANYTHING, evaluate(printed, ANYTHING)))
     for left in ANYTHING:
         for right in ANYTHING:
             is_same = values.same(values.decode_floats(left), values.decode_floats(right))
