@@ -22,6 +22,7 @@ from sluiceway.sources.batches import read_batches, read_record, write_batch, wr
 from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.messages import read_messages
 from sluiceway.sources.registry_table import load_registry
+from sluiceway.sources.storage import Storage
 from sluiceway.sources.tables import no_rows, read_files
 from sluiceway.sources.workspace import staged
 
@@ -57,9 +58,9 @@ class TriageInputs:
 class TriageOutputs:
     """Where triage writes.
 
-    A batch of ``retries`` can be the messages of a later run. ``contracts_used`` keeps the
-    contracts by which each batch was judged. With a ``lake``, every new event is also announced
-    by an INSERT record in its raw zone.
+    A batch of ``retries`` can be the messages of a later run. ``starts`` keeps what each batch
+    began with, including its contracts. With a ``lake``, every new event is also announced by an
+    INSERT record in its raw zone.
     """
 
     store: str
@@ -67,12 +68,12 @@ class TriageOutputs:
     retries: str
     audit: str
     counters: str
-    contracts_used: str
+    starts: str
     lake: str | None = None
 
     @classmethod
     def under(cls, folder: str, lake: str | None = None) -> TriageOutputs:
-        names = ("store", "dead_letters", "retries", "audit", "counters", "contracts_used")
+        names = ("store", "dead_letters", "retries", "audit", "counters", "starts")
         return cls(**{name: f"{folder}/{name}" for name in names}, lake=lake)
 
 
@@ -104,8 +105,10 @@ def run_triage(
     if finished := read_record(spark, outputs.counters, batch_id):
         logger.warning("batch %s has been finished before; nothing is read", batch_id)
         return Counters(**finished)
-    registry = pin_contracts(spark, inputs.load_contracts(spark), outputs, batch_id)
-    judged = judge(read_messages(spark, inputs.messages, inputs.layout), registry)
+    registry = inputs.load_contracts(spark)
+    deliveries = read_messages(spark, inputs.messages, inputs.layout)
+    _require_same_messages(spark, inputs, outputs, batch_id)
+    judged = judge(deliveries, pin_contracts(spark, registry, outputs, batch_id))
     follow = triage.settle if until_settled else triage.receive_once
     handled = follow(judged, inputs.read_faults(spark), queue)
     return write_outcomes(handled, outputs, batch_id, queue)
@@ -118,9 +121,10 @@ def pin_contracts(
 
     A message that two attempts judged differently could end up in neither's outputs.
     """
-    if write_record(spark, current.as_dict(), outputs.contracts_used, batch_id):
+    path = f"{outputs.starts}/contracts"
+    if write_record(spark, current.as_dict(), path, batch_id):
         return current
-    return Registry.parse(spark, **read_record(spark, outputs.contracts_used, batch_id))
+    return Registry.parse(spark, **read_record(spark, path, batch_id))
 
 
 def write_outcomes(
@@ -199,6 +203,18 @@ def read_counters(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, schema, "json")
 
 
+def _require_same_messages(
+    spark: SparkSession, inputs: TriageInputs, outputs: TriageOutputs, batch_id: str
+) -> None:
+    """Messages that came after the first attempt would be missing from the outputs it finished."""
+    path = f"{outputs.starts}/messages"
+    files, size = Storage(spark, inputs.messages).usage(inputs.messages)
+    write_record(spark, {"files": files, "bytes": size}, path, batch_id)
+    first = read_record(spark, path, batch_id)
+    if (first["files"], first["bytes"]) != (files, size):
+        raise ValueError(f"the messages of batch {batch_id} have changed; it began with {first}")
+
+
 def _write_audit(
     handled: DataFrame, path: str, batch_id: str, started: float, queue: Redelivery = Redelivery()
 ) -> None:

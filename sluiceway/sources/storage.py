@@ -24,10 +24,11 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self.file_system.exists(self.hadoop_path(path))
 
-    def usage(self, path: str) -> tuple[int, int]:
-        """How many files there are at or below ``path``, and how many bytes they hold."""
-        summary = self.file_system.getContentSummary(self.hadoop_path(path))
-        return summary.getFileCount(), summary.getLength()
+    def usage(self, pattern: str) -> tuple[int, int]:
+        """How many files there are at or below a path or glob pattern, and their bytes."""
+        matches = self.file_system.globStatus(self.hadoop_path(pattern)) or []
+        totals = [self.file_system.getContentSummary(match.getPath()) for match in matches]
+        return sum(one.getFileCount() for one in totals), sum(one.getLength() for one in totals)
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob pattern, relative to ``folder``."""

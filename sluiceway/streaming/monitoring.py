@@ -86,9 +86,9 @@ def start_failure_alerts(
 
 
 def read_failure_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """Each window as it was last published."""
-    updates = read_batches(spark, path, _FAILURE_WINDOWS)
-    return last_per_key(updates, ["window_start"], ["batch"]).drop("batch")
+    """Each window as it was last published, which is when it had the most records."""
+    updates = read_batches(spark, path, _FAILURE_WINDOWS).drop("batch")
+    return last_per_key(updates, ["window_start"], ["records"])
 
 
 def start_lake_latency(

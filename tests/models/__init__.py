@@ -3,3 +3,11 @@
 Each takes the input tables as lists of dicts and returns the expected rows as dicts, leaving out
 the columns whose values are not fixed.
 """
+
+from tests.models import intake, lake, logs, payloads
+
+
+def expected_rows(query, tables):
+    """The rows that the model with the query's name gives."""
+    home = next(one for one in (intake, lake, logs, payloads) if hasattr(one, query.__name__))
+    return getattr(home, query.__name__)(tables)

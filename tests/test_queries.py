@@ -19,9 +19,7 @@ from sluiceway.plans import (
     transactions,
     triage,
 )
-from tests.models import intake, lake, values
-from tests.models import logs as log_models
-from tests.models import payloads as payload_models
+from tests.models import expected_rows, intake, lake, values
 from tests.support import assert_same_rows, rows_of, run_selected
 
 QUERIES = [
@@ -103,13 +101,6 @@ QUERIES = [
 ]
 
 
-def expected_rows(query, tables):
-    """The rows that the model with the query's name gives."""
-    homes = (intake, lake, log_models, payload_models)
-    model = next(getattr(home, query.__name__) for home in homes if hasattr(home, query.__name__))
-    return model(tables)
-
-
 def checked_rows(query, spark, tables):
     """Run a query, compare the columns that are fixed, and return its rows."""
     rows = rows_of(query(spark, tables.folder))

@@ -176,6 +176,14 @@ def test_the_flow_survives_a_stop_at_every_stage(spark, inputs, outputs, tmp_pat
     assert listed(spark.table("stopped_flow"), "id") == ["c#e1", "c#e2", "c#throttled", "d#e1"]
 
 
+def test_a_stopped_batch_is_not_finished_with_other_messages(spark, inputs, outputs):
+    with outage_at("starts/contracts"), pytest.raises(Outage):
+        run_triage(spark, inputs, outputs, "b1")
+    write_file(inputs.messages, "queue_messages", [*QUEUE, message("newcomer")])
+    with pytest.raises(ValueError, match="have changed"):
+        run_triage(spark, inputs, outputs, "b1")
+
+
 def test_sqs_events_are_read_as_messages(spark, tmp_path):
     record = {
         "messageId": "m1",
