@@ -11,6 +11,9 @@ from sluiceway.sources.storage import Storage
 # Less input than this is parsed faster than another task starts.
 MIN_BYTES_PER_TASK = 128 * 1024
 
+# By default Spark cuts no file into smaller splits than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 # The usual size of a Parquet row group, the smallest unit that a scan can give to a task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -26,13 +29,18 @@ def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet, and deal it out evenly if it has too few row groups for a task per core.
 
     Parsing JSON costs far more than reading it, so such a scan would leave most cores idle.
-    Large inputs are returned as they are.
+    Any other input is returned as it is.
     """
     rows = read_files(spark, path, schema)
     files, size = Storage(spark, path).usage(path)
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
     if tasks <= max(files, size // ROW_GROUP_BYTES):
         return rows
+    if size >= tasks * MIN_SPLIT_BYTES:
+        # The row groups may be small enough. Finding out reads no column.
+        splits_with_rows = rows.select(F.spark_partition_id()).distinct().count()
+        if splits_with_rows >= tasks:
+            return rows
     return rows.repartition(tasks, F.col("_metadata.row_index")).select(rows.columns)
 
 

@@ -167,14 +167,17 @@ def test_seeding_twice_gives_the_same_registry_and_reports_broken_files(spark, t
 
 def test_drafted_contracts_accept_the_events_they_were_drawn_from(spark, tmp_path):
     payloads = [
-        {"kind": "ab"[no % 2], "size": no, "note": [None, f"n{no}"][no % 2]} for no in range(30)
+        {"kind": "ab"[no % 2], "size": no, "note": [None, f"n{no}"][no % 2], f"rare{no}": True}
+        for no in range(30)
     ]
     events = [stored_event(f"e{no}", json.dumps(payload)) for no, payload in enumerate(payloads)]
-    write_drafts(profile_members(frame(spark, "stored_events", events)), str(tmp_path / "drafts"))
+    profile = profile_members(frame(spark, "stored_events", events))
+    write_drafts(profile, str(tmp_path / "drafts"), min_share=0.1)
     table = RegistryTable(spark, str(tmp_path / "registry"))
     assert not seed_registry(table, read_contract_files(spark, str(tmp_path / "drafts")))
+    registry = load_registry(spark, table.path)
+    assert [sorted(contract.properties) for contract in registry] == [["kind", "note", "size"]]
 
-    stranger = stored_event("stranger", '{"kind": "c", "size": 30}')
-    checked = frame(spark, "stored_events", [*events, stranger])
-    refused = refused_events(checked, load_registry(spark, table.path))
-    assert listed(refused, "event_id", "violations") == [("stranger", 3)]
+    stranger = stored_event("stranger", '{"kind": "c", "size": 30, "rare": "text"}')
+    refused = refused_events(frame(spark, "stored_events", [*events, stranger]), registry)
+    assert listed(refused, "event_id", "violations") == [("stranger", 4)]
