@@ -46,14 +46,12 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     cores = spark.sparkContext.defaultParallelism
-    tuning = {
-        # A megabyte of shuffled rows is still a lot of JSON to parse, or of day folders to write.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        # Day folders are listed by one task per core, not one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 8)),
-    }
+    # Day folders are listed by one task per core, not one task per folder.
+    tuning = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 8))}
     if _is_local(spark):
         tuning["spark.sql.shuffle.partitions"] = str(cores)
+        # A megabyte of shuffled rows is still a lot of JSON to parse, or of day folders to write.
+        tuning["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "32k"
     return set_defaults(spark, tuning)
 
 

@@ -138,12 +138,14 @@ def read_lake_latency(spark: SparkSession, path: str) -> DataFrame:
 def _sightings_around(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
     """The sightings that may match one of the batch's own. Files of other days are skipped."""
     own = read_batch(spark, path, batch_id, _SIGHTINGS)
-    days = own.selectExpr("explode(sequence(day_no - 1, day_no + 1))").distinct().collect()
+    days = {
+        day + step for (day,) in own.select("day_no").distinct().collect() for step in (-1, 0, 1)
+    }
     slot = f"micros DIV {MATCH_MICROS}"
     slots = own.selectExpr(*EVENT_KEY, f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
     candidates = (
         read_batches(spark, path, _SIGHTINGS)
-        .where(F.col("day_no").isin([day for (day,) in days]))
+        .where(f"day_no IN ({', '.join(map(str, days)) or 'NULL'})")
         .withColumn("slot", F.expr(slot))
     )
     near = lookup(candidates, slots.distinct(), [*EVENT_KEY, "slot"], "left_semi")
