@@ -147,27 +147,35 @@ def update_history(lines: DataFrame, history_path: str) -> DataFrame:
     arrives late takes its place in the middle, and the versions after it are renumbered.
     """
     table = VersionedTable(lines.sparkSession, history_path, HISTORY)
-    known = table.read().withColumnRenamed("valid_from", "event_timestamp")
-    arrived = changes.records_of(lines).select(*changes.IDENTITY, "payload", *changes.ARRIVAL_ORDER)
-    deliveries = arrived.unionByName(
-        known.select(*changes.IDENTITY, "payload"), allowMissingColumns=True
-    )
+    records = changes.records_of(lines).select(*changes.IDENTITY, "payload", *changes.ARRIVAL_ORDER)
+    if not table.folders:
+        table.append(_numbered_versions(records))
+        return table.read()
+
+    with staged(records) as arrived:
+        # Only the ids that have news are sorted again; the others are copied as they are.
+        ids = arrived.select("id").distinct()
+        known = lookup(table.read(), ids, ["id"], "left_semi").selectExpr(
+            "id", "valid_from AS event_timestamp", "event_name", "change_id", "payload"
+        )
+        renumbered = _numbered_versions(arrived.unionByName(known, allowMissingColumns=True))
+        table.replace_all(lookup(table.read(), ids, ["id"], "left_anti").unionByName(renumbered))
+    return table.read()
+
+
+def _numbered_versions(deliveries: DataFrame) -> DataFrame:
     versions = first_per_key(deliveries, changes.IDENTITY, changes.ARRIVAL_ORDER).select(
         "id", "event_name", "payload", *changes.change_order()
     )
-    numbered = scan_in_order(
+    return scan_in_order(
         versions,
         ["id"],
         ["event_timestamp", "name_rank", "change_id"],
         version_no=row_number(),
         valid_to=following("event_timestamp"),
+    ).selectExpr(
+        "* EXCEPT (event_timestamp, name_rank)",
+        "event_timestamp AS valid_from",
+        f"{changes.IS_REMOVAL} AS is_deleted",
+        f"valid_to IS NULL AND NOT {changes.IS_REMOVAL} AS is_current",
     )
-    table.replace_all(
-        numbered.selectExpr(
-            "*",
-            "event_timestamp AS valid_from",
-            f"{changes.IS_REMOVAL} AS is_deleted",
-            f"valid_to IS NULL AND NOT {changes.IS_REMOVAL} AS is_current",
-        )
-    )
-    return table.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.contracts import Registry
+from sluiceway.jobs.store import compact_store
 from sluiceway.jobs.triage import TriageOutputs, pin_contracts, write_outcomes
 from sluiceway.operators.keyed import thin_out
 from sluiceway.operators.triage import Redelivery, settle
@@ -16,6 +17,9 @@ from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.workspace import staged
 from sluiceway.streaming.runtime import first_sightings, start_batches, start_publishing
 
+# A running stream is the store's only writer, so it merges its own small writes this often.
+WRITES_PER_COMPACTION = 30
+
 VERDICTS = "message_id string, event_type string, run_no int, verdict string"
 FIRST_SENDS = "message_id string, client_id string, event_id string, sent_at timestamp"
 
@@ -41,6 +45,7 @@ def start_triage(
         contracts = pin_contracts(messages.sparkSession, registry, outputs, batch_id)
         settled = settle(judge_each(messages, contracts), faults, queue)
         write_outcomes(settled, outputs, batch_id, queue)
+        _compact_when_due(EventStore(messages.sparkSession, outputs.store))
 
     return start_batches(first_sightings(deliveries, ["message_id"]), handle, checkpoint, interval)
 
@@ -60,9 +65,10 @@ def start_conditional_put(
     )
 
     def handle(batch: DataFrame, batch_id: str) -> None:
+        store = EventStore(batch.sparkSession, store_path)
         with staged(batch) as offered:
-            store = EventStore(batch.sparkSession, store_path)
             store.put(offered, batch_id, batch_rows=offered.count())
+        _compact_when_due(store)
 
     return start_batches(storable, handle, checkpoint, interval)
 
@@ -99,3 +105,8 @@ def start_resend_filter(
         .dropDuplicatesWithinWatermark(EVENT_KEY)
     )
     return start_publishing(first_sends, path, checkpoint, interval)
+
+
+def _compact_when_due(store: EventStore) -> None:
+    if store.version % WRITES_PER_COMPACTION == 0:
+        compact_store(store)

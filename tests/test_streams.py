@@ -88,6 +88,14 @@ def test_each_key_is_stored_once(spark, stream, registry):
     assert listed(EventStore(spark, stream.output).read(), "message_id") == ["ancient", "m1"]
 
 
+def test_a_stream_merges_its_own_small_writes(spark, stream, registry, monkeypatch):
+    monkeypatch.setattr(intake, "WRITES_PER_COMPACTION", 2)
+    arguments = [registry, stream.output]
+    stream.run(intake.start_conditional_put, arguments, "queue_messages", EARLY, LATE, LATE)
+    store = EventStore(spark, stream.output)
+    assert len(store.folders) == 1 and listed(store.read(), "message_id") == ["ancient", "m1"]
+
+
 def test_counters_take_a_late_message_but_no_copy(spark, stream, registry, faults):
     arguments = [registry, faults, stream.output]
     stream.run(monitoring.start_outcome_counters, arguments, "queue_messages", EARLY, LATE)
