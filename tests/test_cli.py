@@ -1,12 +1,14 @@
 """The command line, driven from contract files to SQL."""
 
 import json
+from itertools import starmap
 
 import pytest
 
 from sluiceway.cli import main
+from sluiceway.jobs.store import open_archive
 from sluiceway.plans import catalogue
-from tests.support import listed, message, write_file, write_text
+from tests.support import change, line, listed, message, write_file, write_text
 
 
 @pytest.fixture
@@ -21,7 +23,7 @@ def run(spark, tmp_path, capsys):
 
 
 def test_every_query_is_listed_with_a_description(run):
-    entries = dict(line.split(maxsplit=1) for line in run("list").splitlines())
+    entries = dict(entry.split(maxsplit=1) for entry in run("list").splitlines())
     assert entries.keys() == catalogue.queries().keys()
 
 
@@ -58,3 +60,32 @@ def test_a_refused_event_reaches_silver_after_its_contract_is_added(run, tmp_pat
     assert run("compact-store --store @out/store") == "merged 2 folders\n"
     removable = run("removable --raw @lake/raw --store @out/store --silver @lake/silver")
     assert len(removable.splitlines()) == 4
+
+
+def test_json_messages_are_triaged_with_formats_asserted_and_then_archived(run, spark, tmp_path):
+    def as_line(name, body):
+        fields = message(name, body)
+        return json.dumps({**fields, "attributes": dict(fields["attributes"])}, default=str)
+
+    write_text(tmp_path / "queue/0.json", as_line("m1", '"2024-02-29"'), as_line("m2", '"soon"'))
+    contract = {"event_type": "note", "schema_json": '{"format": "date"}'}
+    write_file(tmp_path / "contracts.parquet", "event_contracts", [contract])
+    counters = run(
+        "triage --messages @queue --layout json --contracts @contracts.parquet --assert-formats "
+        "--output @out --batch-id b1"
+    )
+    assert json.loads(counters)["processed"] == json.loads(counters)["sent_to_dlq"] == 1
+
+    run("archive --store @out/store --archive @archive --days 0")
+    assert listed(open_archive(spark, str(tmp_path / "archive")).read(), "id") == ["c#m1"]
+
+
+def test_a_feed_is_landed_compacted_and_built_into_silver(run, tmp_path):
+    texts = [change("a", "INSERT", 0), change("b", "INSERT", 0), change("b", "REMOVE", 1)] * 2
+    write_file(tmp_path / "feed/0.parquet", "change_lines", starmap(line, enumerate(texts)))
+    run("land --feed @feed --lake @lake --checkpoint @checkpoint")
+    run("compact-raw --raw @lake/raw --output @compacted")
+    counts = run(
+        "build-silver --raw @compacted/raw --silver @silver --table built --honour-deletes"
+    )
+    assert json.loads(counts) == {"raw_records": 3, "bad_pieces": 0, "silver_rows": 1}
