@@ -8,42 +8,34 @@ connected component analysis", ICDE 2020).
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.keyed import lookup
 from sluiceway.operators.reuse import materialize
 
-# Once no more edges than this are left, one task finishes them faster than further passes.
-EDGES_PER_TASK = 200_000
+# A pass makes the least node of a star its centre, so under the same draw the next one ends it.
+PASSES_PER_DRAW = 4
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of ``edges(source, target)``; returns ``(node, component)``.
 
-    Nodes are strings. The label is some node of the component. A node whose only edges lead to
-    itself is left out.
+    Nodes are strings or numbers. The label is some node of the component. A node whose only edges
+    lead to itself is left out.
     """
     remaining = materialize(_simplified(edges))
     passes = []
-    for seed in itertools.count():
-        if remaining.count() <= edges_per_task:
-            break
-        moves = materialize(_choose_moves(remaining, seed))
+    while not passes or not remaining.isEmpty():
+        moves = materialize(_choose_moves(remaining, seed=len(passes) // PASSES_PER_DRAW))
         remaining = materialize(_simplified(_contracted(remaining, moves)))
         passes.append(moves)
 
-    labels = _finish(remaining)
+    labels = passes.pop().withColumnRenamed("moves_to", "component")
     for moves in reversed(passes):
         labelled = lookup(moves, labels.withColumnRenamed("node", "moves_to"), ["moves_to"])
-        labels = materialize(
-            labelled.selectExpr("node", "coalesce(component, moves_to) AS component")
-        )
-    return labels
+        labels = labelled.selectExpr("node", "coalesce(component, moves_to) AS component")
+    return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -73,24 +65,3 @@ def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
         moved = lookup(edges, moves.withColumnRenamed("node", end), [end])
         edges = moved.drop(end).withColumnRenamed("moves_to", end)
     return edges
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a remainder whose size has been checked."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for source, target in zip(batch["source"], batch["target"]):
-                parents[root(source)] = root(target)
-        nodes = list(parents)
-        yield pd.DataFrame({"node": nodes, "component": map(root, nodes)}, dtype=object)
-
-    return edges.repartition(1).mapInPandas(label, "node string, component string")

@@ -109,7 +109,7 @@ def test_components_of_chains_stars_and_pairs_are_found_by_contraction(spark):
     pairs = list(zip(rest[::2], rest[1::2]))
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *pairs, *pairs]
     graph = spark.createDataFrame([*edges, ("alone", "alone")], "source string, target string")
-    components = grouped(rows_of(connected_components(graph, edges_per_task=150)), "component")
+    components = grouped(rows_of(connected_components(graph)), "component")
     found = sorted(sorted(row["node"] for row in rows) for rows in components.values())
     assert found == sorted(map(sorted, [chain, star, *pairs]))
 
