@@ -39,6 +39,26 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], blocks: DataFrame, flag:
     return probed.selectExpr(*rows.columns, f"coalesce({all_set}, false) AS {flag}")
 
 
+def sieve(
+    rows: DataFrame, wanted: DataFrame, hash_col: str, words: int, how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose 64-bit ``hash_col`` occurs in ``wanted``, and a few more, without a shuffle.
+
+    A hash sets three bits in one of ``words`` words, so the broadcast has a fixed size. If too many
+    hashes are wanted for it, more rows pass, but none is ever lost. With ``how="left_anti"``, the
+    result is the other rows.
+    """
+    word_no = F.expr(f"pmod(shiftright({hash_col}, 18), {words})").alias("_word_no")
+    bits = (f"shiftleft(1L, int(shiftright({hash_col}, {shift}) & 63))" for shift in (0, 6, 12))
+    own_bits = F.expr(" | ".join(bits))
+    filled = wanted.groupBy(word_no).agg(F.bit_or(own_bits).alias("_bits"))
+    passes = (F.col("_own_word_no") == F.col("_word_no")) & (
+        F.col("_bits").bitwiseAND(own_bits) == own_bits
+    )
+    numbered = rows.withColumn("_own_word_no", word_no)
+    return numbered.join(F.broadcast(filled), passes, how).drop("_own_word_no")
+
+
 def _hashed(rows: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
     key = ", ".join(keys)
     return rows.selectExpr(
