@@ -155,7 +155,7 @@ def _rows_by_bucket(buckets: np.ndarray) -> np.ndarray:
 
 
 def _evidence(examples: Examples) -> np.ndarray:
-    """By bucket: the log ratio of its rates in the two labels, shrunk if chance explains it."""
+    """By bucket: the log of how much likelier it is in toxic texts, shrunk if chance explains it."""
     holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for label, bag in zip(examples.labels, _bags(examples.texts)):
         holders[label][bag] += 1
@@ -167,7 +167,7 @@ def _evidence(examples: Examples) -> np.ndarray:
     g_statistic = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     clean_rate, toxic_rate = (observed + prior) / sizes
     evidence = np.zeros(holders.shape[1], np.float32)
-    evidence[seen] = np.abs(np.log(toxic_rate / clean_rate))
+    evidence[seen] = np.log(toxic_rate / clean_rate).clip(0)
     evidence[seen] *= np.minimum(g_statistic / _CONVINCING, 1) ** 2
     return evidence
 
