@@ -13,6 +13,7 @@ time, and only the sets still standing probe the full index.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from fractions import Fraction
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.frames import hand_back, set_aside, settings, stored, words
+from sluiceway.operators.bloom import sieve
 from sluiceway.operators.keyed import lookup
 from sluiceway.operators.reuse import evaluate_once
 from sluiceway.session import configure
@@ -32,7 +34,7 @@ _SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
 }
 
-# The filter that keeps unneeded lines out of the verification's shuffle has this many 64-bit words.
+# The filters that keep unneeded lines and sets out of shuffles have this many 64-bit words.
 _SIEVE_WORDS = 1 << 18
 
 # What the filters know of a set. ``id`` and ``tag`` lead back to its first line.
@@ -46,7 +48,7 @@ def drop_repeated_lines(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
-    frequency_bits: int = 20,
+    frequency_bits: int = 18,
 ) -> DataFrame:
     """Remove from the texts every line that has a match earlier in the corpus, kept or not.
 
@@ -79,12 +81,10 @@ def drop_repeated_lines(
             pairs = table(candidates.distinct())
             return table(_verified(pairs, table(_lines_of(pairs, lines)), similarity))
 
-        sets = table(_distinct_sets(lines, _frequency_classes(rows, frequency_bits), similarity))
+        sets = table(_distinct_sets(lines, _sort_keys(rows, frequency_bits), similarity))
         settled = later_matches(_anchor_pairs(sets, similarity))
-        flagged = table(lookup(sets, settled.withColumn("is_settled", F.lit(True)), ["place"]))
-        matched = later_matches(_prefix_pairs(flagged, similarity))
-        standing = flagged.where("is_settled IS NULL").select("place")
-        kept = lookup(standing, matched, ["place"], "left_anti").select("place.*")
+        matched = later_matches(_prefix_pairs(_flagged(sets, settled), similarity))
+        kept = _flagged(sets, settled.union(matched)).where("is_settled IS NULL").select("place.*")
         kept = stored(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
 
     rebuilt = _with_remaining_lines(lookup(rows, kept, _DOCUMENT))
@@ -95,34 +95,36 @@ def drop_repeated_lines(
     )
 
 
-class _FrequencyClasses:
-    """For each of 2^bits slots of word hashes, the logarithm of its count in the top byte."""
+def _sort_keys(rows: DataFrame, bits: int) -> Callable[[Column], Column]:
+    """Count all words; the result gives a number that stands for a word and sorts rare ones first.
 
-    def __init__(self, by_slot: Column, bits: int):
-        self._by_slot, self._bits = by_slot, bits
+    Its top byte is the logarithm of the count in the word's slot, and the rest is the word's hash.
+    Any order would give the same lines, so the count need not know the rarer kinds of white space.
+    """
+
+    def slot(word: Column) -> Column:
+        return F.shiftrightunsigned(F.hash(word), 32 - bits)
 
-    def sort_key(self, word_hash: Column) -> Column:
-        """A number that stands for the word and sorts rare words first."""
-        slot = F.shiftrightunsigned(word_hash, 64 - self._bits)
-        return self._by_slot[slot].bitwiseOR(word_hash.bitwiseAND((1 << 56) - 1))
+    every_word = rows.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS word")
+    # Each slot is counted once more, so that none is missing from the array.
+    slots = rows.sparkSession.range(1 << bits).union(every_word.select(slot(F.col("word"))))
+    entry = "shiftleft(id, 8) | least(floor(2.5 * log2(count)), 127)"
+    in_order = f"transform(sort_array(collect_list({entry})), entry -> shiftleft(entry, 56))"
+    classes = slots.groupBy("id").count().selectExpr(in_order).scalar()
 
+    def sort_key(word: Column) -> Column:
+        key = classes[slot(word)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        # Spark sorts an array much faster if it knows that there is no null in it.
+        return F.coalesce(key, F.lit(0))
 
-def _frequency_classes(rows: DataFrame, bits: int) -> _FrequencyClasses:
-    """Count all words. Each slot is counted once more, so that none is missing from the array."""
-    hashes = rows.select(F.explode(words("text")).alias("word"))
-    slots = hashes.select(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("id"))
-    counts = slots.union(rows.sparkSession.range(1 << bits)).groupBy("id").count()
-    entries = counts.selectExpr("shiftleft(id, 8) | least(floor(2.5 * log2(count)), 127) AS entry")
-    by_slot = entries.selectExpr("transform(sort_array(collect_list(entry)), e -> shiftleft(e, 56))")
-    return _FrequencyClasses(by_slot.scalar(), bits)
+    return sort_key
 
 
 def _distinct_sets(
-    lines: DataFrame, frequencies: _FrequencyClasses, similarity: Fraction
+    lines: DataFrame, sort_key: Callable[[Column], Column], similarity: Fraction
 ) -> DataFrame:
     """Each distinct word set's first ``place``, its sketch, its ``prefix`` and two ``anchors``."""
-    hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
-    in_order = F.sort_array(F.transform(hashes, frequencies.sort_key))
+    in_order = F.sort_array(F.array_distinct(F.transform(words("line"), sort_key)))
     # The generator keeps Catalyst from computing the keys once for each use.
     keyed = lines.select("place", F.explode(F.array(in_order)).alias("keys"))
     reach = _prefix_length("size(keys)", similarity)
@@ -163,7 +165,6 @@ def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """
     short_prefix = _prefix_length("size", 2 * similarity / (1 + similarity))
     indexed = f"if(is_settled, prefix, slice(prefix, 1, {short_prefix}))"
-    sets = _addressed(sets)
     probes = sets.where("is_settled IS NULL").selectExpr(*_SKETCH, "posexplode(prefix) (at, word)")
     index = sets.selectExpr(*_SKETCH, "is_settled", f"posexplode({indexed}) AS (at, word)")
     conditions = [
@@ -203,7 +204,8 @@ def _prefix_length(size: str, shared: Fraction) -> str:
 
 def _addressed(rows: DataFrame) -> DataFrame:
     """Add a short address. Should two lines share one, both are verified, which does no harm."""
-    return rows.selectExpr("*", "place.id AS id", "hash(place.text_hash, place.line_no) AS tag")
+    tagged = rows.selectExpr("*", "place.id AS id", "hash(place.text_hash, place.line_no) AS tag")
+    return tagged.withColumn("address", F.xxhash64("id", "tag"))
 
 
 def _pairs(left: DataFrame, right: DataFrame, conditions: list[str]) -> DataFrame:
@@ -212,18 +214,20 @@ def _pairs(left: DataFrame, right: DataFrame, conditions: list[str]) -> DataFram
 
 
 def _lines_of(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines that the pairs name, and a few more: those that pass a bit filter of fixed size."""
-    sieve_no = F.expr(f"pmod(address >> 6, {_SIEVE_WORDS})").alias("sieve_no")
-    bit = F.expr("shiftleft(1L, int(address & 63))")
+    """The lines that the pairs name, and a few more."""
     named = pairs.selectExpr("explode(array(one, other)) AS address")
-    sieve = named.groupBy(sieve_no).agg(F.bit_or(bit).alias("bits"))
-    addressed = _addressed(lines).selectExpr("xxhash64(id, tag) AS address", "place", "line")
-    return (
-        addressed.select("*", sieve_no)
-        .join(F.broadcast(sieve), "sieve_no")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-        .select(addressed.columns)
+    addressed = _addressed(lines).select("address", "place", "line")
+    return sieve(addressed, named, "address", _SIEVE_WORDS)
+
+
+def _flagged(sets: DataFrame, places: DataFrame) -> DataFrame:
+    """Add ``is_settled``, true at ``places`` and null elsewhere; few other sets are shuffled."""
+    sets, named = _addressed(sets), _addressed(places)
+    likely, others = (
+        sieve(sets, named, "address", _SIEVE_WORDS, how) for how in ("left_semi", "left_anti")
     )
+    flagged = lookup(likely, places.withColumn("is_settled", F.lit(True)), ["place"])
+    return flagged.unionByName(others, allowMissingColumns=True)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
