@@ -7,8 +7,8 @@ similarity joins for near duplicate detection", 2008). A parity bitmap rules out
 are verified on the lines themselves.
 
 A line needs only one earlier match to go. Equal sets therefore collapse first, and each set is then
-tried against the first that has the same anchor words. That settles groups of near copies in linear
-time, and only the sets still standing probe the full index.
+tried against two that have the same anchor words. That settles groups of near copies in linear time,
+and only the sets still standing probe the full index.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def drop_repeated_lines(
             return table(_verified(pairs, table(_lines_of(pairs, lines)), similarity))
 
         sets = table(_distinct_sets(lines, _sort_keys(rows, frequency_bits), similarity))
-        settled = later_matches(_anchor_pairs(sets, similarity))
+        settled = later_matches(_anchor_pairs(table(_sharing_an_anchor(sets)), similarity))
         matched = later_matches(_prefix_pairs(_flagged(sets, settled), similarity))
         kept = _flagged(sets, settled.union(matched)).where("is_settled IS NULL").select("place.*")
         kept = stored(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
@@ -128,33 +128,42 @@ def _distinct_sets(
     # The generator keeps Catalyst from computing the keys once for each use.
     keyed = lines.select("place", F.explode(F.array(in_order)).alias("keys"))
     reach = _prefix_length("size(keys)", similarity)
-    described = keyed.where("size(keys) > 0").selectExpr(
+    rarer = "size(filter(rarest, key -> key < last_class))"
+    sets = evaluate_once(
+        keyed.where("size(keys) > 0"),
+        rarest=f"slice(keys, 1, {reach})",
+        last_class=f"element_at(keys, {reach}) & {127 << 56}L",
+    ).selectExpr(
         "place",
         "xxhash64(keys) AS set_hash",
         "size(keys) AS size",
         # Each word flips one of 64 bits; the second map counts only half of the words.
         "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, int(k & 63))) AS parity",
         "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(k >> 6 & 1, int(k & 63))) AS odd_parity",
-        f"transform(slice(keys, 1, {reach}), key -> hash(key)) AS prefix",
-        f"array(hash(slice(keys, {reach}, 2)), hash(slice(keys, {reach} + 2, 3))) AS anchors",
+        "transform(rarest, key -> hash(key)) AS prefix",
+        f"array(xxhash64(slice(keys, {rarer} + 1, 2)), xxhash64(slice(keys, {reach} + 1, 3))) anchors",
     )
-    sets = described.groupBy(described.columns[1:]).agg(F.min("place").alias("place"))
-    return sets.drop("set_hash")
+    first_of_equal = [F.min("place").alias("place"), F.count("*").alias("copies")]
+    return sets.groupBy(sets.columns[1:]).agg(*first_of_equal).drop("set_hash")
 
 
-def _anchor_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pair each set with the first that shares an anchor: a few words at the end of its prefix.
+def _sharing_an_anchor(sets: DataFrame) -> DataFrame:
+    """A row for each anchor, as ``word``, that a set may share with another.
 
-    The words in which near copies differ are mostly rare, and so come before their anchors.
+    An anchor is a few words near the end of the prefix. The words in which near copies differ are
+    mostly rarer than the words they share, and so come before it.
     """
-    members = _addressed(sets).select(*_SKETCH, F.explode("anchors").alias("word"))
-    leaders = (
-        members.groupBy("word")
-        .agg(F.count("*").alias("members"), *(F.min_by(one, "id").alias(one) for one in _SKETCH))
-        .where("members > 1")
-    )
+    members = _addressed(sets).select(*_SKETCH, "copies", F.explode("anchors").alias("word"))
+    return sieve(members, members.groupBy("word").count().where("count > 1"), "word", _SIEVE_WORDS)
+
+
+def _anchor_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pair each set with the first of its anchor and with the most copied, the likely original."""
+    firsts = members.groupBy("word").agg(*(F.min_by(one, "id").alias(one) for one in _SKETCH))
+    copied = members.where("copies > 1").groupBy("word")
+    originals = copied.agg(*(F.max_by(one, "copies").alias(one) for one in _SKETCH))
     # Null-safe equality shuffles both sides for the join, so that Spark can split a busy anchor.
-    return _pairs(members, leaders, ["a.word <=> b.word", *_filters(similarity)])
+    return _pairs(members, firsts.union(originals), ["a.word <=> b.word", *_filters(similarity)])
 
 
 def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -165,16 +174,19 @@ def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """
     short_prefix = _prefix_length("size", 2 * similarity / (1 + similarity))
     indexed = f"if(is_settled, prefix, slice(prefix, 1, {short_prefix}))"
-    probes = sets.where("is_settled IS NULL").selectExpr(*_SKETCH, "posexplode(prefix) (at, word)")
-    index = sets.selectExpr(*_SKETCH, "is_settled", f"posexplode({indexed}) AS (at, word)")
+    entry = [*_SKETCH, "at", "word", "get(prefix, at - 1) AS word_before"]
+    probes = sets.where("is_settled IS NULL").selectExpr("*", "posexplode(prefix) AS (at, word)")
+    index = sets.selectExpr("*", f"posexplode({indexed}) AS (at, word)")
     conditions = [
         "a.word = b.word",
         *_filters(similarity),
         # Positional filter: if this is their first common word, only those from here on can match.
         _reaches("least(a.size - a.at, b.size - b.at)", similarity),
         "if(b.is_settled, (a.id < b.id) IS NOT TRUE, (b.size, b.tag) <= (a.size, a.tag))",
+        # Sets that also share the word before have been paired there.
+        "(a.word_before = b.word_before) IS NOT TRUE",
     ]
-    return _pairs(probes, index, conditions)
+    return _pairs(probes.selectExpr(entry), index.selectExpr(*entry, "is_settled"), conditions)
 
 
 def _filters(similarity: Fraction) -> list[str]:
