@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ _SETTINGS = {
 # The filters that keep unneeded lines and sets out of shuffles have this many 64-bit words.
 _SIEVE_WORDS = 1 << 18
 
+# The join takes the words in this many parts, one after another, to bound its shuffle files.
+_WAVES = 2
+
 # What the filters know of a set. ``id`` and ``tag`` lead back to its first line.
 _SKETCH = ("id", "tag", "size", "parity", "odd_parity")
 
@@ -77,13 +81,13 @@ def drop_repeated_lines(
         def table(result: DataFrame) -> DataFrame:
             return scratch.enter_context(staged(result))
 
-        def later_matches(candidates: DataFrame) -> DataFrame:
-            pairs = table(candidates.distinct())
+        def later_matches(*waves: DataFrame) -> DataFrame:
+            pairs = reduce(DataFrame.union, map(table, waves))
             return table(_verified(pairs, table(_lines_of(pairs, lines)), similarity))
 
         sets = table(_distinct_sets(lines, _sort_keys(rows, frequency_bits), similarity))
         settled = later_matches(_anchor_pairs(table(_sharing_an_anchor(sets)), similarity))
-        matched = later_matches(_prefix_pairs(_flagged(sets, settled), similarity))
+        matched = later_matches(*_prefix_pairs(_flagged(sets, settled), similarity))
         kept = _flagged(sets, settled.union(matched)).where("is_settled IS NULL").select("place.*")
         kept = stored(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
 
@@ -166,8 +170,8 @@ def _anchor_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
     return _pairs(members, firsts.union(originals), ["a.word <=> b.word", *_filters(similarity)])
 
 
-def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pair the sets still standing with all sets that the filters cannot rule out.
+def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> list[DataFrame]:
+    """Pair the sets still standing with all sets that the filters cannot rule out, by wave.
 
     Of two standing sets only the larger probes, so the smaller is indexed by a shorter prefix. A
     settled set does not probe. It matters only as the earlier line, and offers its whole prefix.
@@ -186,7 +190,9 @@ def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
         # Sets that also share the word before have been paired there.
         "(a.word_before = b.word_before) IS NOT TRUE",
     ]
-    return _pairs(probes.selectExpr(entry), index.selectExpr(*entry, "is_settled"), conditions)
+    probes, index = probes.selectExpr(entry), index.selectExpr(*entry, "is_settled")
+    waves = (f"pmod(word, {_WAVES}) = {wave}" for wave in range(_WAVES))
+    return [_pairs(probes.where(wave), index.where(wave), conditions) for wave in waves]
 
 
 def _filters(similarity: Fraction) -> list[str]:
