@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Mapping
 from urllib.parse import urlsplit
@@ -46,8 +48,12 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     cores = spark.sparkContext.defaultParallelism
-    # Day folders are listed by one task per core, not one task per folder.
-    tuning = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 8))}
+    tuning = {
+        # Day folders are listed by one task per core, not one task per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 8)),
+        # A Python worker holds several times the batch that it is given.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    }
     if _is_local(spark):
         tuning["spark.sql.shuffle.partitions"] = str(cores)
         # A megabyte of shuffled rows is still a lot of JSON to parse, or of day folders to write.
@@ -74,7 +80,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = "file://" + tempfile.mkdtemp(prefix="sluiceway-")
+        made = tempfile.mkdtemp(prefix="sluiceway-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        folder = f"file://{made}"
     if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
