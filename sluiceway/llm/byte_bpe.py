@@ -39,7 +39,7 @@ _UNSETTLED_PIECES = 2
 _SEPARATOR = b"\xff"
 
 _PIECES_PER_SPAN = 8192
-_PORTION_BYTES = 2 * 1024 * 1024
+_PORTION_BYTES = 1024 * 1024
 _BEYOND_LATIN = re.compile("[^\x00-\u024f]")
 
 
@@ -62,7 +62,7 @@ class Splitter:
         return self._usual if is_usual else self._careful
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
-        found = [self.pattern_for(text).findall(text) for text in texts.to_pylist()]
+        found = [self.pattern_for(one).findall(one, concurrent=False) for one in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.string()))
 
     def piece_lengths(self, texts: pa.Array) -> pa.ListArray:
@@ -153,7 +153,9 @@ def encode_texts(
     encode = portion_udf(
         lambda chunks: vocabulary.encode(splitter.pieces(chunks)), "array<int>", _PORTION_BYTES
     )
-    short = texts.where(~is_long).withColumn("ids", encode("text")).drop("text")
+    # Without the mark, Catalyst would encode again for each later function that takes the ids.
+    ids = encode.asNondeterministic()("text")
+    short = texts.where(~is_long).withColumn("ids", ids).drop("text")
 
     long = texts.where(is_long).withColumn("key", F.sha2("text", 256))
     spans = _stitched_spans(long, splitter, chunk_chars, overlap_chars)
