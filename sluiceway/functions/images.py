@@ -35,7 +35,11 @@ def _untagged(node: str, body: Callable[[str, str, str], str]) -> str:
 
 
 def _children(node: str) -> str:
-    return f"coalesce({_untagged(node, _opened)}, CAST(array() AS array<{jsons.NODE_TYPE}>))"
+    def opened(path: str, tag: str, content: str) -> str:
+        return let(jsons.unfolded(content), lambda whole: _opened(path, tag, whole))
+
+    nothing = f"CAST(array() AS array<{jsons.NODE_TYPE}>)"
+    return jsons.unfolded_nodes(f"coalesce({_untagged(node, opened)}, {nothing})")
 
 
 def _opened(path: str, tag: str, content: str) -> str:

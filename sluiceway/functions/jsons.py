@@ -6,25 +6,36 @@ typed accessors never convert between JSON types: ``"750"`` is no number and ``7
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from sluiceway.functions.sql import descend, identifier, let, literal, variable
 
 WHITE_SPACE = " \t\r\n"
 
-# Spark's JSON parser refuses documents that nest deeper than this.
-MAX_DEPTH = 1000
-
 NODE_TYPE = "struct<path: string, value: variant>"
 
-# By default Spark takes single quotes and NaN for JSON, but no number of over 1,000 digits.
+# By default Spark takes single quotes and NaN for JSON, but no very long number or string.
 _STRICT_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxNumLen', '1000000')"
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'maxNumLen', '2147483647', 'maxStringLen', '2147483647')"
 )
 
+# Spark's parser gives up on this depth of nesting and on member names of this length.
+_PARSER_DEPTH = 999
+_PARSER_NAME_LENGTH = 50_000
+
+# Variants are handled recursively. In a document that is too deep for the parser, a container at
+# this depth is therefore kept as its text, under a member name that no sender can know.
+_FOLD_DEPTH = 200
+_FOLD_NAME = f"fold{uuid.uuid4().hex}"
+
+# Starts the strings that stand for numbers in ``parse_with_number_texts``.
+_NUMBER_MARK = f"number{uuid.uuid4().hex}"
+
 # JSON types by the first letters of the type name that Spark reports for a variant.
 _KINDS = (
-    "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null', "
+    "map('ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null', "
     "'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
 )
 
@@ -35,20 +46,149 @@ _MANY_DIGITS = r"[0-9]{200}"
 # A string, a number (as the only group), or a stretch of anything else.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|(-?[0-9][0-9.eE+-]*+)|[^"0-9-]++'
 
+# One step through a document: perhaps a comma, perhaps a name, then a bracket, string or word.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BLANKS = r"[ \t\r\n]*+"
+_STEP = (
+    rf"\G{_BLANKS}(,?){_BLANKS}(?:({_STRING}){_BLANKS}:{_BLANKS})?+"
+    rf"([\[\]{{}}]|{_STRING}|[\w.+-]++){_BLANKS}"
+)
+
+# How far the steps have come: the open brackets, whether the innermost holds a value yet, and the
+# entries of the containers above the fold. Each of the lists has its latest item first.
+_CONTAINER = "struct<name: string, at: int, entries: array<struct<k: string, v: variant>>>"
+_PROGRESS = f"struct<brackets: string, is_filled: boolean, open: array<{_CONTAINER}>>"
+
 
 def parse(text: str) -> str:
     """The value of ``text`` if it is exactly one JSON value, else NULL.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as
     the first of two array elements; the second, its own hash, shows that the parser got past
-    all of it.
+    all of it. The rare text that is beyond the parser's limits is read step by step instead.
     """
     seal = f"xxhash64({text})"
     sealed = f"concat('[', {text}, ',', string({seal}), ']')"
+    otherwise = f"if(octet_length({text}) > {_PARSER_DEPTH}, {_parse_in_steps(text)}, NULL)"
     return let(
         f"from_json({sealed}, 'array<variant>', {_STRICT_OPTIONS})",
-        lambda pair: f"if({cast(f'get({pair}, 1)', 'bigint')} = {seal}, {pair}[0], NULL)",
+        lambda pair: f"if({cast(f'get({pair}, 1)', 'bigint')} = {seal}, {pair}[0], {otherwise})",
+    )
+
+
+def _parse_in_steps(text: str) -> str:
+    """The value of a text that is too deep or has too long a name for the parser, else NULL."""
+    so_far, step = variable(), variable()
+    sign = f"right(btrim({step}, {literal(WHITE_SPACE)}), 1)"
+    # The depth, the greatest depth, the length of the longest step and that of all steps.
+    measures = (
+        f"array({so_far}[0] + int({sign} IN ('[', '{{')) - int({sign} IN (']', '}}')), "
+        f"greatest({so_far}[0], {so_far}[1]), greatest({so_far}[2], octet_length({step})), "
+        f"{so_far}[3] + octet_length({step}))"
     )
+    is_whole = f"{so_far}[0] = 0 AND {so_far}[3] = octet_length({text})"
+    is_beyond = f"{so_far}[1] >= {_PARSER_DEPTH} OR {so_far}[2] >= {_PARSER_NAME_LENGTH}"
+    start = f"CAST(struct('', false, array(struct(NULL, 0, array()))) AS {_PROGRESS})"
+
+    def read(steps: str) -> str:
+        return (
+            f"if(aggregate({steps}, array(0, 0, 0, 0), ({so_far}, {step}) -> {measures}, "
+            f"{so_far} -> if({is_whole}, {is_beyond}, false)), "
+            f"aggregate({_decoded_steps(steps)}, {start}, "
+            f"({so_far}, {step}) -> {_take_step(so_far, step, steps)}).open[0].entries[0].v, NULL)"
+        )
+
+    return let(f"regexp_extract_all({text}, {literal(_STEP)}, 0)", read)
+
+
+def _decoded_steps(steps: str) -> str:
+    """The parts of each step, with its ``name`` and scalar ``value`` read by Spark's parser."""
+    step, no = variable(), variable()
+
+    def scalar(word: str) -> str:
+        is_none = f"{word} IN ('', '[', ']', '{{', '}}')"
+        member = f"""if({is_none}, NULL, concat('{{"v":', {word}, '}}'))"""
+        return f"from_json({member}, 'v variant', {_STRICT_OPTIONS}).v"
+
+    comma, name, word = (f"regexp_extract({step}, {literal(_STEP)}, {part})" for part in (1, 2, 3))
+    return (
+        f"transform({steps}, ({step}, {no}) -> named_struct('no', {no}, 'word', {word}, "
+        f"'has_comma', {comma} != '', 'has_name', {name} != '', "
+        f"'name', {cast(scalar(name), 'string')}, 'value', {scalar(word)}))"
+    )
+
+
+def _take_step(so_far: str, step: str, steps: str) -> str:
+    """The progress after one more step; NULL once the grammar is broken."""
+    brackets, open_ones = f"{so_far}.brackets", f"{so_far}.open"
+    innermost, depth = f"left({brackets}, 1)", f"octet_length({brackets})"
+    entries, at = f"{open_ones}[0].entries", f"{open_ones}[0].at"
+    item, index = variable(), variable()
+
+    def progress(new_brackets: str, is_filled: bool, deepest: int, containers: str) -> str:
+        kept = f"if({depth} > {deepest}, {open_ones}, {containers})"
+        return f"named_struct('brackets', {new_brackets}, 'is_filled', {is_filled}, 'open', {kept})"
+
+    def container(name: str, start: str, held: str) -> str:
+        return f"array(named_struct('name', {name}, 'at', {start}, 'entries', {held}))"
+
+    def with_entry(level: int, name: str, value: str) -> str:
+        into = f"{open_ones}[{level}]"
+        grown = f"concat(array(named_struct('k', {name}, 'v', {value})), {into}.entries)"
+        outer = f"slice({open_ones}, {level + 2}, {_FOLD_DEPTH})"
+        return f"concat({container(f'{into}.name', f'{into}.at', grown)}, {outer})"
+
+    own_text = f"concat({innermost}, array_join(slice({steps}, {at} + 2, {step}.no - {at}), ''))"
+    is_last_of_name = f"array_position({entries}.k, {item}.k) = {index} + 1"
+    finished = f"""CASE WHEN {depth} = {_FOLD_DEPTH}
+        THEN to_variant_object(map('{_FOLD_NAME}', {own_text}))
+        WHEN {innermost} = '[' THEN to_variant_object(reverse({entries}.v))
+        ELSE to_variant_object(map_from_entries(
+            filter({entries}, ({item}, {index}) -> {is_last_of_name}))) END"""
+    closed = with_entry(1, f"{open_ones}[0].name", finished)
+    opened = f"concat({container(f'{step}.name', f'{step}.no', 'array()')}, {open_ones})"
+    added = with_entry(0, f"{step}.name", f"{step}.value")
+    return f"""CASE WHEN concat({innermost}, {step}.word) IN ('[]', '{{}}')
+            AND NOT {step}.has_comma AND NOT {step}.has_name
+        THEN {progress(f"substr({brackets}, 2)", True, _FOLD_DEPTH, closed)}
+        WHEN {so_far} IS NULL OR {step}.has_comma != {so_far}.is_filled
+            OR {depth} = 0 AND {so_far}.is_filled
+            OR if({innermost} = '{{', {step}.name IS NULL, {step}.has_name) THEN NULL
+        WHEN {step}.word IN ('[', '{{')
+        THEN {progress(f"concat({step}.word, {brackets})", False, _FOLD_DEPTH - 1, opened)}
+        WHEN {step}.value IS NOT NULL THEN {progress(brackets, True, _FOLD_DEPTH - 1, added)} END"""
+
+
+def unfolded(value: str) -> str:
+    """``value``, parsed if it is a container that a deep document keeps as text."""
+    return let(
+        f"try_variant_get({value}, '$.{_FOLD_NAME}', 'string')",
+        lambda text: f"if({text} IS NULL, {value}, {parse(text)})",
+    )
+
+
+def unfolded_nodes(nodes: str) -> str:
+    node = variable()
+    whole = f"named_struct('path', {node}.path, 'value', {unfolded(f'{node}.value')})"
+    return f"transform({nodes}, {node} -> {whole})"
+
+
+def parse_with_number_texts(text: str) -> str:
+    """The value of well-formed text, with each number as a string for ``number_text`` to read."""
+    token = variable()
+    quoted = f"""if({token} RLIKE '^-?[0-9]', concat('"{_NUMBER_MARK}', {token}, '"'), {token})"""
+    tokens = f"regexp_extract_all({text}, {literal(_TOKEN)}, 0)"
+    return let(f"array_join(transform({tokens}, {token} -> {quoted}), '')", parse)
+
+
+def number_text(value: str) -> str:
+    """How a number from ``parse_with_number_texts`` was written."""
+    return f"substr({cast(value, 'string')}, {len(_NUMBER_MARK) + 1})"
+
+
+def with_numbers_as_written(value: str) -> str:
+    """The JSON text of a value from ``parse_with_number_texts``."""
+    return f"""regexp_replace(to_json({value}), '"{_NUMBER_MARK}([^"]*)"', '$1')"""
 
 
 def parse_object(text: str) -> str:
@@ -84,7 +224,12 @@ def cast(value: str, sql_type: str) -> str:
 
 def kind(value: str) -> str:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    return f"{_KINDS}[substr(schema_of_variant({value}), 1, 3)]"
+    # The schema of a container would spell out all that is inside it.
+    return (
+        f"CASE WHEN {is_object(value)} THEN 'object' "
+        f"WHEN try_variant_get({value}, '$[0]') IS NOT NULL THEN 'array' "
+        f"ELSE {_KINDS}[substr(schema_of_variant({value}), 1, 3)] END"
+    )
 
 
 def is_string(value: str) -> str:
@@ -173,7 +318,7 @@ def pointer(parent: str, name: str) -> str:
 def depth_bound(text: str) -> str:
     """An upper bound on how deeply JSON text nests: the number of its opening brackets."""
     rest = f"replace(replace({text}, '[', ''), '{{', '')"
-    return f"least(octet_length({text}) - octet_length({rest}), {MAX_DEPTH})"
+    return f"(octet_length({text}) - octet_length({rest}))"
 
 
 def member_nodes(value: str, path: str) -> str:
@@ -200,7 +345,7 @@ def nodes(value: str, text: str) -> str:
 
     def children(node: str) -> str:
         inner, path = f"{node}.value", f"{node}.path"
-        return (
+        return unfolded_nodes(
             f"coalesce({member_nodes(inner, path)}, {element_nodes(inner, path, False)}, "
             f"CAST(array() AS array<{NODE_TYPE}>))"
         )

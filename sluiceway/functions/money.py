@@ -14,12 +14,17 @@ def amount(value: str) -> str:
     return f"if({_is_amount(value)}, {jsons.cast(value, 'double')}, NULL)"
 
 
-def cents(value: str) -> str:
+def cents(value: str, written: str) -> str:
     """A plausible amount in whole cents, half a cent going away from zero.
 
     The digits are used as written, so 1.005 gives 101 although the nearest double is below it.
+    Spark holds numbers with an exponent or very many digits as doubles; only for those is
+    ``written``, the number's text, evaluated.
     """
-    return f"if({_is_amount(value)}, bigint({jsons.cast(value, 'decimal(16, 2)')} * 100), NULL)"
+    is_rounded = f"schema_of_variant({value}) = 'DOUBLE' AND abs({jsons.number(value)}) > 0.001D"
+    exact = f"try_cast({written} AS decimal(16, 2))"
+    in_decimal = f"if({is_rounded}, {exact}, {jsons.cast(value, 'decimal(16, 2)')})"
+    return f"if({_is_amount(value)}, bigint({in_decimal} * 100), NULL)"
 
 
 def _is_amount(value: str) -> str:

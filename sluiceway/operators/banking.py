@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,11 @@ def _instant(value: str) -> str:
     return let(jsons.string(value), times.parse_date_time)
 
 
+def _cents(member: str, value: str) -> str:
+    written = jsons.fields(jsons.parse_with_number_texts("payload"), [member])
+    return money.cents(value, jsons.number_text(f"{written}.{member}"))
+
+
 def _risk_score(value: str) -> str:
     return let(
         jsons.whole_number(value),
@@ -49,10 +55,10 @@ def _risk_score(value: str) -> str:
 
 # The fields that are not the string member of the same name: their member, and how it is read.
 _TYPED_FIELDS = {
-    "amount_cents": ("amount", money.cents),
+    "amount_cents": ("amount", partial(_cents, "amount")),
     "occurred_at": ("timestamp", _instant),
     "approved_limit": ("approved_limit", money.amount),
-    "limit_cents": ("approved_limit", money.cents),
+    "limit_cents": ("approved_limit", partial(_cents, "approved_limit")),
     "risk_score": ("risk_score", _risk_score),
 }
 

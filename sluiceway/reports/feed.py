@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions import images, jsons, times
-from sluiceway.functions.sql import digest
+from sluiceway.functions.sql import digest, let
 from sluiceway.operators import changes
 from sluiceway.operators.ordered import previous, row_number, scan_in_order
 from sluiceway.operators.percentiles import percentile, ranked_histogram
@@ -31,7 +31,7 @@ def flat_records(lines: DataFrame) -> DataFrame:
 
 def image_attributes(lines: DataFrame) -> DataFrame:
     """Every scalar in the new images, including those of attributes that silver leaves out."""
-    image = "variant_get(try_parse_json(piece), '$.dynamodb.NewImage')"
+    image = f"variant_get({jsons.parse('piece')}, '$.dynamodb.NewImage')"
     return (
         changes.first_deliveries(changes.records_of(lines), "has_image", "piece")
         .where("has_image")
@@ -71,7 +71,7 @@ def field_changes(lines: DataFrame) -> DataFrame:
     """The top-level payload members that each correction added, removed or changed."""
 
     def comparable(text: str) -> str:
-        members = jsons.members(f"parse_json({jsons.with_uniform_numbers(text)})")
+        members = let(jsons.with_uniform_numbers(text), jsons.parse_object)
         return f"if({jsons.parse(text)} IS NULL, NULL, {members})"
 
     records = changes.records_of(lines).where("event_name = 'MODIFY'")

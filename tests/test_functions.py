@@ -4,12 +4,16 @@ import random
 
 import pytest
 
+from sluiceway.contracts import Registry
 from sluiceway.functions import jsons, money, times
-from sluiceway.functions.sql import literal
+from sluiceway.functions.sql import let, literal
 from sluiceway.operators.changes import split_lines
+from sluiceway.operators.validation import judge_each
+from sluiceway.reports.feed import image_attributes
+from sluiceway.reports.payloads import field_profile
 from tests.awkward import ANYTHING, BAD_TIMES, TIMES
 from tests.models import lake, values
-from tests.support import lines_frame, listed
+from tests.support import change, frame, lines_frame, listed, message, stored_event
 
 WELL_FORMED = ['{"a":1}', ' \t\r\n{"a":1}\n', "null", '""', "-0", "1e400", '{"a":1,"a":2}', "[[]]"]
 MALFORMED = [
@@ -37,10 +41,46 @@ def test_exactly_one_json_value_is_well_formed(evaluate):
 
 
 def test_long_and_deep_documents_are_read_whole(evaluate):
-    texts = ['{"a":"' + "x" * 3_000_000 + '"}', "[" * 500 + "]" * 500, "1" * 5_000]
-    cut_off = [text[:-1] for text in texts[:2]]
+    texts = ["1" * 5_000, '{"a":"' + "x" * 3_000_000 + '"}']
+    texts += ["[" * depth + "]" * depth for depth in (500, 998, 999, 1_000, 1_001, 5_000)]
+    texts += ['{"' + "n" * length + '":1}' for length in (49_999, 50_000, 50_001, 100_000)]
+    cut_off = [text[:-1] for text in texts[1:]]
     found = evaluate(f"{jsons.parse('line_text')} IS NOT NULL", texts + cut_off)
-    assert found == [True, True, True, False, False]
+    assert found == [True] * len(texts) + [False] * len(cut_off)
+
+
+def test_documents_beyond_the_limits_of_the_parser_follow_the_same_grammar(evaluate):
+    draw = random.Random(7)
+    steps = [*"[]{},: 1", '"a"', '"a":', '"\\u0061":', "null", "[]", "{}"]
+    texts = [*WELL_FORMED, *MALFORMED, *ANYTHING, '{"b": [1, {"c": "]"} ] , "a":{}}', "[1}", "{]"]
+    texts += ["".join(draw.choices(steps, k=draw.randint(1, 5))) for _ in range(150)]
+    under_a_name = f"""concat('{{"', repeat('n', 60000), '":', line_text, '}}')"""
+    in_steps = f"map_values({let(under_a_name, jsons.parse_object)})[0]"
+    plain = evaluate(f"to_json({jsons.parse('line_text')})", texts)
+    assert evaluate(f"to_json({in_steps})", texts) == plain
+
+
+def test_deep_documents_and_long_names_are_judged_profiled_and_decoded(spark):
+    depth, name = 5_000, "n" * 100_000
+    bodies = ['{"a":' * depth + "7" + "}" * depth, f'{{"a":1,"{name}":[true]}}']
+    registry = Registry.parse(spark, {"note": '{"required": ["a"]}'})
+    messages = frame(spark, "queue_messages", (message("m", body) for body in bodies))
+    assert listed(judge_each(messages, registry), "verdict") == ["valid", "valid"]
+
+    events = frame(spark, "stored_events", (stored_event("e", body) for body in bodies))
+    assert listed(field_profile(events), "path", "json_type") == sorted(
+        [("/a" * level, "object") for level in range(depth)]
+        + [("/a" * depth, "number"), ("/a", "number")]
+        + [(f"/{name}", "array"), (f"/{name}/*", "boolean")]
+    )
+
+    lists = depth // 2
+    nested = '{"L":[' * lists + '{"N":"1.50"}' + "]}" * lists
+    attributes = f'"NewImage": {{"deep":{nested},"{name}":{{"N":"2"}},'
+    record = change("a", "INSERT", 0).replace('"NewImage": {', attributes)
+    numbers = image_attributes(lines_frame(spark, record)).where("type_tag = 'N'")
+    expected = [("/deep" + "/0" * lists, "1.50"), (f"/{name}", "2")]
+    assert listed(numbers, "path", "text_value") == expected
 
 
 def test_the_last_of_repeated_members_counts(evaluate):
@@ -71,7 +111,10 @@ def test_date_times_follow_rfc_3339(evaluate):
 
 def test_cents_round_the_written_digits_half_away_from_zero(evaluate):
     expected = {"1.005": 101, "-2.675": -268, "1.5E-2": 2, "7": 700, "1e12": None, '"5"': None}
-    assert evaluate(money.cents("parse_json(line_text)"), expected) == list(expected.values())
+    expected |= {"1.00499999999999999999e0": 100, "1.004" + "9" * 60: 100, "1e-999999999": 0}
+    written = jsons.number_text(jsons.parse_with_number_texts("line_text"))
+    cents = money.cents("parse_json(line_text)", written)
+    assert evaluate(cents, expected) == list(expected.values())
 
 
 def test_a_literal_stands_for_exactly_its_text(spark):

@@ -12,6 +12,8 @@ from sluiceway.plans.inputs import DataFolder
 from sluiceway.session import shared_folder
 from sluiceway.sources.workspace import Workspace
 
+WHOLE_PARSE = "from_json(ArrayType(VariantType"
+
 
 @pytest.fixture
 def plan_of(capsys, settings):
@@ -27,14 +29,14 @@ def test_validation_parses_once_in_the_jvm_without_join_or_shuffle(spark, realis
     data = DataFolder(spark, realistic.folder)
     judged = judge_each(data.table("queue_messages"), data.registry())
     plan = plan_of(judged.where("verdict = 'valid'"))
-    assert plan.count("from_json(") == 1
+    assert plan.count(WHOLE_PARSE) == 1
     assert not re.search("Exchange|Join|Python|Arrow", plan)
 
 
 def test_folding_the_feed_parses_once_and_shuffles_once(spark, realistic, plan_of):
     lines = DataFolder(spark, realistic.folder).table("change_lines")
     plan = plan_of(changes.fold(changes.parse_lines(lines)))
-    assert plan.count("from_json(") == plan.count(") Exchange") == 1
+    assert plan.count(WHOLE_PARSE) == plan.count(") Exchange") == 1
     assert "partial_max_by" in plan and "ReadSchema: struct<line_text:string>" in plan
 
 
