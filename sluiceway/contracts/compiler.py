@@ -14,8 +14,9 @@ from decimal import Decimal
 from itertools import chain
 from typing import Any
 
-from sluiceway.contracts import keywords, patterns
+from sluiceway.contracts import keywords
 from sluiceway.contracts.keywords import ContractError, Schema
+from sluiceway.contracts.matching import matches
 from sluiceway.functions import jsons, times
 from sluiceway.functions.sql import double, is_in, let, literal, variable
 
@@ -182,7 +183,7 @@ class _Walk:
         text = jsons.cast(place.value, "string")
         yield from self._size_rules(schema, place, "Length", f"char_length({text})")
         if "pattern" in schema:
-            yield self.report.rule("pattern", place, _matches(text, schema["pattern"]))
+            yield self.report.rule("pattern", place, matches(text, schema["pattern"]))
         if (name := schema.get("format")) in _FORMAT_TESTS:
             yield self.report.format_rule(name, place, _FORMAT_TESTS[name](text))
 
@@ -250,11 +251,11 @@ class _Walk:
         at = place.member(name, f"{entry}.value")
         by_pattern = schema.get("patternProperties", {})
         for pattern, part in by_pattern.items():
-            yield self._when(_matches(name, pattern), [self.check(part, at)])
+            yield self._when(matches(name, pattern), [self.check(part, at)])
         if "additionalProperties" in schema:
             allowed = [
                 is_in(name, schema.get("properties", {})),
-                *(_matches(name, pattern) for pattern in by_pattern),
+                *(matches(name, pattern) for pattern in by_pattern),
                 self._holds(schema["additionalProperties"], at.value),
             ]
             yield self.report.rule("additionalProperties", at, _any(allowed))
@@ -339,10 +340,6 @@ def _any(tests: Iterable[str]) -> str:
     return f"if({' OR '.join(tests) or 'false'}, true, false)"
 
 
-def _matches(text: str, pattern: str) -> str:
-    return f"{text} RLIKE {literal(patterns.to_java(pattern))}"
-
-
 def _equals_any(value: str, options: list[Any]) -> str:
     """Whether ``value`` equals one of ``options`` in both JSON type and content."""
     tests = []

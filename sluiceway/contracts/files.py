@@ -6,13 +6,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.contracts import keywords
+from sluiceway.contracts import keywords, patterns
 from sluiceway.functions import jsons
+from sluiceway.functions.sql import let
 from sluiceway.operators.keyed import last_per_key
 from sluiceway.operators.reuse import evaluate_once
 
 # The schema check travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(keywords)
+cloudpickle.register_pickle_by_value(patterns)
 
 _ENTRIES = "array<struct<event_type: variant, schema: variant>>"
 
@@ -28,15 +30,17 @@ def _with_entries(files: DataFrame) -> DataFrame:
 
 def loadable_entries(files: DataFrame) -> DataFrame:
     """The entries that load: those of each file up to its first broken one, numbered from 1."""
+    # Schemas keep their numbers as written; as doubles they could be rounded or become infinite.
+    written = jsons.cast(jsons.parse_with_number_texts("file_text"), _ENTRIES)
     return (
         _with_entries(files)
-        .selectExpr("file_name", "loaded_at", "posexplode(slice(entries, 1, entries_loaded))")
+        .selectExpr("file_name", "loaded_at", f"posexplode(slice({written}, 1, entries_loaded))")
         .selectExpr(
             "file_name",
             "loaded_at",
             "pos + 1 AS entry_no",
             f"{jsons.string('col.event_type')} AS event_type",
-            "to_json(col.schema) AS schema_json",
+            f"{jsons.with_numbers_as_written('col.schema')} AS schema_json",
         )
     )
 
@@ -70,7 +74,7 @@ def with_effect(after: DataFrame, before: DataFrame) -> DataFrame:
     earlier = before.selectExpr("event_type", "schema_json AS earlier_json")
 
     def printed(text: str) -> str:
-        return f"to_json({jsons.parse(jsons.with_uniform_numbers(text))})"
+        return f"to_json({let(jsons.with_uniform_numbers(text), jsons.parse)})"
 
     return after.join(earlier, "event_type", "left").selectExpr(
         *after.columns,

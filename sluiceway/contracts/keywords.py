@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-import warnings
 from collections.abc import Iterator
 from typing import Any
 from urllib.parse import unquote
 
+from sluiceway.contracts.patterns import is_valid as is_pattern
+
 Schema = dict[str, Any] | bool
 
 # The plain vocabulary that every consumer of a contract is expected to understand.
@@ -50,25 +51,13 @@ def _is_type(value: Any) -> bool:
     return _is_name_list(names) and bool(names) and TYPE_NAMES.issuperset(names)
 
 
-def _is_pattern(value: Any) -> bool:
-    def in_python_spelling(found: re.Match) -> str:
-        return {"category": r"\w", "end": r"\Z", "group": "(?P<"}.get(found.lastgroup, found[0])
-
-    if not isinstance(value, str):
-        return False
-    foreign = r"(?P<category>\\[pP]\{[\w=]+\})|(?P<end>\\z)|\\.|(?P<group>\(\?<(?![=!]))"
-    try:
-        with warnings.catch_warnings():
-            warnings.simplefilter("ignore", FutureWarning)
-            re.compile(re.sub(foreign, in_python_spelling, value))
-    except (re.error, OverflowError):
-        return False
-    return True
+def _is_anchor(value: Any) -> bool:
+    return isinstance(value, str) and bool(re.fullmatch(r"[A-Za-z_][-A-Za-z0-9._]*", value))
 
 
 _VALUE_RULES = (
     (["type"], _is_type),
-    (["pattern"], _is_pattern),
+    (["pattern"], is_pattern),
     (["required"], _is_name_list),
     (["multipleOf"], lambda value: isinstance(value, float) and value > 0),
     (["enum", "examples"], lambda value: isinstance(value, list)),
@@ -83,13 +72,19 @@ _VALUE_RULES = (
     ),
     (
         "format title description contentEncoding contentMediaType "
-        "$schema $id $ref $anchor $dynamicRef $dynamicAnchor $comment".split(),
+        "$schema $id $ref $dynamicRef $recursiveRef $comment".split(),
         lambda value: isinstance(value, str),
     ),
+    (["$id"], lambda value: "#" not in value[:-1]),
+    (["$anchor", "$dynamicAnchor", "$recursiveAnchor"], _is_anchor),
     ("uniqueItems deprecated readOnly writeOnly".split(), lambda value: isinstance(value, bool)),
     (_HOLD_LIST, lambda value: isinstance(value, list) and bool(value)),
-    ([*_HOLD_NAMED, "dependentRequired"], lambda value: isinstance(value, dict)),
-    (["patternProperties"], lambda value: all(map(_is_pattern, value))),
+    (
+        [*_HOLD_NAMED, "dependentRequired", "dependencies", "$vocabulary"],
+        lambda value: isinstance(value, dict),
+    ),
+    (["$vocabulary"], lambda value: all(isinstance(one, bool) for one in value.values())),
+    (["patternProperties"], lambda value: all(map(is_pattern, value))),
     (["dependentRequired"], lambda value: all(map(_is_name_list, value.values()))),
 )
 
@@ -128,6 +123,8 @@ def subschemas(schema: Any) -> Iterator[dict[str, Any]]:
                 pending.extend(value)
             elif keyword in _HOLD_NAMED:
                 pending.extend(value.values())
+            elif keyword == "dependencies":
+                pending.extend(one for one in value.values() if not _is_name_list(one))
         yield part
 
 

@@ -1,49 +1,149 @@
-"""Contract patterns in the spelling that Spark's (Java's) regular expressions need."""
+"""Contract patterns: which ones are valid, and their spelling for Spark's (Java's) matcher."""
 
 from __future__ import annotations
 
 import re
+import warnings
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
+import regex
+
+_ESCAPE = r"\\(?:[pPx]\{[^}]*\}|[pPc][A-Za-z]|x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|0[0-7]{0,2}|.)"
 _TOKEN = re.compile(
-    r"(?P<escape>\\[pPx]\{[^}]*\}|\\.)"
-    r"|(?P<set>\[\^?\]?(?:\[:[a-z]+:\]|\\.|[^\]\\])*\])"
-    r"|(?P<count>\{[0-9]+(?:,[0-9]*)?\})"
-    r"|(?P<named_group>\(\?P?<\w+>)"
-    r"|(?P<end>\$)"
-    r"|(?P<brace>\{)",
+    r"(?P<anchor>[$^]|\\[AzbB])"
+    r"|(?P<reference>\\[1-9][0-9]*|\\k<\w+>)"
+    r"|(?P<flags>\(\?[ims]+\))"
+    r"|(?P<group>\((?:\?(?:[=!]|<[=!]|P?<\w+>|[ims]*(?:-[ims]+)?:))?)"
+    r"|(?P<repeat>(?:[*+?]|\{[0-9]+(?:,[0-9]*)?\})\??)"
+    r"|(?P<option>\|)|(?P<end>\))"
+    rf"|(?P<character>{_ESCAPE}|\[\^?\]?(?:\[:[a-z]+:\]|\\.|[^\]\\])*\]|.)",
     re.DOTALL,
 )
-_SET_TOKEN = re.compile(
-    r"(?P<escape>\\[pP]\{[^}]*\}|\\.)|\[:(?P<posix>[a-z]+):\]|(?P<operator>[\[&])", re.DOTALL
-)
-_SCRIPT = re.compile(r"(\\[pP]\{)(?!Is)([A-Z][A-Za-z_]{2,}\})")
+_SET_ITEM = re.compile(rf"{_ESCAPE}|\[:[a-z]+:\]|.", re.DOTALL)
 
-# POSIX classes whose Java name is not just the capitalised one.
-_POSIX_CLASSES = {"ascii": r"\p{ASCII}", "word": r"\w", "xdigit": r"\p{XDigit}"}
+# The POSIX classes under their Java names.
+_POSIX_NAMES = "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit"
+_POSIX_CLASSES = {f"[:{name.lower()}:]": rf"\p{{{name}}}" for name in _POSIX_NAMES.split()}
+_POSIX_CLASSES["[:word:]"] = r"\w"
 
+# Characters that Java spells differently. As one of them, \b stands in a set.
+_RESPELLED = {"[": r"\[", "{": r"\{", "&": r"\&", r"\0": r"\x00", r"\b": r"\x08", r"\v": r"\x0b"}
 
-def to_java(pattern: str) -> str:
-    """Rewrite the constructs that Java reads differently from JSON Schema validators.
 
-    Most importantly, Java's ``$`` also matches before a final line break, which would let
-    ``"1234\\n"`` pass as four digits.
+@dataclass(frozen=True)
+class Part:
+    """A character, anchor, reference or flags, or a group or repeat with its ``options`` inside.
+
+    ``text`` is in Java's spelling: the opening of a group, the quantifier of a repeat.
     """
-    return "(?d)" + _TOKEN.sub(_rewrite, pattern)
-
-
-def _rewrite(token: re.Match) -> str:
-    text = token[0]
-    match token.lastgroup:
-        case "end":
-            return r"\z"
-        case "brace" | "operator":
-            return "\\" + text
-        case "named_group":
-            return "("
-        case "set":
-            return "[" + _SET_TOKEN.sub(_rewrite, text[1:-1]) + "]"
-        case "posix":
-            return _POSIX_CLASSES.get(token["posix"], rf"\p{{{token['posix'].capitalize()}}}")
-        case "escape":
-            return _SCRIPT.sub(r"\1Is\2", text)
-    return text
+
+    kind: str
+    text: str
+    options: tuple[tuple[Part, ...], ...] = ()
+
+    def walk(self) -> Iterator[Part]:
+        yield self
+        for option in self.options:
+            for part in option:
+                yield from part.walk()
+
+    def java(self) -> str:
+        inside = "|".join("".join(part.java() for part in option) for option in self.options)
+        return f"{self.text}{inside})" if self.kind == "group" else inside + self.text
+
+
+def parse(pattern: str) -> Part:
+    """The pattern as one group; raises ``ValueError`` unless it is a valid regular expression.
+
+    ``$`` becomes the very end, since Java's own would let ``"1234\\n"`` pass as four digits.
+    """
+    groups: list[tuple[str, list[list[Part]]]] = [("(?d:", [[]])]
+    names: list[str] = []
+    in_python = []
+    for token in _TOKEN.finditer(pattern):
+        kind, text, (_, options) = token.lastgroup, token[0], groups[-1]
+        if kind == "group" and re.fullmatch(r"\((\?P?<\w+>)?", text):
+            names.append(text.partition("<")[2])
+            text = "("
+        elif kind == "reference" and text[1] == "k":
+            text = rf"(?:\{names.index(text[3:]) + 1})"
+        in_python.append(_python_spelling(text) if kind in ("anchor", "character") else text)
+
+        if kind == "group":
+            groups.append((text, [[]]))
+        elif kind == "option":
+            options.append([])
+        elif kind == "end" and len(groups) > 1:
+            closed = _closed(*groups.pop())
+            groups[-1][1][-1].append(closed)
+        elif kind == "repeat" and options[-1] and options[-1][-1].kind != "repeat":
+            options[-1].append(Part(kind, text, ((options[-1].pop(),),)))
+        elif kind in ("end", "repeat"):
+            raise ValueError(f"unexpected {text} in {pattern!r}")
+        elif kind == "character":
+            options[-1].append(Part(kind, _by_item(text, _java_item)))
+        else:
+            options[-1].append(Part(kind, text.replace("$", r"\z")))
+
+    try:
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", FutureWarning)
+            re.compile("".join(in_python))
+    except (re.error, OverflowError, RecursionError) as error:
+        raise ValueError(f"{pattern!r}: {error}") from error
+    return _closed(*groups[0])
+
+
+def is_valid(pattern: object) -> bool:
+    try:
+        return isinstance(pattern, str) and parse(pattern) is not None
+    except ValueError:
+        return False
+
+
+def with_sets(part: Part) -> Part:
+    """Turn groups such as ``([a-z]|_)`` into sets, which Java repeats without recursion."""
+    options = tuple(tuple(map(with_sets, option)) for option in part.options)
+    singles = [one[0].text for one in options if len(one) == 1 and one[0].kind == "character"]
+    if part.text not in ("(", "(?:") or len(singles) < len(options):
+        return replace(part, options=options)
+    in_a_set = {".": r"[^\n]", "-": r"\-", "]": r"\]"}
+    return Part("character", f"[{''.join(in_a_set.get(text, text) for text in singles)}]")
+
+
+def _closed(opening: str, options: list[list[Part]]) -> Part:
+    return Part("group", opening, tuple(map(tuple, options)))
+
+
+def _by_item(character: str, respell: Callable[[str], str]) -> str:
+    """Respell a single character, or each item of a set."""
+    if character.startswith("[") and len(character) > 1:
+        return f"[{''.join(map(respell, _SET_ITEM.findall(character[1:-1])))}]"
+    return respell(character)
+
+
+def _java_item(item: str) -> str:
+    script = re.sub(r"(?<=\\[pP]\{)(?!Is)(?=[A-Z][A-Za-z_]{2,}\})", "Is", item)
+    return _POSIX_CLASSES.get(item) or _RESPELLED.get(item, script)
+
+
+def _python_spelling(text: str) -> str:
+    """Something that Python's ``re`` accepts exactly if the character or anchor is valid."""
+
+    def stand_in(item: str) -> str:
+        if re.fullmatch(r"\\c[A-Za-z]", item):
+            return rf"\x{ord(item[2]) % 32:02x}"
+        if re.fullmatch(r"\\x\{[0-9A-Fa-f]{1,6}\}", item):
+            return rf"\U{item[3:-1]:0>8}"
+        if item[:2] in (r"\N", r"\U", r"\Z", "[:") and item not in _POSIX_CLASSES:
+            raise ValueError(f"{item} is not known")
+        if item[:2] in (r"\p", r"\P") and len(item) > 2:
+            try:
+                regex.compile(rf"\p{{{item[2:].strip('{}') or 'nothing'}}}")
+            except regex.error as error:
+                raise ValueError(f"{item} is no Unicode property") from error
+            return r"\w"
+        return r"\w" if item in _POSIX_CLASSES else item
+
+    return r"\Z" if text == r"\z" else _by_item(text, stand_in)

@@ -8,18 +8,15 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.contracts import compiler, keywords, patterns
 from sluiceway.contracts.keywords import ContractError, Schema
 from sluiceway.functions import jsons
-from sluiceway.functions.sql import is_in, switch
+from sluiceway.functions.sql import is_in, let, switch
 
 logger = logging.getLogger(__name__)
 
-# Contracts become part of the query plan, so their number has to be bounded.
-MAX_CONTRACTS = 10_000
-
 
 @dataclass(frozen=True)
 class Contract:
@@ -34,7 +31,9 @@ class Contract:
         """Raise ``ContractError`` unless the schema is valid and can be checked in full."""
         try:
             schema = keywords.parse_schema(schema_json)
-            if unknown := keywords.keywords_used(schema) - compiler.SUPPORTED_KEYWORDS:
+            beyond = keywords.keywords_used(schema) - compiler.SUPPORTED_KEYWORDS
+            # By convention, keywords such as "x-owner" are a team's own annotations.
+            if unknown := {keyword for keyword in beyond if not keyword.startswith("x-")}:
                 raise ContractError(f"cannot check {', '.join(sorted(unknown))}")
             _try_patterns(spark, schema)
             compiler.conforms(schema, "document")
@@ -63,7 +62,7 @@ class Registry:
     @classmethod
     def load(cls, contracts: DataFrame, assert_formats: bool = False) -> Registry:
         """Read a whole table of ``(event_type, schema_json)``; one bad contract fails the load."""
-        rows = collect_contracts(contracts.select("event_type", "schema_json"))
+        rows = contracts.select("event_type", "schema_json").collect()
         logger.info("loading %d contracts", len(rows))
         return cls.parse(contracts.sparkSession, dict(rows), assert_formats)
 
@@ -114,6 +113,10 @@ class Registry:
         broken = switch("event_type", by_type, compiler.NO_FINDINGS)
         return f"if({jsons.has_overflow(text)}, {overflow}, array_distinct({broken}))"
 
+    def first_violation(self, text: str) -> str:
+        """The least path and keyword among the rules that well-formed ``text`` breaks."""
+        return let(jsons.parse(text), lambda one: f"array_min({self.violations(one, text)})")
+
     def bad_formats(self, document: str) -> str:
         """The strings of a document that are not the dates or date-times they should be."""
         by_type = {
@@ -123,20 +126,12 @@ class Registry:
         return switch("event_type", by_type, compiler.NO_FINDINGS)
 
 
-def collect_contracts(contracts: DataFrame) -> list[Row]:
-    """All rows of a table of contracts. Too many are an error, never a silent cut."""
-    rows = contracts.limit(MAX_CONTRACTS + 1).collect()
-    if len(rows) > MAX_CONTRACTS:
-        raise ContractError(f"more than {MAX_CONTRACTS} contracts")
-    return rows
-
-
 def _try_patterns(spark: SparkSession, schema: Schema) -> None:
     """Compile the patterns now, so that one that Spark rejects cannot fail a job halfway."""
     for part in keywords.subschemas(schema):
         own = [part["pattern"]] if "pattern" in part else []
         for pattern in [*own, *part.get("patternProperties", {})]:
             try:
-                spark._jvm.java.util.regex.Pattern.compile(patterns.to_java(pattern))
+                spark._jvm.java.util.regex.Pattern.compile(patterns.parse(pattern).java())
             except IllegalArgumentException as error:
                 raise ContractError(f"cannot check the pattern {pattern!r}") from error

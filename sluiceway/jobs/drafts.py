@@ -13,8 +13,6 @@ from sluiceway.operators.reuse import evaluate_once, materialize
 ENUM_MAX_VALUES = 8
 ENUM_MIN_EVENTS = 20
 
-MIN_DECLARED_SHARE = 0.0001
-
 _MEMBER = ["event_type", "member_name"]
 
 
@@ -72,24 +70,19 @@ def profile_members(events: DataFrame) -> DataFrame:
     )
 
 
-def write_drafts(profile: DataFrame, path: str, min_share: float = MIN_DECLARED_SHARE) -> None:
+def write_drafts(profile: DataFrame, path: str) -> None:
     """Write one contract file per event type into the new folder ``path``, ready to be seeded.
 
-    Members in less than ``min_share`` of the payloads are allowed by their JSON types alone, as
-    additional properties. A draft thus stays small even where ids serve as member names.
+    Every member that was seen is declared, however rare it is.
     """
     rules = """named_struct('type', json_types, 'enum', allowed_values,
                             'minimum', least_number, 'maximum', greatest_number)"""
-    is_declared = f"member_name IS NOT NULL AND share >= {min_share}"
-    declaration = f"if({is_declared}, struct(member_name, {rules}), NULL)"
-    rare_types = f"flatten(collect_set(if(share < {min_share}, json_types, NULL)))"
+    declaration = f"if(member_name IS NULL, NULL, struct(member_name, {rules}))"
     by_type = profile.groupBy("event_type").agg(
         F.expr("sort_array(collect_list(if(is_required, member_name, NULL))) AS required"),
         F.expr(f"map_from_entries(sort_array(collect_list({declaration}))) AS properties"),
-        F.expr(f"sort_array(array_distinct({rare_types})) AS others"),
     )
-    additional = "if(size(others) > 0, struct(others AS type), NULL) AS additionalProperties"
-    schema = f"struct('object' AS type, required, properties, {additional})"
+    schema = "struct('object' AS type, required, properties)"
     entries = f"array(struct(event_type, {schema} AS schema))"
     files = by_type.selectExpr(f"to_json({entries}, map('ignoreNullFields', 'true'))")
     files.write.option("maxRecordsPerFile", 1).text(path)

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, Row
 
 from sluiceway.contracts.files import unfinished_files, upsert_contracts
-from sluiceway.contracts.registry import collect_contracts
 from sluiceway.sources.registry_table import RegistryTable
 
 logger = logging.getLogger(__name__)
@@ -16,7 +15,7 @@ logger = logging.getLogger(__name__)
 def seed_registry(table: RegistryTable, files: DataFrame) -> list[Row]:
     """Add or replace contracts by event type; returns the files that did not load to their end."""
     table.replace_all(upsert_contracts(table.read(), files))
-    unfinished = collect_contracts(unfinished_files(files))
+    unfinished = unfinished_files(files).collect()
     for file in unfinished:
         logger.warning("%s stopped after %d entries: %s", *file)
     return unfinished

@@ -13,7 +13,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.contracts.registry import collect_contracts
 from sluiceway.functions import jsons
 from sluiceway.operators.reuse import evaluate_once, materialize
 from sluiceway.operators.validation import distinct_messages, with_envelope
@@ -26,7 +25,7 @@ PROPOSALS = "message_id string, declared_type string, predicted_type string, con
 def train(events: DataFrame) -> PipelineModel | None:
     """Learn from the stored events whose payload is an object; None if there are none."""
     shapes = materialize(_with_shape(events, "payload").groupBy("event_type", "shape").count())
-    labels = sorted(name for (name,) in collect_contracts(shapes.select("event_type").distinct()))
+    labels = sorted(name for (name,) in shapes.select("event_type").distinct().collect())
     if not labels:
         return None
     indexer = StringIndexerModel.from_labels(labels, inputCol="event_type", outputCol="label")

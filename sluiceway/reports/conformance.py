@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.contracts import Contract, Registry, compiler, files
-from sluiceway.contracts.registry import collect_contracts
 from sluiceway.functions import jsons
 from sluiceway.functions.sql import is_in, switch, text_array
 from sluiceway.operators.reuse import evaluate_once
@@ -144,7 +143,7 @@ def trials(deliveries: DataFrame, contract_files: DataFrame) -> DataFrame:
     """Try every valid draft in the files on the well-formed messages of its type, in one pass."""
     spark = deliveries.sparkSession
     entries = files.loadable_entries(contract_files)
-    drafts = [entry for entry in collect_contracts(entries) if files.is_valid(entry.schema_json)]
+    drafts = [entry for entry in entries.collect() if files.is_valid(entry.schema_json)]
     tests = defaultdict(list)
     for no, draft in enumerate(drafts, 1):
         schema = Contract.parse(spark, draft.event_type, draft.schema_json).schema

@@ -2,17 +2,29 @@
 
 import json
 import random
+import re
 
 import pytest
 
 from sluiceway.contracts import ContractError, Registry, keywords
+from sluiceway.contracts.matching import matches
 from sluiceway.jobs.drafts import profile_members, write_drafts
 from sluiceway.jobs.registry import seed_registry
 from sluiceway.operators.validation import judge_each
+from sluiceway.plans.contracts import contract_check, seed_contracts
 from sluiceway.reports.conformance import refused_events, violations
 from sluiceway.sources.registry_table import RegistryTable, load_registry, read_contract_files
 from tests.models import values
-from tests.support import frame, listed, message, stored_event, write_text
+from tests.support import (
+    START,
+    frame,
+    lines_frame,
+    listed,
+    message,
+    stored_event,
+    write_tables,
+    write_text,
+)
 
 NAMES = ["a", "A", "b/c", ""]
 SCALARS = [None, True, False, 0, 1, 2.0, 2.5, -3, 0.07, "", "1", "a", "ab", "😀😀", "true"]
@@ -97,6 +109,7 @@ def test_random_schemas_judge_like_the_plain_validator(spark, seed):
 def test_references_and_conditions(spark):
     schema = {
         "$defs": {"small/number": {"type": "number", "maximum": 5}},
+        "x-owner": "payments",
         "if": {"required": ["a"]},
         "then": {"properties": {"a": {"$ref": "#/$defs/small~1number"}}},
         "else": {"required": ["b"]},
@@ -110,6 +123,34 @@ def test_a_final_line_break_does_not_pass_an_anchored_pattern(spark):
     assert verdicts(spark, {"pattern": r"^[$&&[]\$x{$"}, ["[$x{", "a$x{"]) == [True, False]
 
 
+def test_repeated_groups_judge_a_megabyte_of_text(spark):
+    text = "a1 " * 350_000
+    assert verdicts(spark, {"pattern": "^([a-z]|[0-9]| )*$"}, [text, text + "!"]) == [True, False]
+    texts = [text, text[:30_000] + "a"]
+    assert verdicts(spark, {"pattern": r"^(\w+ |--)*$"}, texts) == [True, False]
+
+
+def test_patterns_with_repeated_groups_match_as_in_python(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("ab1 -", k=draw.randrange(7))) for _ in range(400)]
+    patterns = [
+        *(r"^(a|b1?)+$", r"(ab){2}", r"^(a*|-)*b", "(a|-|.)+1"),
+        *(r"(\b\w+ ?){2,3}$", r"(^a|b$|\B1){2,}"),
+        *(r"^(?=.{2,4}$)(?!1)([ab1]+-?)+$", r"(?i)^(A[^B]?)*?$", r"^((?!ab).)*$", r"^(a|)+()*$"),
+    ]
+    tests = (matches("line_text", pattern) for pattern in patterns)
+    assert listed(lines_frame(spark, *texts), "line_id", *tests) == [
+        (no, *(bool(re.search(pattern, text)) for pattern in patterns))
+        for no, text in enumerate(texts)
+    ]
+
+
+def test_named_references_and_control_characters_are_valid_and_checked(spark):
+    schema = {"pattern": r"(?<n>a)\k<n>\cA\p{Greek}"}
+    assert keywords.review(json.dumps(schema)) == (True, "")
+    assert verdicts(spark, schema, ["aa\x01λ", "a\x01λ"]) == [True, False]
+
+
 def test_formats_only_annotate_unless_asserted(spark):
     days = ["2024-02-29", "2023-02-29", 5]
     assert verdicts(spark, {"format": "date"}, days) == [True, True, True]
@@ -131,6 +172,11 @@ def test_formats_only_annotate_unless_asserted(spark):
         '{"anyOf": []}',
         '{"properties": {"a": {"pattern": "("}}}',
         '{"$ref": "#/$defs/missing"}',
+        '{"$vocabulary": 3}',
+        '{"dependencies": 5}',
+        '{"$anchor": "1 2"}',
+        *(json.dumps({"pattern": one}) for one in (r"\p{Foo}", "(?#c)a", "(?P<n>a)(?P=n)")),
+        '{"pattern": "[z-a]"}',
     ],
 )
 def test_an_invalid_schema_is_refused(spark, schema_json):
@@ -165,6 +211,35 @@ def test_seeding_twice_gives_the_same_registry_and_reports_broken_files(spark, t
         assert listed(table.read(), "event_type", "schema_json") == [("note", '{"type":"object"}')]
 
 
+def test_the_review_and_the_registry_see_schemas_as_they_were_written(spark, tmp_path):
+    schemas = ['{"maximum":1e400}', '{"pattern":"\\\\p{Foo}"}', '{"if":{},"uniqueItems":true}']
+    entries = (f'{{"event_type":"t{no}","schema":{one}}}' for no, one in enumerate(schemas))
+    file = {"file_name": "f", "loaded_at": START, "file_text": f"[{','.join(entries)}]"}
+    broken = {"event_type": "old", "schema_json": "{"}
+    folder = write_tables(tmp_path, contract_files=[file], event_contracts=[broken]).folder
+    assert listed(contract_check(spark, folder), "entry_no", "is_valid", "extra_keywords") == [
+        (0, False, None),
+        (1, True, ""),
+        (2, False, None),
+        (3, True, "if,uniqueItems"),
+    ]
+    assert listed(seed_contracts(spark, folder), "schema_json") == sorted(["{", *schemas])
+
+
+def test_a_registry_of_any_size_is_read_whole(spark):
+    contracts = spark.range(10_500).selectExpr("string(id) AS event_type", "'{}' AS schema_json")
+    assert len(Registry.load(contracts)) == 10_500
+
+
+def test_a_member_seen_once_in_many_payloads_is_in_the_draft(spark, tmp_path):
+    payload = """if(id = 0, '{"once": 3}', '{}') AS payload"""
+    events = spark.range(20_000).selectExpr("'note' AS event_type", payload)
+    write_drafts(profile_members(events), str(tmp_path / "drafts"))
+    (text,) = listed(spark.read.text(str(tmp_path / "drafts")), "value")
+    rules = {"type": ["integer"], "minimum": 3, "maximum": 3}
+    assert json.loads(text)[0]["schema"]["properties"] == {"once": rules}
+
+
 def test_drafted_contracts_accept_the_events_they_were_drawn_from(spark, tmp_path):
     payloads = [
         {"kind": "ab"[no % 2], "size": no, "note": [None, f"n{no}"][no % 2], f"rare{no}": True}
@@ -172,12 +247,12 @@ def test_drafted_contracts_accept_the_events_they_were_drawn_from(spark, tmp_pat
     ]
     events = [stored_event(f"e{no}", json.dumps(payload)) for no, payload in enumerate(payloads)]
     profile = profile_members(frame(spark, "stored_events", events))
-    write_drafts(profile, str(tmp_path / "drafts"), min_share=0.1)
+    write_drafts(profile, str(tmp_path / "drafts"))
     table = RegistryTable(spark, str(tmp_path / "registry"))
     assert not seed_registry(table, read_contract_files(spark, str(tmp_path / "drafts")))
     registry = load_registry(spark, table.path)
-    assert [sorted(contract.properties) for contract in registry] == [["kind", "note", "size"]]
+    assert [set(contract.properties) for contract in registry] == [set().union(*payloads)]
 
-    stranger = stored_event("stranger", '{"kind": "c", "size": 30, "rare": "text"}')
+    stranger = stored_event("stranger", '{"kind": "c", "size": 30, "rare7": "text"}')
     refused = refused_events(frame(spark, "stored_events", [*events, stranger]), registry)
     assert listed(refused, "event_id", "violations") == [("stranger", 4)]
