@@ -163,43 +163,52 @@ def _account_activity(silver: DataFrame) -> DataFrame:
 
 
 def _card_counts(holders: DataFrame, events: DataFrame) -> DataFrame:
-    """Rows of ``cards`` that add up to the distinct cards on each customer's accounts.
+    """The distinct ``cards`` on each customer's accounts.
 
-    A card that is on one account only is counted there. Cards on several accounts could reach
-    a customer twice. Those of the customer's account that has most of them are also counted in
-    one go, and only the ones on their other accounts are looked at singly; so the cards of a
-    huge joint account are never handed to each of its holders.
+    A card that is on one account only is counted there. Cards on several accounts could reach a
+    customer twice, so they are counted for each set of such accounts that some customer holds.
     """
-    issued = (
-        events.where(F.col("event_type") == CARD_ISSUED)
-        .select("account_id", "card_id")
-        .dropna()
-        .distinct()
-    )
-    on_several = issued.groupBy("card_id").count().where("count > 1")
-    cards = materialize(
-        lookup(issued, on_several, ["card_id"]).selectExpr(
-            "account_id", "card_id", "count IS NOT NULL AS is_shared"
-        )
+    issued = events.where(F.col("event_type") == CARD_ISSUED).select("account_id", "card_id")
+    cards = _with_account_sets(issued.dropna().distinct(), "card_id")
+    card_classes = materialize(
+        cards.groupBy("account_id", F.expr("if(accounts > 1, account_set, NULL) AS card_class"))
+        .agg(F.count("*").alias("cards"))
     )
-    per_account = cards.groupBy("account_id").agg(
-        F.expr("count_if(NOT is_shared) AS sole"), F.expr("count_if(is_shared) AS shared")
+    per_account = card_classes.groupBy("account_id").agg(
+        F.expr("sum(if(card_class IS NULL, cards, 0)) AS sole"),
+        F.expr("sum(if(card_class IS NULL, 0, cards)) AS shared"),
     )
     held = materialize(lookup(holders, per_account, ["account_id"], "inner"))
-    counted = held.groupBy("customer_id").agg(
-        F.expr("sum(sole) + max(shared) AS cards"),
+    sharing = materialize(_with_account_sets(held.where("shared > 0"), "customer_id"))
+    per_set = _shared_cards(sharing, card_classes.where("card_class IS NOT NULL"))
+    customers = sharing.select("customer_id", "account_set").distinct()
+    shared = lookup(customers, per_set, ["account_set"]).drop("account_set")
+    return held.selectExpr("customer_id", "sole AS cards").unionByName(shared)
+
+
+def _with_account_sets(links: DataFrame, owner: str) -> DataFrame:
+    """Add the number of each owner's ``accounts`` and ``account_set``, a 128-bit name for them."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "account_id")).alias(seed) for seed in "ab")
+    sets = links.groupBy(owner).agg(F.count("*").alias("accounts"), *halves)
+    named = sets.selectExpr(owner, "accounts", "concat_ws(' ', a, b) AS account_set")
+    return lookup(links, named, [owner])
+
+
+def _shared_cards(sharing: DataFrame, card_classes: DataFrame) -> DataFrame:
+    """The distinct shared ``cards`` of each ``account_set``; classes meet here, not individuals.
+
+    The cards of the set's account that has most of them are counted in one go, so those of a huge
+    joint account are never handed to each set that includes it.
+    """
+    members = sharing.select("account_set", "account_id", "shared").distinct()
+    largest = members.groupBy("account_set").agg(
+        F.expr("max(shared) AS cards"),
         F.expr("max_by(account_id, struct(shared, account_id)) AS largest"),
     )
-    shared = cards.where("is_shared").select("account_id", "card_id")
-    other_accounts = lookup(held.where("shared > 0"), counted, ["customer_id"]).where(
-        "account_id != largest"
-    )
-    elsewhere = lookup(other_accounts, shared, ["account_id"], "inner").selectExpr(
-        "customer_id", "card_id", "largest AS account_id"
-    )
-    further = (
-        lookup(elsewhere, shared, ["account_id", "card_id"], "left_anti")
-        .groupBy("customer_id")
-        .agg(F.count_distinct("card_id").alias("cards"))
+    others = lookup(members, largest.drop("cards"), ["account_set"]).where("account_id != largest")
+    elsewhere = lookup(others, card_classes, ["account_id"], "inner").selectExpr(
+        "account_set", "card_class", "cards", "largest AS account_id"
     )
-    return counted.drop("largest").unionByName(further)
+    further = lookup(elsewhere, card_classes, ["account_id", "card_class"], "left_anti").distinct()
+    both = largest.unionByName(further, allowMissingColumns=True)
+    return both.groupBy("account_set").agg(F.sum("cards").alias("cards"))
