@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sluiceway.llm.frames import CELL, deal_into_cells
-from sluiceway.llm.vectors import as_matrix, as_result, best_hits, hit_schema, ranked, usable_vectors
+from sluiceway.llm.vectors import (
+    as_matrix,
+    as_result,
+    best_hits,
+    hit_schema,
+    ranked,
+    usable_vectors,
+)
 from sluiceway.session import configure
 
 # Bounds are loosened by this share, so that rounding never drops a candidate.

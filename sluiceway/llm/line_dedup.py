@@ -7,8 +7,8 @@ similarity joins for near duplicate detection", 2008). A parity bitmap rules out
 are verified on the lines themselves.
 
 A line needs only one earlier match to go. Equal sets therefore collapse first, and each set is then
-tried against two that have the same anchor words. That settles groups of near copies in linear time,
-and only the sets still standing probe the full index.
+tried against two that have the same anchor words. That settles groups of near copies in linear
+time, and only the sets still standing probe the full index.
 """
 
 from __future__ import annotations
@@ -133,6 +133,7 @@ def _distinct_sets(
     keyed = lines.select("place", F.explode(F.array(in_order)).alias("keys"))
     reach = _prefix_length("size(keys)", similarity)
     rarer = "size(filter(rarest, key -> key < last_class))"
+    anchors = [f"xxhash64(slice(keys, {rarer} + 1, 2))", f"xxhash64(slice(keys, {reach} + 1, 3))"]
     sets = evaluate_once(
         keyed.where("size(keys) > 0"),
         rarest=f"slice(keys, 1, {reach})",
@@ -145,7 +146,7 @@ def _distinct_sets(
         "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, int(k & 63))) AS parity",
         "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(k >> 6 & 1, int(k & 63))) AS odd_parity",
         "transform(rarest, key -> hash(key)) AS prefix",
-        f"array(xxhash64(slice(keys, {rarer} + 1, 2)), xxhash64(slice(keys, {reach} + 1, 3))) anchors",
+        f"array({', '.join(anchors)}) AS anchors",
     )
     first_of_equal = [F.min("place").alias("place"), F.count("*").alias("copies")]
     return sets.groupBy(sets.columns[1:]).agg(*first_of_equal).drop("set_hash")
@@ -254,9 +255,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataF
         found = lines.select(F.col("address").alias(side), F.struct("place", "line").alias(name))
         pairs = lookup(pairs, found, [side], "inner")
     word_sets = [F.array_distinct(words(f"{name}.line")).alias(name) for name in "ab"]
+    later = F.greatest("a.place", "b.place").alias("place")
     return (
         pairs.where("a.place != b.place")
-        .select(F.greatest("a.place", "b.place").alias("place"), F.inline(F.array(F.struct(word_sets))))
+        .select(later, F.inline(F.array(F.struct(word_sets))))
         .selectExpr(
             "place",
             "size(array_intersect(a, b)) AS overlap",

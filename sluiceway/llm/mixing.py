@@ -75,7 +75,7 @@ def plan_mix(
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:
-    """The rows of a plan, each as often as the mix takes it. A part counts if it is half or more."""
+    """The rows of a plan, each as often as the mix takes it. A part counts from one half on."""
     copies = F.coalesce(F.round(F.try_divide("taken", "size")).cast("int"), F.lit(0))
     repeated = set_aside(plan, copy=F.explode(F.array_repeat(F.lit(0), copies)))
     return hand_back(repeated, plan, {})
@@ -95,7 +95,8 @@ def apportion(parties: DataFrame, group: Sequence[str], party: str, votes: str)
         "sure": F.greatest(F.floor(share * (F.col("seats") - leeway)) - 1, F.lit(0)),
         "most": F.ceil(share * (F.col("seats") + leeway)) + 1,
     }
-    contested = parties.withColumns(bounds).selectExpr("*", "explode(sequence(sure + 1, most)) seat")
+    open_seats = F.sequence(F.col("sure") + 1, "most")
+    contested = parties.withColumns(bounds).withColumn("seat", F.explode(open_seats))
 
     quotient = F.col(votes) / (2 * F.col("seat") - 1)
     turn = F.row_number().over(everyone.orderBy(quotient.desc(), F.asc_nulls_last(party), "seat"))

@@ -155,7 +155,7 @@ def _rows_by_bucket(buckets: np.ndarray) -> np.ndarray:
 
 
 def _evidence(examples: Examples) -> np.ndarray:
-    """By bucket: the log of how much likelier it is in toxic texts, shrunk if chance explains it."""
+    """By bucket: the log of how much likelier it is in toxic texts, shrunk if due to chance."""
     holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for label, bag in zip(examples.labels, _bags(examples.texts)):
         holders[label][bag] += 1
