@@ -143,7 +143,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 @_command("compact-store", "--store")
 def _compact_store(spark: SparkSession, args: Namespace) -> None:
     """Merge the store's small writes."""
-    print(f"merged {store.compact_store(EventStore(spark, args.store))} folders")
+    print(f"merged {EventStore(spark, args.store).compact()} folders")
 
 
 @_command("land", "--feed --lake --checkpoint", _PACE)

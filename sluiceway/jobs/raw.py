@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions import times
 from sluiceway.operators import changes
+from sluiceway.operators.bloom import sieve
 from sluiceway.operators.keyed import first_per_key, lookup
 from sluiceway.operators.ordered import following, row_number, scan_in_order
 from sluiceway.operators.reuse import evaluate_once, materialize
@@ -16,7 +18,8 @@ from sluiceway.parallel import side_by_side
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import run_id
-from sluiceway.sources.versioned import VersionedTable
+from sluiceway.sources.hashed import SIEVE_WORDS
+from sluiceway.sources.partitioned import PartitionedTable
 from sluiceway.sources.workspace import Workspace, staged
 
 COMPACTED_FILE_BYTES = 256 * 1024 * 1024
@@ -26,9 +29,12 @@ LONGEST_DELIVERY = timedelta(days=3)
 
 HISTORY = (
     "id string, version_no bigint, event_name string, payload string, valid_from bigint, "
-    "valid_to bigint, is_deleted boolean, is_current boolean, change_id string"
+    "valid_to bigint, is_deleted boolean, is_current boolean, change_id string, valid_day date"
 )
 
+# Two rows of the history that agree in these columns agree in all.
+_VERSION = ["id", "version_no", "valid_from", "valid_to", "event_name", "change_id"]
+
 
 def expire_days(
     workspace: Workspace, zone: str, today: date, retention_days: int = raw_zone.RETENTION_DAYS
@@ -103,15 +109,17 @@ def backfill_lost_inserts(
     """Land a new INSERT record for each stored event of which ``lines`` should know but do not.
 
     Those are the events created from the first line's arrival until ``longest_delivery`` before
-    the last. The records are timed by ``created_at`` and land on the last line's day.
+    the last. Records from before its creation belong to an earlier life of the id and do not count.
+    The new records are timed by ``created_at`` and land on the last line's day.
     """
     span = lines.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))").first()
     first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
     expected = evaluate_once(events, created=times.parse_date_time("created_at")).where(
         F.col("created").between(first, last - F.lit(longest_delivery))
     )
-    known = changes.records_of(lines).select("id").distinct()
-    records = changes.export_as_feed(lookup(expected, known, ["id"], "left_anti")).select(
+    known = changes.records_of(lines).groupBy("id").agg(F.max("event_timestamp").alias("heard_at"))
+    lost = lookup(expected, known, ["id"]).where("(heard_at >= unix_millis(created)) IS NOT TRUE")
+    records = changes.export_as_feed(lost).select(
         F.col("line_text").alias("piece"), last.alias("arrived_at"), F.lit(True).alias("is_object")
     )
     raw_zone.land(records, lake, batch_id)
@@ -144,22 +152,32 @@ def update_history(lines: DataFrame, history_path: str) -> DataFrame:
     """Add the changes of ``lines`` to the table of every id's versions, and return that table.
 
     Versions that it already holds stay even if their raw lines have expired. A change that
-    arrives late takes its place in the middle, and the versions after it are renumbered.
+    arrives late takes its place in the middle, and the versions after it are renumbered. New
+    versions are appended to the day on which they begin; a day is rewritten only if one of its
+    versions gets another number or end.
     """
-    table = VersionedTable(lines.sparkSession, history_path, HISTORY)
+    table = PartitionedTable(lines.sparkSession, history_path, HISTORY, ["valid_day"])
     records = changes.records_of(lines).select(*changes.IDENTITY, "payload", *changes.ARRIVAL_ORDER)
-    if not table.folders:
+    if not table.version:
         table.append(_numbered_versions(records))
         return table.read()
 
-    with staged(records) as arrived:
-        # Only the ids that have news are sorted again; the others are copied as they are.
-        ids = arrived.select("id").distinct()
-        known = lookup(table.read(), ids, ["id"], "left_semi").selectExpr(
+    with ExitStack() as scratch:
+        arrived = scratch.enter_context(staged(records))
+        ids = arrived.select("id", F.xxhash64("id").alias("id_hash")).distinct()
+        hashed = table.read().withColumn("id_hash", F.xxhash64("id"))
+        known = lookup(sieve(hashed, ids, "id_hash", SIEVE_WORDS), ids, ["id"], "left_semi")
+        known = scratch.enter_context(staged(known))
+        earlier = known.selectExpr(
             "id", "valid_from AS event_timestamp", "event_name", "change_id", "payload"
         )
-        renumbered = _numbered_versions(arrived.unionByName(known, allowMissingColumns=True))
-        table.replace_all(lookup(table.read(), ids, ["id"], "left_anti").unionByName(renumbered))
+        renumbered = _numbered_versions(arrived.unionByName(earlier, allowMissingColumns=True))
+        renumbered = scratch.enter_context(staged(renumbered))
+
+        outdated = lookup(known, renumbered, _VERSION, "left_anti")
+        days = [day for (day,) in outdated.select(table.partition_name()).distinct().collect()]
+        kept = lookup(table.read(days), outdated, _VERSION, "left_anti")
+        table.replace(kept.unionByName(lookup(renumbered, known, _VERSION, "left_anti")), days)
     return table.read()
 
 
@@ -176,6 +194,7 @@ def _numbered_versions(deliveries: DataFrame) -> DataFrame:
     ).selectExpr(
         "* EXCEPT (event_timestamp, name_rank)",
         "event_timestamp AS valid_from",
+        "to_date(timestamp_millis(event_timestamp)) AS valid_day",
         f"{changes.IS_REMOVAL} AS is_deleted",
         f"valid_to IS NULL AND NOT {changes.IS_REMOVAL} AS is_current",
     )

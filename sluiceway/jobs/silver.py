@@ -24,6 +24,9 @@ from sluiceway.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
 
+# Noted with a change of the table if the index of ids knows all its rows.
+_INDEXED = "indexed"
+
 
 @dataclass(frozen=True)
 class FoldCounts:
@@ -55,8 +58,8 @@ def merge_lines(
 ) -> FoldCounts:
     """Apply the changes in ``lines`` that are newer than what the table holds for their ids.
 
-    Only days that gain, lose or change a row are rewritten, all in one new version. Records may
-    come in any order and any number of times.
+    An index of the ids says which days have to be opened, and only those that gain, lose or change
+    a row are rewritten. Records may come in any order and any number of times.
     """
     return _fold_into(table, lines, partial(_merge_rows, table), honour_deletes, batch_id)
 
@@ -78,9 +81,9 @@ def repair_stale_copies(table: SilverTable) -> None:
     is_stale = "coalesce(event_timestamp < latest, false)"
     with staged(latest_of_moved) as moved:
         stale = lookup(copies, moved, ["id"], "inner").where(is_stale)
-        if touched := table.folders_of(_distinct_values(stale.select("partition"))):
+        if touched := _distinct_values(stale.select("partition")):
             kept = lookup(table.read(touched), moved, ["id"]).where(f"NOT {is_stale}")
-            table.replace_folders(kept, touched)
+            table.replace(kept, touched)
 
 
 def rebuild_from_export(
@@ -151,15 +154,15 @@ def _fold_into(
 
 def _merge_rows(table: SilverTable, incoming: DataFrame) -> None:
     """Let staged rows, one per id, replace the rows of the table that they are newer than."""
-    if not table.folders:
+    if not table.version:
         table.append(incoming)
         return
 
-    # Spark broadcasts the ids of a batch whose files are small; the table is then scanned for
-    # them, without its payloads, and not shuffled.
+    index, is_indexed = table.id_index(), table.note == _INDEXED
+    places = index.rows_for(incoming, incoming.count()) if is_indexed else None
+    known = table.read(_distinct_values(places.select("partition")) if is_indexed else None)
     held = (
-        table.read()
-        .join(incoming.select("id"), "id", "left_semi")
+        known.join(incoming.select("id"), "id", "left_semi")
         .groupBy("id")
         .agg(
             F.max(silver.precedence()).alias("held"),
@@ -168,11 +171,21 @@ def _merge_rows(table: SilverTable, incoming: DataFrame) -> None:
     )
     is_newer = F.col("held").isNull() | (silver.precedence() > F.col("held"))
     with staged(incoming.join(held, "id", "left").where(is_newer).drop("held")) as applied:
+        entry = ["id", table.partition_name().alias("partition")]
+        entries = applied.select(entry)
+        if not is_indexed:
+            entries = entries.union(known.select(entry))
         old_and_new = F.array_append(F.coalesce("held_in", F.array()), table.partition_name())
-        if partitions := _distinct_values(applied.select(F.explode(old_and_new))):
-            touched = table.folders_of(partitions)
+        # The index comes first: it may name a place where an id is not, but must miss none.
+        touched, _ = side_by_side(
+            table.spark,
+            lambda: _distinct_values(applied.select(F.explode(old_and_new))),
+            lambda: index.append(entries) if is_indexed else index.replace_all(entries),
+        )
+        if touched:
             kept = table.read(touched).join(applied.select("id"), "id", "left_anti")
-            table.replace_folders(kept.unionByName(applied.select(kept.columns)), touched)
+            table.replace(kept.unionByName(applied.select(kept.columns)), touched, _INDEXED)
+    index.compact_when_due()
 
 
 def _distinct_values(partitions: DataFrame) -> set[str]:

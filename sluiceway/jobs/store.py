@@ -1,4 +1,4 @@
-"""Upkeep of the event store: archiving old events and merging small writes."""
+"""Upkeep of the event store: archiving old events."""
 
 from __future__ import annotations
 
@@ -11,15 +11,13 @@ from sluiceway.functions import times
 from sluiceway.operators.reuse import evaluate_once
 from sluiceway.schemas import EVENT_KEY, EVENTS
 from sluiceway.sources.event_store import EventStore
-from sluiceway.sources.versioned import VersionedTable
+from sluiceway.sources.partitioned import PartitionedTable
 
 TIME_TO_LIVE = timedelta(days=60)
 
-SMALL_WRITE_BYTES = 128 * 1024 * 1024
 
-
-def open_archive(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, f"{EVENTS}, created_day date", ["created_day"])
+def open_archive(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, f"{EVENTS}, created_day date", ["created_day"])
 
 
 def with_creation(events: DataFrame) -> DataFrame:
@@ -30,7 +28,7 @@ def with_creation(events: DataFrame) -> DataFrame:
 
 def archive_expired(
     store: EventStore,
-    archive: VersionedTable,
+    archive: PartitionedTable,
     now: datetime,
     time_to_live: timedelta = TIME_TO_LIVE,
 ) -> None:
@@ -43,25 +41,15 @@ def archive_expired(
     writes, days = (
         with_creation(store.read_with_writes())
         .where(is_expired)
-        .agg(F.collect_set("write"), F.collect_set(archive.partition_name()))
+        .agg(F.collect_set(store.partition_name()), F.collect_set(archive.partition_name()))
         .first()
     )
     if not writes:
         return
 
-    folders = [f"write={write}" for write in writes]
-    events = with_creation(store.read(folders))
+    events = with_creation(store.read(writes))
     # A key can be stored anew after it has been archived, so the time is part of the match.
     identity = [*EVENT_KEY, "created_at"]
-    archived = archive.read(archive.folders_of(set(days))).select(*identity)
+    archived = archive.read(days).select(*identity)
     archive.append(events.where(is_expired).join(archived, identity, "left_anti"))
-    store.replace_folders(events.where(~is_expired), folders)
-
-
-def compact_store(store: EventStore, small_bytes: int = SMALL_WRITE_BYTES) -> int:
-    """Merge the small folders that a stream leaves, one per batch; returns how many there were."""
-    small = [folder for folder in store.folders if store.folder_bytes(folder) < small_bytes]
-    if len(small) < 2:
-        return 0
-    store.replace_folders(store.read(small).hint("rebalance"), small)
-    return len(small)
+    store.replace(events.where(~is_expired), writes)

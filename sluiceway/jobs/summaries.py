@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.bloom import FILTER_SCHEMA, build_filter, probe_filter
 from sluiceway.operators.keyed import last_per_key
 from sluiceway.schemas import EVENT_KEY
-from sluiceway.sources.versioned import VersionedTable
+from sluiceway.sources.partitioned import PartitionedTable
 
 # 2^14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_LOG_BUCKETS = 14
@@ -21,7 +21,7 @@ def update_daily_sketches(log: DataFrame, path: str) -> None:
 
     Days that were sketched before are replaced if ``log`` has them, and kept otherwise.
     """
-    table = VersionedTable(log.sparkSession, path, _DAILY_SKETCHES)
+    table = PartitionedTable(log.sparkSession, path, _DAILY_SKETCHES)
     fresh = (
         log.where("client_id != '' AND event_id != ''")
         .groupBy(F.to_date("logged_at").alias("log_day"))
@@ -40,7 +40,7 @@ def update_daily_sketches(log: DataFrame, path: str) -> None:
 def distinct_counts(spark: SparkSession, path: str) -> DataFrame:
     """From the daily sketches alone: distinct events and clients per day and trailing week."""
     return (
-        VersionedTable(spark, path, _DAILY_SKETCHES)
+        PartitionedTable(spark, path, _DAILY_SKETCHES)
         .read()
         .withColumn("age", F.expr("explode(sequence(0, 6))"))
         .groupBy(F.expr("date_add(log_day, age) AS log_day"))
@@ -57,11 +57,11 @@ def distinct_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def write_key_filter(events: DataFrame, path: str) -> None:
     """Write a Bloom filter of the keys of stored events, a little over two bytes per key."""
-    table = VersionedTable(events.sparkSession, path, FILTER_SCHEMA)
+    table = PartitionedTable(events.sparkSession, path, FILTER_SCHEMA)
     table.replace_all(build_filter(events, EVENT_KEY))
 
 
 def screen_keys(keys: DataFrame, path: str) -> DataFrame:
     """Add ``maybe_stored``. Where it is false, the key is certainly not in the written filter."""
-    blocks = VersionedTable(keys.sparkSession, path, FILTER_SCHEMA).read()
+    blocks = PartitionedTable(keys.sparkSession, path, FILTER_SCHEMA).read()
     return probe_filter(keys, EVENT_KEY, blocks, "maybe_stored")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import asdict, dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +109,10 @@ def run_triage(
     registry = inputs.load_contracts(spark)
     deliveries = read_messages(spark, inputs.messages, inputs.layout)
     _require_same_messages(spark, inputs, outputs, batch_id)
-    judged = judge(deliveries, pin_contracts(spark, registry, outputs, batch_id))
+    registry = pin_contracts(spark, registry, outputs, batch_id)
     follow = triage.settle if until_settled else triage.receive_once
-    handled = follow(judged, inputs.read_faults(spark), queue)
-    return write_outcomes(handled, outputs, batch_id, queue)
+    handled = follow(judge(deliveries, registry), inputs.read_faults(spark), queue)
+    return write_outcomes(handled, registry, outputs, batch_id, queue)
 
 
 def pin_contracts(
@@ -128,7 +129,11 @@ def pin_contracts(
 
 
 def write_outcomes(
-    decided: DataFrame, outputs: TriageOutputs, batch_id: str, queue: Redelivery = Redelivery()
+    decided: DataFrame,
+    registry: Registry,
+    outputs: TriageOutputs,
+    batch_id: str,
+    queue: Redelivery = Redelivery(),
 ) -> Counters:
     """Carry out the decisions of a batch. The counters come last and mark it as finished."""
     spark, started = decided.sparkSession, time.monotonic()
@@ -141,8 +146,8 @@ def write_outcomes(
         def store_and_report() -> None:
             accepted = handled.where("outcome = 'ACK'")
             inserted = store.put(accepted, batch_id, "settled_at", handled.count())
-            flagged = triage.with_stored_flag(handled, inserted)
-            steps = [lambda: _write_audit(flagged, outputs.audit, batch_id, started, queue)]
+            records = partial(_audit_of, handled, inserted, registry, started, queue)
+            steps = [lambda: write_batch(records(), outputs.audit, batch_id, "json")]
             if outputs.lake:
                 steps.append(lambda: announce(inserted, outputs.lake, batch_id))
             side_by_side(spark, *steps)
@@ -161,14 +166,16 @@ def write_outcomes(
     return counters
 
 
-def dry_run(decided: DataFrame, stored: DataFrame, audit_path: str, batch_id: str) -> None:
+def dry_run(
+    decided: DataFrame, registry: Registry, stored: DataFrame, audit_path: str, batch_id: str
+) -> None:
     """Write only the audit records that a batch would give against the ``stored`` events."""
     started = time.monotonic()
-    with staged(decided.drop("body", "attributes")) as handled:
+    with staged(_with_invalid_bodies(decided).drop("attributes")) as handled:
         accepted = handled.where("outcome = 'ACK'")
         offers = accepted.select(*schemas.EVENT_KEY, "settled_at", "message_id")
         claims = triage.first_claims(offers, stored, "settled_at")
-        _write_audit(triage.with_stored_flag(handled, claims), audit_path, batch_id, started)
+        write_batch(_audit_of(handled, claims, registry, started), audit_path, batch_id, "json")
 
 
 def announce(inserted: DataFrame, lake: str, batch_id: str) -> None:
@@ -215,11 +222,19 @@ def _require_same_messages(
         raise ValueError(f"the messages of batch {batch_id} have changed; it began with {first}")
 
 
-def _write_audit(
-    handled: DataFrame, path: str, batch_id: str, started: float, queue: Redelivery = Redelivery()
-) -> None:
-    records = audit_records(triage.every_receive(handled), _millis_since(started), queue)
-    write_batch(records, path, batch_id, "json")
+def _with_invalid_bodies(handled: DataFrame) -> DataFrame:
+    return handled.withColumn("body", F.expr("if(verdict = 'invalid', body, NULL)"))
+
+
+def _audit_of(
+    handled: DataFrame,
+    claims: DataFrame,
+    registry: Registry,
+    started: float,
+    queue: Redelivery = Redelivery(),
+) -> DataFrame:
+    flagged = triage.with_stored_flag(_with_invalid_bodies(handled), claims)
+    return audit_records(triage.every_receive(flagged), registry, _millis_since(started), queue)
 
 
 def _millis_since(started: float) -> int:

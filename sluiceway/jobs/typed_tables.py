@@ -18,7 +18,7 @@ from sluiceway.operators.keyed import flag_first
 from sluiceway.operators.reuse import evaluate_once
 from sluiceway.operators.silver import current_payloads
 from sluiceway.parallel import side_by_side
-from sluiceway.sources.versioned import VersionedTable
+from sluiceway.sources.partitioned import PartitionedTable
 from sluiceway.sources.workspace import staged
 
 # For each JSON type that becomes a column: its SQL type, and how a member is read as that type.
@@ -73,12 +73,12 @@ class EventTable:
             fields.append(Field(name, json_type, column))
         return cls(contract.event_type, tuple(fields))
 
-    def open(self, spark: SparkSession, folder: str) -> VersionedTable:
+    def open(self, spark: SparkSession, folder: str) -> PartitionedTable:
         columns = (f"`{field.column}` {CELL_TYPES[field.json_type][0]}" for field in self.fields)
         # Event types may differ only in case or punctuation; the digest keeps their folders apart.
         digest = hashlib.sha256(self.event_type.encode()).hexdigest()[:12]
         path = f"{folder}/type-{_plain(self.event_type)[:100]}-{digest}"
-        return VersionedTable(spark, path, ", ".join(["id string", *columns]))
+        return PartitionedTable(spark, path, ", ".join(["id string", *columns]))
 
     def typed(self, payloads: DataFrame) -> DataFrame:
         """The rows of the table for those of ``payloads`` that are objects."""
@@ -110,7 +110,7 @@ class EventTable:
 
 def build_event_tables(
     silver: DataFrame, registry: Registry, folder: str
-) -> dict[EventTable, VersionedTable]:
+) -> dict[EventTable, PartitionedTable]:
     """Write one typed table per event type below ``folder``, with columns from its contract.
 
     A cell is null where the member is absent or of another JSON type. Silver is read once and
@@ -135,8 +135,8 @@ def build_event_tables(
 def build_transactions(silver: DataFrame, path: str, quarantine_path: str) -> DataFrame:
     """Write the typed transaction table and return it; incomplete rows go to the quarantine."""
     spark = silver.sparkSession
-    table = VersionedTable(spark, path, TRANSACTIONS)
-    quarantine = VersionedTable(spark, quarantine_path, UNUSABLE_TRANSACTIONS)
+    table = PartitionedTable(spark, path, TRANSACTIONS)
+    quarantine = PartitionedTable(spark, quarantine_path, UNUSABLE_TRANSACTIONS)
     payloads = current_payloads(silver, [banking.TRANSACTION_AUTHORIZED])
     parsed = banking.with_fields(payloads, banking.TRANSACTION_FIELDS).withColumn(
         "payload", F.expr(f"if({banking.IS_USABLE_TRANSACTION}, NULL, payload)")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from sluiceway.contracts import Registry
 from sluiceway.functions import jsons
 from sluiceway.operators.reuse import evaluate_once
 from sluiceway.operators.triage import Redelivery
@@ -23,7 +24,9 @@ AUDIT_RECORDS = (
 _ERROR = """CASE reason
     WHEN 'malformed' THEN 'the body is not one JSON value'
     WHEN 'unknown_type' THEN concat('no contract for event type "', event_type, '"')
-    WHEN 'invalid' THEN concat('the payload breaks the contract "', event_type, '"')
+    WHEN 'invalid' THEN concat(
+        'the payload breaks the contract "', event_type, '": ',
+        broken.keyword, ' at "', broken.path, '"')
     WHEN 'store_retryable' THEN concat('the store is unavailable (', store_error, ')')
     WHEN 'store_fatal' THEN concat('the store refused the write (', store_error, ')')
     WHEN 'empty_key' THEN 'the event id is empty'
@@ -32,10 +35,15 @@ _SEND_ERROR = "if(decision = 'TO_DLQ', concat('send failed (', dlq_error, ')'),
 
 
 def audit_records(
-    receives: DataFrame, duration_ms: int, queue: Redelivery = Redelivery()
+    receives: DataFrame, registry: Registry, duration_ms: int, queue: Redelivery = Redelivery()
 ) -> DataFrame:
-    """One record per receive, whatever its outcome. ``receives`` must carry ``stored``."""
-    return receives.selectExpr(
+    """One record per receive, whatever its outcome.
+
+    ``receives`` must carry ``stored``, and the ``body`` of invalid messages. Only those are checked
+    again, to name the first rule that they break.
+    """
+    broken = f"if(reason = 'invalid', {registry.first_violation('body')}, NULL)"
+    return evaluate_once(receives, broken=broken).selectExpr(
         f"{queue.time_of('receive_no')} AS time",
         "if(decision = 'ACK', 'INFO', 'ERROR') AS level",
         f"'{AUDIT_MESSAGE}' AS msg",

@@ -65,7 +65,8 @@ def lake_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every id with the period in which it held; returns that table."""
     lines = DataFolder(spark, data_dir).change_lines()
-    return update_history(lines, Workspace(spark, "history").path("history")).drop("change_id")
+    history = update_history(lines, Workspace(spark, "history").path("history"))
+    return history.drop("change_id", "valid_day")
 
 
 def payload_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

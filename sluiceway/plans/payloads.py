@@ -18,7 +18,7 @@ def typed_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a typed table per event type; returns their non-null cells, one per row."""
     data, folder = DataFolder(spark, data_dir), Workspace(spark, "typed").path("tables")
     tables = build_event_tables(data.silver(), data.registry(), folder)
-    cells = (layout.cells(table.read()) for layout, table in tables.items() if table.folders)
+    cells = (layout.cells(table.read()) for layout, table in tables.items() if table.version)
     return reduce(DataFrame.unionByName, cells, no_rows(spark, CELLS))
 
 

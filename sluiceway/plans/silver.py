@@ -27,7 +27,7 @@ DAILY_VOLUME_DASHBOARD = """
 WITH latest AS (
     SELECT max_by(struct(event_date, event_type, client_id, event_name, bytes), event_timestamp)
            AS event
-    FROM (SELECT *, octet_length(payload) AS bytes FROM {silver})
+    FROM (SELECT *, octet_length(payload) AS bytes FROM silver)
     GROUP BY id
 )
 SELECT to_date(event.event_date) AS event_day,
@@ -143,7 +143,7 @@ def register_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_sql_daily_volume(
     spark: SparkSession, data_dir: str, sql_text: str = DAILY_VOLUME_DASHBOARD
 ) -> DataFrame:
-    """Catalog the snapshot and answer SQL over it, by default the daily volume per event type."""
+    """Answer SQL over the catalogued snapshot, ``silver``; by default its daily volume by type."""
     workspace = Workspace(spark, "catalog")
     _add_day_folders(DataFolder(spark, data_dir).silver(), workspace)
     return catalog.run_sql(spark, sql_text, silver=workspace.name)

@@ -4,4 +4,6 @@ SELECT client_id, event_id, id, event_type, payload, created_at,
 FROM dated_events
 WHERE epoch_us(created) >= (SELECT epoch_us(min(arrived_at)) FROM change_lines)
   AND epoch_us(created + INTERVAL 3 DAYS) <= (SELECT epoch_us(max(arrived_at)) FROM change_lines)
-  AND id NOT IN (SELECT id FROM feed_records)
+  AND NOT EXISTS (SELECT 1 FROM feed_records AS record
+                  WHERE record.id = dated_events.id
+                    AND record.event_timestamp >= epoch_us(created) // 1000)

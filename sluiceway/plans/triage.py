@@ -39,7 +39,8 @@ def redeliver_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit record of each message's first receive as JSON lines; returns them."""
     data, path = DataFolder(spark, data_dir), Workspace(spark, "audit").path("audit")
-    job.dry_run(data.first_receives(), data.table("stored_events"), path, WHOLE_TABLE)
+    stored = data.table("stored_events")
+    job.dry_run(data.first_receives(), data.registry(), stored, path, WHOLE_TABLE)
     return job.read_audit(spark, path).selectExpr(
         "message_id",
         *ROUTING_FIELDS,

@@ -1,7 +1,8 @@
 """Append-only outputs that take each batch exactly once.
 
-A batch is written under a hidden name and then renamed to ``batch=<id>``. Readers, Spark or not,
-see all of it or nothing, and a rerun or a replayed micro-batch finds it there and skips it.
+A batch is written under a hidden name, moved to ``batch=<id>``, and then given a marker file. The
+readers here take only marked batches, so the move need not be atomic, as it is not on an object
+store. A rerun or a replayed micro-batch skips a marked batch and sets an unmarked one aside.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.session import configure
 from sluiceway.sources.storage import Storage
 from sluiceway.sources.tables import no_rows, read_files
 
@@ -22,6 +24,7 @@ from sluiceway.sources.tables import no_rows, read_files
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _RECORD_FILE = "record.json"
+_MARKER = "_COMMITTED"
 
 
 def run_id(job: str) -> str:
@@ -63,8 +66,10 @@ def write_record(spark: SparkSession, record: dict[str, Any], path: str, batch_i
 
 def read_record(spark: SparkSession, path: str, batch_id: str) -> dict[str, Any] | None:
     """What ``write_record`` wrote for a batch, if it has."""
-    storage, file = Storage(spark, path), f"{batch_folder(path, batch_id)}/{_RECORD_FILE}"
-    return json.loads(storage.read_text(file)) if storage.exists(file) else None
+    storage, folder = Storage(spark, path), batch_folder(path, batch_id)
+    if not storage.exists(f"{folder}/{_MARKER}"):
+        return None
+    return json.loads(storage.read_text(f"{folder}/{_RECORD_FILE}"))
 
 
 def read_batch(
@@ -77,17 +82,22 @@ def read_batch(
 def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """All batches written so far, with the id of each row's batch in ``batch``."""
     with_batch = f"{schema}, batch string"
-    if not Storage(spark, path).exists(path):
+    markers = Storage(spark, path).find(path, f"batch=*/{_MARKER}")
+    if not markers:
         return no_rows(spark, with_batch)
-    return read_files(spark, path, with_batch, fmt)
+    folders = [f"{path}/{marker.partition('/')[0]}" for marker in markers]
+    return configure(spark).read.schema(with_batch).load(folders, fmt, basePath=path)
 
 
 def _add_once(spark: SparkSession, path: str, batch_id: str, write: Callable[[str], None]) -> bool:
     storage = Storage(spark, path)
     folder = batch_folder(path, batch_id)
-    if storage.exists(folder):
+    if storage.exists(f"{folder}/{_MARKER}"):
         return False
+    if storage.exists(folder):
+        storage.rename(folder, f"{path}/_unfinished-{uuid.uuid4().hex}")
     pending = f"{path}/_pending-{uuid.uuid4().hex}"
     write(pending)
     storage.rename(pending, folder)
+    storage.touch(f"{folder}/{_MARKER}")
     return True

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.sql import literal
-from sluiceway.parallel import side_by_side
 from sluiceway.schemas import DAY_COLUMNS, DAY_PARTS, SILVER
 from sluiceway.session import configure
-from sluiceway.sources.silver_table import SilverTable, live_days
+from sluiceway.sources.silver_table import SilverTable
 
 _FOLDER_PROPERTY = "sluiceway.folder"
-_VERSION_PROPERTY = "sluiceway.version"
 
 
 def discover_folders(spark: SparkSession, name: str, path: str) -> None:
@@ -25,45 +22,34 @@ def discover_folders(spark: SparkSession, name: str, path: str) -> None:
 
 
 def register_silver(table: SilverTable, name: str) -> None:
-    """Point the catalog's day partitions at the table's current folders.
-
-    The catalog entry remembers the last version that it showed in full, so only days that have
-    changed since are touched, and a registration that stopped halfway is completed by the next.
-    """
+    """Expose silver as a catalog table: add the days that are new and drop those that are gone."""
     spark = table.spark
-    properties = _create(spark, name, table.path)
-    shown = live_days(table.folders_at(int(properties[_VERSION_PROPERTY])))
-    current = live_days(table.folders)
+    _create(spark, name, table.path)
     listed = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    current = set(table.days())
 
     def partition(day: str) -> str:
         return f"PARTITION ({day.replace('/', ', ')})"
 
-    def location(day: str) -> str:
-        return f"LOCATION {literal(f'{table.path}/{current[day]}')}"
-
-    if added := [f"{partition(day)} {location(day)}" for day in current.keys() - listed]:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    moves = (
-        partial(spark.sql, f"ALTER TABLE {name} {partition(day)} SET {location(day)}")
-        for day in listed & current.keys()
-        if shown.get(day) != current[day]
-    )
-    side_by_side(spark, *moves)
-    if emptied := listed - current.keys():
+    if added := current - listed:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, added))}")
+    if emptied := listed - current:
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, emptied))}")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{table.version}')")
     spark.catalog.refreshTable(name)
 
 
 def run_sql(spark: SparkSession, sql_text: str, **tables: str) -> DataFrame:
-    """Answer SQL text. With ``silver="lake.events"``, ``{silver}`` stands for that table."""
-    frames = {placeholder: spark.table(name) for placeholder, name in tables.items()}
-    return configure(spark).sql(sql_text, **frames)
+    """Answer SQL text, which is passed on unchanged.
+
+    With ``silver="lake.events"``, the temporary view ``silver`` stands for that table.
+    """
+    for view, name in tables.items():
+        spark.table(name).createOrReplaceTempView(view)
+    return configure(spark).sql(sql_text)
 
 
-def _create(spark: SparkSession, name: str, path: str) -> dict[str, str]:
-    """Make sure that ``name`` is the silver table over ``path``; returns its properties."""
+def _create(spark: SparkSession, name: str, path: str) -> None:
+    """Make sure that ``name`` is the silver table over ``path``."""
     if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
         raise ValueError(f"not a table name: {name!r}")
     # A digest, since Spark hides properties that hold words such as "token" or "secret".
@@ -71,9 +57,8 @@ def _create(spark: SparkSession, name: str, path: str) -> dict[str, str]:
     configure(spark).sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({SILVER}, {DAY_PARTS}) USING parquet "
         f"PARTITIONED BY ({', '.join(DAY_COLUMNS)}) LOCATION {literal(path)} "
-        f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{folder}', '{_VERSION_PROPERTY}' = '0')"
+        f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{folder}')"
     )
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
     if properties.get(_FOLDER_PROPERTY) != folder:
         raise ValueError(f"the catalog already has another table called {name}")
-    return properties

@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from sluiceway.functions import envelope, times
 from sluiceway.operators.triage import first_claims
 from sluiceway.schemas import EVENT_KEY, EVENTS
+from sluiceway.sources.hashed import HashedTable
 from sluiceway.sources.tables import no_rows
-from sluiceway.sources.versioned import VersionedTable
 
-# The keys of a batch up to this size are broadcast, as 8-byte hashes. The store's keys are then
-# only scanned, not shuffled.
-BROADCAST_BATCH_ROWS = 1_000_000
 
-
-class EventStore(VersionedTable):
+class EventStore(HashedTable):
     """Stored events, each with the message that brought it, its time of acceptance and batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         lineage = "message_id string, accepted_at timestamp, batch_id string"
-        super().__init__(spark, path, f"{EVENTS}, {lineage}")
+        super().__init__(spark, path, f"{EVENTS}, {lineage}", EVENT_KEY)
 
     @classmethod
     def from_export(cls, export: DataFrame, path: str) -> EventStore:
@@ -43,13 +39,9 @@ class EventStore(VersionedTable):
 
         Returns the events that the batch has inserted. Putting it again inserts nothing and
         returns the same events. ``batch_rows`` is a counted upper bound on the rows of
-        ``offered``, from callers that have staged them.
+        ``offered``, from callers that have staged them; the store is then not shuffled.
         """
-        taken = self.read().select(*EVENT_KEY)
-        if batch_rows is not None and batch_rows <= BROADCAST_BATCH_ROWS:
-            key_hash = F.xxhash64(*EVENT_KEY)
-            wanted = F.broadcast(offered.select(key_hash.alias("wanted")))
-            taken = taken.join(wanted, key_hash == F.col("wanted"), "left_semi")
+        taken = self.read() if batch_rows is None else self.rows_for(offered, batch_rows)
         candidates = offered.selectExpr(
             *EVENT_KEY, f"{offered_at} AS accepted_at", "message_id", "event_type", "body"
         )
@@ -61,4 +53,4 @@ class EventStore(VersionedTable):
         )
         if written := self.append(events.withColumn("batch_id", F.lit(batch_id))):
             return self.read(written)
-        return self.read().where(F.col("batch_id") == batch_id)
+        return taken.where(F.col("batch_id") == batch_id)

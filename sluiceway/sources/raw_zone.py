@@ -61,7 +61,6 @@ def land(pieces: DataFrame, lake: str, batch_id: str) -> None:
         folder, name = posixpath.split(file.removeprefix("zone="))
         if folder.startswith("errors/"):
             folder += "/not_object"
-        storage.make_folder(f"{lake}/{folder}")
         storage.rename(f"{waiting}/{file}", f"{lake}/{folder}/{name}")
 
     files = storage.find(waiting, f"zone=*/{_DAY_FOLDERS}/part-*")

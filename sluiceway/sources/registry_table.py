@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.contracts import Registry
 from sluiceway.schemas import CONTRACTS
 from sluiceway.session import configure
+from sluiceway.sources.partitioned import PartitionedTable
 from sluiceway.sources.tables import read_files
-from sluiceway.sources.versioned import VersionedTable
 
 
-class RegistryTable(VersionedTable):
+class RegistryTable(PartitionedTable):
     """One contract per event type, with the file that it came from."""
 
     def __init__(self, spark: SparkSession, path: str):

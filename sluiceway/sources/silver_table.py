@@ -2,39 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.schemas import DAY_COLUMNS, DAY_PARTS, SILVER
-from sluiceway.sources.versioned import VersionedTable, partition_of
+from sluiceway.sources.hashed import HashedTable
+from sluiceway.sources.partitioned import PartitionedTable
 
-_LIVE = "state=live/"
+_ROW = f"{SILVER}, change_id string, origin string, {DAY_PARTS}"
 
+# Where the day folders of each state lie below the table.
+_AREAS = {"live": "", "removed": "/_removed"}
 
-class SilverTable(VersionedTable):
-    """Live rows and, in folders of their own, the removals that ended other ids.
+
+class SilverTable(PartitionedTable):
+    """Live rows in ``year=/month=/day=`` and, hidden from other readers, the removals of other ids.
 
     A removal has to be remembered, or an older record that arrives late would bring its id
     back. ``change_id`` and ``origin`` say what wrote a row, so that changes can be ranked
-    against it. Consumers see live rows only, through ``rows`` or the catalog.
+    against it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SILVER}, change_id string, origin string, state string, {DAY_PARTS}"
-        super().__init__(spark, path, schema, ["state", *DAY_COLUMNS])
-
-    def rows(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The live rows of the table, or of some of its folders."""
-        live = live_days(self.folders if folders is None else folders)
-        return self.read(list(live.values())).drop("state")
-
-
-def live_days(folders: Sequence[str]) -> dict[str, str]:
-    """The folders that hold live rows, by day (``year=2025/month=1/day=7``)."""
-    partitions = {partition_of(folder): folder for folder in folders}
-    return {
-        name.removeprefix(_LIVE): folder
-        for name, folder in partitions.items()
-        if name.startswith(_LIVE)
-    }
+        super().__init__(spark, path, f"{_ROW}, state string", ["state", *DAY_COLUMNS])
+
+    def days(self, state: str = "live") -> list[str]:
+        return self._storage.find(self.path + _AREAS[state], "year=*/month=*/day=*")
+
+    def rows(self) -> DataFrame:
+        """The live rows, which are what a Parquet reader finds at the table's path."""
+        return self._read_folders(self.path, [f"state=live/{day}" for day in self.days()], _ROW)
+
+    def id_index(self) -> HashedTable:
+        """The partitions in which each id lies or has lain. Merges keep and use it."""
+        return HashedTable(self.spark, f"{self.path}/_ids", "id string, partition string", ["id"])
+
+    def partitions(self) -> list[str]:
+        return [f"state={state}/{day}" for state in _AREAS for day in self.days(state)]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Live rows and removals, told apart by ``state``."""
+        existing = self._existing(partitions)
+
+        def area(state: str) -> DataFrame:
+            own = [one for one in existing if one.startswith(f"state={state}/")]
+            rows = self._read_folders(self.path + _AREAS[state], own, _ROW)
+            return rows.withColumn("state", F.lit(state))
+
+        return area("live").unionByName(area("removed"))
+
+    def _folder(self, partition: str) -> str:
+        state, _, day = partition.removeprefix("state=").partition("/")
+        return f"{self.path}{_AREAS[state]}/{day}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import SparkSession
@@ -44,9 +45,24 @@ class Storage:
         """Move ``source`` to ``target``, which must not exist yet."""
         if self.exists(target):
             raise FileExistsError(target)
+        self.make_folder(posixpath.dirname(target))
         if not self.file_system.rename(self.hadoop_path(source), self.hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_into(self, source: str, target: str) -> None:
+        """Move the files of a folder into another. A second call finishes a move that stopped."""
+        if not self.exists(target):
+            self.rename(source, target)
+        for name in self.find(source, "*"):
+            self.rename(f"{source}/{name}", f"{target}/{name}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Callers pass only folders that they have made in this run."""
+        self.file_system.delete(self.hadoop_path(folder), True)
+
+    def touch(self, path: str) -> None:
+        self.file_system.create(self.hadoop_path(path), True).close()
+
     def read_text(self, path: str) -> str:
         stream = self.file_system.open(self.hadoop_path(path))
         try:

@@ -1,4 +1,4 @@
-"""Scratch folders: the only place where the library removes anything."""
+"""Scratch folders in the shared folder, and tables staged in them."""
 
 from __future__ import annotations
 
@@ -32,13 +32,12 @@ class Workspace:
         target = self._storage.qualified(self.path(name))
         if not target.startswith(self.root + "/"):
             raise ValueError(f"{name} lies outside the workspace")
-        self._storage.file_system.delete(self._storage.hadoop_path(target), True)
+        self._storage.remove(target)
 
     def discard(self) -> None:
         """Remove the workspace now."""
-        root = self._storage.hadoop_path(self.root)
-        self._storage.file_system.delete(root, True)
-        self._storage.file_system.cancelDeleteOnExit(root)
+        self._storage.remove(self.root)
+        self._storage.file_system.cancelDeleteOnExit(self._storage.hadoop_path(self.root))
 
 
 @contextmanager

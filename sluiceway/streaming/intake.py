@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.contracts import Registry
-from sluiceway.jobs.store import compact_store
 from sluiceway.jobs.triage import TriageOutputs, pin_contracts, write_outcomes
-from sluiceway.operators.keyed import thin_out
+from sluiceway.operators.bloom import sieve
+from sluiceway.operators.keyed import first_per_key, thin_out
 from sluiceway.operators.triage import Redelivery, settle
 from sluiceway.operators.validation import IS_STORABLE, judge_each, with_envelope
 from sluiceway.schemas import EVENT_KEY
+from sluiceway.sources.batches import read_record, write_batch, write_record
 from sluiceway.sources.event_store import EventStore
+from sluiceway.sources.hashed import SIEVE_WORDS
 from sluiceway.sources.workspace import staged
-from sluiceway.streaming.runtime import first_sightings, start_batches, start_publishing
-
-# A running stream is the store's only writer, so it merges its own small writes this often.
-WRITES_PER_COMPACTION = 30
+from sluiceway.streaming.runtime import (
+    first_sightings,
+    previous_batch,
+    start_batches,
+    start_publishing,
+)
 
 VERDICTS = "message_id string, event_type string, run_no int, verdict string"
 FIRST_SENDS = "message_id string, client_id string, event_id string, sent_at timestamp"
@@ -43,9 +47,10 @@ def start_triage(
 
     def handle(messages: DataFrame, batch_id: str) -> None:
         contracts = pin_contracts(messages.sparkSession, registry, outputs, batch_id)
-        settled = settle(judge_each(messages, contracts), faults, queue)
-        write_outcomes(settled, outputs, batch_id, queue)
-        _compact_when_due(EventStore(messages.sparkSession, outputs.store))
+        with staged(judge_each(messages, contracts)) as judged:
+            settled = settle(judged, _faults_of(judged, faults), queue)
+            write_outcomes(settled, contracts, outputs, batch_id, queue)
+        EventStore(messages.sparkSession, outputs.store).compact_when_due()
 
     return start_batches(first_sightings(deliveries, ["message_id"]), handle, checkpoint, interval)
 
@@ -68,7 +73,7 @@ def start_conditional_put(
         store = EventStore(batch.sparkSession, store_path)
         with staged(batch) as offered:
             store.put(offered, batch_id, batch_rows=offered.count())
-        _compact_when_due(store)
+        store.compact_when_due()
 
     return start_batches(storable, handle, checkpoint, interval)
 
@@ -95,18 +100,37 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Pass the first message of each event key and suppress its resends for ``memory``.
 
-    Old keys are forgotten, so the state stays small. This suits feeds that come in order of
-    sending: a message that is more than ``memory`` late is suppressed as well.
+    Old keys are forgotten, so the state stays small. A message that is more than ``memory`` late
+    cannot be checked and is passed on: forgetting may let a repeat through, but loses no key.
     """
     keyed = with_envelope(deliveries).where("event_id != ''")
+    sends = keyed.select("message_id", *EVENT_KEY, "sent_at")
     first_sends = (
-        thin_out(keyed.select("message_id", *EVENT_KEY, "sent_at"), EVENT_KEY)
+        thin_out(sends, EVENT_KEY)
         .withWatermark("sent_at", memory)
         .dropDuplicatesWithinWatermark(EVENT_KEY)
     )
-    return start_publishing(first_sends, path, checkpoint, interval)
-
+    # Spark drops the rows behind its watermark, so all rows also go past the state, unflagged.
+    both = first_sends.withColumn("is_first", F.lit(True)).unionByName(
+        sends.withColumn("is_first", F.lit(False))
+    )
 
-def _compact_when_due(store: EventStore) -> None:
-    if store.version % WRITES_PER_COMPACTION == 0:
-        compact_store(store)
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        spark, clocks = batch.sparkSession, f"{checkpoint}/clocks"
+        before = read_record(spark, clocks, previous_batch(batch_id)) or {"micros": None}
+        latest = F.timestamp_micros(F.lit(before["micros"]).cast("long"))
+        horizon = F.greatest(latest - F.expr(f"INTERVAL {memory}"), F.timestamp_micros(F.lit(0)))
+        with staged(batch) as rows:
+            (micros,) = rows.agg(F.unix_micros(F.greatest(F.max("sent_at"), latest))).first()
+            write_record(spark, {"micros": micros}, clocks, batch_id)
+            passing = rows.where(F.col("is_first") | (F.col("sent_at") <= horizon)).drop("is_first")
+            firsts = first_per_key(passing, EVENT_KEY, ["sent_at", "message_id"])
+            write_batch(firsts, path, batch_id)
+
+    return start_batches(both, handle, checkpoint, interval)
+
+
+def _faults_of(messages: DataFrame, faults: DataFrame) -> DataFrame:
+    """The faults that may concern the messages, so that a batch does not aggregate all others."""
+    id_hash = F.xxhash64("message_id").alias("id_hash")
+    return sieve(faults.select("*", id_hash), messages.select(id_hash), "id_hash", SIEVE_WORDS)

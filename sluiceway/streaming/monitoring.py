@@ -13,8 +13,11 @@ from sluiceway.operators.keyed import last_per_key, lookup
 from sluiceway.operators.reuse import materialize
 from sluiceway.operators.temporal import least_nearby
 from sluiceway.operators.triage import outcome_counts, receive_once
+from sluiceway.parallel import side_by_side
 from sluiceway.schemas import EVENT_KEY
-from sluiceway.sources.batches import read_batch, read_batches, write_batch
+from sluiceway.sources.batches import read_batches, write_batch
+from sluiceway.sources.partitioned import PartitionedTable
+from sluiceway.sources.workspace import staged
 from sluiceway.streaming.intake import judged_stream
 from sluiceway.streaming.runtime import first_sightings, publish, start_batches, start_publishing
 
@@ -116,10 +119,17 @@ def start_lake_latency(
     )
 
     def handle(batch: DataFrame, batch_id: str) -> None:
+        spark = batch.sparkSession
+        sightings = PartitionedTable(spark, f"{path}/sightings", _SIGHTINGS, ["day_no"])
         dated = batch.distinct().withColumn("day_no", F.expr(f"micros DIV {_DAY_MICROS}"))
-        write_batch(dated.sortWithinPartitions("day_no"), f"{path}/sightings", batch_id)
-        near = _sightings_around(batch.sparkSession, f"{path}/sightings", batch_id)
-        write_batch(_earliest_landings(near), f"{path}/matches", batch_id)
+        with staged(dated) as own:
+            matches = _earliest_landings(_sightings_around(own, sightings))
+            # A replayed batch adds its sightings again, which changes no match.
+            side_by_side(
+                spark,
+                lambda: write_batch(matches, f"{path}/matches", batch_id),
+                lambda: sightings.append(own),
+            )
 
     both = acknowledged.unionByName(landed, allowMissingColumns=True)
     return start_batches(both, handle, checkpoint, interval)
@@ -135,21 +145,16 @@ def read_lake_latency(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _sightings_around(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
-    """The sightings that may match one of the batch's own. Files of other days are skipped."""
-    own = read_batch(spark, path, batch_id, _SIGHTINGS)
-    days = {
-        day + step for (day,) in own.select("day_no").distinct().collect() for step in (-1, 0, 1)
-    }
+def _sightings_around(own: DataFrame, earlier: PartitionedTable) -> DataFrame:
+    """A batch's sightings and the earlier ones that may match them. Other days are not listed."""
+    reach = f"array(micros - {MATCH_MICROS}, micros + {MATCH_MICROS})"
+    days = own.selectExpr(f"explode(transform({reach}, time -> time DIV {_DAY_MICROS}))").distinct()
     slot = f"micros DIV {MATCH_MICROS}"
     slots = own.selectExpr(*EVENT_KEY, f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
-    candidates = (
-        read_batches(spark, path, _SIGHTINGS)
-        .where(f"day_no IN ({', '.join(map(str, days)) or 'NULL'})")
-        .withColumn("slot", F.expr(slot))
-    )
-    near = lookup(candidates, slots.distinct(), [*EVENT_KEY, "slot"], "left_semi")
-    return materialize(near.drop("batch", "day_no", "slot"))
+    candidates = earlier.read([f"day_no={day}" for (day,) in days.collect()])
+    candidates = candidates.withColumn("slot", F.expr(slot))
+    near = lookup(candidates, slots.distinct(), [*EVENT_KEY, "slot"], "left_semi").drop("slot")
+    return materialize(near.unionByName(own).drop("day_no"))
 
 
 def _earliest_landings(near: DataFrame) -> DataFrame:

@@ -52,6 +52,12 @@ def start_batches(
     return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
+def previous_batch(batch_id: str) -> str:
+    """The id of the batch that the same stream handled before."""
+    stream_id, _, number = batch_id.rpartition("-")
+    return f"{stream_id}-{int(number) - 1:010d}"
+
+
 def publish(rows: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> None:
     """Write a micro-batch once. A replay is still computed, since that restores its state."""
     if not write_batch(rows, path, batch_id, partition_by=partition_by):

@@ -9,6 +9,12 @@ from tests.awkward import write_awkward_tables
 from tests.support import Tables, write_tables
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -45,13 +51,13 @@ def tables(request, tmp_path_factory):
         return write_awkward_tables(tmp_path_factory.mktemp(kind), int(seed or 1))
     if kind == "empty":
         return write_tables(tmp_path_factory.mktemp(kind))
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return sample_tables(request.param)
 
 
 @pytest.fixture(scope="session")
 def realistic():
     """Tables with lifelike distributions, for the queries that learn from them."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture

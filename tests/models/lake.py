@@ -119,12 +119,13 @@ def emit_change_feed(tables):
 
 
 def backfill_lost_changes(tables):
-    known = {row["id"] for row in records(tables)}
+    known = grouped(records(tables), "id")
     arrivals = sorted(line["arrived_at"] for line in tables.change_lines)
     for row in emit_change_feed(tables) if arrivals else []:
         created = values.instant(row["created_at"])
         is_due = created and arrivals[0] <= created <= arrivals[-1] - timedelta(days=3)
-        if is_due and row["id"] not in known:
+        heard = (record["event_timestamp"] for record in known.get(row["id"], []))
+        if is_due and all(time < row["event_timestamp"] for time in heard):
             yield row
 
 

@@ -156,6 +156,14 @@ def files_below(folder):
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def spoil(folder):
+    """Make the Parquet files below a folder unreadable, to show that a job does not open them."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("junk made up for the test")
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from sluiceway.jobs.typed_tables import UNUSABLE_TRANSACTIONS, build_transactions
 from sluiceway.plans import (
     contracts,
     customers,
@@ -19,8 +20,9 @@ from sluiceway.plans import (
     transactions,
     triage,
 )
+from sluiceway.plans.inputs import DataFolder
 from tests.models import expected_rows, intake, lake, values
-from tests.support import assert_same_rows, rows_of, run_selected
+from tests.support import assert_same_rows, listed, rows_of, run_selected
 
 QUERIES = [
     triage.envelope_extract,
@@ -143,6 +145,17 @@ def test_every_valid_draft_is_tried(spark, tables):
     assert_same_rows(trials, (intake.trial_of(tables, draft) for draft in drafts))
 
 
+def test_transactions_that_cannot_be_typed_are_in_the_quarantine(spark, tables, tmp_path):
+    paths = str(tmp_path / "typed"), str(tmp_path / "quarantine")
+    typed = set(listed(build_transactions(DataFolder(spark, tables.folder).silver(), *paths), "id"))
+    expected = (
+        values.pick(row, "id client_id payload event_timestamp")
+        for row in lake.current_rows(tables)
+        if row["event_type"] == "TRANSACTION_AUTHORIZED" and row["id"] not in typed
+    )
+    assert_same_rows(rows_of(spark.read.schema(UNUSABLE_TRANSACTIONS).parquet(paths[1])), expected)
+
+
 def test_put_keeps_old_creation_times_and_stamps_new_ones(spark, tables):
     created = {intake.key(event): event["created_at"] for event in tables.stored_events}
     for row in checked_rows(store.conditional_put, spark, tables):

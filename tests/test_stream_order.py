@@ -7,8 +7,8 @@ import pytest
 from sluiceway.plans import raw_zone, silver, streams
 from sluiceway.plans.inputs import DataFolder
 from sluiceway.streaming.replay import Replay
-from tests.models import expected_rows
-from tests.support import assert_same_rows, run_selected
+from tests.models import expected_rows, intake, values
+from tests.support import assert_same_rows, rows_of, run_selected
 
 QUERIES = [
     raw_zone.land_raw_changes,
@@ -36,3 +36,14 @@ def results(request, spark, tables):
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_the_order_of_arrival_does_not_matter(results, tables, query):
     assert_same_rows(results[query].result().to_pylist(), expected_rows(query, tables))
+
+
+def test_each_key_is_stored_by_one_of_its_messages_in_any_order(spark, tables):
+    with patch.object(DataFolder, "replay", replay_at_random):
+        rows = rows_of(streams.stream_conditional_put(spark, tables.folder))
+    expected = expected_rows(streams.stream_conditional_put, tables)
+    assert_same_rows(rows, (values.pick(row, "client_id event_id id is_new") for row in expected))
+    offered = {row["message_id"]: row for row in intake.offered(tables)}
+    columns = "client_id event_id event_type payload"
+    for row in filter(lambda row: row["is_new"], rows):
+        assert values.pick(row, columns) == values.pick(offered[row["message_id"]], columns)

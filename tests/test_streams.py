@@ -12,14 +12,14 @@ import pytest
 from sluiceway.contracts import Registry
 from sluiceway.jobs.triage import TriageOutputs, read_audit, read_counters
 from sluiceway.schemas import MESSAGES, TABLES
-from sluiceway.sources import raw_zone
+from sluiceway.sources import hashed, raw_zone
 from sluiceway.sources.batches import read_batches
 from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.messages import stream_messages
 from sluiceway.sources.silver_table import SilverTable
 from sluiceway.sources.tables import stream_files
 from sluiceway.streaming import intake, lake, monitoring
-from tests.support import START, change, frame, line, listed, message, write_file
+from tests.support import START, change, frame, line, listed, message, spoil, write_file
 
 A_YEAR = 365 * 86_400
 
@@ -89,11 +89,11 @@ def test_each_key_is_stored_once(spark, stream, registry):
 
 
 def test_a_stream_merges_its_own_small_writes(spark, stream, registry, monkeypatch):
-    monkeypatch.setattr(intake, "WRITES_PER_COMPACTION", 2)
+    monkeypatch.setattr(hashed, "WRITES_PER_COMPACTION", 2)
     arguments = [registry, stream.output]
     stream.run(intake.start_conditional_put, arguments, "queue_messages", EARLY, LATE, LATE)
     store = EventStore(spark, stream.output)
-    assert len(store.folders) == 1 and listed(store.read(), "message_id") == ["ancient", "m1"]
+    assert len(store.partitions()) == 1 and listed(store.read(), "message_id") == ["ancient", "m1"]
 
 
 def test_counters_take_a_late_message_but_no_copy(spark, stream, registry, faults):
@@ -129,6 +129,14 @@ def test_the_resend_filter_forgets_old_keys(spark, stream):
     assert listed(passed, "message_id") == ["first", "forgotten", "later", "latest"]
 
 
+def test_the_resend_filter_passes_a_new_key_however_late_it_comes(spark, stream):
+    late = [message(name, seconds=-A_YEAR, event_id="e") for name in ("ancient", "its copy")]
+    loads = [message("m1")], [message("m2", seconds=1)], [*late, message("m1")]
+    stream.run(intake.start_resend_filter, [stream.output], "queue_messages", *loads)
+    passed = read_batches(spark, stream.output, intake.FIRST_SENDS)
+    assert listed(passed, "message_id") == ["ancient", "m1", "m2"]
+
+
 def test_landing_keeps_every_delivery_once(spark, stream):
     loads = [line(1, "{}{}"), line(2, "junk")], [line(3, "{}", day=1)]
     stream.run(lake.start_landing, [stream.output], "change_lines", *loads)
@@ -174,3 +182,9 @@ def test_an_acknowledgement_finds_a_record_that_landed_batches_before(spark, str
     stream.run(monitoring.start_lake_latency, arguments, "handler_logs", *loads)
     latencies = monitoring.read_lake_latency(spark, stream.output)
     assert listed(latencies, "entry_id", "latency_ms") == [(1, None), (2, 86_460_000)]
+
+    spoil(stream.folder / "output/sightings")
+    write_file(f"{stream.inbox}/later.parquet", "handler_logs", [ack(3, minutes=10_000)])
+    source = stream_files(spark, stream.inbox, TABLES["handler_logs"])
+    monitoring.start_lake_latency(source, *arguments, stream.checkpoint).awaitTermination()
+    assert listed(monitoring.read_lake_latency(spark, stream.output), "entry_id") == [1, 2, 3]

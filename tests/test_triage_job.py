@@ -12,7 +12,7 @@ import pytest
 from sluiceway.contracts import ContractError, Registry
 from sluiceway.jobs.flow import run_flow
 from sluiceway.jobs.redrive import redrive
-from sluiceway.jobs.store import archive_expired, compact_store, open_archive
+from sluiceway.jobs.store import archive_expired, open_archive
 from sluiceway.jobs.triage import (
     RETRIES,
     TriageInputs,
@@ -25,7 +25,7 @@ from sluiceway.operators.audit import parse_log, settlements
 from sluiceway.operators.validation import with_envelope
 from sluiceway.schemas import MESSAGES
 from sluiceway.sources import raw_zone
-from sluiceway.sources.batches import batch_folder, read_batches
+from sluiceway.sources.batches import batch_folder, read_batches, write_batch
 from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.messages import read_messages
 from tests.support import (
@@ -123,6 +123,10 @@ def test_first_receives_are_decided_routed_and_counted(spark, inputs, outputs, t
         ("c#e2", "{}"),
         ("d#e1", "{}"),
     ]
+    assert listed(read_audit(spark, outputs.audit).where("reason = 'invalid'"), "error") == [
+        'the payload breaks the contract "note": type at ""',
+        'the payload breaks the contract "note": type at "/text"',
+    ]
     letters = rows_of(spark.read.parquet(batch_folder(outputs.dead_letters, "b1")))
     assert len(letters) == 4 and all(letter in QUEUE for letter in letters)
     assert listed(read_batches(spark, outputs.retries, RETRIES), "message_id", "cause") == [
@@ -160,7 +164,7 @@ def test_a_bad_contract_stops_the_job_before_any_write(spark, inputs, outputs, t
 
 
 def test_the_flow_survives_a_stop_at_every_stage(spark, inputs, outputs, tmp_path):
-    for stage in ("store/_versions", "lake/raw/", "/counters/", "silver/_versions"):
+    for stage in ("store/_changes", "lake/raw/", "/counters/", "silver/_changes"):
         with outage_at(stage), pytest.raises(Exception, match=stage):
             run_flow(spark, inputs, outputs, "stopped_flow", "b1")
         # Contracts that change in between must not split the batch's verdicts.
@@ -212,16 +216,39 @@ def test_the_first_writer_of_a_key_wins(spark, tmp_path):
     assert listed(store.read(), "id", "message_id") == [("a#b#c", "m1"), ("a#b#c", "m2")]
 
 
+def test_a_batch_finds_its_keys_without_shuffling_the_store(spark, tmp_path, settings):
+    numbers = spark.range(400_000, numPartitions=1)
+    export = numbers.selectExpr("'c' AS client_id", "string(id) AS event_id")
+    store = EventStore.from_export(export, str(tmp_path))
+    batch = frame(spark, "stored_events", [stored_event("7"), stored_event("absent")])
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        for batch_rows, most_read in [(2, 40_000), (10**6, 400_000), (10**8, 400_000)]:
+            found = store.rows_for(batch, batch_rows).select("event_id")
+            assert [row.event_id for row in found.collect()] == ["7"]
+            step = found._jdf.queryExecution().executedPlan()
+            while step.children().nonEmpty():
+                assert "Exchange" not in step.nodeName()
+                step = step.children().head()
+            assert step.metrics().apply("numOutputRows").value() <= most_read
+
+
+def test_a_half_moved_batch_is_not_read_and_is_written_again(spark, tmp_path):
+    spark.range(1).write.parquet(batch_folder(str(tmp_path), "b1"))
+    assert listed(read_batches(spark, str(tmp_path), "id bigint"), "id") == []
+    assert [write_batch(spark.range(2), str(tmp_path), "b1") for _ in range(2)] == [True, False]
+    assert listed(read_batches(spark, str(tmp_path), "id bigint"), "id") == [0, 1]
+
+
 def test_compaction_merges_small_writes_and_keeps_every_event(spark, tmp_path):
     store = EventStore(spark, str(tmp_path))
     for name in ("m1", "m2", "m3"):
         put(store, name, message(name))
     before = listed(store.read(), "id", "created_at", "batch_id")
-    assert compact_store(store, small_bytes=1) == 0
-    assert compact_store(store) == 3
+    assert store.compact(small_bytes=1) == 0
+    assert store.compact() == 3
     reopened = EventStore(spark, str(tmp_path))
     assert listed(reopened.read(), "id", "created_at", "batch_id") == before
-    assert (len(reopened.folders), len(reopened.unused_folders())) == (1, 3)
+    assert (len(reopened.partitions()), reopened.unused_folders()) == (1, [])
 
 
 def test_archiving_that_stops_halfway_neither_loses_nor_doubles(spark, tmp_path):
@@ -236,9 +263,10 @@ def test_archiving_that_stops_halfway_neither_loses_nor_doubles(spark, tmp_path)
         archive_expired(store, archive, START, timedelta(days=60))
         return listed(store.read(), "event_id"), listed(archive.read(), "event_id")
 
-    with outage_at("store/_versions/00000002"), pytest.raises(Outage):
+    with outage_at("store/_changes/00000002"), pytest.raises(Outage):
         run()
     assert run() == (["undated", "young"], ["old"])
+    assert listed(spark.read.parquet(str(tmp_path / "store")), "event_id") == ["undated", "young"]
     written = files_below(tmp_path)
     run()
     assert files_below(tmp_path) == written
