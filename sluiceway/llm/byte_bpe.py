@@ -233,7 +233,8 @@ def _encoded_spans(spans: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 @functools.cache
 def _letters_unknown_to_tiktoken() -> frozenset[str]:
     """Letters and digits of a later Unicode version than tiktoken's, which splits them as signs."""
-    every_character = "".join(map(chr, range(sys.maxunicode + 1)))
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    every_character = code_points.tobytes().decode("utf-32-le", errors="ignore")
     letters = "".join(regex.findall(r"[\p{L}\p{N}]+", every_character))
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     sieve = tiktoken.Encoding(

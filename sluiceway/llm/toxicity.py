@@ -34,6 +34,7 @@ EMBEDDING_SIZE = 8
 # Punctuation that is not part of the word it stands beside.
 _OUTER_SIGNS = ".,;:!?\"'()[]{}<>«»“”‘’„¿¡…"
 
+_TRAINING_PORTION_BYTES = 512 * 1024
 _TEXTS_PER_LABEL = 128
 _RATE = 0.03
 _L2_PENALTY = 1e-3
@@ -141,7 +142,7 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
     """The subword buckets of one text after another."""
-    for portion in portions(texts):
+    for portion in portions(texts, _TRAINING_PORTION_BYTES):
         words, word_nos, words_per_text = distinct_words(portion)
         subwords = as_lists(*_subwords(words))
         for start, count in zip(offsets_of(words_per_text), words_per_text):

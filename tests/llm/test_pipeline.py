@@ -35,7 +35,7 @@ def outputs(spark, tmp_path_factory):
     texts[REWRAPPED_COPY] = texts[2][:200] + texts[2][200:].replace(" ", "\n", 1)
     texts |= dict(enumerate(ODD_TEXTS, 300))
     rows = [(no, text, ["a", "b", None][no % 3]) for no, text in texts.items()]
-    rows += [rows[4], (None, "no id")]
+    rows += [rows[4], (None, "no id", "b")]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows)
     given = {}
 
