@@ -57,10 +57,8 @@ def exact_top_k(
     configure(candidates.sparkSession)
     asking = usable_vectors(queries, id_col, vector_col, score_type).distinct()
     offered = usable_vectors(candidates, id_col, vector_col, score_type)
-    members = (
-        asking.withColumn("is_probe", F.lit(True))
-        .unionByName(offered.withColumn("is_probe", F.lit(False)))
-        .withColumn("group", F.lit("all"))
+    members = asking.selectExpr("*", "0 AS group", "true AS is_probe").union(
+        offered.selectExpr("*", "0 AS group", "false AS is_probe")
     )
     hits = (
         deal_into_cells(members, F.col("draw"), queries_per_cell, candidates_per_cell)

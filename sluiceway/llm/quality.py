@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 
 from sluiceway.llm.frames import whole_text
 from sluiceway.llm.ragged import bytes_of, lengths_of, offsets_of, owners_of, portion_udf
-from sluiceway.llm.training import Examples, balanced_batch, descend, sample_examples, sigmoid
+from sluiceway.llm.training import (
+    Examples,
+    Labelled,
+    balanced_batch,
+    descend,
+    sample_examples,
+    sigmoid,
+)
 
 EMBEDDING_SIZE = 8
 FILTER_WIDTH = 4
@@ -124,14 +131,10 @@ class QualityModel:
 
 
 def train_quality_model(
-    labelled: DataFrame,
-    text_col: str = "text",
-    label_col: str = "quality",
-    max_per_label: int = 2_000,
-    max_bytes: int = 16 * 1024 * 1024,
+    labelled: Labelled, max_per_label: int = 2_000, max_bytes: int = 16 * 1024 * 1024
 ) -> QualityModel:
     """Fit the network to a sample of whole texts that the last two arguments bound."""
-    return fit(sample_examples(labelled, text_col, label_col, max_per_label, max_bytes))
+    return fit(sample_examples(labelled, max_per_label, max_bytes))
 
 
 def fit(examples: Examples, steps: int = 400, seed: int = 0) -> QualityModel:

@@ -17,6 +17,7 @@ from sluiceway.llm.quality import score_quality, train_quality_model
 from sluiceway.llm.simhash import near_copy_groups
 from sluiceway.llm.token_counts import TokenCounter, count_tokens
 from sluiceway.llm.toxicity import score_toxicity, train_toxicity_model
+from sluiceway.llm.training import Labelled
 from sluiceway.llm.vectors import is_finite
 from sluiceway.session import configure
 
@@ -53,10 +54,9 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
-    """The ``text`` and label of the labelled documents that are not held out."""
-    known = labels.where(~is_held_out()).select("doc_id", label_col).distinct()
-    return documents.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
+def training_rows(documents: DataFrame, labels: DataFrame, label_col: str) -> Labelled:
+    """The documents with those of their labels that are not held out."""
+    return Labelled(documents, label_col, labels.where(~is_held_out()))
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:

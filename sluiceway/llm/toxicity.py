@@ -25,7 +25,7 @@ from sluiceway.llm.ragged import (
     portions,
     sum_rows,
 )
-from sluiceway.llm.training import Examples, balanced_batch, descend, sample_examples
+from sluiceway.llm.training import Examples, Labelled, balanced_batch, descend, sample_examples
 
 NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 21
@@ -73,14 +73,10 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
-    text_col: str = "text",
-    label_col: str = "toxic",
-    max_per_label: int = 2_000,
-    max_bytes: int = 16 * 1024 * 1024,
+    labelled: Labelled, max_per_label: int = 2_000, max_bytes: int = 16 * 1024 * 1024
 ) -> ToxicityModel:
     """Fit the model to a sample of whole texts that the last two arguments bound."""
-    return fit(sample_examples(labelled, text_col, label_col, max_per_label, max_bytes))
+    return fit(sample_examples(labelled, max_per_label, max_bytes))
 
 
 def fit(

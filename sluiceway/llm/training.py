@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.frames import lowest_draws, whole_text
+from sluiceway.operators.keyed import lookup
 from sluiceway.sources.workspace import staged
 
 
@@ -23,24 +24,39 @@ class Examples:
     labels: np.ndarray
 
 
-def sample_examples(
-    labelled: DataFrame, text_col: str, label_col: str, max_per_label: int, max_bytes: int
-) -> Examples:
+@dataclass(frozen=True)
+class Labelled:
+    """Where texts and their labels are: in ``rows``, or the labels in a table of their own."""
+
+    rows: DataFrame
+    label_col: str
+    labels: DataFrame | None = None
+    text_col: str = "text"
+    id_col: str = "doc_id"
+
+
+def sample_examples(labelled: Labelled, max_per_label: int, max_bytes: int) -> Examples:
     """Collect at most ``max_per_label`` texts of each label and ``max_bytes`` of text in all.
 
-    The texts' own hashes decide, so the sample depends on neither ids nor partitioning. Copies of
-    a text count once, under the label that most of them have (1 on a tie). Null texts are empty,
-    and rows whose label is not 0 or 1 are passed over.
+    The texts' own hashes decide, so the sample depends on neither ids nor partitioning, and no
+    other text is shuffled. Copies of a text count once, under the label that most of them have (1
+    on a tie). Null texts are empty, and rows whose label is not 0 or 1 are passed over.
     """
-    rows = (
-        labelled.select(whole_text(text_col).alias("text"), F.col(label_col).cast("int").alias("y"))
-        .where("y IN (0, 1)")
-        .withColumn("draw", F.xxhash64("text"))
-    )
-    summary = rows.groupBy("draw", F.octet_length("text").alias("size")).agg(
-        F.round(F.avg("y")).cast("int").alias("y")
+    text = whole_text(labelled.text_col)
+    draw, size = F.xxhash64(text).alias("draw"), F.octet_length(text).alias("size")
+    label = F.col(labelled.label_col).cast("int").alias("y")
+    if labelled.labels is None:
+        described = labelled.rows.select(draw, size, label)
+    else:
+        key = F.col(labelled.id_col).alias("id")
+        known = labelled.labels.select(key, label).dropna().distinct()
+        described = lookup(labelled.rows.select(key, draw, size), known, ["id"], "inner")
+    summary = (
+        described.where("y IN (0, 1)")
+        .groupBy("draw", "size")
+        .agg(F.round(F.avg("y")).cast("int").alias("y"))
     )
-    with staged(summary.hint("rebalance")) as texts:
+    with staged(summary) as texts:
         by_label = [
             lowest_draws(texts.where(F.col("y") == label), count, max_per_label).collect()
             for label, count in sorted(texts.groupBy("y").count().collect())
@@ -52,10 +68,11 @@ def sample_examples(
             chosen[row.draw] = row.y
             room -= row.size
 
-    draws = labelled.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    sample = rows.join(F.broadcast(draws), "draw").select("draw", "text").distinct().toArrow()
-    sample = sample.sort_by("draw")
-    labels = np.array([chosen[draw] for draw in sample["draw"].to_pylist()], np.int64)
+    spark = labelled.rows.sparkSession
+    draws = spark.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
+    rows = labelled.rows.select(draw, text.alias("text"))
+    sample = rows.join(F.broadcast(draws), "draw").distinct().toArrow().sort_by("draw")
+    labels = np.array([chosen[one] for one in sample["draw"].to_pylist()], np.int64)
     return Examples(sample["text"].combine_chunks(), labels)
 
 

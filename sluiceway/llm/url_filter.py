@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.frames import whole_text
 from sluiceway.llm.ngrams import hashed_ngrams
 from sluiceway.llm.ragged import owners_of, portion_udf
-from sluiceway.llm.training import Examples, descend, sample_examples, sigmoid
+from sluiceway.llm.training import Examples, Labelled, descend, sample_examples, sigmoid
 
 NGRAM_SIZES = range(3, 6)
 BUCKET_BITS = 18
@@ -81,7 +81,7 @@ def train_url_model(
     Both labels weigh the same in all. Without examples every URL scores 0.5.
     """
     addresses = labelled.select(F.concat(*host_and_path(url_col)), label_col).toDF("text", "label")
-    return _fit(sample_examples(addresses, "text", "label", max_per_label, max_bytes))
+    return _fit(sample_examples(Labelled(addresses, "label"), max_per_label, max_bytes))
 
 
 def judge_urls(

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from sluiceway.llm.training import Labelled
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 ODD_TEXTS = [
@@ -53,8 +55,9 @@ def embeddings(spark, rows, item_type=pa.float32()):
     return table(spark, pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(item_type)}), rows)
 
 
-def labelled(spark, rows):
-    return table(spark, pa.schema({"text": pa.string(), "label": pa.int32()}), rows)
+def labelled(spark, rows, partitions=1):
+    schema = pa.schema({"text": pa.string(), "label": pa.int32()})
+    return Labelled(table(spark, schema, rows).repartition(partitions), "label")
 
 
 def with_clashes(rows):

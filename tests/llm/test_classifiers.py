@@ -20,7 +20,7 @@ from tests.llm.support import (
     read_rows,
     with_clashes,
 )
-from tests.support import listed, rows_of
+from tests.support import rows_of
 
 # Insults made up for the test.
 INSULTS = ("grumblewart", "snotfiddler", "blockwhistle")
@@ -61,17 +61,17 @@ def test_both_labels_are_recognised_in_held_out_documents(
 def test_held_out_labels_never_reach_training(spark):
     rows = documents(spark, [*((no, str(no)) for no in range(40)), (None, "no id")])
     training = queries.training_rows(rows, rows.selectExpr("doc_id", "1 AS toxic"), "toxic")
-    assert training.columns == ["text", "toxic"]
-    assert listed(training, "int(text)") == [no for no in range(40) if not _is_held_out(no)]
+    sampled = sample_examples(training, 100, 10_000).texts.to_pylist()
+    assert sorted(map(int, sampled)) == [no for no in range(40) if not _is_held_out(no)]
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     rows = [(f"text {no:03d}", int(no % 10 == 0)) for no in range(300)]
     rows += [("copied", 0)] * 200 + [("x" * 5_000, 1), ("unlabelled", None), ("other", 2)]
-    sample = sample_examples(labelled(spark, rows), "text", "label", 40, 1_000)
+    sample = sample_examples(labelled(spark, rows), 40, 1_000)
     assert np.bincount(sample.labels).tolist() == [40, 30]
     assert set(zip(sample.texts.to_pylist(), sample.labels)) < set(rows[:-3])
-    again = sample_examples(labelled(spark, rows[::-1]).repartition(5), "text", "label", 40, 1_000)
+    again = sample_examples(labelled(spark, rows[::-1], partitions=5), 40, 1_000)
     assert again.texts == sample.texts
 
 
@@ -81,7 +81,7 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
 )
 def test_odd_rows_get_a_score_whatever_there_was_to_learn_from(spark, name, examples):
     train, score = CLASSIFIERS[name]
-    model = train(labelled(spark, examples), label_col="label")
+    model = train(labelled(spark, examples))
     texts = [*ODD_TEXTS, prose(50_000), "x" * 200_000]
     scored = score(with_clashes(documents(spark, [(None, text) for text in texts * 2])), model)
     found = rows_of(scored)

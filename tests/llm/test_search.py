@@ -1,6 +1,7 @@
 """Vector search against comparing every query with every row."""
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from sluiceway.llm import queries, statements
 from sluiceway.llm.approximate_search import adaptive_scan, build_index, nearest_neighbours
 from sluiceway.llm.exact_search import Columns, exact_top_k
-from tests.llm.support import embeddings, read_rows, run_statement, with_clashes
+from tests.llm.support import embeddings, plan_of, read_rows, run_statement, with_clashes
 from tests.support import assert_same_rows, listed, rows_of
 
 UNUSABLE = [(900, None), (901, [1, None]), (None, [1, 1])]
@@ -114,10 +115,10 @@ def test_an_empty_side_gives_no_rows(spark):
 
 
 def test_the_exact_query_agrees_with_its_statement(spark, realistic):
-    assert_same_rows(
-        rows_of(queries.top_inner_products(spark, realistic.folder)),
-        run_statement(realistic, "embeddings", statements.TOP_INNER_PRODUCTS),
-    )
+    found = queries.top_inner_products(spark, realistic.folder)
+    assert not re.search("NestedLoop|Cartesian", plan_of(found))
+    stated = run_statement(realistic, "embeddings", statements.TOP_INNER_PRODUCTS)
+    assert_same_rows(rows_of(found), stated)
 
 
 def test_the_approximate_query_finds_nine_neighbours_in_ten(spark, realistic):
