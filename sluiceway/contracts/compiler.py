@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
+from functools import partial
 from itertools import chain
 from typing import Any
 
@@ -18,21 +19,14 @@ from sluiceway.contracts import keywords
 from sluiceway.contracts.keywords import ContractError, Schema
 from sluiceway.contracts.matching import matches
 from sluiceway.functions import jsons, times
-from sluiceway.functions.sql import double, is_in, let, literal, variable
+from sluiceway.functions.sql import double, is_in, let, literal, text_array, variable
 
 NO_FINDINGS = "CAST(array() AS array<struct<path: string, keyword: string, found: string>>)"
 
-# Keywords beyond the core that are checked, and those that only annotate.
-_EXTRA_KEYWORDS = (
-    "$defs definitions $ref oneOf if then else multipleOf prefixItems uniqueItems contains "
-    "minContains maxContains minProperties maxProperties patternProperties propertyNames "
-    "dependentRequired dependentSchemas"
-).split()
-_ANNOTATIONS = (
-    "$schema $id $comment examples deprecated readOnly writeOnly "
-    "contentEncoding contentMediaType contentSchema"
-).split()
-SUPPORTED_KEYWORDS = keywords.CORE_KEYWORDS.union(_EXTRA_KEYWORDS, _ANNOTATIONS)
+# Keywords of the standard that are not checked. Those that it does not know only annotate.
+UNCHECKED_KEYWORDS = frozenset(
+    "$dynamicRef $dynamicAnchor $recursiveRef $recursiveAnchor $vocabulary dependencies".split()
+)
 
 _TYPE_TESTS: dict[str, Callable[[str], str]] = {
     "array": lambda value: f"{jsons.elements(value)} IS NOT NULL",
@@ -54,17 +48,17 @@ _NUMBER_BOUNDS = {
 
 def conforms(schema: Schema, value: str, assert_formats: bool = False) -> str:
     """Whether the variant ``value`` satisfies ``schema``."""
-    return _Walk(schema, _Verdict(assert_formats)).check(schema, _Place(value))
+    return _Walk(schema, _Verdict(assert_formats)).check_document(value)
 
 
 def violations(schema: Schema, value: str, assert_formats: bool = False) -> str:
     """One finding per rule that ``value`` breaks: where (a JSON Pointer) and which keyword."""
-    return _Walk(schema, _Violations(assert_formats)).check(schema, _Place(value))
+    return _Walk(schema, _Violations(assert_formats)).check_document(value)
 
 
 def bad_formats(schema: Schema, value: str) -> str:
     """One finding per string that is not in its declared format, which stands in ``keyword``."""
-    return _Walk(schema, _BadFormats()).check(schema, _Place(value))
+    return _Walk(schema, _BadFormats()).check_document(value)
 
 
 def finding(path: str, keyword: str, found: str = "string(NULL)") -> str:
@@ -74,16 +68,22 @@ def finding(path: str, keyword: str, found: str = "string(NULL)") -> str:
 
 @dataclass(frozen=True)
 class _Place:
-    """A value within the document and its JSON Pointer, both as expressions."""
+    """A value within the document and its JSON Pointer, both as expressions.
+
+    ``entered`` holds the ``$ref`` targets that the walk has entered at this very value.
+    """
 
     value: str
     path: str = "''"
+    entered: tuple[int, ...] = ()
+    is_name: bool = False
+    may_be_folded: bool = False
 
     def member(self, name: str, value: str) -> _Place:
-        return _Place(value, jsons.pointer(self.path, name))
+        return _Place(value, jsons.pointer(self.path, name), may_be_folded=True)
 
     def element(self, index: str, value: str) -> _Place:
-        return _Place(value, f"concat({self.path}, '/', string({index}))")
+        return _Place(value, f"concat({self.path}, '/', string({index}))", may_be_folded=True)
 
 
 @dataclass(frozen=True)
@@ -103,6 +103,8 @@ class _Verdict:
         return " AND ".join(parts)
 
     def for_each(self, array: str, element: str, index: str, part: str) -> str:
+        if index in part:
+            return f"NOT array_contains(transform({array}, ({element}, {index}) -> {part}), false)"
         return f"forall({array}, {element} -> {part})"
 
 
@@ -134,15 +136,43 @@ class _BadFormats(_Violations):
 
 @dataclass(frozen=True)
 class _Walk:
-    """A walk over one schema. ``followed`` holds the ``$ref`` targets it is currently inside."""
+    """A walk over one schema. ``followed`` holds the ``$ref`` targets it is currently inside.
+
+    An expression cannot call itself. So the targets that are reached again, the ``recursive``
+    ones, are tried on every value of the document beforehand, from the deepest up, and a reference
+    looks its place up among the ``failures``.
+    """
 
     root: Schema
     report: _Verdict
-    followed: tuple[str, ...] = ()
+    followed: tuple[int, ...] = ()
+    recursive: list[Schema] = field(default_factory=list)
+    failures: str = field(default_factory=variable)
+    is_at_any_depth: bool = False
+
+    def check_document(self, value: str) -> str:
+        result = self.check(self.root, _Place(value))
+        if not self.recursive:
+            return result
+        node, failed = variable(), []
+        # Compiling a target can add further ones to the list.
+        for no, target in enumerate(self.recursive):
+            inside = replace(self, followed=(id(target),), is_at_any_depth=True)
+            holds = inside._holds(target, _Place(f"{node}.value", f"{node}.path", (id(target),)))
+            failed.append(f"if({holds}, NULL, concat('{no}', {node}.path))")
+        deepest_first = f"reverse({jsons.nodes(value, f'to_json({value})', positions=True)})"
+        gathered = (
+            f"aggregate({deepest_first}, {text_array([])}, ({self.failures}, {node}) -> "
+            f"concat(array_compact(array({', '.join(failed)})), {self.failures}))"
+        )
+        return f"transform(array({gathered}), {self.failures} -> {result})[0]"
 
     def check(self, schema: Schema, place: _Place) -> str:
         if isinstance(schema, bool):
             return self.report.passed if schema else self.report.rule("false", place, "false")
+        if self.is_at_any_depth and place.may_be_folded and schema.keys() - {"$ref"}:
+            whole = partial(replace, place, may_be_folded=False)
+            return let(jsons.unfolded(place.value), lambda v: self.check(schema, whole(value=v)))
         value, declared, passed = place.value, schema.get("type"), self.report.passed
 
         def otherwise(kind: str) -> str:
@@ -151,6 +181,8 @@ class _Walk:
 
         def inside(container: str, rules: Callable, kind: str) -> str:
             """Apply ``rules`` to the elements or members of the value, unpacked only once."""
+            if place.is_name:
+                return otherwise(kind)
             name = variable()
             inner = self._when(f"{name} IS NOT NULL", rules(schema, place, name), otherwise(kind))
             return self._each(f"array({container})", name, variable(), inner)
@@ -213,13 +245,23 @@ class _Walk:
         if schema.get("uniqueItems"):
             texts = f"transform({elements}, {element} -> {jsons.canonical(element)})"
             yield self.report.rule("uniqueItems", place, f"size(array_distinct({texts})) = {size}")
+        each = place.element(index, element)
         if "contains" in schema:
-            wanted = self._holds(schema["contains"], element)
-            count = f"size(filter({elements}, {element} -> {wanted}))"
+            wanted = self._holds(schema["contains"], each)
+            count = f"size(filter({elements}, ({element}, {index}) -> {wanted}))"
             yield from self._size_rules(schema, place, "Contains", count)
             if "minContains" not in schema:
                 yield self.report.rule("contains", place, f"{count} > 0")
 
+        def covers(walk: _Walk, part: dict) -> Iterator[str]:
+            takes_all = "items" in part or "unevaluatedItems" in part
+            yield "true" if takes_all else f"{index} < {len(part.get('prefixItems', []))}"
+            yield walk._holds(part.get("contains", False), each)
+
+        if "unevaluatedItems" in schema:
+            rule = self._unevaluated_rule("unevaluatedItems", schema, place, each, covers)
+            yield self._each(elements, element, index, rule)
+
     def _object_rules(self, schema: dict, place: _Place, fields: str) -> Iterator[str]:
         named, members = _named_members(schema), jsons.members(place.value)
 
@@ -249,47 +291,90 @@ class _Walk:
         """Rules that look at each member of an object, whatever it is called."""
         name = f"{entry}.key"
         at = place.member(name, f"{entry}.value")
-        by_pattern = schema.get("patternProperties", {})
-        for pattern, part in by_pattern.items():
+
+        def declared_in(part: dict) -> list[str]:
+            by_pattern = (matches(name, pattern) for pattern in part.get("patternProperties", {}))
+            return [is_in(name, part.get("properties", {})), *by_pattern]
+
+        def covers(walk: _Walk, part: dict) -> list[str]:
+            takes_all = "additionalProperties" in part or "unevaluatedProperties" in part
+            return ["true"] if takes_all else declared_in(part)
+
+        for pattern, part in schema.get("patternProperties", {}).items():
             yield self._when(matches(name, pattern), [self.check(part, at)])
         if "additionalProperties" in schema:
-            allowed = [
-                is_in(name, schema.get("properties", {})),
-                *(matches(name, pattern) for pattern in by_pattern),
-                self._holds(schema["additionalProperties"], at.value),
-            ]
+            allowed = [*declared_in(schema), self._holds(schema["additionalProperties"], at)]
             yield self.report.rule("additionalProperties", at, _any(allowed))
+        if "unevaluatedProperties" in schema:
+            yield self._unevaluated_rule("unevaluatedProperties", schema, place, at, covers)
         if "propertyNames" in schema:
-            holds = self._holds(schema["propertyNames"], f"CAST({name} AS variant)")
+            as_value = _Place(f"CAST({name} AS variant)", is_name=True)
+            holds = self._holds(schema["propertyNames"], as_value)
             yield self.report.rule("propertyNames", at, holds)
 
     def _combined_rules(self, schema: dict, place: _Place) -> Iterator[str]:
-        value = place.value
         for part in schema.get("allOf", []):
             yield self.check(part, place)
         if "anyOf" in schema:
-            options = (self._holds(part, value) for part in schema["anyOf"])
+            options = (self._holds(part, place) for part in schema["anyOf"])
             yield self.report.rule("anyOf", place, _any(options))
         if "oneOf" in schema:
-            count = " + ".join(f"int({self._holds(part, value)})" for part in schema["oneOf"])
+            count = " + ".join(f"int({self._holds(part, place)})" for part in schema["oneOf"])
             yield self.report.rule("oneOf", place, f"{count} = 1")
         if "not" in schema:
-            forbidden = _any([self._holds(schema["not"], value)])
+            forbidden = _any([self._holds(schema["not"], place)])
             yield self.report.rule("not", place, f"NOT {forbidden}")
         if "if" in schema:
             then = self.check(schema.get("then", True), place)
             otherwise = self.check(schema.get("else", True), place)
-            yield f"if({self._holds(schema['if'], value)}, {then}, {otherwise})"
+            yield f"if({self._holds(schema['if'], place)}, {then}, {otherwise})"
         if "$ref" in schema:
             yield self._follow(schema["$ref"], place)
 
-    def _follow(self, target: str, place: _Place) -> str:
-        if not keywords.is_local_pointer(target):
-            raise ContractError(f"$ref {target} does not point into the contract itself")
-        if target in self.followed:
-            raise ContractError(f"$ref {target} is recursive")
-        inner = replace(self, followed=(*self.followed, target))
-        return inner.check(keywords.resolve(self.root, target), place)
+    def _follow(self, reference: str, place: _Place) -> str:
+        target, place = self._enter(reference, place)
+        if id(target) not in self.followed or place.is_name:
+            return replace(self, followed=(*self.followed, id(target))).check(target, place)
+        if id(target) not in map(id, self.recursive):
+            self.recursive.append(target)
+        key = f"concat('{list(map(id, self.recursive)).index(id(target))}', {place.path})"
+        return self.report.rule("$ref", place, f"NOT array_contains({self.failures}, {key})")
+
+    def _enter(self, reference: str, place: _Place) -> tuple[Schema, _Place]:
+        if not keywords.is_local(reference):
+            raise ContractError(f"$ref {reference} does not point into the contract itself")
+        target = keywords.resolve(self.root, reference)
+        if id(target) in place.entered:
+            raise ContractError(f"$ref {reference} leads back to itself on the same value")
+        return target, replace(place, entered=(*place.entered, id(target)))
+
+    def _unevaluated_rule(
+        self, keyword: str, schema: dict, place: _Place, at: _Place, covers: Callable
+    ) -> str:
+        """The member or element ``at`` must satisfy ``keyword`` unless another rule covers it."""
+        others = {name: value for name, value in schema.items() if name != keyword}
+        allowed = [self._is_covered(others, place, covers), self._holds(schema[keyword], at)]
+        return self.report.rule(keyword, at, _any(allowed))
+
+    def _is_covered(self, schema: Schema, place: _Place, covers: Callable) -> str:
+        """Whether the schema ``covers`` something, or a part does that the same value satisfies."""
+        if isinstance(schema, bool):
+            return "false"
+        options = [*schema.get("anyOf", []), *schema.get("oneOf", [])]
+        parts = [("true", part) for part in schema.get("allOf", [])]
+        parts += [(self._holds(part, place), part) for part in options]
+        if "if" in schema:
+            chosen = _any([self._holds(schema["if"], place)])
+            parts += [(chosen, schema["if"]), (chosen, schema.get("then", True))]
+            parts.append((f"NOT {chosen}", schema.get("else", True)))
+        for name, part in schema.get("dependentSchemas", {}).items():
+            parts.append((f"map_contains_key({jsons.members(place.value)}, {literal(name)})", part))
+        tests = [f"{self._is_covered(part, place, covers)} AND {test}" for test, part in parts]
+        if "$ref" in schema:
+            target, inside = self._enter(schema["$ref"], place)
+            walk = replace(self, followed=(*self.followed, id(target)))
+            tests.append(walk._is_covered(target, inside, covers))
+        return _any([*covers(self, schema), *tests])
 
     def _size_rules(self, schema: dict, place: _Place, unit: str, size: str) -> Iterator[str]:
         for keyword, comparison in ((f"min{unit}", ">="), (f"max{unit}", "<=")):
@@ -297,10 +382,10 @@ class _Walk:
                 holds = f"{size} {comparison} {double(schema[keyword])}"
                 yield self.report.rule(keyword, place, holds)
 
-    def _holds(self, schema: Schema, value: str) -> str:
+    def _holds(self, schema: Schema, place: _Place) -> str:
         """A part of the schema as a plain boolean, whatever the report."""
         verdict = replace(self, report=_Verdict(self.report.assert_formats))
-        return verdict.check(schema, _Place(value))
+        return verdict.check(schema, place)
 
     def _all(self, parts: Iterable[str]) -> str:
         needed = [part for part in parts if part != self.report.passed]
@@ -352,6 +437,9 @@ def _equals_any(value: str, options: list[Any]) -> str:
             tests.append(f"is_variant_null({value})")
         elif isinstance(option, bool):
             tests.append(f"{jsons.boolean(value)} <=> {json.dumps(option)}")
+        elif option in ([], {}):
+            content = jsons.elements(value) if option == [] else jsons.members(value)
+            tests.append(f"size({content}) <=> 0")
         elif isinstance(option, (list, dict)):
             wanted = jsons.canonical(f"try_parse_json({literal(json.dumps(option))})")
             tests.append(f"{jsons.canonical(value)} = {wanted}")

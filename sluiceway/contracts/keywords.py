@@ -90,23 +90,41 @@ _VALUE_RULES = (
 
 
 def parse_schema(schema_json: str) -> Schema:
-    """Decode and check a schema. All its numbers become floats, as those of payloads do."""
+    """Decode and check a schema."""
+    return checked(decode(schema_json))
+
+
+def decode(schema_json: str) -> Any:
+    """All numbers become floats, as those of payloads do."""
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
     try:
-        schema = json.loads(schema_json, parse_int=float, parse_constant=refuse)
+        return json.loads(schema_json, parse_int=float, parse_constant=refuse)
     except (TypeError, ValueError, RecursionError) as error:
         raise ContractError(f"the schema is not JSON: {error}") from error
-    for part in subschemas(schema):
-        if is_local_pointer(part.get("$ref", "")):
-            resolve(schema, part["$ref"])
+
+
+def checked(schema: Any) -> Schema:
+    """Raise ``ContractError`` unless every part is well-formed and local references lead to one."""
+    keywords_used(schema)
     return schema
 
 
-def subschemas(schema: Any) -> Iterator[dict[str, Any]]:
-    """Every schema object within ``schema``, itself included. Raises on a malformed one."""
+def subschemas(root: Any) -> Iterator[dict[str, Any]]:
+    """Every schema object that ``root`` holds or refers to, once. Raises on a malformed one."""
+    pending, seen = [root], set()
+    while pending:
+        for part in _nested(pending.pop()):
+            if id(part) not in seen:
+                seen.add(id(part))
+                if is_local(part.get("$ref", "")):
+                    pending.append(resolve(root, part["$ref"]))
+                yield part
+
+
+def _nested(schema: Any) -> Iterator[dict[str, Any]]:
     pending = [schema]
     while pending:
         part = pending.pop()
@@ -133,12 +151,17 @@ def keywords_used(schema: Schema) -> set[str]:
     return {keyword for part in subschemas(schema) for keyword in part}
 
 
-def is_local_pointer(target: str) -> bool:
-    return target == "#" or target.startswith("#/")
+def is_local(target: str) -> bool:
+    return target.startswith("#")
 
 
 def resolve(root: Schema, target: str) -> Schema:
-    """The part of ``root`` that a ``$ref`` such as ``#/$defs/id`` points at."""
+    """The part of ``root`` that a ``$ref`` such as ``#/$defs/id`` or ``#anchor`` points at."""
+    if target[1:2] not in ("", "/"):
+        anchored = [part for part in _nested(root) if part.get("$anchor") == target[1:]]
+        if len(anchored) != 1:
+            raise ContractError(f"$ref {target} points at {len(anchored)} anchors")
+        return anchored[0]
     found: Any = root
     try:
         for step in unquote(target).split("/")[1:]:
@@ -146,7 +169,6 @@ def resolve(root: Schema, target: str) -> Schema:
             found = found[int(name) if isinstance(found, list) else name]
     except (LookupError, TypeError, ValueError) as error:
         raise ContractError(f"$ref {target} points at nothing") from error
-    keywords_used(found)
     return found
 
 

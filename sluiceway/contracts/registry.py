@@ -31,12 +31,7 @@ class Contract:
         """Raise ``ContractError`` unless the schema is valid and can be checked in full."""
         try:
             schema = keywords.parse_schema(schema_json)
-            beyond = keywords.keywords_used(schema) - compiler.SUPPORTED_KEYWORDS
-            # By convention, keywords such as "x-owner" are a team's own annotations.
-            if unknown := {keyword for keyword in beyond if not keyword.startswith("x-")}:
-                raise ContractError(f"cannot check {', '.join(sorted(unknown))}")
-            _try_patterns(spark, schema)
-            compiler.conforms(schema, "document")
+            require_checkable(spark, schema)
         except ContractError as error:
             raise ContractError(f"contract {event_type!r}: {error}") from error
         return cls(event_type, schema_json, schema)
@@ -126,6 +121,14 @@ class Registry:
         return switch("event_type", by_type, compiler.NO_FINDINGS)
 
 
+def require_checkable(spark: SparkSession, schema: Schema) -> None:
+    """Raise ``ContractError`` unless every rule of a valid schema can be checked."""
+    if unchecked := keywords.keywords_used(schema) & compiler.UNCHECKED_KEYWORDS:
+        raise ContractError(f"cannot check {', '.join(sorted(unchecked))}")
+    _try_patterns(spark, schema)
+    compiler.conforms(schema, "document")
+
+
 def _try_patterns(spark: SparkSession, schema: Schema) -> None:
     """Compile the patterns now, so that one that Spark rejects cannot fail a job halfway."""
     for part in keywords.subschemas(schema):

@@ -340,13 +340,13 @@ def element_nodes(value: str, path: str, positions: bool = True) -> str:
     )
 
 
-def nodes(value: str, text: str) -> str:
-    """Every value in the parsed ``text``, itself included, as nodes with ``*`` for positions."""
+def nodes(value: str, text: str, positions: bool = False) -> str:
+    """Every value in the parsed ``text``, level by level; elements as in ``element_nodes``."""
 
     def children(node: str) -> str:
         inner, path = f"{node}.value", f"{node}.path"
         return unfolded_nodes(
-            f"coalesce({member_nodes(inner, path)}, {element_nodes(inner, path, False)}, "
+            f"coalesce({member_nodes(inner, path)}, {element_nodes(inner, path, positions)}, "
             f"CAST(array() AS array<{NODE_TYPE}>))"
         )
 

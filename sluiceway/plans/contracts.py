@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.contracts import files
+from sluiceway.contracts.keywords import Schema
+from sluiceway.contracts.policies import STANDARD_POLICIES
 from sluiceway.jobs.registry import seed_registry
 from sluiceway.plans.inputs import DataFolder
 from sluiceway.reports import conformance
@@ -74,6 +78,14 @@ def trial_contract_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformance.trials(data.deliveries(), data.table("contract_files"))
 
 
+def check_payload_policies(
+    spark: SparkSession, data_dir: str, policies: Mapping[str, Schema] = STANDARD_POLICIES
+) -> DataFrame:
+    """Try platform-wide payload policies on all traffic, and flag what they would newly refuse."""
+    data = DataFolder(spark, data_dir)
+    return conformance.policy_results(data.deliveries(), data.registry(), policies)
+
+
 def revalidate_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events that the revised contracts would refuse, with the first rule they break."""
     data = DataFolder(spark, data_dir)

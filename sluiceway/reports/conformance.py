@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.contracts import Contract, Registry, compiler, files
+from sluiceway.contracts import Contract, Registry, compiler, files, policies
+from sluiceway.contracts.keywords import Schema
 from sluiceway.functions import jsons
-from sluiceway.functions.sql import is_in, switch, text_array
+from sluiceway.functions.sql import is_in, literal, switch, text_array
 from sluiceway.operators.reuse import evaluate_once
 from sluiceway.operators.validation import (
     distinct_messages,
@@ -176,6 +178,34 @@ def trials(deliveries: DataFrame, contract_files: DataFrame) -> DataFrame:
     return numbered.join(scores, "draft_no", "left").drop("draft_no").fillna(0)
 
 
+def policy_results(
+    deliveries: DataFrame, registry: Registry, by_name: Mapping[str, Schema]
+) -> DataFrame:
+    """For each well-formed message of a registered type and each policy, whether it passes."""
+    spark = deliveries.sparkSession
+    tests = (
+        f"{literal(name)}, {policies.obeys(spark, name, policy, registry, 'document')}"
+        for name, policy in by_name.items()
+    )
+    tried = evaluate_once(
+        _documents(deliveries).where(is_in("event_type", registry.event_types)),
+        verdict=registry.verdict("document", "body"),
+        overflows=jsons.has_overflow("body"),
+        results=f"CAST(map({', '.join(tests)}) AS map<string, boolean>)",
+    )
+    return (
+        distinct_messages(tried.drop("document"))
+        .selectExpr("*", "explode(results) AS (policy, obeys)")
+        .selectExpr(
+            "message_id",
+            "policy",
+            "event_type",
+            "obeys AND NOT overflows AS passes",
+            "verdict = 'valid' AND NOT obeys AS newly_refused",
+        )
+    )
+
+
 def refused_events(stored: DataFrame, registry: Registry) -> DataFrame:
     """The stored events that ``registry`` would refuse, with the first rule that each breaks."""
     refused = with_verdict(stored, registry, "payload").where("verdict != 'valid'")

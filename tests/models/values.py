@@ -152,7 +152,12 @@ def broken_rules(schema, value, path="", root=None):
     if "if" in schema:
         found |= inner(schema.get("else" if inner(schema["if"]) else "then", True))
     if "$ref" in schema:
-        found |= inner(dig(root, *schema["$ref"].split("/")[1:]))
+        found |= inner(_target(root, schema["$ref"]))
+    keyword = {"array": "unevaluatedItems", "object": "unevaluatedProperties"}.get(kind(value))
+    if keyword in schema:
+        others = {name: rule for name, rule in schema.items() if name != keyword}
+        left = _places(value) - _evaluated(others, value, root)
+        found |= {(below(path, at), keyword) for at in left if inner(schema[keyword], value[at])}
     if isinstance(value, list):
         leading = schema.get("prefixItems", [])
         for no, item in enumerate(value):
@@ -178,6 +183,42 @@ def broken_rules(schema, value, path="", root=None):
     return found
 
 
+def _target(root, reference):
+    anchored = [part for part in root.get("$defs", {}).values() if dig(part, "$anchor")]
+    by_anchor = {f"#{part['$anchor']}": part for part in anchored}
+    return by_anchor.get(reference) or dig(root, *reference.split("/")[1:])
+
+
+def _places(value):
+    return set(value if isinstance(value, dict) else range(len(value)))
+
+
+def _evaluated(schema, value, root):
+    """The names or positions of which the schema, or a part that the value satisfies, speaks."""
+
+    def fits(part, item=value):
+        return not broken_rules(part, item, "", root)
+
+    if isinstance(schema, bool):
+        return set()
+    parts = [part for name in ("anyOf", "oneOf") for part in schema.get(name, []) if fits(part)]
+    parts += schema.get("allOf", []) + ([_target(root, schema["$ref"])] if "$ref" in schema else [])
+    if "if" in schema:
+        branch = ("if", "then") if fits(schema["if"]) else ("else",)
+        parts += [schema.get(name, True) for name in branch]
+    if isinstance(value, list):
+        takes_all = schema.keys() & {"items", "unevaluatedItems"}
+        own = {no for no, item in enumerate(value) if fits(schema.get("contains", False), item)}
+        own |= _places(schema.get("prefixItems", []))
+    else:
+        takes_all = schema.keys() & {"additionalProperties", "unevaluatedProperties"}
+        patterns = schema.get("patternProperties", {})
+        own = {name for name in value if any(_search(pattern, name) for pattern in patterns)}
+        own |= _places(schema.get("properties", {}))
+        parts += [schema.get("dependentSchemas", {}).get(name, True) for name in value]
+    return _places(value) if takes_all else own.union(*(_evaluated(p, value, root) for p in parts))
+
+
 def _search(pattern, text):
     return re.search(re.sub(r"(?<!\\)\$", r"\\Z", pattern), text, re.ASCII)
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from sluiceway.contracts import ContractError, Registry, keywords
+from sluiceway.contracts import ContractError, Registry, keywords, policies
 from sluiceway.contracts.matching import matches
 from sluiceway.jobs.drafts import profile_members, write_drafts
 from sluiceway.jobs.registry import seed_registry
@@ -117,6 +117,52 @@ def test_references_and_conditions(spark):
     assert verdicts(spark, schema, [{"a": 5}, {"a": 6}, {"b": 6}, {}]) == [True, False, True, False]
 
 
+def test_recursive_references_and_unevaluated_parts_judge_like_the_plain_validator(spark):
+    draw, again = random.Random(3), {"$ref": "#"}
+    schemas = [
+        {"items": again, "properties": {"a": {"items": again}}, "maximum": 1},
+        {"anyOf": [{"type": "number"}, {"type": "array", "contains": {"not": again}}]},
+        {"propertyNames": again, "minLength": 1, "unevaluatedProperties": again},
+        {
+            "anyOf": [{"properties": {"a": {"type": "string"}}}, {"patternProperties": {"/": {}}}],
+            "if": {"required": ["a"]},
+            "then": {"properties": {"A": True}},
+            "dependentSchemas": {"A": {"properties": {"": True}}},
+            "unevaluatedProperties": {"type": "number"},
+        },
+        {
+            "$defs": {"first": {"$anchor": "head", "prefixItems": [True]}},
+            "oneOf": [{"$ref": "#head"}, {"type": "string"}],
+            "if": {"contains": {"type": "object"}},
+            "unevaluatedItems": False,
+        },
+    ]
+    bodies = [random_value(draw, 4) for _ in range(150)]
+    for schema in schemas:
+        expected = [not values.findings(schema, json.dumps(body)) for body in bodies]
+        assert verdicts(spark, schema, bodies) == expected and len(set(expected)) == 2
+
+
+def test_a_recursive_contract_applies_at_any_depth(spark):
+    schema = {"properties": {"a": {"items": {"$ref": "#"}}}, "minimum": 1}
+    registry = Registry.parse(spark, {"note": json.dumps(schema)})
+    bodies = ('{"a":[' * 550 + leaf + "]}" * 550 for leaf in "01")
+    messages = frame(spark, "queue_messages", map(message, "01", bodies))
+    found = listed(judge_each(messages, registry), "message_id", "verdict")
+    assert found == [("0", "invalid"), ("1", "valid")]
+
+
+def test_a_policy_keeps_the_references_of_a_contract_and_needs_its_own_to_lead_somewhere(spark):
+    contract = {"$ref": "#/$defs/n", "$defs": {"n": {"properties": {"a": {"$ref": "#"}}}}}
+    registry = Registry.parse(spark, {"note": json.dumps(contract)})
+    closed = policies.STANDARD_POLICIES["declared_only"]
+    obeys = policies.obeys(spark, "closed", closed, registry, "parse_json(line_text)")
+    bodies = lines_frame(spark, '{"a":{"b":1}}', '{"b":1}').selectExpr("*", "'note' AS event_type")
+    assert listed(bodies, "line_id", obeys) == [(0, True), (1, False)]
+    with pytest.raises(ContractError, match="'lost'"):
+        policies.obeys(spark, "lost", {"$ref": "#nowhere"}, registry, "document")
+
+
 def test_a_final_line_break_does_not_pass_an_anchored_pattern(spark):
     texts = ["1234", "1234\n", "12345"]
     assert verdicts(spark, {"pattern": "^[0-9]{4}$"}, texts) == [True, False, False]
@@ -187,7 +233,7 @@ def test_an_invalid_schema_is_refused(spark, schema_json):
 
 @pytest.mark.parametrize(
     "schema_json",
-    ['{"unevaluatedProperties": false}', '{"items": {"$ref": "#"}}', '{"$ref": "other.json"}'],
+    ['{"$dynamicRef": "#node"}', '{"allOf": [{"$ref": "#"}]}', '{"$ref": "other.json"}'],
 )
 def test_a_valid_schema_that_cannot_be_checked_is_refused(spark, schema_json):
     assert keywords.review(schema_json)[0]
