@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.jobs import raw, silver, store
 from sluiceway.jobs.flow import run_flow
+from sluiceway.jobs.invocations import answer_invocations
 from sluiceway.jobs.redrive import redrive
 from sluiceway.jobs.registry import seed_registry
 from sluiceway.jobs.triage import TriageInputs, TriageOutputs, run_triage
+from sluiceway.jobs.upkeep import keep_lake
 from sluiceway.operators.triage import Redelivery
 from sluiceway.plans import catalogue
 from sluiceway.reports.dead_letters import peek
@@ -28,7 +30,7 @@ from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.messages import LAYOUTS, read_messages, stream_messages
 from sluiceway.sources.registry_table import RegistryTable, load_registry, read_contract_files
 from sluiceway.sources.silver_table import SilverTable
-from sluiceway.sources.tables import stream_files
+from sluiceway.sources.tables import read_files, stream_files
 from sluiceway.streaming import intake, lake
 
 _OPTIONS: dict[str, dict] = {
@@ -118,6 +120,14 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
     _report(run_flow(spark, inputs, outputs, args.table, args.batch_id, queue))
 
 
+@_command("answer", "--messages --contracts --output --batch-id", "--faults --lake")
+def _answer(spark: SparkSession, args: Namespace) -> None:
+    """Triage a queue's invocation documents and write a response to each."""
+    inputs = TriageInputs(args.messages, args.contracts, args.faults)
+    outputs = TriageOutputs.under(args.output, args.lake)
+    _report(answer_invocations(spark, inputs, outputs, f"{args.output}/responses", args.batch_id))
+
+
 @_command("peek", "--dead-letters")
 def _peek(spark: SparkSession, args: Namespace) -> None:
     """Show the oldest dead letters and how many there are."""
@@ -153,6 +163,13 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     lake.start_landing(lines, args.lake, args.checkpoint, args.interval).awaitTermination()
 
 
+@_command("keep-lake", "--feed --lake --batch-id", "--table --days")
+def _keep_lake(spark: SparkSession, args: Namespace) -> None:
+    """Land one load of the change feed, update silver, and expire old raw days."""
+    lines = read_files(spark, args.feed, CHANGE_LINES)
+    keep_lake(lines, args.lake, args.batch_id, args.table, args.days)
+
+
 @_command("compact-raw", "--raw --output")
 def _compact_raw(spark: SparkSession, args: Namespace) -> None:
     """Copy a raw zone into few large files, without repeats or junk."""

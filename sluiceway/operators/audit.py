@@ -18,7 +18,8 @@ AUDIT_RECORDS = (
     "client_id string, event_id string, event_type string, processing_decision string, "
     "status string, error string, dynamodb_error string, is_idempotency_error boolean, "
     "is_retryable boolean, sent_to_dlq boolean, error_sending_to_dlq string, receive_no int, "
-    "reason string, redeliver boolean, outcome string, settled_at timestamp"
+    "reason string, redeliver boolean, outcome string, settled_at timestamp, "
+    "rule_path string, rule_keyword string"
 )
 
 _ERROR = """CASE reason
@@ -65,6 +66,8 @@ def audit_records(
         "redeliver",
         "outcome",
         "settled_at",
+        "broken.path AS rule_path",
+        "broken.keyword AS rule_keyword",
     )
 
 

@@ -116,6 +116,12 @@ def split_lines(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
     )
 
 
+def landing_pieces(lines: DataFrame) -> DataFrame:
+    """Each piece with its arrival and ``is_object``, which decides the zone that it lands in."""
+    is_object = jsons.is_object(jsons.parse("piece"))
+    return split_lines(lines).selectExpr("arrived_at", "piece", f"{is_object} AS is_object")
+
+
 def _may_need_cutting() -> str:
     """A quick test that spares most lines the regular expression."""
 

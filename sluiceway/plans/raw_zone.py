@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.jobs.raw import compact, expire_days, net_changes
+from sluiceway.jobs.upkeep import keep_lake
+from sluiceway.operators.changes import landing_pieces
 from sluiceway.plans.inputs import DataFolder
 from sluiceway.schemas import CHANGE_LINES, DAY_COLUMNS, DAY_PARTS
 from sluiceway.sources import raw_zone
@@ -16,7 +18,7 @@ from sluiceway.sources.batches import clustered
 from sluiceway.sources.tables import read_files
 from sluiceway.sources.workspace import Workspace
 from sluiceway.streaming.lake import start_landing
-from sluiceway.streaming.replay import run_per_load
+from sluiceway.streaming.replay import even_cuts, run_per_load
 
 BACKFILL_FIRST = date(2025, 1, 1)
 BACKFILL_LAST = date(2025, 1, 31)
@@ -28,20 +30,35 @@ def land_raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = DataFolder(spark, data_dir).replay("change_lines", workspace)
     lake = workspace.path("lake")
     run_per_load(partial(start_landing, feed.stream(), lake), feed)
+    day_parts = (f"{part}(lake_day) AS {part}" for part in DAY_COLUMNS)
+    return _zone_totals(spark, lake).selectExpr("zone", *day_parts, "records", "characters")
 
-    def lines(zone: str) -> DataFrame:
-        return raw_zone.read_lines(spark, f"{lake}/{zone}").withColumn("zone", F.lit(zone))
 
-    per_file = (
-        lines("raw")
-        .union(lines("errors"))
-        .groupBy("zone", "file_path")
-        .agg(F.expr("count(*) AS records"), F.expr("sum(char_length(line_text)) AS characters"))
-    )
-    day_parts = (F.expr(f"{part}({raw_zone.folder_date()}) AS {part}") for part in DAY_COLUMNS)
-    return per_file.groupBy("zone", *day_parts).agg(
-        F.sum("records").alias("records"), F.sum("characters").alias("characters")
+def lake_upkeep(
+    spark: SparkSession, data_dir: str, retention_days: int = raw_zone.RETENTION_DAYS
+) -> DataFrame:
+    """Keep one lake over three runs that land, merge and expire; returns what each zone holds.
+
+    The last load is the latest day of arrival. The second is found half landed by its run.
+    """
+    lines, workspace = DataFolder(spark, data_dir).change_lines(), Workspace(spark, "upkeep")
+    lake, arrival = workspace.path("lake"), F.unix_micros("arrived_at")
+    (last_day,) = lines.selectExpr("unix_micros(date_trunc('day', max(arrived_at)))").first()
+    (middle,) = even_cuts(lines.where(arrival < last_day), "arrived_at", loads=2)
+    load_no = F.when(arrival >= last_day, 2).when(arrival >= middle, 1).otherwise(0)
+    for no in range(3):
+        load = lines.where(load_no == no)
+        if no == 1:
+            raw_zone.write_load(landing_pieces(load), lake, str(no))
+            raw_zone.move_in(spark, lake, raw_zone.waiting_files(spark, lake)[1::2])
+        keep_lake(load, lake, str(no), workspace.name, retention_days)
+
+    silver = (
+        spark.table(workspace.name)
+        .groupBy(F.lit("silver").alias("zone"), F.make_date(*DAY_COLUMNS).alias("lake_day"))
+        .agg(F.count("*"), F.expr("coalesce(sum(char_length(payload)), 0)"))
     )
+    return _zone_totals(spark, lake).union(silver)
 
 
 def expire_raw_changes(
@@ -109,3 +126,17 @@ def net_changes_in_range(
     zone = Workspace(spark, "backfill").path("raw")
     raw_zone.write_lines(DataFolder(spark, data_dir).table("change_lines"), zone)
     return net_changes(spark, zone, first, last)
+
+
+def _zone_totals(spark: SparkSession, lake: str) -> DataFrame:
+    raw, errors = (
+        raw_zone.read_zone(spark, lake, zone).withColumn("zone", F.lit(zone))
+        for zone in raw_zone.ZONES
+    )
+    return (
+        raw.union(errors)
+        .groupBy("zone", "file_path")
+        .agg(F.expr("count(*) AS records"), F.expr("sum(char_length(line_text)) AS characters"))
+        .groupBy("zone", F.expr(raw_zone.folder_date()).alias("lake_day"))
+        .agg(F.sum("records").alias("records"), F.sum("characters").alias("characters"))
+    )

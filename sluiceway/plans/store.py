@@ -11,8 +11,11 @@ from sluiceway.operators.validation import IS_STORABLE, judge_each
 from sluiceway.plans.inputs import EXPORTED_AT, WHOLE_TABLE, DataFolder
 from sluiceway.reports import store as reports
 from sluiceway.schemas import EVENT_KEY
+from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.workspace import Workspace
 
+SMALL_WRITES = 8
+
 
 def conditional_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the valid messages whose key is absent; returns the store afterwards."""
@@ -49,6 +52,23 @@ def client_storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.usage_by_client(DataFolder(spark, data_dir).table("stored_events"))
 
 
+def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store in small writes and compact it; returns its events and its numbers of files."""
+    export = DataFolder(spark, data_dir).table("stored_events")
+    store = EventStore(spark, Workspace(spark, "compaction").path("store"))
+    for no in range(SMALL_WRITES):
+        store.add_export(export.where(f"pmod(hash(client_id, event_id), {SMALL_WRITES}) = {no}"))
+    files_before = len(store.read().inputFiles())
+    store.compact()
+    events = store.read()
+    return events.selectExpr(
+        *EVENT_KEY,
+        *("id", "event_type", "payload", "created_at"),
+        f"{files_before}L AS files_before",
+        f"{len(events.inputFiles())}L AS files_after",
+    )
+
+
 def archive_expired_events(
     spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT
 ) -> DataFrame:

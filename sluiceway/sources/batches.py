@@ -82,13 +82,18 @@ def read_batch(
 def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """All batches written so far, with the id of each row's batch in ``batch``."""
     with_batch = f"{schema}, batch string"
-    markers = Storage(spark, path).find(path, f"batch=*/{_MARKER}")
-    if not markers:
+    folders = [f"{path}/{name}" for name in finished_batches(spark, path)]
+    if not folders:
         return no_rows(spark, with_batch)
-    folders = [f"{path}/{marker.partition('/')[0]}" for marker in markers]
     return configure(spark).read.schema(with_batch).load(folders, fmt, basePath=path)
 
 
+def finished_batches(spark: SparkSession, path: str, batch_id: str = "*") -> list[str]:
+    """The names of the marked batch folders: of all, or of the one with that id."""
+    markers = Storage(spark, path).find(path, f"batch={batch_id}/{_MARKER}")
+    return [marker.partition("/")[0] for marker in markers]
+
+
 def _add_once(spark: SparkSession, path: str, batch_id: str, write: Callable[[str], None]) -> bool:
     storage = Storage(spark, path)
     folder = batch_folder(path, batch_id)

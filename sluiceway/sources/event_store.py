@@ -24,10 +24,13 @@ class EventStore(HashedTable):
         """Open the store at ``path``; if there is none yet, it starts with the exported events."""
         store = cls(export.sparkSession, path)
         if not store.version:
-            shape = no_rows(store.spark, store.schema)
-            store.append(shape.unionByName(export, allowMissingColumns=True))
+            store.add_export(export)
         return store
 
+    def add_export(self, export: DataFrame) -> None:
+        """Add exported events as they are. The store must not hold their keys yet."""
+        self.append(no_rows(self.spark, self.schema).unionByName(export, allowMissingColumns=True))
+
     def put(
         self,
         offered: DataFrame,

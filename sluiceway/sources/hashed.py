@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,12 @@ class HashedTable(PartitionedTable):
 
     def compact(self, small_bytes: int = SMALL_WRITE_BYTES) -> int:
         """Merge the small writes into files of disjoint hashes; returns how many there were."""
-        small = [one for one in self.partitions() if self.partition_bytes(one) < small_bytes]
+        sizes = {one: self.partition_bytes(one) for one in self.partitions()}
+        small = {one: size for one, size in sizes.items() if size < small_bytes}
         if len(small) < 2:
             return 0
-        self.replace(self.read(small).repartitionByRange("key_hash"), small)
+        files = math.ceil(sum(small.values()) / small_bytes)
+        self.replace(self.read(small).repartitionByRange(files, "key_hash"), small)
         return len(small)
 
     def compact_when_due(self) -> None:

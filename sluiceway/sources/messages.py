@@ -2,6 +2,7 @@
 
 ``parquet`` and ``json`` files have the columns of ``schemas.MESSAGES``. ``sqs`` files hold one
 Amazon SQS event per line, the ``{"Records": [...]}`` document that a queue gives to a function.
+Its attributes may also hold lists, which dead letters keep.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ _SQS_EVENTS = """Records array<struct<
     body: string,
     attributes: struct<SenderId: string, SentTimestamp: string, ApproximateReceiveCount: string>,
     messageAttributes: map<string, struct<
-        dataType: string, stringValue: string, binaryValue: binary>>>>"""
+        dataType: string, stringValue: string, binaryValue: binary,
+        stringListValues: array<string>, binaryListValues: array<binary>>>>>"""
 
 # For each layout: the reader's options. A line that is no message fails the job, since skipping
 # it would lose messages unnoticed.
@@ -50,9 +52,11 @@ def _as_messages(rows: DataFrame, layout: str) -> DataFrame:
         "attributes.SenderId AS sender_id",
         "timestamp_millis(bigint(attributes.SentTimestamp)) AS sent_at",
         "body",
-        """transform_values(messageAttributes, (name, one) -> named_struct(
+        """transform_values(messageAttributes, (name, one) -> if(one IS NULL, NULL, named_struct(
                'data_type', one.dataType,
                'string_value', one.stringValue,
-               'binary_value', one.binaryValue)) AS attributes""",
+               'binary_value', one.binaryValue,
+               'string_list_values', one.stringListValues,
+               'binary_list_values', one.binaryListValues))) AS attributes""",
         "int(attributes.ApproximateReceiveCount) - 1 AS receive_count",
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import re
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -12,12 +14,20 @@ from pyspark.sql import functions as F
 from sluiceway.parallel import side_by_side
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.session import configure
-from sluiceway.sources.batches import batch_folder, clustered, read_batches, write_batch
+from sluiceway.sources.batches import (
+    batch_folder,
+    clustered,
+    finished_batches,
+    read_batches,
+    write_batch,
+)
 from sluiceway.sources.storage import Storage
 from sluiceway.sources.tables import no_rows
 
 RETENTION_DAYS = 60
 
+ZONES = ("raw", "errors")
+
 QUARANTINE = "line_id bigint, piece_no int, piece string, arrival_date date, error_type string"
 
 _DAY_FOLDERS = "year=*/month=*/day=*"
@@ -37,7 +47,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def create_zones(spark: SparkSession, lake: str) -> None:
     """Make the lake's zones, so that they can be read before anything has landed."""
-    for zone in ("raw", "errors"):
+    for zone in ZONES:
         Storage(spark, lake).make_folder(f"{lake}/{zone}")
 
 
@@ -47,24 +57,53 @@ def land(pieces: DataFrame, lake: str, batch_id: str) -> None:
     The batch is first written aside in full and its files are then moved into the day folders.
     A repeated call finds the batch, writes nothing, and moves whatever is still waiting.
     """
+    spark = pieces.sparkSession
+    is_new = write_load(pieces, lake, batch_id)
+    move_in(spark, lake, waiting_files(spark, lake, batch_id))
+    for zone in ZONES if is_new else ():
+        Storage(spark, lake).remove(f"{batch_folder(f'{lake}/_landing', batch_id)}/zone={zone}")
+
+
+def write_load(pieces: DataFrame, lake: str, batch_id: str) -> bool:
+    """The first step of ``land``; returns False if the batch has been written before."""
     levels = ["zone", *DAY_COLUMNS]
     routed = with_day_folders(pieces).selectExpr(
         "piece", "if(is_object, 'raw', 'errors') AS zone", *DAY_COLUMNS
     )
-    write_batch(clustered(routed, levels), f"{lake}/_landing", batch_id, "text", levels)
-
     create_zones(pieces.sparkSession, lake)
-    storage = Storage(pieces.sparkSession, lake)
-    waiting = batch_folder(f"{lake}/_landing", batch_id)
+    return write_batch(clustered(routed, levels), f"{lake}/_landing", batch_id, "text", levels)
+
+
+def waiting_files(spark: SparkSession, lake: str, batch_id: str = "*") -> list[str]:
+    """The files of a written batch, or of all, that have not reached their zone yet."""
+    storage = Storage(spark, lake)
+    return [
+        f"{batch}/{file}"
+        for batch in finished_batches(spark, f"{lake}/_landing", batch_id)
+        for file in storage.find(f"{lake}/_landing/{batch}", f"zone=*/{_DAY_FOLDERS}/part-*")
+    ]
+
+
+def move_in(spark: SparkSession, lake: str, files: Sequence[str]) -> None:
+    """The second step of ``land``: move waiting files into their day folders."""
+    storage = Storage(spark, lake)
 
     def move(file: str) -> None:
-        folder, name = posixpath.split(file.removeprefix("zone="))
+        folder, name = posixpath.split(file.partition("/zone=")[2])
         if folder.startswith("errors/"):
             folder += "/not_object"
-        storage.rename(f"{waiting}/{file}", f"{lake}/{folder}/{name}")
+        storage.rename(f"{lake}/_landing/{file}", f"{lake}/{folder}/{name}")
+
+    side_by_side(spark, *(partial(move, file) for file in files))
+
 
-    files = storage.find(waiting, f"zone=*/{_DAY_FOLDERS}/part-*")
-    side_by_side(pieces.sparkSession, *(partial(move, file) for file in files))
+def read_zone(spark: SparkSession, lake: str, zone: str) -> DataFrame:
+    """The lines of one of the lake's zones, without those of batches that are half landed."""
+    # Spark puts one identifier into the names of all files of a write.
+    write_id = r"part-[0-9]+-([0-9a-f-]{36})[^/]*$"
+    unfinished = {re.search(write_id, file)[1] for file in waiting_files(spark, lake)}
+    lines = read_lines(spark, f"{lake}/{zone}")
+    return lines.where(~F.regexp_extract("file_path", write_id, 1).isin(unfinished))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

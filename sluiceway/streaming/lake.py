@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.functions import jsons
 from sluiceway.jobs.silver import merge_lines
 from sluiceway.operators import changes
 from sluiceway.sources import raw_zone
@@ -37,10 +36,8 @@ def start_landing(
 ) -> StreamingQuery:
     """Append the feed's pieces to the lake's raw zone, or its error zone, by arrival day."""
     raw_zone.create_zones(lines.sparkSession, lake)
-    pieces = changes.split_lines(lines)
-    is_object = jsons.is_object(jsons.parse("piece"))
     return start_batches(
-        pieces.selectExpr("arrived_at", "piece", f"{is_object} AS is_object"),
+        changes.landing_pieces(lines),
         lambda batch, batch_id: raw_zone.land(batch, lake, batch_id),
         checkpoint,
         interval,

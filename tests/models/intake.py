@@ -200,6 +200,27 @@ def contract_violations(tables):
     ]
 
 
+def check_payload_policies(tables):
+    def has_nothing_empty(value):
+        inside = value.values() if isinstance(value, dict) else value
+        is_container = isinstance(value, dict | list)
+        return value not in (None, "", [], {}) and (
+            not is_container or all(map(has_nothing_empty, inside))
+        )
+
+    registry = live_registry(tables)
+    closed = {"unevaluatedProperties": False, "unevaluatedItems": False}
+    for row in (row for row in judged(tables) if row["verdict"] in ("valid", "invalid")):
+        body, contract = row["body"], registry[row["event_type"]]
+        results = {
+            "declared_only": not values.findings({"allOf": [contract], **closed}, body),
+            "nothing_empty": has_nothing_empty(values.decode(body)) and not values.overflows(body),
+        }
+        for policy, passes in results.items():
+            outcome = {"passes": passes, "newly_refused": row["verdict"] == "valid" and not passes}
+            yield {**pick(row, "message_id event_type"), "policy": policy, **outcome}
+
+
 def violation_summary(tables):
     messages = {row["message_id"]: row for row in judged(tables)}
     findings = [
@@ -500,6 +521,10 @@ def conditional_put(tables):
     ]
 
 
+def compact_event_store(tables):
+    return [{**event, "files_after": 1} for event in tables.stored_events]
+
+
 def stream_conditional_put(tables):
     return [{**row, "is_new": row["message_id"] is not None} for row in conditional_put(tables)]
 

@@ -275,6 +275,19 @@ def land_raw_changes(tables):
         }
 
 
+def lake_upkeep(tables):
+    def day_of(row):
+        return date(row["year"], row["month"], row["day"])
+
+    landed = list(land_raw_changes(tables))
+    for row in landed:
+        if row["zone"] == "errors" or (max(map(day_of, landed)) - day_of(row)).days <= 60:
+            yield {**pick(row, "zone records characters"), "lake_day": day_of(row)}
+    for day, rows in grouped(silver_build(tables), day_of).items():
+        characters = sum(len(row["payload"] or "") for row in rows)
+        yield {"zone": "silver", "lake_day": day, "records": len(rows), "characters": characters}
+
+
 def expire_raw_changes(tables):
     days = grouped(tables.change_lines, arrival_date)
     for day, lines in days.items():

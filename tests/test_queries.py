@@ -42,11 +42,13 @@ QUERIES = [
     contracts.contract_usage,
     contracts.unknown_event_types,
     contracts.contract_change_impact,
+    contracts.check_payload_policies,
     contracts.revalidate_stored_events,
     store.duplicate_report,
     store.composite_id_collisions,
     store.store_silver_reconcile,
     store.client_storage_usage,
+    store.compact_event_store,
     store.archive_expired_events,
     dead_letters.dead_letter_routing,
     dead_letters.dead_letter_peek,
@@ -64,6 +66,7 @@ QUERIES = [
     feed.change_arrival_lag,
     feed.silver_as_of,
     raw_zone.land_raw_changes,
+    raw_zone.lake_upkeep,
     raw_zone.expire_raw_changes,
     raw_zone.compact_raw_files,
     raw_zone.net_changes_in_range,

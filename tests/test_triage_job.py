@@ -11,6 +11,7 @@ import pytest
 
 from sluiceway.contracts import ContractError, Registry
 from sluiceway.jobs.flow import run_flow
+from sluiceway.jobs.invocations import RESPONSES, answer_invocations
 from sluiceway.jobs.redrive import redrive
 from sluiceway.jobs.store import archive_expired, open_archive
 from sluiceway.jobs.triage import (
@@ -201,11 +202,29 @@ def test_sqs_events_are_read_as_messages(spark, tmp_path):
     }
     write_text(tmp_path / "events.json", json.dumps({"Records": [record]}))
     trace = {"data_type": "Binary", "string_value": None, "binary_value": b"\x00\xab"}
+    trace |= {"string_list_values": None, "binary_list_values": None}
     assert rows_of(read_messages(spark, str(tmp_path), "sqs")) == [
         {**message("m1"), "attributes": [("trace", trace)], "receive_count": 2}
     ]
 
 
+def test_every_invocation_is_answered_and_dead_letters_keep_lists(spark, inputs, outputs, tmp_path):
+    route = {"route": {"stringListValues": ["a", "a"], "binaryListValues": ["AKs="]}}
+    cut_off, refused = (
+        {"messageId": name, "body": body, "messageAttributes": route}
+        for name, body in [("cut_off", "{"), ("refused", "{}")]
+    )
+    documents = [{"Records": [cut_off, refused]}, {"Records": [refused]}, {"Records": []}]
+    write_text(tmp_path / "events.json", *map(json.dumps, documents))
+    inputs, path = replace(inputs, messages=f"{tmp_path}/events.json"), f"{tmp_path}/answers"
+    answer_invocations(spark, inputs, outputs, path, "b1")
+
+    answers = read_batches(spark, path, RESPONSES, "json")
+    assert listed(answers, "batchItemFailures.itemIdentifier") == [[], [], ["cut_off"]]
+    kept = spark.read.parquet(outputs.dead_letters).selectExpr("inline(map_values(attributes))")
+    assert listed(kept, "string_list_values", "binary_list_values") == [(["a", "a"], [b"\x00\xab"])]
+
+
 def test_the_first_writer_of_a_key_wins(spark, tmp_path):
     store = EventStore(spark, str(tmp_path))
     assert put(store, "b1", message("m1", event_id="b#c", client_id="a")) == ["m1"]
