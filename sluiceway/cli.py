@@ -198,13 +198,13 @@ def _refresh_silver(spark: SparkSession, args: Namespace) -> None:
 @_command("sql", "statement --silver", "--table --output --rows")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL over the silver table."""
-    catalog.register_silver(SilverTable(spark, args.silver), args.table)
+    catalog.discover_folders(spark, args.table, args.silver)
     _deliver(catalog.run_sql(spark, args.statement), args)
 
 
 @_command("removable", "", "--raw --store --silver --days")
 def _removable(spark: SparkSession, args: Namespace) -> None:
-    """Print the expired and superseded folders that their owner may delete."""
+    """Print the expired and replaced folders that their owner may delete; run it between jobs."""
     folders = []
     if args.raw:
         days, today = raw_zone.day_folders(spark, args.raw), datetime.now(UTC).date()

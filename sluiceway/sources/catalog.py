@@ -11,14 +11,15 @@ from sluiceway.functions.sql import literal
 from sluiceway.schemas import DAY_COLUMNS, DAY_PARTS, SILVER
 from sluiceway.session import configure
 from sluiceway.sources.silver_table import SilverTable
+from sluiceway.sources.storage import Storage
 
 _FOLDER_PROPERTY = "sluiceway.folder"
 
 
 def discover_folders(spark: SparkSession, name: str, path: str) -> None:
-    """Expose plain ``year=/month=/day=`` folders as one table and add the days not yet listed."""
-    _create(spark, name, path)
-    spark.catalog.recoverPartitions(name)
+    """Expose plain ``year=/month=/day=`` folders as one table that lists exactly their days."""
+    _create(spark, name, Storage(spark, path).qualified(path))
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def register_silver(table: SilverTable, name: str) -> None:

@@ -37,7 +37,9 @@ _own_partitions: dict[str, tuple[str, set[str]]] = {}
 class PartitionedTable:
     """A table with one writer at a time: a change fails if another came since it was opened.
 
-    Without ``partition_by``, each write is a partition of its own, named in the column ``write``.
+    Opening it completes an unfinished change, so while a job is writing, others should read the
+    path instead. Without ``partition_by``, each write is a partition of its own, named in the
+    column ``write``.
     """
 
     def __init__(

@@ -51,7 +51,7 @@ class Storage:
 
     def move_into(self, source: str, target: str) -> None:
         """Move the files of a folder into another. A second call finishes a move that stopped."""
-        if not self.exists(target):
+        if self.exists(source) and not self.exists(target):
             self.rename(source, target)
         for name in self.find(source, "*"):
             self.rename(f"{source}/{name}", f"{target}/{name}")
