@@ -59,7 +59,8 @@ def test_a_refused_event_reaches_silver_after_its_contract_is_added(run, tmp_pat
 
     assert run("compact-store --store @out/store") == "merged 2 folders\n"
     removable = run("removable --raw @lake/raw --store @out/store --silver @lake/silver")
-    assert len(removable.splitlines()) == 4
+    # This run wrote the folders that it replaced in the store and in silver, so they are gone.
+    assert removable.splitlines() == [f"{tmp_path}/lake/raw/year=2025/month=01/day=07"]
 
 
 def test_json_messages_are_triaged_with_formats_asserted_and_then_archived(run, spark, tmp_path):
