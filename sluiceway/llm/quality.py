@@ -76,7 +76,7 @@ class QualityModel:
         return pa.array(sigmoid(logits.astype(np.float64)))
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean log loss for each weight array, in the order of the fields."""
+        """For each field, the gradient of the log loss, in which both labels weigh the same."""
         chunks, counts = _chunks(texts)
         pooled, winners = [], []
         for responses in map(self._convolve, _lots(chunks)):
@@ -84,7 +84,7 @@ class QualityModel:
             winners.append((responses == pooled[-1]).argmax(axis=0))
         inputs, traits, summary, logits = self._combine(np.concatenate(pooled), chunks, counts)
 
-        errors = ((sigmoid(logits) - labels) / len(labels)).astype(logits.dtype)
+        errors = (sigmoid(logits) - labels) * 0.5 / np.bincount(labels)[labels]
         owners = owners_of(counts)
         is_peak = traits == summary[owners, TRAITS:]
         peak_share = is_peak / np.add.reduceat(is_peak, offsets_of(counts)[:-1])[owners]
@@ -143,7 +143,7 @@ def fit(examples: Examples, steps: int = 400, seed: int = 0) -> QualityModel:
     model = QualityModel.untrained(random)
 
     def gradients() -> list[np.ndarray]:
-        batch = balanced_batch(examples.labels, _TEXTS_PER_LABEL, random)
+        batch = np.unique(balanced_batch(examples.labels, _TEXTS_PER_LABEL, random))
         return model.gradients(examples.texts.take(batch), examples.labels[batch])
 
     if len(examples.labels):

@@ -40,7 +40,8 @@ def sample_examples(labelled: Labelled, max_per_label: int, max_bytes: int) -> E
 
     The texts' own hashes decide, so the sample depends on neither ids nor partitioning, and no
     other text is shuffled. Copies of a text count once, under the label that most of them have (1
-    on a tie). Null texts are empty, and rows whose label is not 0 or 1 are passed over.
+    on a tie). Null texts are empty. Rows whose label is not 0 or 1 are passed over, and so is a
+    text that alone would take more than a 64th of ``max_bytes``.
     """
     text = whole_text(labelled.text_col)
     draw, size = F.xxhash64(text).alias("draw"), F.octet_length(text).alias("size")
@@ -52,7 +53,7 @@ def sample_examples(labelled: Labelled, max_per_label: int, max_bytes: int) -> E
         known = labelled.labels.select(key, label).dropna().distinct()
         described = lookup(labelled.rows.select(key, draw, size), known, ["id"], "inner")
     summary = (
-        described.where("y IN (0, 1)")
+        described.where(f"y IN (0, 1) AND size <= {max_bytes // 64}")
         .groupBy("draw", "size")
         .agg(F.round(F.avg("y")).cast("int").alias("y"))
     )
