@@ -83,7 +83,7 @@ def drop_repeated_lines(
 
         def later_matches(*waves: DataFrame) -> DataFrame:
             pairs = reduce(DataFrame.union, map(table, waves))
-            return table(_verified(pairs, table(_lines_of(pairs, lines)), similarity))
+            return table(_verified(pairs.distinct(), table(_lines_of(pairs, lines)), similarity))
 
         sets = table(_distinct_sets(lines, _sort_keys(rows, frequency_bits), similarity))
         settled = later_matches(_anchor_pairs(table(_sharing_an_anchor(sets)), similarity))
