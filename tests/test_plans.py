@@ -9,8 +9,10 @@ from sluiceway.operators import changes
 from sluiceway.operators.validation import judge_each
 from sluiceway.plans import contracts, store, transactions
 from sluiceway.plans.inputs import DataFolder
+from sluiceway.reports import customers
 from sluiceway.session import shared_folder
 from sluiceway.sources.workspace import Workspace
+from tests.support import listed
 
 WHOLE_PARSE = "from_json(ArrayType(VariantType"
 
@@ -57,6 +59,28 @@ def test_top_accounts_are_cut_down_before_the_shuffle(spark, realistic, plan_of)
     assert "row_number(), 3, Partial" in plan
 
 
+def test_many_holders_of_many_shared_cards_are_not_paired(spark, monkeypatch):
+    size, join, sizes = 10_000, customers.lookup, []
+
+    def counted_join(*arguments):
+        joined = join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    silver = spark.range(4 * size).selectExpr(
+        "string(id) AS id",
+        "'c' AS client_id",
+        "0L AS event_timestamp",
+        "now() AS event_date",
+        "if(id % 4 < 2, 'ACCOUNT_CREATED', 'CARD_ISSUED') AS event_type",
+        """to_json(struct(string(id % 2) AS account_id, string(id DIV 4) AS customer_id,
+                          string(id DIV 4) AS card_id)) AS payload""",
+    )
+    monkeypatch.setattr(customers, "lookup", counted_join)
+    assert listed(customers.overview(silver), "accounts", "cards") == [(2, size)] * size
+    assert max(sizes) <= 2 * size
+
+
 def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark):
     assert shared_folder(spark).removeprefix("file://") in Workspace(spark, "scratch").root
 
