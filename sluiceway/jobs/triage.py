@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import asdict, dataclass, fields
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from sluiceway import schemas
 from sluiceway.contracts import Registry
 from sluiceway.operators import triage
-from sluiceway.operators.audit import AUDIT_RECORDS, audit_records
+from sluiceway.operators.audit import AUDIT_RECORDS, audit_records, broken_rules
 from sluiceway.operators.changes import insert_record
+from sluiceway.operators.reuse import materialize
 from sluiceway.operators.triage import Redelivery
 from sluiceway.operators.validation import judge
 from sluiceway.parallel import side_by_side
@@ -145,9 +145,13 @@ def write_outcomes(
 
         def store_and_report() -> None:
             accepted = handled.where("outcome = 'ACK'")
-            inserted = store.put(accepted, batch_id, "settled_at", handled.count())
-            records = partial(_audit_of, handled, inserted, registry, started, queue)
-            steps = [lambda: write_batch(records(), outputs.audit, batch_id, "json")]
+            inserted, rules = side_by_side(
+                spark,
+                lambda: store.put(accepted, batch_id, "settled_at", handled.count()),
+                lambda: materialize(broken_rules(handled, registry)),
+            )
+            records = _audit_of(handled, inserted, rules, started, queue)
+            steps = [lambda: write_batch(records, outputs.audit, batch_id, "json")]
             if outputs.lake:
                 steps.append(lambda: announce(inserted, outputs.lake, batch_id))
             side_by_side(spark, *steps)
@@ -171,11 +175,12 @@ def dry_run(
 ) -> None:
     """Write only the audit records that a batch would give against the ``stored`` events."""
     started = time.monotonic()
-    with staged(_with_invalid_bodies(decided).drop("attributes")) as handled:
+    with staged(decided.drop("attributes")) as handled:
         accepted = handled.where("outcome = 'ACK'")
         offers = accepted.select(*schemas.EVENT_KEY, "settled_at", "message_id")
         claims = triage.first_claims(offers, stored, "settled_at")
-        write_batch(_audit_of(handled, claims, registry, started), audit_path, batch_id, "json")
+        records = _audit_of(handled, claims, broken_rules(handled, registry), started)
+        write_batch(records, audit_path, batch_id, "json")
 
 
 def announce(inserted: DataFrame, lake: str, batch_id: str) -> None:
@@ -222,19 +227,18 @@ def _require_same_messages(
         raise ValueError(f"the messages of batch {batch_id} have changed; it began with {first}")
 
 
-def _with_invalid_bodies(handled: DataFrame) -> DataFrame:
-    return handled.withColumn("body", F.expr("if(verdict = 'invalid', body, NULL)"))
-
-
 def _audit_of(
     handled: DataFrame,
     claims: DataFrame,
-    registry: Registry,
+    rules: DataFrame,
     started: float,
     queue: Redelivery = Redelivery(),
 ) -> DataFrame:
-    flagged = triage.with_stored_flag(_with_invalid_bodies(handled), claims)
-    return audit_records(triage.every_receive(flagged), registry, _millis_since(started), queue)
+    # A message is stored or invalid, never both, so one join brings either finding.
+    winners = claims.selectExpr("message_id", "true AS stored")
+    findings = winners.unionByName(rules, allowMissingColumns=True)
+    described = handled.join(findings, "message_id", "left").fillna({"stored": False})
+    return audit_records(triage.every_receive(described), _millis_since(started), queue)
 
 
 def _millis_since(started: float) -> int:

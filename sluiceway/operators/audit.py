@@ -35,16 +35,17 @@ END"""
 _SEND_ERROR = "if(decision = 'TO_DLQ', concat('send failed (', dlq_error, ')'), NULL)"
 
 
+def broken_rules(judged: DataFrame, registry: Registry) -> DataFrame:
+    """The invalid messages alone, each with the first rule that it has ``broken``."""
+    invalid = judged.where("verdict = 'invalid'")
+    return invalid.selectExpr("message_id", f"{registry.first_violation('body')} AS broken")
+
+
 def audit_records(
-    receives: DataFrame, registry: Registry, duration_ms: int, queue: Redelivery = Redelivery()
+    receives: DataFrame, duration_ms: int, queue: Redelivery = Redelivery()
 ) -> DataFrame:
-    """One record per receive, whatever its outcome.
-
-    ``receives`` must carry ``stored``, and the ``body`` of invalid messages. Only those are checked
-    again, to name the first rule that they break.
-    """
-    broken = f"if(reason = 'invalid', {registry.first_violation('body')}, NULL)"
-    return evaluate_once(receives, broken=broken).selectExpr(
+    """One record per receive, whatever its outcome. They must carry ``stored`` and ``broken``."""
+    return receives.selectExpr(
         f"{queue.time_of('receive_no')} AS time",
         "if(decision = 'ACK', 'INFO', 'ERROR') AS level",
         f"'{AUDIT_MESSAGE}' AS msg",
