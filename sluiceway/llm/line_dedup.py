@@ -87,8 +87,10 @@ def drop_repeated_lines(
 
         sets = table(_distinct_sets(lines, _sort_keys(rows, frequency_bits), similarity))
         settled = later_matches(_anchor_pairs(table(_sharing_an_anchor(sets)), similarity))
-        matched = later_matches(*_prefix_pairs(_flagged(sets, settled), similarity))
-        kept = _flagged(sets, settled.union(matched)).where("is_settled IS NULL").select("place.*")
+        joined, others = _flagged(sets, settled)
+        matched = later_matches(*_prefix_pairs(table(joined).unionByName(others), similarity))
+        joined, others = _flagged(sets, settled.union(matched))
+        kept = joined.unionByName(others).where("is_settled IS NULL").select("place.*")
         kept = stored(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
 
     rebuilt = _with_remaining_lines(lookup(rows, kept, _DOCUMENT))
@@ -239,14 +241,17 @@ def _lines_of(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return sieve(addressed, named, "address", _SIEVE_WORDS)
 
 
-def _flagged(sets: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``is_settled``, true at ``places`` and null elsewhere; few other sets are shuffled."""
+def _flagged(sets: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``is_settled``, true at ``places`` and null elsewhere.
+
+    The sets come in two parts: the few that had to be joined for it, and all others.
+    """
     sets, named = _addressed(sets), _addressed(places)
     likely, others = (
         sieve(sets, named, "address", _SIEVE_WORDS, how) for how in ("left_semi", "left_anti")
     )
-    flagged = lookup(likely, places.withColumn("is_settled", F.lit(True)), ["place"])
-    return flagged.unionByName(others, allowMissingColumns=True)
+    joined = lookup(likely, places.withColumn("is_settled", F.lit(True)), ["place"])
+    return joined, others.withColumn("is_settled", F.lit(None).cast("boolean"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
