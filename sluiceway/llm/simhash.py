@@ -73,12 +73,13 @@ def drop_near_copies(
     """
     groups = _grouped(documents, id_col, text_col, shingle_words, max_distance)
     firsts = groups.where("id <=> first.id AND text_hash = first.text_hash")
-    identity = ["id", "text_hash"]
-    rows = set_aside(documents, id=F.col(id_col), text_hash=F.xxhash64(text_col))
-    kept = lookup(rows, firsts.select(identity).distinct(), identity, "left_semi")
+    wanted = firsts.select(F.concat_ws(" ", "text_hash", "id").alias("identity"))
+    rows = set_aside(documents, identity=F.concat_ws(" ", F.xxhash64(text_col), id_col))
+    # The join and the choice among repeated rows share their key, and so one shuffle.
+    kept = rows.join(wanted, "identity", "left_semi")
     beside_text = [own for own, name in zip(rows.columns, documents.columns) if name != text_col]
     content = F.xxhash64(F.struct(*beside_text).cast("string"))
-    return hand_back(first_per_key(kept, identity, [content]), documents, {})
+    return hand_back(first_per_key(kept, ["identity"], [content]), documents, {})
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, cell_size: int = 2_048) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.llm.support import (
     WORD,
     assert_untouched,
     documents,
+    plan_of,
     prose,
     read_rows,
     with_clashes,
@@ -107,12 +108,15 @@ def test_odd_rows_are_grouped_as_by_brute_force(spark):
     assert len({row[1] for row in found}) > len({row[2] for row in found}) + 10
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, settings):
     text = prose(500)
     rows = [(5, text), (2, text + " more"), (2, text + " more"), (None, text), (7, None), (8, "")]
     rows += [(7, "another text with this id"), (None, "nameless")]
     rows += [(9, "twice", "a"), (9, "twice", "b")]
-    kept = rows_of(drop_near_copies(with_clashes(documents(spark, rows))))
+    result = drop_near_copies(with_clashes(documents(spark, rows)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(result).partition("LeftSemi")[0]
+    kept = rows_of(result)
     wanted = [rows[no][:2] for no in (1, 4, 6, 7, 8)]
     assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(wanted)
     assert_untouched(kept)
