@@ -35,8 +35,12 @@ _ANYTHING = Part("repeat", "*", ((Part("character", "(?s:.)"),),))
 def matches(text: str, pattern: str) -> str:
     """SQL for whether ``pattern`` matches anywhere in the string ``text``."""
     whole = parse(pattern)
-    needs_its_groups = any(part.kind == "reference" for part in whole.walk())
-    return _matches(text, whole if needs_its_groups else with_sets(whole))
+    return _matches(text, whole if any(map(_rules_out_sets, whole.walk())) else with_sets(whole))
+
+
+def _rules_out_sets(part: Part) -> bool:
+    """A reference needs its group, and the flag ``s`` changes what a dot stands for."""
+    return part.kind == "reference" or part.kind in ("flags", "group") and "s" in part.text
 
 
 def _matches(text: str, whole: Part) -> str:
