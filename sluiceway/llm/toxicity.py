@@ -36,6 +36,8 @@ _OUTER_SIGNS = ".,;:!?\"'()[]{}<>«»“”‘’„¿¡…"
 
 _TRAINING_PORTION_BYTES = 512 * 1024
 _TEXTS_PER_LABEL = 128
+_WATERED_DOWN = 24
+_LEAST_STRENGTH = 0.3
 _RATE = 0.03
 _L2_PENALTY = 1e-3
 
@@ -106,6 +108,10 @@ def fit(
     def gradients() -> list[np.ndarray]:
         batch = balanced_batch(labels, _TEXTS_PER_LABEL, random)
         bags = shares[batch]
+        # Clean text around a toxic one leaves it toxic, so some examples are watered down with it.
+        strength = random.uniform(_LEAST_STRENGTH, 1, (_WATERED_DOWN, 1))
+        clean, toxic = bags[:_WATERED_DOWN], bags[-_WATERED_DOWN:]
+        toxic[:] = strength * toxic + (1 - strength) * clean
         means = bags @ unscaled
         errors = _softmax(means @ output + bias)
         errors[np.arange(len(batch)), labels[batch]] -= 1

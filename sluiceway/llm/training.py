@@ -78,7 +78,7 @@ def sample_examples(labelled: Labelled, max_per_label: int, max_bytes: int) -> E
 
 
 def balanced_batch(labels: np.ndarray, per_label: int, random: np.random.Generator) -> np.ndarray:
-    """Random example numbers, as many for each label that occurs."""
+    """Random example numbers, as many for each label that occurs; those of label 0 come first."""
     return np.concatenate(
         [random.choice(np.flatnonzero(labels == label), per_label) for label in np.unique(labels)]
     )
