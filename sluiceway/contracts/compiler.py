@@ -70,7 +70,8 @@ def finding(path: str, keyword: str, found: str = "string(NULL)") -> str:
 class _Place:
     """A value within the document and its JSON Pointer, both as expressions.
 
-    ``entered`` holds the ``$ref`` targets that the walk has entered at this very value.
+    ``entered`` holds the ``$ref`` targets that the walk has entered at this very value. The value
+    may be a member's name, or a part of a deep document that is still folded into its text.
     """
 
     value: str

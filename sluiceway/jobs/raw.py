@@ -158,7 +158,7 @@ def update_history(lines: DataFrame, history_path: str) -> DataFrame:
     """
     table = PartitionedTable(lines.sparkSession, history_path, HISTORY, ["valid_day"])
     records = changes.records_of(lines).select(*changes.IDENTITY, "payload", *changes.ARRIVAL_ORDER)
-    if not table.version:
+    if not table.partitions():
         table.append(_numbered_versions(records))
         return table.read()
 

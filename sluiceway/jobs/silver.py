@@ -154,13 +154,16 @@ def _fold_into(
 
 def _merge_rows(table: SilverTable, incoming: DataFrame) -> None:
     """Let staged rows, one per id, replace the rows of the table that they are newer than."""
-    if not table.version:
+    if not table.partitions():
         table.append(incoming)
         return
 
     index, is_indexed = table.id_index(), table.note == _INDEXED
-    places = index.rows_for(incoming, incoming.count()) if is_indexed else None
-    known = table.read(_distinct_values(places.select("partition")) if is_indexed else None)
+    if is_indexed:
+        places = index.rows_for(incoming, incoming.count()).select("partition")
+        known = table.read(_distinct_values(places))
+    else:
+        known = table.read()
     held = (
         known.join(incoming.select("id"), "id", "left_semi")
         .groupBy("id")

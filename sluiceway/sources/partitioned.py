@@ -13,6 +13,7 @@ stopped halfway. Between changes, any Parquet reader sees exactly the table's ro
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
@@ -26,12 +27,12 @@ from pyspark.sql.types import StructType
 from sluiceway.parallel import side_by_side
 from sluiceway.session import configure
 from sluiceway.sources.batches import clustered
-from sluiceway.sources.storage import Storage
+from sluiceway.sources.storage import Storage, write_id
 from sluiceway.sources.tables import no_rows
 
-# By table: this process's last change, and the partitions that it alone has written. Only these are
-# removed once they are replaced; what an earlier run wrote stays under ``_retired``.
-_own_partitions: dict[str, tuple[str, set[str]]] = {}
+# The writes of this process. Only their files are removed once they are replaced; what an earlier
+# run or anyone else wrote stays under ``_retired``.
+_own_writes: set[str] = set()
 
 
 class PartitionedTable:
@@ -133,26 +134,31 @@ class PartitionedTable:
     def _commit(
         self, name: str, written: list[str], replaced: Collection[str] | None, note: str | None
     ) -> list[str]:
-        before = set(self.partitions())
-        dropped = before if replaced is None else before.intersection(replaced)
+        aside, dropped = f"{self.path}/_new/{name}", self._existing(replaced)
+        if written:
+            _own_writes.add(write_id(self._storage.find(aside, f"{written[0]}/part-*")[0]))
         if written or dropped:
-            own_last, own = _own_partitions.get(self.path, (None, set()))
-            foreign = before - own if own_last == self._last.get("name") else before
-            change = {"name": name, "added": written, "dropped": sorted(dropped), "note": note}
-            draft = f"{self.path}/_new/{name}/record.json"
-            self._storage.write_text(draft, json.dumps(change))
-            self._storage.rename(draft, self._record(self.version + 1))
+            change = {"name": name, "added": written, "dropped": dropped, "note": note}
+            self._storage.write_text(f"{aside}/record.json", json.dumps(change))
+            self._storage.rename(f"{aside}/record.json", self._record(self.version + 1))
             self.version, self._last = self.version + 1, change
             self._carry_out()
-
-            _own_partitions[self.path] = name, (before | set(written)) - (foreign - dropped)
-            retired = f"{self.path}/_retired/{name}"
-            own_folders = [f"{retired}/{partition}" for partition in dropped - foreign]
-            for folder in own_folders if dropped & foreign else [retired]:
-                self._storage.remove(folder)
-        self._storage.remove(f"{self.path}/_new/{name}")
+            self._remove_own(f"{self.path}/_retired/{name}", set(dropped))
+        self._storage.remove(aside)
         return written
 
+    def _remove_own(self, retired: str, partitions: set[str]) -> None:
+        """Remove those of the retired partitions that hold only files of this process."""
+        files = map(posixpath.split, self._storage.find(retired, f"{self._pattern()}/*"))
+        foreign = {
+            partition
+            for partition, file in files
+            if file != "_SUCCESS" and write_id(file) not in _own_writes
+        }
+        own = [f"{retired}/{partition}" for partition in partitions - foreign]
+        for folder in own if foreign else [retired]:
+            self._storage.remove(folder)
+
     def _carry_out(self) -> None:
         """Move the last change's old folders out and then its new ones in, unless that is done."""
         name = self._last["name"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -21,7 +20,7 @@ from sluiceway.sources.batches import (
     read_batches,
     write_batch,
 )
-from sluiceway.sources.storage import Storage
+from sluiceway.sources.storage import WRITE_ID, Storage, write_id
 from sluiceway.sources.tables import no_rows
 
 RETENTION_DAYS = 60
@@ -99,11 +98,9 @@ def move_in(spark: SparkSession, lake: str, files: Sequence[str]) -> None:
 
 def read_zone(spark: SparkSession, lake: str, zone: str) -> DataFrame:
     """The lines of one of the lake's zones, without those of batches that are half landed."""
-    # Spark puts one identifier into the names of all files of a write.
-    write_id = r"part-[0-9]+-([0-9a-f-]{36})[^/]*$"
-    unfinished = {re.search(write_id, file)[1] for file in waiting_files(spark, lake)}
+    unfinished = set(map(write_id, waiting_files(spark, lake)))
     lines = read_lines(spark, f"{lake}/{zone}")
-    return lines.where(~F.regexp_extract("file_path", write_id, 1).isin(unfinished))
+    return lines.where(~F.regexp_extract("file_path", WRITE_ID, 1).isin(unfinished))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,15 @@ from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
+# Spark puts one random identifier into the names of all files of a write.
+WRITE_ID = r"part-[0-9]+-([0-9a-f-]{36})[^/]*$"
+
+
+def write_id(file: str) -> str:
+    """The identifier of the write that made a file; the file's own name if it has none."""
+    found = re.search(WRITE_ID, file)
+    return found[1] if found else file
+
 
 class Storage:
     """The Hadoop file system that holds ``location``."""
