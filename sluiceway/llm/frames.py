@@ -19,11 +19,11 @@ def whole_text(text: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def words(text: str | Column) -> Column:
-    """The runs of characters between ASCII white space; none for null."""
+def words(text: str | Column, blanks: str = "\t\n\v\f\r") -> Column:
+    """The runs of characters between spaces and ``blanks``; none for null."""
     spaced = F.coalesce(text, F.lit(""))
-    # Five plain replacements and a split at one character are faster than a regular expression.
-    for blank in "\t\n\v\f\r":
+    # A few plain replacements and a split at one character are faster than a regular expression.
+    for blank in blanks:
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
 

@@ -33,6 +33,8 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The word frequencies are an uncorrelated subquery that is read inside ``transform``.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # All slots of the word count fit into the faster of Spark's two aggregation maps.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
 }
 
 # The filters that keep unneeded lines and sets out of shuffles have this many 64-bit words.
@@ -130,7 +132,7 @@ def _distinct_sets(
     lines: DataFrame, sort_key: Callable[[Column], Column], similarity: Fraction
 ) -> DataFrame:
     """Each distinct word set's first ``place``, its sketch, its ``prefix`` and two ``anchors``."""
-    in_order = F.sort_array(F.array_distinct(F.transform(words("line"), sort_key)))
+    in_order = F.sort_array(F.array_distinct(F.transform(words("line", "\t\v\f\r"), sort_key)))
     # The generator keeps Catalyst from computing the keys once for each use.
     keyed = lines.select("place", F.explode(F.array(in_order)).alias("keys"))
     reach = _prefix_length("size(keys)", similarity)
@@ -147,7 +149,7 @@ def _distinct_sets(
         # Each word flips one of 64 bits; the second map counts only half of the words.
         "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, int(k & 63))) AS parity",
         "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(k >> 6 & 1, int(k & 63))) AS odd_parity",
-        "transform(rarest, key -> hash(key)) AS prefix",
+        f"transform(rarest, key -> int(key & {2**31 - 1}L)) AS prefix",
         f"array({', '.join(anchors)}) AS anchors",
     )
     first_of_equal = [F.min("place").alias("place"), F.count("*").alias("copies")]
