@@ -117,11 +117,13 @@ def _sort_keys(rows: DataFrame, bits: int) -> Callable[[Column], Column]:
     # Each slot is counted once more, so that none is missing from the array.
     slots = rows.sparkSession.range(1 << bits).union(every_word.select(slot(F.col("word"))))
     entry = "shiftleft(id, 8) | least(floor(2.5 * log2(count)), 127)"
-    in_order = f"transform(sort_array(collect_list({entry})), entry -> shiftleft(entry, 56))"
+    # With one byte a slot, the array fits into a processor's cache.
+    in_order = f"transform(sort_array(collect_list({entry})), entry -> tinyint(entry & 127))"
     classes = slots.groupBy("id").count().selectExpr(in_order).scalar()
 
     def sort_key(word: Column) -> Column:
-        key = classes[slot(word)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        top_byte = F.shiftleft(classes[slot(word)].cast("long"), 56)
+        key = top_byte.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
         # Spark sorts an array much faster if it knows that there is no null in it.
         return F.coalesce(key, F.lit(0))
 
