@@ -19,12 +19,18 @@ from sluiceway.operators.triage import Redelivery
 from sluiceway.operators.validation import judge
 from sluiceway.parallel import side_by_side
 from sluiceway.sources import raw_zone
-from sluiceway.sources.batches import read_batches, read_record, write_batch, write_record
+from sluiceway.sources.batches import (
+    GZIPPED_LINES,
+    read_batches,
+    read_record,
+    write_batch,
+    write_record,
+)
 from sluiceway.sources.event_store import EventStore
 from sluiceway.sources.messages import read_messages
 from sluiceway.sources.registry_table import load_registry
 from sluiceway.sources.storage import Storage
-from sluiceway.sources.tables import no_rows, read_files
+from sluiceway.sources.tables import DENSE_PARQUET, no_rows, read_files
 from sluiceway.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
@@ -141,7 +147,7 @@ def write_outcomes(
     # Only messages that are passed on need their attributes from here on.
     slim = decided.withColumn("attributes", F.expr("if(outcome = 'ACK', NULL, attributes)"))
 
-    with staged(slim) as handled:
+    with staged(slim, **DENSE_PARQUET) as handled:
 
         def store_and_report() -> None:
             accepted = handled.where("outcome = 'ACK'")
@@ -151,7 +157,7 @@ def write_outcomes(
                 lambda: materialize(broken_rules(handled, registry)),
             )
             records = _audit_of(handled, inserted, rules, started, queue)
-            steps = [lambda: write_batch(records, outputs.audit, batch_id, "json")]
+            steps = [lambda: write_audit(records, outputs.audit, batch_id)]
             if outputs.lake:
                 steps.append(lambda: announce(inserted, outputs.lake, batch_id))
             side_by_side(spark, *steps)
@@ -180,7 +186,7 @@ def dry_run(
         offers = accepted.select(*schemas.EVENT_KEY, "settled_at", "message_id")
         claims = triage.first_claims(offers, stored, "settled_at")
         records = _audit_of(handled, claims, broken_rules(handled, registry), started)
-        write_batch(records, audit_path, batch_id, "json")
+        write_audit(records, audit_path, batch_id)
 
 
 def announce(inserted: DataFrame, lake: str, batch_id: str) -> None:
@@ -206,6 +212,10 @@ def write_retries(
     write_batch(triage.to_redeliver(handled, queue).select(columns), path, batch_id)
 
 
+def write_audit(records: DataFrame, path: str, batch_id: str) -> None:
+    write_batch(records, path, batch_id, "json", **GZIPPED_LINES)
+
+
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path, AUDIT_RECORDS, "json")
 

@@ -20,9 +20,12 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", *fields)
 
 
-def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per message. The queue delivers at least once, and all deliveries are alike."""
-    return deliveries.dropDuplicates(["message_id"])
+def distinct_messages(deliveries: DataFrame, *partitioned_by: str) -> DataFrame:
+    """One row per message. The queue delivers at least once, and all deliveries are alike.
+
+    Deliveries that are ``partitioned_by`` columns derived from their id are not shuffled again.
+    """
+    return deliveries.dropDuplicates([*partitioned_by, "message_id"])
 
 
 def with_document(rows: DataFrame, text: str = "body") -> DataFrame:

@@ -23,6 +23,10 @@ from sluiceway.sources.tables import no_rows, read_files
 # Spark's JSON writer would cut timestamps to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Writer options for long logs of JSON lines, which repeat their member names in every line. A gzip
+# file is read by one task, so its length is limited.
+GZIPPED_LINES = {"compression": "gzip", "maxRecordsPerFile": "250000"}
+
 _RECORD_FILE = "record.json"
 _MARKER = "_COMMITTED"
 
@@ -49,9 +53,10 @@ def write_batch(
     batch_id: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
+    **options: str,
 ) -> bool:
     """Add ``rows`` as one batch. Returns False, and writes nothing, if it is already there."""
-    writer = rows.write.format(fmt).option("timestampFormat", _TIMESTAMP_FORMAT)
+    writer = rows.write.format(fmt).options(timestampFormat=_TIMESTAMP_FORMAT, **options)
     return _add_once(rows.sparkSession, path, batch_id, writer.partitionBy(list(partition_by)).save)
 
 

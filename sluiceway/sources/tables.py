@@ -17,6 +17,9 @@ MIN_SPLIT_BYTES = 4 * 1024 * 1024
 # The usual size of a Parquet row group, the smallest unit that a scan can give to a task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# Writer options for Parquet that holds JSON texts and hexadecimal ids, which Snappy shrinks little.
+DENSE_PARQUET = {"compression": "zstd"}
+
 # By default a stream passes over files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 

@@ -41,15 +41,18 @@ class Workspace:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, partition_by: Sequence[str] = (), **options: str
+) -> Iterator[DataFrame]:
     """Compute ``rows`` once, into a scratch table that lasts as long as the ``with`` block.
 
     Unlike a cache, the table outlives lost executors, so all outputs of a job are made from the
-    very same rows. Each output reads only its own columns, and Spark knows their size.
+    very same rows. Each output reads only its own columns, and Spark knows their size. The
+    ``options`` are those of the Parquet writer.
     """
     workspace = Workspace(rows.sparkSession, "staged")
     try:
-        rows.write.partitionBy(list(partition_by)).parquet(workspace.path("rows"))
+        rows.write.options(**options).partitionBy(list(partition_by)).parquet(workspace.path("rows"))
         yield rows.sparkSession.read.schema(rows.schema).parquet(workspace.path("rows"))
     finally:
         workspace.discard()

@@ -3,9 +3,11 @@
 The messages, including the cut-off one, are made up for the tests.
 """
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -225,6 +227,18 @@ def test_every_invocation_is_answered_and_dead_letters_keep_lists(spark, inputs,
     assert listed(kept, "string_list_values", "binary_list_values") == [(["a", "a"], [b"\x00\xab"])]
 
 
+def gzipped_records(folder):
+    """The JSON lines of all data files below a folder, read without Spark."""
+    texts = (gzip.decompress(file.read_bytes()) for file in Path(folder).rglob("part-*"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def test_the_audit_log_is_gzipped_and_has_every_message(spark, inputs, outputs):
+    run_triage(spark, inputs, outputs, "b1")
+    logged = sorted(record["message_id"] for record in gzipped_records(outputs.audit))
+    assert logged == sorted(one["message_id"] for one in QUEUE)
+
+
 def test_the_first_writer_of_a_key_wins(spark, tmp_path):
     store = EventStore(spark, str(tmp_path))
     assert put(store, "b1", message("m1", event_id="b#c", client_id="a")) == ["m1"]
