@@ -20,6 +20,7 @@ from sluiceway.schemas import EVENT_COLUMNS, EVENTS
 from sluiceway.sources import raw_zone
 from sluiceway.sources.batches import read_batches, run_id, write_batch
 from sluiceway.sources.silver_table import SilverTable
+from sluiceway.sources.tables import DENSE_PARQUET
 from sluiceway.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
@@ -134,7 +135,7 @@ def _fold_into(
     """Parse ``lines`` once, ``write`` each id's last change, and set unusable pieces aside."""
     batch_id = batch_id or run_id("build")
     pieces = changes.parse_lines(lines.select("line_text"))
-    with staged(changes.fold(pieces, honour_deletes)) as folded:
+    with staged(changes.fold(pieces, honour_deletes), **DENSE_PARQUET) as folded:
         latest = silver.from_changes(folded.where("id IS NOT NULL"), datetime.now(UTC))
         unusable = folded.where("error_type IS NOT NULL").select("piece", "error_type", "pieces")
         totals = folded.selectExpr(

@@ -28,7 +28,7 @@ from sluiceway.parallel import side_by_side
 from sluiceway.session import configure
 from sluiceway.sources.batches import clustered
 from sluiceway.sources.storage import Storage, write_id
-from sluiceway.sources.tables import no_rows
+from sluiceway.sources.tables import DENSE_PARQUET, no_rows
 
 # The writes of this process. Only their files are removed once they are replaced; what an earlier
 # run or anyone else wrote stays under ``_retired``.
@@ -124,10 +124,11 @@ class PartitionedTable:
         name = f"w{uuid.uuid4().hex}"
         aside = f"{self.path}/_new/{name}"
         shaped = rows.select(StructType.fromDDL(self.schema).names)
+        writer = clustered(shaped, self.partition_by).write.options(**DENSE_PARQUET)
         if self.partition_by:
-            clustered(shaped, self.partition_by).write.partitionBy(self.partition_by).parquet(aside)
+            writer.partitionBy(self.partition_by).parquet(aside)
             return name, self._storage.find(aside, self._pattern())
-        shaped.write.parquet(f"{aside}/write={name}")
+        writer.parquet(f"{aside}/write={name}")
         is_empty = self.spark.read.schema(self.schema).parquet(f"{aside}/write={name}").isEmpty()
         return name, [] if is_empty else [f"write={name}"]
 

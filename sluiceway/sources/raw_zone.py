@@ -14,6 +14,7 @@ from sluiceway.parallel import side_by_side
 from sluiceway.schemas import DAY_COLUMNS
 from sluiceway.session import configure
 from sluiceway.sources.batches import (
+    GZIPPED_LINES,
     batch_folder,
     clustered,
     finished_batches,
@@ -53,7 +54,7 @@ def create_zones(spark: SparkSession, lake: str) -> None:
 def land(pieces: DataFrame, lake: str, batch_id: str) -> None:
     """Append a batch of pieces, once, to ``lake/raw`` if ``is_object``, else to ``lake/errors``.
 
-    The batch is first written aside in full and its files are then moved into the day folders.
+    The batch is first written aside in full, as gzipped files that then move into the day folders.
     A repeated call finds the batch, writes nothing, and moves whatever is still waiting.
     """
     spark = pieces.sparkSession
@@ -70,7 +71,8 @@ def write_load(pieces: DataFrame, lake: str, batch_id: str) -> bool:
         "piece", "if(is_object, 'raw', 'errors') AS zone", *DAY_COLUMNS
     )
     create_zones(pieces.sparkSession, lake)
-    return write_batch(clustered(routed, levels), f"{lake}/_landing", batch_id, "text", levels)
+    by_folder = clustered(routed, levels)
+    return write_batch(by_folder, f"{lake}/_landing", batch_id, "text", levels, **GZIPPED_LINES)
 
 
 def waiting_files(spark: SparkSession, lake: str, batch_id: str = "*") -> list[str]:

@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sluiceway.contracts import ContractError, Registry
@@ -239,6 +240,22 @@ def test_the_audit_log_is_gzipped_and_has_every_message(spark, inputs, outputs):
     assert logged == sorted(one["message_id"] for one in QUEUE)
 
 
+def test_the_flow_compresses_its_files_and_reads_plain_ones_too(spark, inputs, outputs):
+    image = {"id": {"S": "c#older"}}
+    change = {"ApproximateCreationDateTime": 0, "NewImage": image}
+    raw = Path(outputs.lake, "raw")
+    write_text(raw / "older.txt", json.dumps({"eventName": "INSERT", "dynamodb": change}))
+    run_flow(spark, inputs, outputs, "compressed_flow", "b1")
+
+    assert sorted(record["eventID"] for record in gzipped_records(raw)) == STORED
+    ids = listed(spark.table("compressed_flow"), "id")
+    assert ids == ["c#e1", "c#e2", "c#older", "c#throttled", "d#e1"]
+    for table in (Path(outputs.store), Path(outputs.lake, "silver")):
+        footers = map(pq.read_metadata, table.glob("*=*/**/*.parquet"))
+        codecs = {one.row_group(0).column(0).compression for one in footers if one.num_rows}
+        assert codecs == {"ZSTD"}
+
+
 def test_the_first_writer_of_a_key_wins(spark, tmp_path):
     store = EventStore(spark, str(tmp_path))
     assert put(store, "b1", message("m1", event_id="b#c", client_id="a")) == ["m1"]
