@@ -35,8 +35,16 @@ _SETTINGS = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # All slots of the word count fit into the faster of Spark's two aggregation maps.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    # A batch of texts is still in the processor's cache when it is split.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+# The scratch tables hold mostly hashes, for which Parquet would build dictionaries in vain.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
+# Up to this many words, one parity map tells sets apart. Larger sets get a second one.
+_SMALL_SET = 64
+
 # The filters that keep unneeded lines and sets out of shuffles have this many 64-bit words.
 _SIEVE_WORDS = 1 << 18
 
@@ -81,7 +89,7 @@ def drop_repeated_lines(
     with settings(configure(documents.sparkSession), _SETTINGS), ExitStack() as scratch:
 
         def table(result: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged(result))
+            return scratch.enter_context(staged(result, **_SCRATCH_OPTIONS))
 
         def later_matches(*waves: DataFrame) -> DataFrame:
             pairs = reduce(DataFrame.union, map(table, waves))
@@ -93,7 +101,7 @@ def drop_repeated_lines(
         matched = later_matches(*_prefix_pairs(table(joined).unionByName(others), similarity))
         joined, others = _flagged(sets, settled.union(matched))
         kept = joined.unionByName(others).where("is_settled IS NULL").select("place.*")
-        kept = stored(kept.groupBy(_DOCUMENT).agg(F.collect_list("line_no").alias("kept")))
+        kept = stored(_line_numbers(kept))
 
     rebuilt = _with_remaining_lines(lookup(rows, kept, _DOCUMENT))
     n_lines, n_left = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "remaining"))
@@ -114,16 +122,15 @@ def _sort_keys(rows: DataFrame, bits: int) -> Callable[[Column], Column]:
         return F.shiftrightunsigned(F.hash(word), 32 - bits)
 
     every_word = rows.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS word")
+    counted = every_word.groupBy(slot(F.col("word"))).count()
     # Each slot is counted once more, so that none is missing from the array.
-    slots = rows.sparkSession.range(1 << bits).union(every_word.select(slot(F.col("word"))))
+    slots = rows.sparkSession.range(1 << bits).selectExpr("id", "1L AS count").union(counted)
     entry = "shiftleft(id, 8) | least(floor(2.5 * log2(count)), 127)"
-    # With one byte a slot, the array fits into a processor's cache.
-    in_order = f"transform(sort_array(collect_list({entry})), entry -> tinyint(entry & 127))"
-    classes = slots.groupBy("id").count().selectExpr(in_order).scalar()
+    in_order = f"transform(sort_array(collect_list({entry})), entry -> shiftleft(entry, 56))"
+    top_bytes = slots.groupBy("id").agg(F.sum("count").alias("count")).selectExpr(in_order).scalar()
 
     def sort_key(word: Column) -> Column:
-        top_byte = F.shiftleft(classes[slot(word)].cast("long"), 56)
-        key = top_byte.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        key = top_bytes[slot(word)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
         # Spark sorts an array much faster if it knows that there is no null in it.
         return F.coalesce(key, F.lit(0))
 
@@ -135,13 +142,15 @@ def _distinct_sets(
 ) -> DataFrame:
     """Each distinct word set's first ``place``, its sketch, its ``prefix`` and two ``anchors``."""
     in_order = F.sort_array(F.array_distinct(F.transform(words("line", "\t\v\f\r"), sort_key)))
-    # The generator keeps Catalyst from computing the keys once for each use.
-    keyed = lines.select("place", F.explode(F.array(in_order)).alias("keys"))
+    # In a projection the keys are sorted by compiled code. A generator would interpret that, and a
+    # filter on the keys would compute them twice.
+    keyed = lines.where(_has_words("line")).select("place", in_order.alias("keys"))
     reach = _prefix_length("size(keys)", similarity)
     rarer = "size(filter(rarest, key -> key < last_class))"
     anchors = [f"xxhash64(slice(keys, {rarer} + 1, 2))", f"xxhash64(slice(keys, {reach} + 1, 3))"]
+    odd_parity = _parity_map(lambda key: f"{key} >> 6 & 1")
     sets = evaluate_once(
-        keyed.where("size(keys) > 0"),
+        keyed,
         rarest=f"slice(keys, 1, {reach})",
         last_class=f"element_at(keys, {reach}) & {127 << 56}L",
     ).selectExpr(
@@ -149,8 +158,8 @@ def _distinct_sets(
         "xxhash64(keys) AS set_hash",
         "size(keys) AS size",
         # Each word flips one of 64 bits; the second map counts only half of the words.
-        "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(1L, int(k & 63))) AS parity",
-        "aggregate(keys, 0L, (bits, k) -> bits ^ shiftleft(k >> 6 & 1, int(k & 63))) AS odd_parity",
+        f"{_parity_map(lambda key: '1L')} AS parity",
+        f"if(size(keys) > {_SMALL_SET}, {odd_parity}, NULL) AS odd_parity",
         f"transform(rarest, key -> int(key & {2**31 - 1}L)) AS prefix",
         f"array({', '.join(anchors)}) AS anchors",
     )
@@ -158,6 +167,25 @@ def _distinct_sets(
     return sets.groupBy(sets.columns[1:]).agg(*first_of_equal).drop("set_hash")
 
 
+def _has_words(line: str) -> str:
+    """SQL for whether a line holds more than white space. Its first byte mostly settles that."""
+    return rf"({line} >= '!' OR {line} RLIKE r'[^\x20\x09-\x0D]')"
+
+
+def _parity_map(counts: Callable[[str], str]) -> str:
+    """SQL for 64 bits, of which each of the ``keys`` flips one if ``counts`` gives 1 for it.
+
+    Spark interprets ``aggregate`` but compiles plain terms, so the first keys are spelled out.
+    """
+
+    def bit(key: str) -> str:
+        return f"shiftleft({counts(key)}, int({key} & 63))"
+
+    first = (f"coalesce({bit(f'get(keys, {no})')}, 0L)" for no in range(_SMALL_SET))
+    rest = f"slice(keys, {_SMALL_SET + 1}, size(keys))"
+    return " ^ ".join([*first, f"aggregate({rest}, 0L, (bits, key) -> bits ^ {bit('key')})"])
+
+
 def _sharing_an_anchor(sets: DataFrame) -> DataFrame:
     """A row for each anchor, as ``word``, that a set may share with another.
 
@@ -204,9 +232,10 @@ def _prefix_pairs(sets: DataFrame, similarity: Fraction) -> list[DataFrame]:
 
 def _filters(similarity: Fraction) -> list[str]:
     """Conditions on the sketches ``a`` and ``b`` that hold for any two different, similar sets."""
-    odd = "a.odd_parity ^ b.odd_parity"
+    both, odd = "a.parity ^ b.parity", "coalesce(a.odd_parity ^ b.odd_parity, 0L)"
     # The two maps hold the parities of 128 classes of words. A class that differs has a lone word.
-    lone_words = f"bit_count({odd}) + bit_count({odd} ^ a.parity ^ b.parity)"
+    # Unless both sets have the second map, the 64 classes of the first are compared.
+    lone_words = f"bit_count({odd}) + bit_count({odd} ^ {both})"
     return [
         _reaches(f"shiftright(a.size + b.size - ({lone_words}), 1)", similarity),
         # Length filter: the overlap is at most the smaller set.
@@ -280,9 +309,16 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataF
     )
 
 
+def _line_numbers(places: DataFrame) -> DataFrame:
+    """Per document, the numbers of its lines among ``places``, as ``kept``."""
+    # A document's lines are scattered, so collecting them before the shuffle would gain nothing.
+    by_document = places.repartition(*_DOCUMENT).groupBy(_DOCUMENT)
+    return by_document.agg(F.collect_list("line_no").alias("kept"))
+
+
 def _with_remaining_lines(rows: DataFrame) -> DataFrame:
     """Add all ``lines`` and the ``remaining`` ones: those numbered in ``kept`` or without words."""
-    blank = r"filter(sequence(0, size(lines) - 1), no -> NOT lines[no] RLIKE r'[^\x20\x09-\x0D]')"
+    blank = f"filter(sequence(0, size(lines) - 1), no -> NOT {_has_words('lines[no]')})"
     numbers = f"sort_array(concat(coalesce(kept, array()), {blank}))"
     split = evaluate_once(rows, lines=r"split(text, '\n')")
     return evaluate_once(split, remaining=f"transform({numbers}, no -> lines[no])")

@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluiceway.llm import line_dedup, queries, statements
 from sluiceway.llm.line_dedup import drop_repeated_lines
@@ -85,6 +86,26 @@ def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch):
     assert sum(pair_counts) < 3 * copies
 
 
+def test_sets_match_across_the_size_at_which_their_sketch_grows(spark):
+    def line(family, size):
+        return " ".join(f"f{family}w{no}" for no in range(size))
+
+    sizes = [(64, 65), (64, 80), (64, 81), (65, 52), (65, 51), (80, 64), (65, 81), (65, 82)]
+    texts = [line(family, size) for family, pair in enumerate(sizes) for size in pair]
+    # Control characters, made up for the test, are words although they sort before the space.
+    texts += ["\x01\n \t\n\u00a0\n\tlate"] * 2
+    found = rows_of(drop_repeated_lines(documents(spark, texts), frequency_bits=8))
+    assert_same_rows(found, brute_force(texts, 0.8))
+
+
+def test_keys_are_sorted_once_and_outside_an_interpreted_generator(spark):
+    lines = spark.range(3).selectExpr("id AS place", "concat('line ', id) AS line")
+    sets = line_dedup._distinct_sets(lines, lambda word: F.xxhash64(word), Fraction(4, 5))
+    plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    (step,) = (step for step in plan.splitlines() if "sort_array" in step)
+    assert step.lstrip(" +-").startswith("Project") and step.count("sort_array") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not rows_of(drop_repeated_lines(documents(spark, []), frequency_bits=4))
 
