@@ -21,13 +21,18 @@ def whole_text(text: str | Column) -> Column:
 
 def words(text: str | Column, blanks: str = "\t\n\v\f\r") -> Column:
     """The runs of characters between spaces and ``blanks``; none for null."""
+    return F.array_remove(split_at_blanks(text, blanks), "")
+
+
+def split_at_blanks(text: str | Column, blanks: str) -> Column:
+    """The text cut at each space and each of ``blanks``: its words, and maybe empty strings."""
     spaced = given = F.coalesce(text, F.lit(""))
     # A few plain replacements and a split at one character are faster than a regular expression.
     for blank in blanks:
         # ``contains`` searches faster than ``replace``, which returns at once if it seeks nothing.
         sought = F.when(given.contains(blank), blank).otherwise("")
         spaced = F.replace(spaced, sought, F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:

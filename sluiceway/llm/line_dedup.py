@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.frames import hand_back, set_aside, settings, stored, words
+from sluiceway.llm.frames import hand_back, set_aside, settings, split_at_blanks, stored, words
 from sluiceway.operators.bloom import sieve
 from sluiceway.operators.keyed import lookup
 from sluiceway.operators.reuse import evaluate_once
@@ -45,6 +45,9 @@ _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 # Up to this many words, one parity map tells sets apart. Larger sets get a second one.
 _SMALL_SET = 64
 
+# A parity map takes this many of a set's keys in compiled code, in blocks of the second size.
+_COMPILED_KEYS, _BLOCK = 128, 16
+
 # The filters that keep unneeded lines and sets out of shuffles have this many 64-bit words.
 _SIEVE_WORDS = 1 << 18
 
@@ -95,7 +98,7 @@ def drop_repeated_lines(
             pairs = reduce(DataFrame.union, map(table, waves))
             return table(_verified(pairs.distinct(), table(_lines_of(pairs, lines)), similarity))
 
-        sets = table(_distinct_sets(lines, _sort_keys(rows, frequency_bits), similarity))
+        sets = table(_distinct_sets(lines, _sort_keys(lines, frequency_bits), similarity))
         settled = later_matches(_anchor_pairs(table(_sharing_an_anchor(sets)), similarity))
         joined, others = _flagged(sets, settled)
         matched = later_matches(*_prefix_pairs(table(joined).unionByName(others), similarity))
@@ -111,26 +114,26 @@ def drop_repeated_lines(
     )
 
 
-def _sort_keys(rows: DataFrame, bits: int) -> Callable[[Column], Column]:
-    """Count all words; the result gives a number that stands for a word and sorts rare ones first.
+def _sort_keys(lines: DataFrame, bits: int) -> Callable[[Column], Column]:
+    """Count all words; the result turns a word's hash into a number that sorts rare words first.
 
-    Its top byte is the logarithm of the count in the word's slot, and the rest is the word's hash.
+    It replaces the top byte of the hash by the logarithm of the count in the word's slot.
     Any order would give the same lines, so the count need not know the rarer kinds of white space.
     """
 
-    def slot(word: Column) -> Column:
-        return F.shiftrightunsigned(F.hash(word), 32 - bits)
+    def slot(word_hash: Column) -> Column:
+        return F.shiftrightunsigned(word_hash, 64 - bits)
 
-    every_word = rows.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS word")
-    counted = every_word.groupBy(slot(F.col("word"))).count()
+    every_word = lines.selectExpr("explode(split(line, ' ')) AS word")
+    counted = every_word.groupBy(slot(F.xxhash64("word"))).count()
     # Each slot is counted once more, so that none is missing from the array.
-    slots = rows.sparkSession.range(1 << bits).selectExpr("id", "1L AS count").union(counted)
+    slots = lines.sparkSession.range(1 << bits).selectExpr("id", "1L AS count").union(counted)
     entry = "shiftleft(id, 8) | least(floor(2.5 * log2(count)), 127)"
     in_order = f"transform(sort_array(collect_list({entry})), entry -> shiftleft(entry, 56))"
     top_bytes = slots.groupBy("id").agg(F.sum("count").alias("count")).selectExpr(in_order).scalar()
 
-    def sort_key(word: Column) -> Column:
-        key = top_bytes[slot(word)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    def sort_key(word_hash: Column) -> Column:
+        key = top_bytes[slot(word_hash)].bitwiseOR(word_hash.bitwiseAND((1 << 56) - 1))
         # Spark sorts an array much faster if it knows that there is no null in it.
         return F.coalesce(key, F.lit(0))
 
@@ -141,11 +144,18 @@ def _distinct_sets(
     lines: DataFrame, sort_key: Callable[[Column], Column], similarity: Fraction
 ) -> DataFrame:
     """Each distinct word set's first ``place``, its sketch, its ``prefix`` and two ``anchors``."""
-    in_order = F.sort_array(F.array_distinct(F.transform(words("line", "\t\v\f\r"), sort_key)))
+    hashes = F.transform(split_at_blanks("line", "\t\v\f\r"), lambda word: F.xxhash64(word))
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    hashed = lines.where(_has_words("line")).select("place", distinct.alias("hashes"))
     # In a projection the keys are sorted by compiled code. A generator would interpret that, and a
-    # filter on the keys would compute them twice.
-    keyed = lines.where(_has_words("line")).select("place", in_order.alias("keys"))
-    reach = _prefix_length("size(keys)", similarity)
+    # filter on the keys would compute them twice. Since the hashes are used twice, they stay in a
+    # projection of their own, instead of being interpreted as a part of ``transform``.
+    keyed = hashed.select(
+        "place",
+        F.size("hashes").alias("size"),
+        F.sort_array(F.transform("hashes", sort_key)).alias("keys"),
+    )
+    reach = _prefix_length("size", similarity)
     rarer = "size(filter(rarest, key -> key < last_class))"
     anchors = [f"xxhash64(slice(keys, {rarer} + 1, 2))", f"xxhash64(slice(keys, {reach} + 1, 3))"]
     odd_parity = _parity_map(lambda key: f"{key} >> 6 & 1")
@@ -156,10 +166,10 @@ def _distinct_sets(
     ).selectExpr(
         "place",
         "xxhash64(keys) AS set_hash",
-        "size(keys) AS size",
+        "size",
         # Each word flips one of 64 bits; the second map counts only half of the words.
         f"{_parity_map(lambda key: '1L')} AS parity",
-        f"if(size(keys) > {_SMALL_SET}, {odd_parity}, NULL) AS odd_parity",
+        f"if(size > {_SMALL_SET}, {odd_parity}, NULL) AS odd_parity",
         f"transform(rarest, key -> int(key & {2**31 - 1}L)) AS prefix",
         f"array({', '.join(anchors)}) AS anchors",
     )
@@ -176,14 +186,18 @@ def _parity_map(counts: Callable[[str], str]) -> str:
     """SQL for 64 bits, of which each of the ``keys`` flips one if ``counts`` gives 1 for it.
 
     Spark interprets ``aggregate`` but compiles plain terms, so the first keys are spelled out.
+    Blocks of terms beyond the end of the set are skipped.
     """
 
     def bit(key: str) -> str:
         return f"shiftleft({counts(key)}, int({key} & 63))"
 
-    first = (f"coalesce({bit(f'get(keys, {no})')}, 0L)" for no in range(_SMALL_SET))
-    rest = f"slice(keys, {_SMALL_SET + 1}, size(keys))"
-    return " ^ ".join([*first, f"aggregate({rest}, 0L, (bits, key) -> bits ^ {bit('key')})"])
+    rest = f"slice(keys, {_COMPILED_KEYS + 1}, size)"
+    flips = f"aggregate({rest}, 0L, (bits, key) -> bits ^ {bit('key')})"
+    for end in range(_COMPILED_KEYS, 0, -_BLOCK):
+        block = (f"coalesce({bit(f'get(keys, {no})')}, 0L)" for no in range(end - _BLOCK, end))
+        flips = " ^ ".join([*block, f"if(size > {end}, {flips}, 0L)"])
+    return flips
 
 
 def _sharing_an_anchor(sets: DataFrame) -> DataFrame:

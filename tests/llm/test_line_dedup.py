@@ -106,6 +106,26 @@ def test_keys_are_sorted_once_and_outside_an_interpreted_generator(spark):
     assert step.lstrip(" +-").startswith("Project") and step.count("sort_array") == 1
 
 
+def test_repeated_words_are_dropped_before_sort_keys_are_looked_up(spark):
+    lines = spark.range(3).selectExpr("id AS place", "concat('line ', id) AS line")
+    sets = line_dedup._distinct_sets(lines, lambda word: F.hash(word).cast("long"), Fraction(4, 5))
+    steps = sets._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (lookup,) = (no for no, step in enumerate(steps) if "(hash(" in step)
+    (distinct,) = (no for no, step in enumerate(steps) if "array_distinct" in step)
+    assert lookup < distinct and steps[distinct].lstrip(" +-").startswith("Project")
+
+
+def test_each_key_flips_its_bit_once_at_any_set_size(spark):
+    sets = spark.range(1, 200).selectExpr(
+        "int(id) AS size", "transform(sequence(1, id), no -> xxhash64(id, no)) AS keys"
+    )
+    for keys, parity in sets.selectExpr("keys", line_dedup._parity_map(lambda key: "1L")).collect():
+        expected = 0
+        for key in keys:
+            expected ^= 1 << key % 64
+        assert parity % 2**64 == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not rows_of(drop_repeated_lines(documents(spark, []), frequency_bits=4))
 
