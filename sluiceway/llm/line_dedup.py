@@ -6,9 +6,9 @@ similarity joins for near duplicate detection", 2008). A parity bitmap rules out
 (Sandes et al., "Bitmap filter", 2020), so words never travel through the join: the few pairs left
 are verified on the lines themselves.
 
-A line needs only one earlier match to go. Equal sets therefore collapse first, and each set is then
-tried against two that have the same anchor words. That settles groups of near copies in linear
-time, and only the sets still standing probe the full index.
+A line needs only one earlier match to go. Equal sets therefore collapse first. Where many sets have
+the same anchor words, each is then tried against two of them. That settles large groups of near
+copies in linear time, and only the sets still standing probe the full index.
 """
 
 from __future__ import annotations
@@ -45,12 +45,15 @@ _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 # Up to this many words, one parity map tells sets apart. Larger sets get a second one.
 _SMALL_SET = 64
 
-# A parity map takes this many of a set's keys in compiled code, in blocks of the second size.
-_COMPILED_KEYS, _BLOCK = 128, 16
+# This many of a set's words are folded by compiled code, in blocks of the second size.
+_COMPILED_WORDS, _BLOCK = 128, 16
 
 # The filters that keep unneeded lines and sets out of shuffles have this many 64-bit words.
 _SIEVE_WORDS = 1 << 18
 
+# Fewer sets with one anchor make so few pairs that they are left to the join.
+_CROWD = 8
+
 # The join takes the words in this many parts, one after another, to bound its shuffle files.
 _WAVES = 2
 
@@ -77,7 +80,7 @@ def drop_repeated_lines(
     Lines without words always stay. A null text stays null and has no lines; a text that loses all
     its lines is empty. Null ids come first, and different texts with one id are ordered by their
     hash. Rows that repeat both id and text are one document and get the same result. The texts are
-    read five times, so pass a table rather than a costly plan.
+    read four times, so pass a table rather than a costly plan.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -85,9 +88,7 @@ def drop_repeated_lines(
     rows = set_aside(
         documents, id=F.col(id_col), text=F.col(text_col), text_hash=F.xxhash64(text_col)
     )
-    lines = rows.selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)").select(
-        F.struct(*_DOCUMENT, "line_no").alias("place"), "line"
-    )
+    lines = _lines(rows)
 
     with settings(configure(documents.sparkSession), _SETTINGS), ExitStack() as scratch:
 
@@ -96,15 +97,13 @@ def drop_repeated_lines(
 
         def later_matches(*waves: DataFrame) -> DataFrame:
             pairs = reduce(DataFrame.union, map(table, waves))
-            return table(_verified(pairs.distinct(), table(_lines_of(pairs, lines)), similarity))
+            return table(_verified(pairs.distinct(), table(_lines_of(pairs, rows)), similarity))
 
         sets = table(_distinct_sets(lines, _sort_keys(lines, frequency_bits), similarity))
         settled = later_matches(_anchor_pairs(table(_sharing_an_anchor(sets)), similarity))
         joined, others = _flagged(sets, settled)
         matched = later_matches(*_prefix_pairs(table(joined).unionByName(others), similarity))
-        joined, others = _flagged(sets, settled.union(matched))
-        kept = joined.unionByName(others).where("is_settled IS NULL").select("place.*")
-        kept = stored(_line_numbers(kept))
+        kept = stored(_line_numbers(sets, settled.union(matched)))
 
     rebuilt = _with_remaining_lines(lookup(rows, kept, _DOCUMENT))
     n_lines, n_left = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "remaining"))
@@ -114,28 +113,53 @@ def drop_repeated_lines(
     )
 
 
+def _lines(rows: DataFrame) -> DataFrame:
+    """Each ``line`` of the texts and its ``place``."""
+    split = rows.selectExpr(*_DOCUMENT, r"posexplode(split(text, '\n')) AS (line_no, line)")
+    return split.select(F.struct(*_DOCUMENT, "line_no").alias("place"), "line")
+
+
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """Each distinct word set's first ``place``, the ``hashes`` of its words and its ``copies``."""
+    hashes = F.transform(split_at_blanks("line", "\t\v\f\r"), lambda word: F.xxhash64(word))
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    hashed = (
+        lines.where(_has_words("line"))
+        .select("place", distinct.alias("hashes"))
+        .withColumn("size", F.size("hashes"))
+        .withColumn("set_hash", F.expr(_xor_of("hashes", lambda word_hash: word_hash)))
+    )
+    # None of these depends on the order of the words, and all must agree for sets to be equal.
+    equal = hashed.groupBy("set_hash", "size", F.array_min("hashes"), F.array_max("hashes"))
+    firsts = equal.agg(F.expr("min(struct(place, hashes)) AS first"), F.count("*").alias("copies"))
+    return firsts.select("first.*", "copies")
+
+
 def _sort_keys(lines: DataFrame, bits: int) -> Callable[[Column], Column]:
     """Count all words; the result turns a word's hash into a number that sorts rare words first.
 
     It replaces the top byte of the hash by the logarithm of the count in the word's slot.
-    Any order would give the same lines, so the count need not know the rarer kinds of white space.
+    A word counts once for each distinct set that holds it, and there are at least 256 slots.
     """
+    bits = max(bits, 8)
 
     def slot(word_hash: Column) -> Column:
         return F.shiftrightunsigned(word_hash, 64 - bits)
 
-    every_word = lines.selectExpr("explode(split(line, ' ')) AS word")
-    counted = every_word.groupBy(slot(F.xxhash64("word"))).count()
+    # All sets pass the filter. It keeps ``copies`` in the shuffle, which thus equals that of
+    # ``_distinct_sets``, so Spark runs it once for both and no line is split twice.
+    every_word = _word_sets(lines).where("copies > 0").select(F.explode("hashes").alias("word"))
+    counted = every_word.groupBy(slot(F.col("word"))).count()
     # Each slot is counted once more, so that none is missing from the array.
     slots = lines.sparkSession.range(1 << bits).selectExpr("id", "1L AS count").union(counted)
-    entry = "shiftleft(id, 8) | least(floor(2.5 * log2(count)), 127)"
+    # A slot's words have the same top byte, so an exclusive or can replace it in a single step.
+    entry = f"shiftleft(id, 8) | (least(floor(2.5 * log2(count)), 127) ^ (id >> {bits - 8}))"
     in_order = f"transform(sort_array(collect_list({entry})), entry -> shiftleft(entry, 56))"
-    top_bytes = slots.groupBy("id").agg(F.sum("count").alias("count")).selectExpr(in_order).scalar()
+    flips = slots.groupBy("id").agg(F.sum("count").alias("count")).selectExpr(in_order).scalar()
 
     def sort_key(word_hash: Column) -> Column:
-        key = top_bytes[slot(word_hash)].bitwiseOR(word_hash.bitwiseAND((1 << 56) - 1))
         # Spark sorts an array much faster if it knows that there is no null in it.
-        return F.coalesce(key, F.lit(0))
+        return F.coalesce(flips[slot(word_hash)].bitwiseXOR(word_hash), F.lit(0))
 
     return sort_key
 
@@ -143,38 +167,33 @@ def _sort_keys(lines: DataFrame, bits: int) -> Callable[[Column], Column]:
 def _distinct_sets(
     lines: DataFrame, sort_key: Callable[[Column], Column], similarity: Fraction
 ) -> DataFrame:
-    """Each distinct word set's first ``place``, its sketch, its ``prefix`` and two ``anchors``."""
-    hashes = F.transform(split_at_blanks("line", "\t\v\f\r"), lambda word: F.xxhash64(word))
-    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-    hashed = lines.where(_has_words("line")).select("place", distinct.alias("hashes"))
+    """Each distinct word set's first ``place``, its sketch, its ``prefix`` and two anchors."""
     # In a projection the keys are sorted by compiled code. A generator would interpret that, and a
-    # filter on the keys would compute them twice. Since the hashes are used twice, they stay in a
-    # projection of their own, instead of being interpreted as a part of ``transform``.
-    keyed = hashed.select(
+    # filter on the keys would compute them twice.
+    keyed = _word_sets(lines).select(
         "place",
+        "copies",
         F.size("hashes").alias("size"),
         F.sort_array(F.transform("hashes", sort_key)).alias("keys"),
     )
     reach = _prefix_length("size", similarity)
     rarer = "size(filter(rarest, key -> key < last_class))"
-    anchors = [f"xxhash64(slice(keys, {rarer} + 1, 2))", f"xxhash64(slice(keys, {reach} + 1, 3))"]
     odd_parity = _parity_map(lambda key: f"{key} >> 6 & 1")
-    sets = evaluate_once(
+    return evaluate_once(
         keyed,
         rarest=f"slice(keys, 1, {reach})",
         last_class=f"element_at(keys, {reach}) & {127 << 56}L",
     ).selectExpr(
         "place",
-        "xxhash64(keys) AS set_hash",
+        "copies",
         "size",
         # Each word flips one of 64 bits; the second map counts only half of the words.
         f"{_parity_map(lambda key: '1L')} AS parity",
         f"if(size > {_SMALL_SET}, {odd_parity}, NULL) AS odd_parity",
         f"transform(rarest, key -> int(key & {2**31 - 1}L)) AS prefix",
-        f"array({', '.join(anchors)}) AS anchors",
+        f"xxhash64(slice(keys, {rarer} + 1, 2)) AS anchor",
+        f"xxhash64(slice(keys, {reach} + 1, 3)) AS later_anchor",
     )
-    first_of_equal = [F.min("place").alias("place"), F.count("*").alias("copies")]
-    return sets.groupBy(sets.columns[1:]).agg(*first_of_equal).drop("set_hash")
 
 
 def _has_words(line: str) -> str:
@@ -183,31 +202,34 @@ def _has_words(line: str) -> str:
 
 
 def _parity_map(counts: Callable[[str], str]) -> str:
-    """SQL for 64 bits, of which each of the ``keys`` flips one if ``counts`` gives 1 for it.
+    """SQL for 64 bits, of which each of the ``keys`` flips one if ``counts`` gives 1 for it."""
+    return _xor_of("keys", lambda key: f"shiftleft({counts(key)}, int({key} & 63))")
 
-    Spark interprets ``aggregate`` but compiles plain terms, so the first keys are spelled out.
-    Blocks of terms beyond the end of the set are skipped.
-    """
 
-    def bit(key: str) -> str:
-        return f"shiftleft({counts(key)}, int({key} & 63))"
+def _xor_of(values: str, term: Callable[[str], str]) -> str:
+    """SQL for the exclusive or of a ``term`` for each of the ``values``, an array of ``size``.
 
-    rest = f"slice(keys, {_COMPILED_KEYS + 1}, size)"
-    flips = f"aggregate({rest}, 0L, (bits, key) -> bits ^ {bit('key')})"
-    for end in range(_COMPILED_KEYS, 0, -_BLOCK):
-        block = (f"coalesce({bit(f'get(keys, {no})')}, 0L)" for no in range(end - _BLOCK, end))
+    Spark interprets ``aggregate`` but compiles plain terms, so the first values are spelled out.
+    Blocks of terms beyond the end of the array are skipped.
+    """
+    rest = f"slice({values}, {_COMPILED_WORDS + 1}, size)"
+    flips = f"aggregate({rest}, 0L, (bits, value) -> bits ^ {term('value')})"
+    for end in range(_COMPILED_WORDS, 0, -_BLOCK):
+        block = (f"coalesce({term(f'get({values}, {no})')}, 0L)" for no in range(end - _BLOCK, end))
         flips = " ^ ".join([*block, f"if(size > {end}, {flips}, 0L)"])
     return flips
 
 
 def _sharing_an_anchor(sets: DataFrame) -> DataFrame:
-    """A row for each anchor, as ``word``, that a set may share with another.
+    """A row for each anchor, as ``word``, that a set may share with a crowd of others.
 
     An anchor is a few words near the end of the prefix. The words in which near copies differ are
     mostly rarer than the words they share, and so come before it.
     """
-    members = _addressed(sets).select(*_SKETCH, "copies", F.explode("anchors").alias("word"))
-    return sieve(members, members.groupBy("word").count().where("count > 1"), "word", _SIEVE_WORDS)
+    anchors = "stack(2, anchor, later_anchor) AS word"
+    members = _addressed(sets).selectExpr(*_SKETCH, "copies", anchors)
+    crowded = members.groupBy("word").count().where(f"count >= {_CROWD}")
+    return sieve(members, crowded, "word", _SIEVE_WORDS)
 
 
 def _anchor_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
@@ -273,19 +295,26 @@ def _prefix_length(size: str, shared: Fraction) -> str:
 def _addressed(rows: DataFrame) -> DataFrame:
     """Add a short address. Should two lines share one, both are verified, which does no harm."""
     tagged = rows.selectExpr("*", "place.id AS id", "hash(place.text_hash, place.line_no) AS tag")
-    return tagged.withColumn("address", F.xxhash64("id", "tag"))
+    return tagged.withColumn("address", F.expr(_address()))
+
+
+def _address(side: str = "") -> str:
+    """SQL for a line's address. Its upper half depends only on the id of the document."""
+    return f"xxhash64({side}id) ^ ({side}tag & {2**32 - 1}L)"
 
 
 def _pairs(left: DataFrame, right: DataFrame, conditions: list[str]) -> DataFrame:
     joined = left.alias("a").join(right.alias("b"), F.expr(" AND ".join(conditions)))
-    return joined.selectExpr("xxhash64(a.id, a.tag) AS one", "xxhash64(b.id, b.tag) AS other")
+    return joined.selectExpr(f"{_address('a.')} AS one", f"{_address('b.')} AS other")
 
 
-def _lines_of(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines that the pairs name, and a few more."""
+def _lines_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The lines that the pairs name, and a few more. Texts that hold none are not split."""
     named = pairs.selectExpr("explode(array(one, other)) AS address")
-    addressed = _addressed(lines).select("address", "place", "line")
-    return sieve(addressed, named, "address", _SIEVE_WORDS)
+    owners = named.selectExpr("xxhash64(address >> 32) AS owner")
+    rows = rows.withColumn("owner", F.expr("xxhash64(xxhash64(id) >> 32)"))
+    lines = _addressed(_lines(sieve(rows, owners, "owner", _SIEVE_WORDS)))
+    return sieve(lines.select("address", "place", "line"), named, "address", _SIEVE_WORDS)
 
 
 def _flagged(sets: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -323,11 +352,22 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: Fraction) -> DataF
     )
 
 
-def _line_numbers(places: DataFrame) -> DataFrame:
-    """Per document, the numbers of its lines among ``places``, as ``kept``."""
+def _line_numbers(sets: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per document, the numbers of its lines among ``sets`` but not ``matched``, as ``kept``."""
+    bit = "shiftleft(1L, place.line_no & 63)"
+    marks = sets.selectExpr("place.*", f"{bit} AS first", "0L AS matched").union(
+        matched.selectExpr("place.*", "0L", bit)
+    )
     # A document's lines are scattered, so collecting them before the shuffle would gain nothing.
-    by_document = places.repartition(*_DOCUMENT).groupBy(_DOCUMENT)
-    return by_document.agg(F.collect_list("line_no").alias("kept"))
+    by_document = marks.repartition(*_DOCUMENT)
+    # Lists are slow to collect, so 64 lines at a time are first merged into a bitmap.
+    blocks = by_document.groupBy(*_DOCUMENT, F.expr("line_no >> 6")).agg(
+        F.expr("bit_or(first) & ~bit_or(matched) AS bits"),
+        F.min("line_no").alias("lowest"),
+        F.max("line_no").alias("highest"),
+    )
+    numbers = "filter(sequence(lowest, highest), no -> bit_get(bits, no & 63) = 1)"
+    return blocks.groupBy(_DOCUMENT).agg(F.expr(f"flatten(collect_list({numbers})) AS kept"))
 
 
 def _with_remaining_lines(rows: DataFrame) -> DataFrame:

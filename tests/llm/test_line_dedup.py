@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,34 @@ def test_each_key_flips_its_bit_once_at_any_set_size(spark):
         assert parity % 2**64 == expected
 
 
+def test_the_word_count_and_the_sets_share_one_pass_over_the_lines(spark, settings):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(no):
+        reads.add(1)
+        return no, ("a b c", "c\tb  a a", "a b d")[no % 3]
+
+    given = spark.sparkContext.parallelize(range(30), 2).map(read)
+    lines = spark.createDataFrame(given, "place long, line string")
+    with settings(line_dedup._SETTINGS):
+        sets = line_dedup._distinct_sets(lines, line_dedup._sort_keys(lines, 8), Fraction(4, 5))
+        assert sorted((row.place, row.copies) for row in sets.collect()) == [(0, 20), (2, 10)]
+    assert reads.value == 30
+
+
+def test_small_and_large_groups_of_near_copies_go_from_texts_of_many_lines(spark):
+    lines = [
+        " ".join([*(f"g{size}w{no}" for no in range(20)), *(f"o{copy}x{no}" for no in range(own))])
+        for size in (1, 2, 7, 8, 9, 30, 150)
+        for copy in range(size)
+        for own in (1 + copy % 3, 6)
+    ]
+    random.Random(2).shuffle(lines)
+    texts = ["\n".join(lines[start:end]) for start, end in pairwise((0, 63, 127, 192, None))]
+    found = rows_of(drop_repeated_lines(documents(spark, texts), frequency_bits=12))
+    assert_same_rows(found, brute_force(texts, 0.8))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not rows_of(drop_repeated_lines(documents(spark, []), frequency_bits=4))
 
